@@ -8,9 +8,8 @@ names, along with which brands each spelling has stood for and how common each m
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,6 @@ from carparc.models.aliases import clean_aliases
 from carparc.models.catalog import VERSION_KEY
 from carparc.models.layers import Layers
 from carparc.models.names import split_names
-from carparc.operators.lookups import with_columns_once
 from carparc.operators.ordering import first_per_group
 from carparc.operators.scratch import materialize
 from carparc.operators.similarity import edit_distance_join
@@ -142,8 +140,9 @@ class NameMatcher:
         pairs = materialize(pairs, "matcher-examples")
         if pairs.isEmpty():
             return cls(None, sightings)
-        stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), LogisticRegression(regParam=1e-3, maxIter=25)]
-        return cls(Pipeline(stages=stages).fit(pairs), sightings)
+        regression = GeneralizedLinearRegression(family="binomial", predictionCol="chance", regParam=1e-3, maxIter=10)
+        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+        return cls(Pipeline(stages=[assembler, regression]).fit(pairs), sightings)
 
     def predict(self, names: DataFrame, candidates: DataFrame, min_probability: float = 0.25) -> DataFrame:
         """Add ``predicted_marca`` and ``predicted_base``: the likeliest candidate, if it is likely enough."""
@@ -151,8 +150,7 @@ class NameMatcher:
         if self.scorer is None:
             return names.withColumns({"predicted_marca": unknown, "predicted_base": unknown})
         described = _with_experience(candidates.withColumns({"own_marca": unknown, "own_base": unknown}), self.sightings)
-        scored = with_columns_once(self.scorer.transform(described), chance=vector_to_array(F.col("probability"))[1])
-        likely = scored.where(F.col("chance") >= min_probability)
+        likely = self.scorer.transform(described).where(F.col("chance") >= min_probability)
         best = first_per_group(likely, ["marca_modelo"], [F.desc("chance"), *MODEL]).select("marca_modelo", *MODEL)
         return names.join(best.toDF("marca_modelo", "predicted_marca", "predicted_base"), "marca_modelo", "left")
 

@@ -33,8 +33,9 @@ def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansMod
 
 def segment_places(places: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
     """Add a k-means ``segment`` to described places, numbered from the oldest fleets to the youngest."""
-    places, measured = materialize_measured(places, "places", rows=F.count("*"))
-    if not measured["rows"]:
+    description = F.struct(*SHARES)
+    places, measured = materialize_measured(places, "places", any_differ=F.min(description) != F.max(description))
+    if not measured["any_differ"]:
         return places.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(places)
     model = _best_clustering(points, segments, starts)

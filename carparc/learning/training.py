@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carparc.operators.scratch import scratch_path
 from carparc.sources.files import Folder
 from carparc.sources.warehouse import Warehouse
 
@@ -37,7 +38,14 @@ def train_classifier(examples: DataFrame, label: str, penalty: float) -> Pipelin
         labelCol="class", family="multinomial", regParam=penalty, standardization=False, maxIter=40
     )
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    return Pipeline(stages=[term_vectorizer(), regression, decoder]).fit(classes.transform(examples))
+    model = Pipeline(stages=[term_vectorizer(), regression, decoder]).fit(classes.transform(examples))
+    if len(classes.labels) > 2:
+        return model
+    # The training summary of a binary model holds its session, which Spark 4.1 cannot send to tasks
+    # once that session has observed any metrics. A stored copy has no summary.
+    path = scratch_path(examples.sparkSession, "classifier")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def classify(model: PipelineModel | None, rows: DataFrame, terms: Column, output: str) -> DataFrame:

@@ -14,7 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however many filters and columns use them later.
 
     Spark copies a plain projection into every filter above it, but nothing out of a generator.

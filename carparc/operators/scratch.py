@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also return aggregates taken during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), label)

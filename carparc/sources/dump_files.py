@@ -73,8 +73,8 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(shifts), split).withColumn("line_no", F.col("line_id") + F.col("shift"))
 
 
-def write_dump_files(records: DataFrame, folder: str) -> None:
+def write_dump_files(records: DataFrame, folder: str, line_end: str = "\n") -> None:
     """Write records into the new ``folder`` as dump files, header first. A large file gets several parts."""
     order = [*FILE, "record_no"]
     in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select(*FILE, "raw_text").write.partitionBy(*FILE).text(str(folder))
+    in_order.select(*FILE, "raw_text").write.partitionBy(*FILE).text(str(folder), lineSep=line_end)

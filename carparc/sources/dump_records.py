@@ -22,9 +22,14 @@ HEADER_NAMES = {
 }
 
 
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add each record's ``fields``."""
+    return with_columns_once(records, fields=split_fields(F.col("raw_text")))
+
+
 def data_records(records: DataFrame) -> DataFrame:
     """All records but the headers, with their ``fields``."""
-    return with_columns_once(records.where("record_no <> 1"), fields=split_fields(F.col("raw_text")))
+    return with_fields(records.where("record_no <> 1"))
 
 
 def is_well_formed() -> Column:

@@ -1,12 +1,20 @@
 """The input tables as Parquet, one file or folder per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from carparc.schemas import INPUT_SCHEMAS
+from carparc.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    ``data_dir`` may also be the output folder of the monthly job, whose stored table is then read.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.root.exists(f"{name}.parquet") and warehouse.exists(name):
+        return warehouse.read(name).select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -34,6 +34,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def header_fields(record: Column) -> Column:
+    """The column names in a file's first record, without the byte-order mark; null when the quoting is broken."""
+    return F.transform(split_fields(F.regexp_replace(record, "^\ufeff", "")), unquote)
+
+
 def landed_value(field: Column) -> Column:
     """A field as it is stored: unquoted, stripped, and null when nothing is left."""
     return null_if_empty(strip_white_space(unquote(field)))

@@ -1,4 +1,7 @@
-"""Typed values out of landed text. Text that cannot be read gives null and never fails a job."""
+"""Typed values out of landed text. Text that cannot be read gives null and never fails a job.
+
+These run on every fleet row, so the usual forms, 2010 and 7.0, are recognised without a pattern.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,12 +15,16 @@ _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++
 def parse_year(text: Column, rules: Rules = STANDARD) -> Column:
     """The build year, if the text is only ASCII digits and within the plausible years."""
     year = text.try_cast("int")
-    return F.when(text.rlike(_SMALL_INTEGER), F.when(year.between(rules.min_year, rules.max_year), year))
+    is_four_digits = (F.octet_length(text) == 4) & (year >= 1000)
+    is_plausible = (year >= rules.min_year) & (year <= rules.max_year)
+    return F.when(is_four_digits | text.rlike(_SMALL_INTEGER), F.when(is_plausible, year))
 
 
 def parse_quantity(text: Column) -> Column:
     """A decimal number rounded half away from zero; null for other text and beyond 64 bits."""
+    whole = F.substring_index(text, ".", 1).try_cast("bigint")
+    is_whole = text.endswith(".0") & (F.ltrim(text) == F.concat(whole.cast("string"), F.lit(".0")))
     # Tiny values are settled as doubles: rounding 1e-99999999 exactly would take minutes.
     is_tiny = F.abs(text.try_cast("double")) < 0.25
-    whole = F.when(is_tiny, 0).otherwise(text.try_cast("decimal(38,0)").try_cast("bigint"))
-    return F.when(text.rlike(_DECIMAL_NUMBER), whole)
+    rounded = F.when(is_tiny, 0).otherwise(text.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(is_whole, whole).when(text.rlike(_DECIMAL_NUMBER), rounded)

@@ -1,5 +1,6 @@
 """Accent folding, normalisation and word helpers."""
 
+import string
 import unicodedata
 
 from pyspark.sql import Column
@@ -17,31 +18,23 @@ COMBINING_ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 _LATIN_RANGE = range(0x00C0, 0x2200)
 
 
-def _ascii_spellings() -> dict[str, str]:
-    """Map each accented or special Latin letter to ASCII, by its canonical decomposition."""
-    spellings = {}
-    for letter in map(chr, _LATIN_RANGE):
-        base = unicodedata.normalize("NFD", letter)[0]
-        plain = SPELLED_OUT.get(base, base)
-        if plain.isascii() and plain.isalpha():
-            spellings[letter] = plain
-    return spellings
+def _base_letters() -> dict[str, str]:
+    """Map each accented Latin letter to the letter under its accents, by its canonical decomposition."""
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, _LATIN_RANGE)}
+    latin = {*string.ascii_letters, *SPELLED_OUT}
+    return {letter: base for letter, base in bases.items() if base != letter and base in latin}
 
 
-_SPELLINGS = _ascii_spellings()
-_ONE_LETTER = {letter: plain for letter, plain in _SPELLINGS.items() if len(plain) == 1}
-_TWO_LETTERS = {
-    plain: "".join(letter for letter in _SPELLINGS if _SPELLINGS[letter] == plain)
-    for plain in SPELLED_OUT.values()
-    if len(plain) == 2
-}
+_TRANSLATION = {letter: plain for letter, plain in SPELLED_OUT.items() if len(plain) == 1}
+_TRANSLATION |= {letter: _TRANSLATION.get(base, base) for letter, base in _base_letters().items()}
 
 
 def fold_accents(text: Column) -> Column:
     """Spell Latin letters in ASCII and drop combining accents; case and punctuation stay."""
-    folded = F.translate(text, "".join(_ONE_LETTER) + COMBINING_ACCENTS, "".join(_ONE_LETTER.values()))
-    for plain, letters in _TWO_LETTERS.items():
-        folded = F.regexp_replace(folded, f"[{letters}]", plain)
+    folded = F.translate(text, "".join(_TRANSLATION) + COMBINING_ACCENTS, "".join(_TRANSLATION.values()))
+    for letter, plain in SPELLED_OUT.items():
+        if letter not in _TRANSLATION:
+            folded = F.replace(folded, F.lit(letter), F.lit(plain))
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, text).otherwise(folded)
 

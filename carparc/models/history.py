@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carparc.functions.months import month_number, month_start
-from carparc.operators.ordering import consecutive_runs, running_totals
-from carparc.operators.scratch import materialize
+from carparc.operators.lookups import with_columns_once
+from carparc.operators.ordering import consecutive_runs, merge_runs, running_totals
+from carparc.operators.partitioning import salted_join
 from carparc.schemas import MODEL_YEAR, MONTH, PLACE
-from carparc.sources.responses import response_entries
+from carparc.sources.responses import calls_and_lists, response_entries
 
 # How many of one brand's responses a task looks at when it searches for runs.
 RESPONSES_PER_BAND = 4096
@@ -16,7 +17,7 @@ RESPONSES_PER_BAND = 4096
 def fleet_count_periods(municipality_mart: DataFrame) -> DataFrame:
     """One row per run of consecutive calendar months in which a model, year and place kept its count."""
     series = [*MODEL_YEAR, *PLACE]
-    dated = municipality_mart.withColumn("month", month_number(F.col(MONTH))).where("month IS NOT NULL")
+    dated = with_columns_once(municipality_mart, month=month_number(F.col(MONTH))).where("month IS NOT NULL")
     first, last = F.col("first_step"), F.col("last_step")
     return consecutive_runs(dated, [*series, "qtd_veiculos"], "month").select(
         *series,
@@ -27,25 +28,23 @@ def fleet_count_periods(municipality_mart: DataFrame) -> DataFrame:
     )
 
 
-def catalog_version_periods(usable_responses: DataFrame, band_size: int = RESPONSES_PER_BAND) -> DataFrame:
-    """One row per run of a brand's consecutive usable responses that list a version under one name."""
-    listings = materialize(usable_responses, "listings")
-    calls = running_totals(
-        listings.drop("versions"),
-        ["marca_codigo"],
-        band=F.to_date("fetched_at"),
-        order=["fetched_at", "response_id"],
-        call_no=F.lit(1),
-    )
-    calls = materialize(calls, "calls")
-    numbered = listings.join(calls.select("response_id", "call_no"), "response_id")
+def catalog_version_periods(responses: DataFrame, band_size: int = RESPONSES_PER_BAND) -> DataFrame:
+    """One row per run of a brand's consecutive usable responses that list a version under one name.
+
+    Consecutive calls with the same answer are merged first, so versions are only looked at where
+    the answer changes.
+    """
+    calls, lists = calls_and_lists(responses)
+    calls = running_totals(calls, ["marca_codigo"], ["fetched_at", "response_id"], call_no=F.lit(1))
+    same_answer = consecutive_runs(calls, ["marca_codigo", "digest"], "call_no", band_size)
     listed = (
-        response_entries(numbered)
+        response_entries(lists)
         .where("modelo_codigo IS NOT NULL")
-        .groupBy("marca_codigo", "modelo_codigo", "call_no")
+        .groupBy("digest", "modelo_codigo")
         .agg(F.max("modelo_nome").alias("modelo_nome"))
     )
-    runs = consecutive_runs(listed, ["marca_codigo", "modelo_codigo", "modelo_nome"], "call_no", band_size)
+    version = ["marca_codigo", "modelo_codigo", "modelo_nome"]
+    runs = merge_runs(salted_join(same_answer, listed, ["digest"]), version, band_size)
     opening = calls.selectExpr(
         "marca_codigo", "call_no AS first_step", "response_id AS first_response_id", "fetched_at AS valid_from"
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carparc.models import catalog, fleet, history, names, wheels
 from carparc.models.layers import Layers
-from carparc.sources.responses import parse_responses, usable_responses
 from carparc.sources.tables import read_table
 from carparc.sources.warehouse import Warehouse
 
@@ -63,5 +62,5 @@ def fleet_count_history(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def catalog_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store when each catalog version was listed and under which name, from the archived answers."""
-    usable = usable_responses(parse_responses(read_table(spark, data_dir, "brand_responses")))
-    return Warehouse(spark, output_dir).store("catalog_version_history", history.catalog_version_periods(usable))
+    periods = history.catalog_version_periods(read_table(spark, data_dir, "brand_responses"))
+    return Warehouse(spark, output_dir).store("catalog_version_history", periods)

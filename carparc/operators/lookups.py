@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carparc.operators.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.carparc.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # What a value takes in a broadcast row beside its text: an offset, a length and padding.
 _BYTES_PER_VALUE = 16
@@ -23,32 +23,42 @@ def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
 
 
-def _store_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """Store a lookup, and tell whether its uncompressed size is within the broadcast limit."""
-    row_bytes = F.octet_length(F.struct(*lookup.columns).cast("string")) + _BYTES_PER_VALUE * len(lookup.columns)
-    stored, measured = materialize_measured(lookup, "lookup", size=F.sum(row_bytes))
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return stored, (measured["size"] or 0) <= limit
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory, uncompressed."""
+    texts = ", ".join(f"string(`{column}`)" for column in rows.columns)
+    return F.expr(f"octet_length(concat_ws('', {texts})) + {_BYTES_PER_VALUE * len(rows.columns)}")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if its measured size allows it; a larger one is joined by shuffle."""
-    stored, is_small = _store_lookup(lookup)
+    stored, measured = materialize_measured(lookup, "lookup", size=F.sum(_row_bytes(lookup)))
+    is_small = (measured["size"] or 0) <= _broadcast_limit(lookup.sparkSession)
     return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def per_distinct_value(rows: DataFrame, column: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The result of ``derive(rows)``, with the work done once per distinct value of one column.
 
-    ``derive`` must only add columns that depend on that column and are null where it is null. The
-    dictionary of distinct values is broadcast if it is small. Otherwise, and on streams, the rows
-    are derived one by one. Either way they are never shuffled, so a dominant value does no harm.
+    ``derive`` must only add columns that depend on that column and are null where it is null. Its
+    results form a dictionary, which is measured and then broadcast. If it is too large, only its most
+    used entries are, and rows with rarer values are derived one by one. Either way the rows are never
+    shuffled, so a dominant value does no harm.
     """
-    if not rows.isStreaming:
-        dictionary, is_small = _store_lookup(derive(rows.select(column).distinct()))
-        if is_small:
-            return rows.join(F.broadcast(dictionary), column, "left")
-    return derive(rows)
+    if rows.isStreaming:
+        return derive(rows)
+    entries = derive(rows.groupBy(column).agg(F.count("*").alias("_uses")))
+    entry_bytes, limit = _row_bytes(entries), _broadcast_limit(rows.sparkSession)
+    dictionary, total = materialize_measured(entries, "dictionary", size=F.sum(entry_bytes), uses=F.sum("_uses"))
+    if (total["size"] or 0) <= limit:
+        return rows.join(F.broadcast(dictionary.drop("_uses")), column, "left")
+
+    # An entry may take as large a part of the limit as it has of the rows, so together they stay within it.
+    most_used = F.broadcast(dictionary.where(entry_bytes <= F.col("_uses") * (limit / total["uses"])).drop("_uses"))
+    return rows.join(most_used, column).unionByName(derive(rows.join(most_used, column, "left_anti")))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carparc.operators.lookups import join_null_safe
+from carparc.operators.scratch import materialize
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -23,32 +24,46 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str], **amounts: Column
-) -> DataFrame:
-    """Add each amount's running total within its group, in the order of ``band`` and then ``order``.
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Add each amount's running total within its group, and its total over the group as ``<name>_total``.
 
-    Rows are summed within their band, and only the totals of the bands are summed along the group.
+    The sorted rows are cut into slices of even size, whatever the sizes of the groups. Rows are summed
+    within their slice, and only the totals of the slices are summed along the group.
     """
-    banded = rows.withColumns({"_band": band, **amounts})
-    earlier_bands = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = banded.groupBy(*keys, "_band").agg(
-        *[F.zeroifnull(F.sum(F.sum(name)).over(earlier_bands)).alias(f"_before_{name}") for name in amounts]
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    summed = sliced.withColumns({name: F.sum(amount).over(in_slice) for name, amount in amounts.items()})
+    summed = materialize(summed, "slices")
+
+    group = Window.partitionBy(*keys)
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    of_slices = {name: F.sum(F.sum(amount)) for name, amount in amounts.items()}
+    offsets = summed.groupBy(*keys, "_slice").agg(
+        *[F.zeroifnull(total.over(earlier_slices)).alias(f"_before_{name}") for name, total in of_slices.items()],
+        *[total.over(group).alias(f"{name}_total") for name, total in of_slices.items()],
     )
-    so_far = Window.partitionBy(*keys, "_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_band = banded.withColumns({name: F.sum(name).over(so_far) for name in amounts})
-    return join_null_safe(within_band, offsets, [*keys, "_band"]).select(
-        *rows.columns, *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in amounts]
+    return join_null_safe(summed, offsets, [*keys, "_slice"]).select(
+        *rows.columns,
+        *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in amounts],
+        *[f"{name}_total" for name in amounts],
     )
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], step: str, band_size: int | None = None) -> DataFrame:
-    """Each group's unbroken runs of a whole-number column, as ``first_step`` and ``last_step``.
+    """Each group's unbroken runs of a whole-number column, in which no value may occur twice.
 
-    A step may occur once per group. Where groups can be long, give ``band_size``: runs are then
-    found within bands of that many steps first, and only those pieces meet in one task.
+    The result and ``band_size`` are those of ``merge_runs``.
+    """
+    steps = rows.select(*keys, F.col(step).alias("first_step"), F.col(step).alias("last_step"))
+    return merge_runs(steps, keys, band_size)
+
+
+def merge_runs(pieces: DataFrame, keys: Sequence[str], band_size: int | None = None) -> DataFrame:
+    """Join each group's disjoint ranges from ``first_step`` to ``last_step`` wherever they touch.
+
+    Where groups can be long, give ``band_size``: pieces are then joined within bands of that many
+    steps first, and only what remains meets in one task.
     """
-    pieces = rows.select(*keys, F.col(step).alias("first_step"), F.col(step).alias("last_step"))
     if band_size:
         banded = pieces.withColumn("_band", F.floor(F.col("first_step") / band_size))
         pieces = _merge_touching(banded, [*keys, "_band"])

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,22 +13,38 @@ from carparc.sources.files import Folder
 # Smaller than Parquet's default, so that many tasks can share what a single task wrote.
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
-_scratch_folders: dict[tuple[str, str | None], str] = {}
+_application_folders: dict[tuple[str, str | None], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir`` that lasts until the application ends.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     owner = (context.applicationId, shared)
-    if owner not in _scratch_folders:
-        _scratch_folders[owner] = Folder(spark, shared or tempfile.gettempdir()).new_scratch_folder().path
-    return f"{_scratch_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, shared or tempfile.gettempdir()).new_scratch_folder().path
+    return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path under ``spark.checkpoint.dir`` that lasts as long as the application or the scope.
+
+    Only a local session may leave that setting out; it then gets a temporary folder.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of the enclosed work when it ends, so that a stream leaves no trail."""
+    with Folder(spark, _application_folder(spark)).temporary_folder() as folder:
+        token = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carparc.functions.text import trigrams
 from carparc.operators.lookups import with_columns_once
+from carparc.operators.partitioning import spread
 from carparc.operators.scratch import materialize
 
 # A signature that more rows than this share on the right side is split over several tasks.
@@ -20,12 +21,6 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.zeroifnull(F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for a step that costs far more than the size of its input suggests."""
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism, *rows.columns)
-
-
 def join_on_signature(left: DataFrame, right: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """The distinct pairs of rows that share a ``signature``.
 
@@ -91,11 +86,15 @@ def one_edit_links(texts: DataFrame, text: str, keys: Sequence[str]) -> DataFram
 
 def _minhash_signatures(texts: DataFrame, text: str, bands: int, band_size: int) -> DataFrame:
     """One row per text and band: a hash of the lowest trigram under each of the band's hash functions."""
-    lowest = ", ".join(f"array_min(transform(_pieces, x -> hash(x + seed + {row})))" for row in range(band_size))
-    signatures = f"transform(sequence(0, {(bands - 1) * band_size}, {band_size}), seed -> xxhash64(seed, {lowest}))"
-    pieces = F.transform(trigrams(F.col(text)), lambda piece: F.shiftright(F.xxhash64(piece), 1))
-    hashed = spread(texts.select(text).where(F.length(text) >= 3)).distinct().withColumn("_pieces", pieces)
-    return hashed.select(text, F.expr(f"explode({signatures})").alias("signature"))
+    lowest = [F.min(F.xxhash64("_piece", "_band", F.lit(function))) for function in range(band_size)]
+    return (
+        spread(texts.select(text))
+        .withColumn("_piece", F.explode(trigrams(F.col(text))))
+        .withColumn("_band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy(text, "_band")
+        .agg(F.xxhash64(*lowest).alias("signature"))
+        .drop("_band")
+    )
 
 
 def trigram_similarity_join(
@@ -119,4 +118,4 @@ def trigram_similarity_join(
         materialize(_minhash_signatures(right, right_text, bands, band_size), "signatures"),
     )
     similarity = jaccard(trigrams(F.col(left_text)), trigrams(F.col(right_text)))
-    return with_columns_once(pairs, similarity=similarity).where(F.col("similarity") >= min_similarity)
+    return with_columns_once(spread(pairs), similarity=similarity).where(F.col("similarity") >= min_similarity)

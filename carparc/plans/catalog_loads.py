@@ -20,9 +20,9 @@ from carparc.sources.catalog import (
 from carparc.sources.files import Folder
 from carparc.sources.responses import (
     ENTRY_COLUMNS,
+    calls_and_lists,
     latest_per_brand,
     parse_once,
-    parse_responses,
     response_entries,
     unusable_responses,
     usable_responses,
@@ -85,9 +85,10 @@ def assemble_catalog(warehouse: Warehouse, documents: DataFrame, responses: Data
     if Folder(warehouse.spark, cache_dir).exists():
         log.info("reusing the catalog cached in %s", cache_dir)
     else:
-        lists = latest_per_brand(usable_responses(parse_responses(responses))).select("marca_codigo", "versions")
+        calls, lists = calls_and_lists(responses)
+        latest = latest_per_brand(calls).join(lists, "digest").select("marca_codigo", "versions")
         brands = listed_brands(latest_catalog(parse_documents(documents)))
-        brands = materialize(brands.join(lists, "marca_codigo", "left"), "brand-lists")
+        brands = materialize(brands.join(latest, "marca_codigo", "left"), "brand-lists")
         without_list = brands.where("versions IS NULL").select("marca_codigo").distinct()
         unanswered = warehouse.replace(UNANSWERED_BRANDS, without_list)
         if unanswered.rows:

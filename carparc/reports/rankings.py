@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from carparc.models.marts import vehicles_by
 from carparc.operators.ordering import running_totals, top_per_group
-from carparc.operators.scratch import materialize
 from carparc.schemas import MODEL, MODEL_YEAR, MONTH, PLACE
 
 
@@ -44,11 +43,9 @@ def brand_shares(cars: DataFrame) -> DataFrame:
 
 def pareto(consolidated: DataFrame) -> DataFrame:
     """All of a month's models and build years in descending order, with their cumulative share."""
-    counts = materialize(consolidated.select(MONTH, *MODEL_YEAR, "qtd_veiculos"), "national")
+    counts = consolidated.select(MONTH, *MODEL_YEAR, "qtd_veiculos")
     vehicles = F.col("qtd_veiculos")
-    ranked = running_totals(counts, [MONTH], -vehicles, MODEL_YEAR, position=F.lit(1), cumulative_vehicles=vehicles)
-    return (
-        ranked.join(vehicles_by(counts, MONTH, name="total"), MONTH)
-        .withColumn("cumulative_share", F.col("cumulative_vehicles") / F.col("total"))
-        .drop("total")
-    )
+    order = [vehicles.desc(), *MODEL_YEAR]
+    ranked = running_totals(counts, [MONTH], order, position=F.lit(1), cumulative_vehicles=vehicles)
+    share = F.col("cumulative_vehicles") / F.col("cumulative_vehicles_total")
+    return ranked.select(*counts.columns, "position", "cumulative_vehicles", share.alias("cumulative_share"))

@@ -7,7 +7,7 @@ header. They may come from text files, zip archives, a table or a stream. Nothin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carparc.functions.delimited import landed_value, split_fields, unquote
+from carparc.functions.delimited import header_fields, landed_value, split_fields
 from carparc.functions.text import normalize
 from carparc.operators.lookups import broadcast_if_small, with_columns_once
 from carparc.schemas import DUMP_FIELDS, MONTH
@@ -66,17 +66,10 @@ def rejected_records(data: DataFrame) -> DataFrame:
     )
 
 
-def headers(records: DataFrame) -> DataFrame:
-    """Each file's column names as the array ``header``; null if the header's quoting is broken."""
-    without_mark = F.regexp_replace("raw_text", "^﻿", "")
-    return records.where("record_no = 1").select(
-        "file_name", F.transform(split_fields(without_mark), unquote).alias("header")
-    )
-
-
 def file_layouts(records: DataFrame) -> DataFrame:
     """One row per file: where its header has the five fields, what else it has and what it lacks."""
-    files = records.select("file_name").distinct().join(headers(records), "file_name", "left")
+    headers = records.where("record_no = 1").select("file_name", header_fields(F.col("raw_text")).alias("header"))
+    files = records.select("file_name").distinct().join(headers, "file_name", "left")
     header = F.coalesce("header", F.array())
     named = with_columns_once(files, header=header, names=F.transform(header, normalize))
     wanted = F.lit(list(HEADER_NAMES.values()))

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +66,16 @@ class Folder:
         self._file_system.deleteOnExit(self._entry(name))
         return self / name
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Folder"]:
+        """Make a folder with a fresh name in this one, and remove it again when the block ends."""
+        name = f"carparc-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._entry(name))
+        try:
+            yield self / name
+        finally:
+            self._file_system.delete(self._entry(name), True)
+
 
 def read_delivered_files(spark: SparkSession, path: str, file_format: str, **options: Any) -> DataFrame:
     """Read a file or folder as ``text`` or ``binaryFile``. Folders named ``key=value`` give text columns."""

@@ -6,7 +6,7 @@ failed write leaves the table as it was. Nothing is overwritten or deleted. A ta
 at a time.
 
     <root>/<table>/versions/000000002.json
-    <root>/<table>/data/<write>/month=abril_2026/part-*.parquet
+    <root>/<table>/data/write=<id>/mes_referencia=abril_2026/part-*.parquet
 """
 
 import logging
@@ -15,9 +15,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carparc.operators.scratch import scratch_path
 from carparc.schemas import MONTH
@@ -56,7 +56,7 @@ class Warehouse:
         return bool(self._versions(table).names())
 
     def read(self, table: str, months: Iterable[str] | None = None) -> DataFrame:
-        """The table's current rows. Given months, only their folders are touched."""
+        """The table's current rows. Given months, or a filter on the month, only their folders are read."""
         version = self._current(table)
         if not version:
             raise FileNotFoundError(f"no table {table} in {self.root.path}")
@@ -66,7 +66,12 @@ class Warehouse:
             folders = {month: folders[month] for month in months if month in folders}
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[self.path(f"{table}/{name}") for name in folders.values()])
+        paths = [self.path(f"{table}/{folder}") for folder in folders.values()]
+        if not _is_by_month(folders):
+            return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(StructType([*schema, StructField("write", StringType())]))
+        partitioned = reader.option("basePath", self.path(f"{table}/data")).parquet(*paths)
+        return partitioned.withColumn(MONTH, _decoded_month()).select(schema.names)
 
     def replace(self, table: str, rows: DataFrame, by_month: bool = False) -> Written:
         """Replace the whole table. One kept ``by_month`` can later be read and replaced month by month."""
@@ -120,14 +125,14 @@ class Warehouse:
         return versions.read_json(names[-1]) if names else {}
 
     def _write(self, table: str, rows: DataFrame, by_month: bool) -> tuple[dict[str, str], Written]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/write={uuid.uuid4().hex}"
         target = self.root / f"{table}/{folder}"
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
         if not by_month:
             counted.write.parquet(target.path)
             return {folder: folder}, Written(observation.get["rows"], ())
-        counted.withColumn("month", F.url_encode(MONTH)).write.partitionBy("month").parquet(target.path)
+        counted.withColumn(MONTH, F.url_encode(MONTH)).write.partitionBy(MONTH).parquet(target.path)
         folders = {_month_of(name): f"{folder}/{name}" for name in target.names()}
         return folders, Written(observation.get["rows"], tuple(folders))
 
@@ -139,11 +144,21 @@ class Warehouse:
 
     @staticmethod
     def _require_months(table: str, folders: dict[str, str]) -> None:
-        if any("/month=" not in folder for folder in folders.values()):
+        if not _is_by_month(folders):
             raise ValueError(f"table {table} is not kept by month")
 
 
+def _is_by_month(folders: dict[str, str]) -> bool:
+    return all(f"/{MONTH}=" in folder for folder in folders.values())
+
+
 def _month_of(folder_name: str) -> str:
     """Undo Spark's escaping of a partition folder, then the URL encoding that keeps any label path-safe."""
-    value = folder_name.removeprefix("month=")
+    value = folder_name.removeprefix(f"{MONTH}=")
     return "" if value == _EMPTY_PARTITION else unquote_plus(unquote(value))
+
+
+def _decoded_month() -> Column:
+    """The same for the partition column. Ordinary labels have nothing to decode."""
+    value = F.col(MONTH)
+    return F.when(value.contains("%") | value.contains("+"), F.url_decode(value)).otherwise(F.nvl(value, F.lit("")))

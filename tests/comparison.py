@@ -1,7 +1,9 @@
 """Comparing a Spark result with DuckDB SQL over the same input tables."""
 
+import io
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -63,6 +65,13 @@ def rows(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def input_rows(spark: SparkSession, table: str, values: Sequence[tuple]) -> DataFrame:
     """Rows in the schema of an input table."""
     return spark.createDataFrame(arrow_table(table, values), INPUT_SCHEMAS[table])

@@ -116,7 +116,7 @@ def test_engine_power_and_fuel(spark):
 
 
 def test_parse_year(spark):
-    invalid = ["1899", "2028", "20.0", "+2012", " 2010", "2010\n", "２０１０", "Sem Informação", "", "99999999999", None]
+    invalid = ["1899", "2028", "20.0", "+2012", "+201", "19x0", " 2010", "2010\n", "２０１０", "Sem Informação", "", "99999999999", None]
     check(spark, numbers.parse_year, {"1900": 1900, "2027": 2027, "0" * 30 + "2010": 2010} | dict.fromkeys(invalid))
     check(spark, lambda column: numbers.parse_year(column, Rules(max_year=2030)), {"2030": 2030, "2031": None})
 
@@ -124,6 +124,9 @@ def test_parse_year(spark):
 def test_parse_quantity(spark):
     expected = {
         " 7.0": 7,
+        "-7.0": -7,
+        "+07.0": 7,
+        ".0": 0,
         "7. ": 7,
         "0.4": 0,
         "+.5": 1,
@@ -140,6 +143,7 @@ def test_parse_quantity(spark):
         "-9223372036854775808": -(2**63),
     }
     invalid = ["9223372036854775807.5", "1e99999999", "4,0", "1.234.0", "NaN", "1d", "0x1", "\t7", ".", "", " ", None]
+    invalid += ["\t7.0", "7 .0", "x.0", "9223372036854775808.0"]
     check(spark, numbers.parse_quantity, expected | dict.fromkeys(invalid))
 
 

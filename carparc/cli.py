@@ -11,7 +11,8 @@ from carparc.learning import queries as learning
 from carparc.matching import queries as matching
 from carparc.models import queries as models
 from carparc.plans import queries as plans
-from carparc.plans.mart_builds import run_mart_tests, stored_layers
+from carparc.plans.fleet_loads import quarantine_records
+from carparc.plans.mart_builds import refresh_marts, run_mart_tests, stored_layers
 from carparc.plans.monthly import DUMP_SOURCES, STAGES, read_delivery, run_monthly_build
 from carparc.quality import queries as quality
 from carparc.quality.dump_checks import profile_dump_files
@@ -22,6 +23,7 @@ from carparc.session import get_spark
 from carparc.sources.dump_files import write_dump_files
 from carparc.sources.dump_records import sample_records
 from carparc.sources.warehouse import Warehouse
+from carparc.streaming.jobs import STREAMS, start_job
 
 RULES = {"standard": STANDARD, "revised": REVISED}
 
@@ -49,6 +51,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     return 0
 
 
+def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_delivery(spark, options.source, options.dump, options.months, options.line_end)
+
+
 def build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the monthly job, or resume it where it stopped."""
     result = run_monthly_build(
@@ -58,6 +64,7 @@ def build(spark: SparkSession, options: argparse.Namespace) -> int:
         options.output,
         dump=options.dump,
         line_end=options.line_end,
+        by_header=options.by_header,
         keep_other_months=options.keep_other_months,
         rules=RULES[options.rules],
         retry_wait=options.retry_wait,
@@ -66,6 +73,29 @@ def build(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_tests(result.tests, options.rows) if result.tests else 0
 
 
+def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Land a new or corrected delivery, rebuild only its months in the marts and run the data tests."""
+    warehouse = Warehouse(spark, options.output)
+    layers = stored_layers(warehouse, RULES[options.rules])
+    refresh_marts(warehouse, _records(spark, options), layers.aliases, layers.catalog, layers.rules)
+    return check(spark, options)
+
+
+def quarantine(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Store the records of a delivery that a load drops, and count them by file and reason."""
+    rejected = quarantine_records(Warehouse(spark, options.output), _records(spark, options))
+    rejected.groupBy("file_name", "reason").count().orderBy("file_name", "reason").show(options.rows, truncate=False)
+    return 0
+
+
+def stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    warehouse, lookups = Warehouse(spark, options.output), options.lookups or options.output
+    job = start_job(options.name, options.inbox, warehouse, lookups, RULES[options.rules], options.interval)
+    job.awaitTermination()
+    return 0
+
+
 def profile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Describe dump files before they are loaded."""
     found = profile_dump_files(spark, options.folder, options.months, options.line_end)
@@ -75,8 +105,8 @@ def profile(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def sample(spark: SparkSession, options: argparse.Namespace) -> int:
     """Cut every Nth record of the dump into the source's sample folder."""
-    records = read_delivery(spark, options.source, options.dump, options.months, options.line_end)
-    write_dump_files(sample_records(records, options.one_in), f"{options.source}/sample", options.line_end)
+    chosen = sample_records(_records(spark, options), options.one_in)
+    write_dump_files(chosen, f"{options.source}/sample", options.line_end)
     return 0
 
 
@@ -103,7 +133,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shown, saved, ruled, delivered, chosen = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shown, saved, ruled, delivered, chosen, stored = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     shown.add_argument("--rows", type=int, default=50, help="how many rows to print")
     saved.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     ruled.add_argument("--rules", choices=RULES, default="standard")
@@ -113,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     chosen.add_argument("source", help="the folder with the delivered files")
     chosen.add_argument("--dump", choices=DUMP_SOURCES, default="dumps", help="the subfolder to read the dump from")
+    stored.add_argument("output", help="the folder with the tables")
 
     parser = argparse.ArgumentParser(prog="carparc", description="The registered car fleet, as Spark jobs.")
     commands = parser.add_subparsers(required=True)
@@ -122,17 +153,23 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=function)
         return added
 
-    monthly = command(build, chosen, delivered, ruled, shown)
-    monthly.add_argument("output", help="the folder for the tables")
+    monthly = command(build, chosen, stored, delivered, ruled, shown)
+    monthly.add_argument("--by-header", action="store_true", help="find the dump's columns by their names")
     monthly.add_argument("--keep-other-months", action="store_true", help="keep months that were landed earlier")
     monthly.add_argument("--retry-wait", type=float, default=300, metavar="SECONDS")
     monthly.add_argument("--stop-after", choices=STAGES)
+    command(refresh, chosen, stored, delivered, ruled, shown)
+    command(quarantine, chosen, stored, delivered, shown)
     command(profile, delivered, shown, saved).add_argument("folder", help="a dump file, or a folder of them")
     command(sample, chosen, delivered).add_argument("--one-in", type=int, default=300, metavar="N")
-    command(check, ruled, shown).add_argument("output", help="the folder with the tables")
-    statement = command(sql, ruled, shown, saved)
-    statement.add_argument("output", help="the folder with the tables")
-    statement.add_argument("statement")
+    command(check, stored, ruled, shown)
+    command(sql, stored, ruled, shown, saved).add_argument("statement")
+    following = command(stream, ruled)
+    following.add_argument("name", choices=STREAMS)
+    following.add_argument("inbox", help="the folder in which the files arrive")
+    following.add_argument("output", help="the folder for the stream's table and checkpoint")
+    following.add_argument("--lookups", metavar="FOLDER", help="where alias list and catalog are; default: output")
+    following.add_argument("--interval", help='such as "1 minute"; without one, the stream ends once it has caught up')
     named = command(query, shown, saved)
     named.formatter_class = argparse.RawDescriptionHelpFormatter
     named.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items())

@@ -18,6 +18,11 @@ def sum_positive(value: Column) -> Column:
     return F.sum(F.greatest(value, F.lit(0)))
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """The mean of the non-null values, each counting as often as its weight says; null without any."""
+    return F.try_divide(F.sum(value.cast("double") * weight), sum_where(value.isNotNull(), weight))
+
+
 def sorted_set(value: Column | str) -> Column:
     """The distinct non-null values, ascending. Meant for columns with few different values."""
     return F.sort_array(F.collect_set(value))

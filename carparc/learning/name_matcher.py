@@ -117,7 +117,8 @@ def _with_experience(candidates: DataFrame, sightings: DataFrame) -> DataFrame:
     with_spelling = F.expr("zeroifnull(with_spelling) - int(own_marca IS NOT NULL)")
     with_brand = F.expr("zeroifnull(with_brand) - int(own_marca <=> marca)")
     with_model = F.expr("zeroifnull(with_model) - int(own_marca <=> marca AND own_base <=> modelo_base)")
-    return counted.withColumns({"spelling_share": with_brand / (with_spelling + 1), "model_frequency": F.log1p(with_model)})
+    spelling_share = with_brand / (with_spelling + 1)
+    return counted.withColumns({"spelling_share": spelling_share, "model_frequency": F.log1p(with_model)})
 
 
 @dataclass(frozen=True, eq=False)
@@ -149,7 +150,8 @@ class NameMatcher:
         unknown = F.lit(None).cast("string")
         if self.scorer is None:
             return names.withColumns({"predicted_marca": unknown, "predicted_base": unknown})
-        described = _with_experience(candidates.withColumns({"own_marca": unknown, "own_base": unknown}), self.sightings)
+        unlabelled = candidates.withColumns({"own_marca": unknown, "own_base": unknown})
+        described = _with_experience(unlabelled, self.sightings)
         likely = self.scorer.transform(described).where(F.col("chance") >= min_probability)
         best = first_per_group(likely, ["marca_modelo"], [F.desc("chance"), *MODEL]).select("marca_modelo", *MODEL)
         return names.join(best.toDF("marca_modelo", "predicted_marca", "predicted_base"), "marca_modelo", "left")
@@ -168,8 +170,9 @@ class NameMatcher:
 
 def matcher_accuracy(predictions: DataFrame, layers: Layers) -> DataFrame:
     """The share of held-out names that the matcher links correctly, beside that of the rules."""
+    rules_hit = "modelo_base = label_base AND array_contains(catalog_brands, label_marca)"
     return layers.match(predictions.where("split = 'test'")).selectExpr(
         "count(*) AS tested",
         "avg(int(predicted_marca <=> label_marca AND predicted_base <=> label_base)) AS matcher_accuracy",
-        "avg(int((modelo_base = label_base AND array_contains(catalog_brands, label_marca)) <=> true)) AS rule_accuracy",
+        f"avg(int(({rules_hit}) <=> true)) AS rule_accuracy",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carparc.learning import imputation, segments, vehicle_type
 from carparc.learning.name_matcher import NameMatcher, find_candidates, matcher_accuracy, matcher_examples
-from carparc.learning.training import accuracy_by_class, save_model
+from carparc.learning.training import accuracy_by_class, load_model, model_versions, save_model
 from carparc.models.catalog import stage_catalog
 from carparc.models.layers import Layers
 from carparc.operators.scratch import materialize
@@ -49,6 +49,18 @@ def classify_vehicle_type(spark: SparkSession, data_dir: str, output_dir: str |
     return predictions
 
 
+def fleet_by_vehicle_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole registry by predicted vehicle type, beside the official totals. A stored model is used again."""
+    warehouse, fleet = Warehouse(spark, output_dir), read_table(spark, data_dir, "fleet_landed")
+    if model_versions(warehouse, "vehicle_type"):
+        model = load_model(warehouse, "vehicle_type")
+    else:
+        labels = read_table(spark, data_dir, "name_labels")
+        model = vehicle_type.train_type_model(vehicle_type.type_examples(fleet, labels))
+        save_model(warehouse, "vehicle_type", model)
+    return vehicle_type.vehicles_by_type(model, fleet, read_table(spark, data_dir, "official_totals"))
+
+
 def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A predicted catalog model, or none, for every registered name, learned from checked vehicles."""
     warehouse, layers = Warehouse(spark, output_dir), Layers.read(spark, data_dir)

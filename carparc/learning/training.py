@@ -65,19 +65,23 @@ def accuracy_by_class(predictions: DataFrame, label: str, predicted: str) -> Dat
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel | None) -> None:
     """Store a model as the next version under its name. Earlier versions stay."""
     if model is not None:
-        versions, draft = warehouse.root / f"trained_models/{name}", f"draft-{uuid.uuid4().hex}"
-        model.save(f"{versions.path}/{draft}")
-        versions.rename(draft, f"{len(_published(versions)) + 1:06d}")
+        folder, draft = _model_folder(warehouse, name), f"draft-{uuid.uuid4().hex}"
+        model.save(f"{folder.path}/{draft}")
+        folder.rename(draft, f"{len(model_versions(warehouse, name)) + 1:06d}")
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The latest stored model of that name."""
-    versions = warehouse.root / f"trained_models/{name}"
-    published = _published(versions)
-    if not published:
-        raise FileNotFoundError(f"no trained model in {versions.path}")
-    return PipelineModel.load(f"{versions.path}/{published[-1]}")
+    folder, versions = _model_folder(warehouse, name), model_versions(warehouse, name)
+    if not versions:
+        raise FileNotFoundError(f"no trained model in {folder.path}")
+    return PipelineModel.load(f"{folder.path}/{versions[-1]}")
 
 
-def _published(versions: Folder) -> list[str]:
-    return [name for name in versions.names() if name.isdigit()]
+def model_versions(warehouse: Warehouse, name: str) -> list[str]:
+    """The stored versions of a model, oldest first."""
+    return [version for version in _model_folder(warehouse, name).names() if version.isdigit()]
+
+
+def _model_folder(warehouse: Warehouse, name: str) -> Folder:
+    return warehouse.root / f"trained_models/{name}"

@@ -4,11 +4,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carparc.functions.aggregates import percent, sum_positive
+from carparc.functions.numbers import parse_quantity
 from carparc.functions.text import normalize, words
 from carparc.learning.labels import names_with_votes
 from carparc.learning.training import classify, train_classifier
-from carparc.operators.lookups import with_columns_once
+from carparc.operators.lookups import per_distinct_value, with_columns_once
 from carparc.operators.scratch import materialize
+from carparc.schemas import MONTH
 
 
 def type_examples(fleet: DataFrame, labels: DataFrame) -> DataFrame:
@@ -41,3 +44,20 @@ def train_type_model(examples: DataFrame) -> PipelineModel | None:
 def predict_type(model: PipelineModel | None, names: DataFrame) -> DataFrame:
     """Add ``predicted_type`` to rows with a ``marca_modelo``. Only its normalised form matters."""
     return classify(model, _with_normalized(names), _name_terms(), "predicted_type").drop("normalized")
+
+
+def vehicles_by_type(model: PipelineModel | None, fleet: DataFrame, official_totals: DataFrame) -> DataFrame:
+    """Per month and state, all registered vehicles by predicted type, beside the official count of that type."""
+    named = fleet.fillna({"marca_modelo": ""})
+    typed = per_distinct_value(named, "marca_modelo", lambda rows: predict_type(model, rows))
+    quantity = parse_quantity(F.col("qtd_veiculos")).alias("quantity")
+    estimated = typed.select(MONTH, "uf", F.col("predicted_type").alias("tipo_veiculo"), quantity)
+    return (
+        estimated.unionByName(official_totals, allowMissingColumns=True)
+        .groupBy(MONTH, "uf", "tipo_veiculo")
+        .agg(
+            sum_positive(F.col("quantity")).alias("estimated_vehicles"),
+            F.zeroifnull(F.sum("quantidade")).alias("official_vehicles"),
+        )
+        .withColumn("coverage_pct", percent(F.col("estimated_vehicles"), F.col("official_vehicles")))
+    )

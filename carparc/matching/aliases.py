@@ -39,6 +39,12 @@ def audit_aliases(aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def final_aliases(aliases: DataFrame) -> DataFrame:
+    """The clean alias list with each target replaced by the end of its chain; null for a loop."""
+    ends = follow_chains(clean_aliases(aliases).toDF("node", "target"))
+    return ends.selectExpr("node AS marca_bruta", "end AS marca_padrao")
+
+
 def alias_chains(aliases: DataFrame, fleet: DataFrame) -> DataFrame:
     """Each spelling of the clean list with the brand that its chain ends at, and its landed rows."""
     links = clean_aliases(aliases).toDF("alias_key", "direct_target")

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carparc.matching import aliases, gaps, rule_changes, spellings, trims
+from carparc.matching import aliases, gaps, remedies, rule_changes, spellings, trims
 from carparc.models.layers import Layers
 from carparc.models.names import alias_names, name_counts
 from carparc.operators.scratch import materialize
@@ -20,6 +20,11 @@ def unmatched_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.largest_unmatched(Layers.read(spark, data_dir).matched_fleet)
 
 
+def coverage_gap_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the vehicles that miss the catalog each kind of repair would bring back."""
+    return remedies.recoverable_vehicles(Layers.read(spark, data_dir))
+
+
 def catalog_models_without_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog models that no registered vehicle reaches, and why."""
     return gaps.models_without_fleet(Layers.read(spark, data_dir))

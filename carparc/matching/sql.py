@@ -4,6 +4,7 @@ from carparc.functions.sql import corrected_key_of_normalized, fold_accents, key
 from carparc.models.sql import (
     CONSOLIDATED_MART,
     FLEET_IN_SCOPE,
+    KEYED_ALIASES,
     MODEL_SPECS,
     NAME_OUTCOMES,
     NAME_PARTS,
@@ -124,7 +125,9 @@ walks(alias_key, reached, hops) AS (
               WHERE hops < (SELECT count(*) FROM clean)
 ),
 ends AS (SELECT * FROM walks ANTI JOIN moves ON marca_bruta = reached),
-registered AS (SELECT marca_bruta, count(*) AS n FROM fleet_landed JOIN ({NAME_PARTS}) USING (marca_modelo) GROUP BY ALL)
+registered AS (
+    SELECT marca_bruta, count(*) AS n FROM fleet_landed JOIN ({NAME_PARTS}) USING (marca_modelo) GROUP BY ALL
+)
 SELECT marca_bruta AS alias_key, marca_padrao AS direct_target, reached AS final_brand, hops,
        reached IS NULL AS in_loop, coalesce(n, 0) AS row_count
 FROM clean LEFT JOIN registered USING (marca_bruta) LEFT JOIN ends ON ends.alias_key = clean.marca_bruta
@@ -155,7 +158,9 @@ FROM ({CONSOLIDATED_MART}) d FULL JOIN clean_mart c USING (mes_referencia, marca
 """
 
 MULTIWORD_SPLITS = f"""
-WITH imports AS (SELECT marca_modelo, concat_ws(' ', marca_bruta, modelo_norm) AS rest FROM ({NAME_PARTS}) WHERE imported)
+WITH imports AS (
+    SELECT marca_modelo, concat_ws(' ', marca_bruta, modelo_norm) AS rest FROM ({NAME_PARTS}) WHERE imported
+)
 SELECT marca_modelo, marca_bruta, marca_padrao, nullif(substr(rest, len(marca_bruta) + 2), '') AS modelo_norm
 FROM imports JOIN ({CLEAN_ALIASES}) ON starts_with(rest || ' ', marca_bruta || ' ') AND contains(marca_bruta, ' ')
 QUALIFY row_number() OVER (PARTITION BY marca_modelo ORDER BY len(marca_bruta) DESC) = 1
@@ -183,21 +188,65 @@ SELECT source, modelo, {key_of_normalized("normalized")} AS modelo_base,
 FROM texts WHERE modelo_base <> corrected_base
 """
 
-REVISED_FUELS = rf"""
+REVISED_VERSIONS = rf"""
 WITH patterns(priority, fuel, pattern) AS (
     VALUES (1, 'Diesel', 'diesel|tdi|crdi|dci'), (2, 'Eletrico', 'eletric|100%|ev\b'), (3, 'Hibrido', 'hybrid|hibrid'),
            (4, 'Flex', 'flex'), (5, 'Gasolina', 'gasolina|gas\.'), (6, 'Alcool', 'etanol|\balcool\b')
 ),
-folded AS (SELECT marca, modelo_base, {fold_accents("modelo_nome")} AS name FROM ({STAGED_CATALOG})),
-versions AS (
-    SELECT *, (SELECT arg_min(fuel, priority) FROM patterns WHERE regexp_matches(lower(name), pattern)) AS fuel
-    FROM folded
-),
-revised AS (
+folded AS (
+    SELECT *, {fold_accents("modelo_nome")} AS name, {normalize("modelo_nome")} AS normalized FROM ({STAGED_CATALOG})
+)
+SELECT *, {corrected_key_of_normalized("normalized")} AS corrected_base,
+       (SELECT arg_min(fuel, priority) FROM patterns WHERE regexp_matches(lower(name), pattern)) AS fuel
+FROM folded
+"""
+
+REVISED_FUELS = f"""
+WITH revised AS (
     SELECT marca, modelo_base, string_agg(DISTINCT fuel, '; ' ORDER BY fuel) AS revised_combustiveis
-    FROM versions GROUP BY ALL
+    FROM ({REVISED_VERSIONS}) GROUP BY ALL
 )
 SELECT mes_referencia, marca, modelo_base, combustiveis, revised_combustiveis, {total("qtd_veiculos")} AS vehicles
 FROM ({CONSOLIDATED_MART}) JOIN revised USING (marca, modelo_base)
 WHERE combustiveis IS DISTINCT FROM revised_combustiveis GROUP BY ALL
 """
+
+REVISED_MATCHES = f"""
+WITH resplit AS (SELECT marca_modelo, marca_bruta, modelo_norm FROM ({MULTIWORD_SPLITS})),
+parts AS (
+    SELECT * FROM resplit
+    UNION ALL SELECT marca_modelo, marca_bruta, modelo_norm FROM ({NAME_PARTS}) ANTI JOIN resplit USING (marca_modelo)
+),
+keyed AS (
+    SELECT marca_modelo, marca_padrao AS marca, {corrected_key_of_normalized("modelo_norm")} AS modelo_base
+    FROM parts JOIN ({CLEAN_ALIASES}) USING (marca_bruta)
+),
+specs AS (
+    SELECT marca, corrected_base AS modelo_base, string_agg(DISTINCT motor, '; ' ORDER BY motor) AS motores,
+           string_agg(DISTINCT fuel, '; ' ORDER BY fuel) AS combustiveis,
+           median(potencia_cv)::DOUBLE AS potencia_cv_mediana
+    FROM ({REVISED_VERSIONS}) WHERE corrected_base <> '' GROUP BY ALL
+)
+SELECT * FROM keyed JOIN specs USING (marca, modelo_base)
+"""
+
+RECOVERABLE_VEHICLES = f"""
+WITH specs AS ({MODEL_SPECS}),
+chained AS (SELECT (alias_key, modelo_base) FROM ({ALIAS_CHAINS}) JOIN specs ON marca = final_brand),
+proposed AS (SELECT (marca_bruta, modelo_base) FROM ({ALIAS_PROPOSALS}) JOIN specs ON marca = suggested_marca),
+near AS (
+    SELECT (marca_bruta, modelo_base) FROM ({NEAREST_CATALOG_MODELS}) JOIN ({KEYED_ALIASES}) ON marca = marca_padrao
+),
+remedies AS (
+    SELECT marca_modelo,
+           CASE WHEN marca_modelo IN (SELECT marca_modelo FROM ({REVISED_MATCHES})) THEN 'revised_rules'
+                WHEN (marca_bruta, modelo_base) IN (FROM chained) THEN 'alias_chain'
+                WHEN (marca_bruta, modelo_base) IN (FROM proposed) THEN 'proposed_alias'
+                WHEN (marca_bruta, modelo_base) IN (FROM near) THEN 'nearest_model' ELSE 'none' END AS remedy
+    FROM ({NAME_OUTCOMES}) WHERE NOT is_matched
+)
+SELECT mes_referencia, remedy, count(DISTINCT marca_modelo) AS names, {total("quantity")} AS vehicles,
+       sum(quantity) / sum(sum(quantity)) OVER (PARTITION BY mes_referencia) AS share
+FROM ({TYPED_FLEET}) JOIN remedies USING (marca_modelo)
+WHERE ano IS NOT NULL AND quantity > 0 GROUP BY mes_referencia, remedy
+"""

@@ -95,7 +95,8 @@ def split_model_keys(cars: DataFrame, staged_catalog: DataFrame, rules: Rules =
     Generations are found over all months together and so mean the same in each.
     """
     counts = materialize(vehicles_by(cars, MONTH, *MODEL, "modelo_norm", "ano", name="qtd_veiculos"), "name-years")
-    names = materialize(_with_variant(counts.select(*MODEL, "modelo_norm").distinct(), F.col("modelo_norm"), rules), "names")
+    spellings = counts.select(*MODEL, "modelo_norm").distinct()
+    names = materialize(_with_variant(spellings, F.col("modelo_norm"), rules), "names")
     trims = trims_of_names(names, materialize(catalog_trims(staged_catalog, rules), "catalog-trims"))
     counts = counts.join(names.drop("details"), [*MODEL, "modelo_norm"])
     described = (

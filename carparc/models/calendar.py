@@ -10,11 +10,15 @@ from carparc.operators.scratch import materialize_measured
 from carparc.schemas import MONTH
 
 
+def with_month_number(rows: DataFrame) -> DataFrame:
+    """The rows whose label names a calendar month, numbered in ``month``."""
+    return with_columns_once(rows, month=month_number(F.col(MONTH))).where("month IS NOT NULL")
+
+
 def in_calendar(rows: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Store the rows whose label names a calendar month, numbered in ``month``, and list those months.
+    """Store the rows of ``with_month_number``, and list their months.
 
     The list has one number per month, so the calendar bounds it, whatever the size of the data.
     """
-    dated = with_columns_once(rows, month=month_number(F.col(MONTH))).where("month IS NOT NULL")
-    stored, measured = materialize_measured(dated, "calendar", months=sorted_set("month"))
+    stored, measured = materialize_measured(with_month_number(rows), "calendar", months=sorted_set("month"))
     return stored, list(measured["months"])

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carparc.functions.months import month_number, month_start
-from carparc.operators.lookups import with_columns_once
+from carparc.functions.months import month_start
+from carparc.models.calendar import with_month_number
 from carparc.operators.ordering import consecutive_runs, merge_runs, running_totals
 from carparc.operators.partitioning import salted_join
-from carparc.schemas import MODEL_YEAR, MONTH, PLACE
+from carparc.schemas import MODEL_YEAR, PLACE
 from carparc.sources.responses import calls_and_lists, response_entries
 
 # How many of one brand's responses a task looks at when it searches for runs.
@@ -17,9 +17,8 @@ RESPONSES_PER_BAND = 4096
 def fleet_count_periods(municipality_mart: DataFrame) -> DataFrame:
     """One row per run of consecutive calendar months in which a model, year and place kept its count."""
     series = [*MODEL_YEAR, *PLACE]
-    dated = with_columns_once(municipality_mart, month=month_number(F.col(MONTH))).where("month IS NOT NULL")
     first, last = F.col("first_step"), F.col("last_step")
-    return consecutive_runs(dated, [*series, "qtd_veiculos"], "month").select(
+    return consecutive_runs(with_month_number(municipality_mart), [*series, "qtd_veiculos"], "month").select(
         *series,
         month_start(first).alias("first_month"),
         month_start(last).alias("last_month"),

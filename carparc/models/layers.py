@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carparc.models.catalog import model_specs, stage_catalog
 from carparc.models.fleet import car_rows, in_scope_rows, match_fleet, staged_rows
-from carparc.models.marts import consolidated_mart, municipality_mart
+from carparc.models.marts import CONSOLIDATED_MART, MUNICIPALITY_MART, consolidated_mart, municipality_mart
 from carparc.models.names import match_names, name_counts
 from carparc.rules import STANDARD, Rules
 from carparc.schemas import MONTH
 from carparc.sources.tables import read_table
+from carparc.sources.warehouse import Warehouse
 
 LANDING_TABLES = ("fleet_landed", "brand_aliases", "catalog_versions")
 
@@ -94,3 +95,19 @@ class Layers:
         self.staged_catalog.createOrReplaceTempView("staged_catalog")
         self.specs.createOrReplaceTempView("model_specs")
         self.in_scope.createOrReplaceTempView("fleet_in_scope")
+
+
+def read_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored municipality mart or, if it has none, the rows that the mart would sum."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(MUNICIPALITY_MART):
+        return warehouse.read(MUNICIPALITY_MART)
+    return Layers.read(spark, data_dir).cars
+
+
+def read_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored consolidated mart or, if it has none, one derived from its input tables."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(CONSOLIDATED_MART):
+        return warehouse.read(CONSOLIDATED_MART)
+    return Layers.read(spark, data_dir).consolidated_mart

@@ -6,7 +6,7 @@ Calls that store tables put them under ``output_dir``, or else in a scratch fold
 from pyspark.sql import DataFrame, SparkSession
 
 from carparc.models import catalog, fleet, history, names, wheels
-from carparc.models.layers import Layers
+from carparc.models.layers import Layers, read_consolidated
 from carparc.sources.tables import read_table
 from carparc.sources.warehouse import Warehouse
 
@@ -50,10 +50,16 @@ def fleet_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 def wheel_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the consolidated fleet with its factory wheel and tyre sizes, apart from the marts."""
     sizes = wheels.sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
-    enriched = wheels.with_wheel_sizes(Layers.read(spark, data_dir).consolidated_mart, sizes)
+    enriched = wheels.with_wheel_sizes(read_consolidated(spark, data_dir), sizes)
     return Warehouse(spark, output_dir).store("fleet_with_wheels", enriched, by_month=True)
 
 
+def wheel_nearest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated fleet with the wheel and tyre sizes of the nearest listed year, up to three away."""
+    sizes = wheels.sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
+    return wheels.with_wheel_sizes(read_consolidated(spark, data_dir), wheels.extend_to_nearby_years(sizes))
+
+
 def fleet_count_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the monthly municipality counts as periods in which they did not change."""
     periods = history.fleet_count_periods(Layers.read(spark, data_dir).municipality_mart)

@@ -106,6 +106,20 @@ WITH sizes AS (
 SELECT * FROM ({CONSOLIDATED_MART}) LEFT JOIN sizes USING (marca, modelo_base, ano)
 """
 
+FLEET_WITH_NEAREST_WHEELS = f"""
+WITH sizes AS (
+    SELECT marca, modelo_base, ano AS listed_year, string_agg(DISTINCT aro, '; ' ORDER BY aro) AS aros,
+           string_agg(DISTINCT pneu, '; ' ORDER BY pneu) AS pneus
+    FROM ({FITMENT_SIZES}) WHERE coalesce(aro, pneu) IS NOT NULL GROUP BY ALL
+)
+SELECT m.*, listed_year, aros, pneus
+FROM ({CONSOLIDATED_MART}) m
+LEFT JOIN sizes s ON s.marca = m.marca AND s.modelo_base = m.modelo_base AND abs(listed_year - ano) <= 3
+QUALIFY row_number() OVER (
+    PARTITION BY m.marca, m.modelo_base, ano, mes_referencia ORDER BY abs(listed_year - ano), listed_year
+) = 1
+"""
+
 DATED_MUNICIPALITY_MART = f"""
 SELECT * FROM (SELECT *, {month_start("mes_referencia")} AS month_start FROM ({MUNICIPALITY_MART}))
 WHERE month_start IS NOT NULL

@@ -9,6 +9,7 @@ from carparc.functions.aggregates import as_list_text, sorted_set
 from carparc.functions.names import model_key
 from carparc.functions.text import normalize, null_if_empty
 from carparc.operators.lookups import with_columns_once
+from carparc.operators.ordering import first_per_group
 from carparc.rules import STANDARD, Rules
 from carparc.schemas import MODEL_YEAR
 
@@ -26,10 +27,19 @@ def sizes_by_model_year(fitments: DataFrame, rules: Rules = STANDARD) -> DataFra
     )
 
 
+def extend_to_nearby_years(sizes: DataFrame, max_years: int = 3) -> DataFrame:
+    """Give each year without sizes those of the model's nearest ``listed_year``, the earlier of two.
+
+    A model keeps its wheels for years, while the listing skips some at random.
+    """
+    listed = sizes.where("array_size(wheels) + array_size(tyres) > 0").withColumnRenamed("ano", "listed_year")
+    year = F.col("listed_year")
+    nearby = listed.withColumn("ano", F.explode(F.sequence(year - max_years, year + max_years)))
+    return first_per_group(nearby, MODEL_YEAR, [F.abs(F.col("ano") - year), year])
+
+
 def with_wheel_sizes(consolidated: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add ``aros`` and ``pneus`` to the consolidated mart without losing or multiplying a row."""
-    return consolidated.join(sizes, list(MODEL_YEAR), "left").select(
-        *consolidated.columns,
-        as_list_text(F.col("wheels")).alias("aros"),
-        as_list_text(F.col("tyres")).alias("pneus"),
-    )
+    """Add the sizes to the consolidated mart as ``aros`` and ``pneus``, without losing or multiplying a row."""
+    texts = sizes.withColumns({"aros": as_list_text(F.col("wheels")), "pneus": as_list_text(F.col("tyres"))})
+    added = texts.drop(*MODEL_YEAR, "wheels", "tyres").columns
+    return consolidated.join(texts, list(MODEL_YEAR), "left").select(*consolidated.columns, *added)

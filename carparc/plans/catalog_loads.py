@@ -50,7 +50,8 @@ def load_aliases(warehouse: Warehouse, aliases: DataFrame) -> Written:
 def load_catalog(warehouse: Warehouse, documents: DataFrame) -> Written:
     """Replace the landed catalog with the latest readable pull, and list the unreadable ones."""
     parsed = materialize(parse_documents(documents), "documents")
-    unreadable = warehouse.replace(UNREADABLE_DOCUMENTS, parsed.where("NOT readable").select("document_id", "fetched_at"))
+    broken = parsed.where("NOT readable").select("document_id", "fetched_at")
+    unreadable = warehouse.replace(UNREADABLE_DOCUMENTS, broken)
     if unreadable.rows:
         log.warning("%d catalog documents are unreadable; see %s", unreadable.rows, UNREADABLE_DOCUMENTS)
     written = warehouse.replace(CATALOG_VERSIONS, flatten_catalog(latest_catalog(parsed)))

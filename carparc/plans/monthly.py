@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carparc.plans.catalog_loads import load_aliases, load_catalog
-from carparc.plans.fleet_loads import load_fleet, load_fleet_months
+from carparc.plans.fleet_loads import load_fleet
 from carparc.plans.mart_builds import MART_TEST_FAILURES, MART_TEST_REPORT, build_marts, run_mart_tests, stored_layers
 from carparc.plans.run_log import RunLog
 from carparc.quality.mart_tests import MartTestResult
@@ -67,6 +67,7 @@ def run_monthly_build(
     *,
     dump: str = "dumps",
     line_end: str = "\n",
+    by_header: bool = False,
     keep_other_months: bool = False,
     rules: Rules = STANDARD,
     retries: int = 2,
@@ -80,6 +81,7 @@ def run_monthly_build(
     Args:
         months: the month labels to load, or None for all that were delivered.
         dump: which of ``DUMP_SOURCES`` to read; "sample" makes a trial run.
+        by_header: find the dump's columns by their names, so that a changed layout loads too.
         keep_other_months: keep months that were landed earlier, instead of replacing the landing table.
         retry_wait: seconds between the attempts at a failing task.
         stop_after: one of ``STAGES``, to end early, for instance to look at the landing tables first.
@@ -89,7 +91,10 @@ def run_monthly_build(
     if stop_after not in (None, *STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
     warehouse = Warehouse(spark, output_dir)
-    land = load_fleet_months if keep_other_months else load_fleet
+
+    def land_fleet() -> None:
+        records = read_delivery(spark, source_dir, dump, months, line_end)
+        load_fleet(warehouse, records, by_header=by_header, keep_other_months=keep_other_months)
 
     def build_marts_and_views() -> None:
         layers = stored_layers(warehouse, rules)
@@ -97,13 +102,13 @@ def run_monthly_build(
         build_marts(warehouse, layers)
 
     tasks = {
-        "load_fleet": lambda: land(warehouse, read_delivery(spark, source_dir, dump, months, line_end)),
+        "load_fleet": land_fleet,
         "load_catalog": lambda: load_catalog(warehouse, read_catalog_files(spark, f"{source_dir}/catalog")),
         "load_aliases": lambda: load_aliases(warehouse, read_alias_csv(spark, f"{source_dir}/aliases.csv")),
         "build_marts": build_marts_and_views,
         "test_marts": lambda: run_mart_tests(warehouse, stored_layers(warehouse).months, rules),
     }
-    parameters = (months and sorted(months), dump, line_end, keep_other_months, rules)
+    parameters = (months and sorted(months), dump, line_end, by_header, keep_other_months, rules)
     run_log = RunLog(warehouse.root / "runs", _fingerprint(spark, source_dir, parameters))
 
     @inheritable_thread_target(spark)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carparc.models.layers import Layers
+from carparc.models.marts import CONSOLIDATED_MART
 from carparc.plans import catalog_loads, fleet_loads, mart_builds
 from carparc.plans.catalog_loads import CATALOG_VERSIONS
 from carparc.plans.fleet_loads import FLEET_LANDED
-from carparc.plans.mart_builds import CONSOLIDATED_MART
+from carparc.rules import REVISED
 from carparc.schemas import MONTH
 from carparc.sources.catalog import latest_versions
 from carparc.sources.dump_files import write_dump_files
@@ -29,6 +30,11 @@ def consolidated_mart(spark: SparkSession, data_dir: str, output_dir: str | None
     return mart_builds.build_marts(Warehouse(spark, output_dir), Layers.read(spark, data_dir))
 
 
+def revised_consolidated_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store both marts under the revised rules, which repair every known flaw, and return the national one."""
+    return mart_builds.build_marts(Warehouse(spark, output_dir), Layers.read(spark, data_dir, REVISED))
+
+
 def mart_quality_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both marts, run the ten data tests on them and return the report."""
     warehouse, layers = Warehouse(spark, output_dir), Layers.read(spark, data_dir)
@@ -50,7 +56,7 @@ def load_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def load_dump_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land dump files of any layout, finding the columns through their header names."""
     warehouse = Warehouse(spark, output_dir)
-    fleet_loads.load_fleet_by_header(warehouse, read_table(spark, data_dir, "dump_records"))
+    fleet_loads.load_fleet(warehouse, read_table(spark, data_dir, "dump_records"), by_header=True, keep_file_name=True)
     return warehouse.read(FLEET_LANDED)
 
 
@@ -68,7 +74,7 @@ def replace_months(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.exists(FLEET_LANDED):
         warehouse.replace(FLEET_LANDED, read_table(spark, data_dir, "fleet_landed"), by_month=True)
-    fleet_loads.load_fleet_months(warehouse, read_table(spark, data_dir, "dump_records"))
+    fleet_loads.load_fleet(warehouse, read_table(spark, data_dir, "dump_records"), keep_other_months=True)
     return warehouse.read(FLEET_LANDED)
 
 

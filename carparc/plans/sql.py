@@ -1,8 +1,9 @@
 """What the jobs store, as DuckDB SQL over the input tables. The tests compare results with it."""
 
 from carparc.functions.sql import normalize, quantity, strip, total, year
+from carparc.matching.sql import REVISED_MATCHES
 from carparc.models.sql import CONSOLIDATED_MART, MUNICIPALITY_MART
-from carparc.quality.sql import FUEL_COVERAGE_GATE
+from carparc.quality.sql import FUEL_COVERAGE_GATE, TYPED_FLEET
 from carparc.sources.sql import (
     LANDED_DUMP,
     LANDED_RECORDS,
@@ -126,3 +127,9 @@ SELECT marca_codigo, modelo_codigo,
 FROM (SELECT * FROM sides WHERE side = 'old') o
 FULL JOIN (SELECT * FROM sides WHERE side = 'new') n USING (marca_codigo, modelo_codigo)
 """
+
+REVISED_CONSOLIDATED_MART = f"""
+SELECT marca, modelo_base, ano, sum(quantity)::BIGINT AS qtd_veiculos, motores, combustiveis, potencia_cv_mediana,
+       mes_referencia
+FROM ({TYPED_FLEET}) JOIN ({REVISED_MATCHES}) USING (marca_modelo) WHERE ano IS NOT NULL AND quantity > 0 GROUP BY ALL
+"""

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carparc.models.layers import Layers
+from carparc.models.layers import Layers, read_cars, read_consolidated
 from carparc.models.marts import consolidated_mart
 from carparc.models.wheels import sizes_by_model_year, with_wheel_sizes
 from carparc.operators.lookups import per_distinct_value
 from carparc.operators.scratch import materialize
-from carparc.quality import coverage, deliveries, mart_tests, staging_tests
+from carparc.quality import coverage, deliveries, mart_tests, places, staging_tests, volumes
 from carparc.sources.dump_records import data_records, landed_rows
 from carparc.sources.tables import read_table
 from carparc.sources.warehouse import Warehouse
@@ -45,13 +45,18 @@ def scope_filter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_vs_official(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified fleet beside the official light-vehicle totals, per state and nationally."""
-    return coverage.official_coverage(Layers.read(spark, data_dir).cars, read_table(spark, data_dir, "official_totals"))
+    return coverage.official_coverage(read_cars(spark, data_dir), read_table(spark, data_dir, "official_totals"))
+
+
+def coverage_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classified fleet beside the official totals of each municipality, however it is spelt."""
+    return places.local_coverage(read_cars(spark, data_dir), read_table(spark, data_dir, "official_totals"))
 
 
 def attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the share of vehicles with known fuel, engine, power and wheel or tyre size."""
     sizes = sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
-    return coverage.attribute_coverage(with_wheel_sizes(Layers.read(spark, data_dir).consolidated_mart, sizes))
+    return coverage.attribute_coverage(with_wheel_sizes(read_consolidated(spark, data_dir), sizes))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +79,30 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities whose monthly delivery looks missing, cut short or sent twice."""
-    return deliveries.volume_alerts(read_table(spark, data_dir, "fleet_landed"))
+    return volumes.volume_alerts(read_table(spark, data_dir, "fleet_landed"))
+
+
+def delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that a municipality sent twice or cut short, each with the month that can stand in."""
+    return volumes.delivery_faults(read_table(spark, data_dir, "fleet_landed"))
+
+
+def repaired_municipality_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the municipality mart with doubled months halved and short ones filled from the last full one."""
+    layers = Layers.read(spark, data_dir)
+    mart = materialize(layers.municipality_mart, "municipality")
+    repaired = volumes.repair_mart(mart, volumes.delivery_faults(layers.fleet))
+    return Warehouse(spark, output_dir).store("repaired_municipality_mart", repaired, by_month=True)
+
+
+def fleet_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality counts that jump tenfold for a single month, which are likely typing errors."""
+    return volumes.count_spikes(Layers.read(spark, data_dir).municipality_mart)
 
 
 def unknown_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places in the mart that the official list lacks, with their likely official spelling."""
-    return deliveries.unknown_places(Layers.read(spark, data_dir).cars, read_table(spark, data_dir, "official_totals"))
+    return places.unknown_places(read_cars(spark, data_dir), read_table(spark, data_dir, "official_totals"))
 
 
 def name_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from carparc.functions.sql import month_start, normalize, quantity, total, year
 from carparc.models.sql import (
     CONSOLIDATED_MART,
+    DATED_MUNICIPALITY_MART,
     FLEET_IN_SCOPE,
     FLEET_WITH_WHEELS,
     MODEL_SPECS,
@@ -112,7 +113,9 @@ layer_rows(step, mes_referencia, quantity) AS (
     UNION ALL SELECT 5, mes_referencia, qtd_veiculos FROM ({MUNICIPALITY_MART})
     UNION ALL SELECT 6, mes_referencia, qtd_veiculos FROM ({CONSOLIDATED_MART})
 ),
-sums AS (SELECT step, mes_referencia, count(*) AS n, {total("quantity", "quantity > 0")} AS v FROM layer_rows GROUP BY ALL),
+sums AS (
+    SELECT step, mes_referencia, count(*) AS n, {total("quantity", "quantity > 0")} AS v FROM layer_rows GROUP BY ALL
+),
 grid AS (
     SELECT mes_referencia, unnest([1, 2, 3, 4, 5, 6]) AS step,
            unnest(['landed', 'staged', 'valid', 'in_scope', 'municipality', 'consolidated']) AS layer
@@ -144,7 +147,7 @@ SELECT mes_referencia, uf, municipio, marca_modelo, ano_fabricacao,
 FROM sides GROUP BY 1, 2, 3, 4, 5 HAVING old_rows <> new_rows OR old_vehicles <> new_vehicles
 """
 
-VOLUME_ALERTS = f"""
+PLACE_MONTHS = f"""
 WITH grid AS (
     SELECT uf, municipio, unnest(
         (SELECT list(DISTINCT mes_referencia) FROM fleet_landed WHERE {month_start("mes_referencia")} IS NOT NULL)
@@ -156,10 +159,74 @@ counts AS (
     FROM grid g LEFT JOIN fleet_landed f ON f.mes_referencia = g.mes_referencia
          AND f.uf IS NOT DISTINCT FROM g.uf AND f.municipio IS NOT DISTINCT FROM g.municipio
     GROUP BY ALL
-),
-medians AS (SELECT *, (median(row_count) OVER (PARTITION BY uf, municipio))::DOUBLE AS median_rows FROM counts)
+)
+SELECT *, (median(row_count) OVER (PARTITION BY uf, municipio))::DOUBLE AS median_rows FROM counts
+"""
+
+VOLUME_ALERTS = f"""
 SELECT *, if(row_count < median_rows, 'low', 'high') AS alert
-FROM medians WHERE median_rows >= 10 AND row_count NOT BETWEEN median_rows / 2 AND median_rows * 1.5
+FROM ({PLACE_MONTHS}) WHERE median_rows >= 10 AND row_count NOT BETWEEN median_rows / 2 AND median_rows * 1.5
+"""
+
+DELIVERY_FAULTS = f"""
+WITH doubled AS (
+    SELECT [uf, municipio, mes_referencia] AS delivery FROM (SELECT *, count(*) AS n FROM fleet_landed GROUP BY ALL)
+    GROUP BY ALL HAVING bool_and(n % 2 = 0) AND sum(n) >= 10
+),
+judged AS (
+    SELECT *, {month_start("mes_referencia")} AS month_start, if(delivery IS NULL, 1, 2) AS copies,
+           median_rows >= 10 AND row_count / copies < median_rows / 2 AS is_short
+    FROM ({PLACE_MONTHS}) LEFT JOIN doubled ON delivery IS NOT DISTINCT FROM [uf, municipio, mes_referencia]
+)
+SELECT f.uf, f.municipio, f.mes_referencia, if(f.is_short, 'cut_short', 'doubled') AS fault, f.row_count,
+       f.median_rows, arg_max(s.mes_referencia, s.month_start) AS source_month,
+       arg_max(s.copies, s.month_start) AS copies
+FROM judged f LEFT JOIN judged s ON s.uf IS NOT DISTINCT FROM f.uf AND s.municipio IS NOT DISTINCT FROM f.municipio
+     AND s.month_start <= f.month_start AND NOT s.is_short
+WHERE f.is_short OR f.copies = 2 GROUP BY ALL
+"""
+
+REPAIRED_MUNICIPALITY_MART = f"""
+WITH mart AS ({MUNICIPALITY_MART}), repairs AS (SELECT * FROM ({DELIVERY_FAULTS}) WHERE source_month IS NOT NULL)
+SELECT m.* REPLACE (qtd_veiculos // copies AS qtd_veiculos, r.mes_referencia AS mes_referencia), fault
+FROM mart m JOIN repairs r ON r.source_month = m.mes_referencia
+     AND r.uf IS NOT DISTINCT FROM m.uf AND r.municipio IS NOT DISTINCT FROM m.municipio
+UNION ALL
+SELECT m.*, NULL FROM mart m ANTI JOIN repairs r ON r.mes_referencia = m.mes_referencia
+     AND r.uf IS NOT DISTINCT FROM m.uf AND r.municipio IS NOT DISTINCT FROM m.municipio
+"""
+
+COUNT_SPIKES = f"""
+WITH beside AS (
+    SELECT * EXCLUDE (month_start),
+           max(qtd_veiculos) OVER (series RANGE BETWEEN INTERVAL 31 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+               AS previous_vehicles,
+           max(qtd_veiculos) OVER (series RANGE BETWEEN INTERVAL 1 DAY FOLLOWING AND INTERVAL 31 DAY FOLLOWING)
+               AS next_vehicles
+    FROM ({DATED_MUNICIPALITY_MART})
+    WINDOW series AS (PARTITION BY marca, modelo_base, ano, uf, municipio ORDER BY month_start)
+)
+SELECT *, qtd_veiculos - greatest(previous_vehicles, next_vehicles) AS excess_vehicles
+FROM beside
+WHERE qtd_veiculos >= 10 * previous_vehicles AND qtd_veiculos >= 10 * next_vehicles AND excess_vehicles >= 20
+"""
+
+LOCAL_COVERAGE = f"""
+WITH official AS (
+    SELECT mes_referencia, {normalize("uf")} AS state_key, {normalize("municipio")} AS town_key,
+           min([uf, municipio]) AS place, {total("quantidade")} AS official_vehicles
+    FROM official_totals
+    WHERE tipo_veiculo IN ('AUTOMOVEL', 'COMERCIAL LEVE') AND uf IS NOT NULL AND municipio IS NOT NULL GROUP BY ALL
+),
+classified AS (
+    SELECT mes_referencia, {normalize("uf")} AS state_key, {normalize("municipio")} AS town_key, sum(qtd_veiculos) AS n
+    FROM ({MUNICIPALITY_MART}) GROUP BY mes_referencia, uf, municipio
+)
+SELECT mes_referencia, place[1] AS uf, place[2] AS municipio, count(n) AS spellings,
+       {total("n")} AS classified_vehicles, official_vehicles,
+       if(official_vehicles > 0, 100 * classified_vehicles / official_vehicles, NULL) AS coverage_pct
+FROM official LEFT JOIN classified USING (mes_referencia, state_key, town_key)
+GROUP BY mes_referencia, place, official_vehicles
 """
 
 UNKNOWN_PLACES = f"""

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carparc.functions.aggregates import LIST_SEPARATOR, below_percent, sum_where
+from carparc.functions.aggregates import LIST_SEPARATOR, below_percent, sum_where, weighted_mean
 from carparc.functions.months import label_year
+from carparc.matching.spellings import closest_versions
 from carparc.models.marts import vehicles_by
 from carparc.operators.lookups import with_columns_once
+from carparc.operators.scratch import materialize
 from carparc.schemas import MODEL, MODEL_YEAR, MONTH, PLACE
 
 
@@ -33,7 +35,7 @@ def fleet_age(cars: DataFrame) -> DataFrame:
     }
     return histogram.groupBy(*place).agg(
         F.sum("vehicles").alias("vehicles"),
-        (F.sum(age.cast("double") * F.col("vehicles")) / F.sum("vehicles")).alias("mean_age"),
+        weighted_mean(age, F.col("vehicles")).alias("mean_age"),
         *[value.alias(name) for name, value in percentiles.items()],
     )
 
@@ -56,6 +58,25 @@ def fuel_mix(cars: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def powertrains(cars: DataFrame, staged_catalog: DataFrame) -> DataFrame:
+    """Per month and state, the cars by the fuel and engine size of their closest catalog version.
+
+    Where ``fuel_mix`` can only give bounds, this makes one guess per trim, and ``mean_similarity`` says
+    how well founded it is. ``cars`` needs the ``modelo_norm`` column of ``Layers.cars``.
+    """
+    trims = materialize(vehicles_by(cars, MONTH, "uf", *MODEL, "modelo_norm"), "trims")
+    vehicles = F.col("vehicles")
+    return (
+        trims.join(closest_versions(trims, staged_catalog), ["marca", "modelo_norm"])
+        .groupBy(MONTH, "uf", "combustivel", "motor")
+        .agg(
+            F.sum(vehicles).alias("vehicles"),
+            weighted_mean(F.col("potencia_cv"), vehicles).alias("mean_power_cv"),
+            weighted_mean(F.col("similarity"), vehicles).alias("mean_similarity"),
+        )
+    )
+
+
 def build_years(cars: DataFrame, specs: DataFrame) -> DataFrame:
     """Per month and build year: vehicles, variety, share of imports and mean power.
 
@@ -65,7 +86,6 @@ def build_years(cars: DataFrame, specs: DataFrame) -> DataFrame:
     models = cars.groupBy(MONTH, *MODEL_YEAR).agg(
         F.sum(quantity).alias("vehicles"), sum_where(F.col("imported"), quantity).alias("imports")
     )
-    with_power = sum_where(power.isNotNull(), vehicles)
     return (
         models.join(specs, list(MODEL), "left")
         .groupBy(MONTH, "ano")
@@ -73,7 +93,7 @@ def build_years(cars: DataFrame, specs: DataFrame) -> DataFrame:
             F.sum(vehicles).alias("vehicles"),
             F.count("*").alias("models"),
             (F.sum("imports") / F.sum(vehicles)).alias("imported_share"),
-            with_power.alias("vehicles_with_power"),
-            F.try_divide(F.sum(power * vehicles), with_power).alias("mean_power_cv"),
+            sum_where(power.isNotNull(), vehicles).alias("vehicles_with_power"),
+            weighted_mean(power, vehicles).alias("mean_power_cv"),
         )
     )

@@ -1,8 +1,8 @@
-"""The reports, each as one call over a folder of input tables."""
+"""The reports, each as one call over a folder of input tables or over the monthly job's output."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carparc.models.layers import Layers
+from carparc.models.layers import Layers, read_cars, read_consolidated
 from carparc.models.wheels import sizes_by_model_year
 from carparc.reports import composition, geography, rankings, sketches, trends, tyres
 from carparc.sources.tables import read_table
@@ -11,42 +11,42 @@ from carparc.sources.warehouse import Warehouse
 
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's twenty most numerous combinations of brand, model and build year."""
-    return rankings.top_models(Layers.read(spark, data_dir).consolidated_mart)
+    return rankings.top_models(read_consolidated(spark, data_dir))
 
 
 def top_models_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most common models of every municipality."""
-    return rankings.top_models_per_place(Layers.read(spark, data_dir).cars)
+    return rankings.top_models_per_place(read_cars(spark, data_dir))
 
 
 def brand_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share and rank in every state, and how concentrated that state's fleet is."""
-    return rankings.brand_shares(Layers.read(spark, data_dir).cars)
+    return rankings.brand_shares(read_cars(spark, data_dir))
 
 
 def model_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All models and build years ranked by fleet, with their cumulative share."""
-    return rankings.pareto(Layers.read(spark, data_dir).consolidated_mart)
+    return rankings.pareto(read_consolidated(spark, data_dir))
 
 
 def geographic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles and models for every municipality, state and the nation, by brand and in total."""
-    return geography.rollup_by_place(Layers.read(spark, data_dir).cars)
+    return geography.rollup_by_place(read_cars(spark, data_dir))
 
 
 def regional_model_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each model is more or less common than nationally."""
-    return geography.model_affinity(Layers.read(spark, data_dir).cars)
+    return geography.model_affinity(read_cars(spark, data_dir))
 
 
 def calibrate_to_official(spark: SparkSession, data_dir: str) -> DataFrame:
     """State-by-brand counts scaled to the official state totals, keeping national brand shares."""
-    return geography.calibrate(Layers.read(spark, data_dir).cars, read_table(spark, data_dir, "official_totals"))
+    return geography.calibrate(read_cars(spark, data_dir), read_table(spark, data_dir, "official_totals"))
 
 
 def fleet_age_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median and 90th percentile of the cars' age in every municipality."""
-    return composition.fleet_age(Layers.read(spark, data_dir).cars)
+    return composition.fleet_age(read_cars(spark, data_dir))
 
 
 def fuel_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,12 @@ def fuel_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return composition.fuel_mix(layers.cars, layers.specs)
 
 
+def powertrain_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's cars by the fuel and engine size of the catalog version closest to their trim."""
+    layers = Layers.read(spark, data_dir)
+    return composition.powertrains(layers.cars, layers.staged_catalog)
+
+
 def build_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power, variety and the share of imports by build year."""
     layers = Layers.read(spark, data_dir)
@@ -69,29 +75,29 @@ def fleet_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, which models gained or lost vehicles since the month before."""
-    return trends.model_changes(Layers.read(spark, data_dir).cars)
+    return trends.model_changes(read_cars(spark, data_dir))
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly net loss of vehicles by brand and age."""
-    return trends.attrition(Layers.read(spark, data_dir).cars)
+    return trends.attrition(read_cars(spark, data_dir))
 
 
 def forecast_model_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of every state's fleet of each model, and its value next month."""
-    return trends.forecast(Layers.read(spark, data_dir).cars)
+    return trends.forecast(read_cars(spark, data_dir))
 
 
 def tyre_demand_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cars in each state use each tyre size."""
     sizes = sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
-    return tyres.tyre_demand(Layers.read(spark, data_dir).cars, sizes)
+    return tyres.tyre_demand(read_cars(spark, data_dir), sizes)
 
 
 def tyre_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, ten tyre sizes chosen in turn to reach the most cars not yet served."""
     sizes = sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
-    return tyres.assortment(Layers.read(spark, data_dir).cars, sizes)
+    return tyres.assortment(read_cars(spark, data_dir), sizes)
 
 
 def approx_name_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the reports show, as DuckDB SQL over the input tables. The tests compare results with it."""
 
 from carparc.functions.sql import month_start, total
+from carparc.matching.sql import CLOSEST_VERSIONS
 from carparc.models.sql import (
     CONSOLIDATED_MART,
     DATED_MUNICIPALITY_MART,
@@ -90,6 +91,14 @@ SELECT mes_referencia, uf, fuel, {total("qtd_veiculos", "len(fuels) = 1")} AS mi
 FROM (SELECT *, unnest(fuels) AS fuel FROM options) GROUP BY ALL
 """
 
+POWERTRAINS = f"""
+SELECT mes_referencia, uf, combustivel, motor, {total("qtd_veiculos")} AS vehicles,
+       weighted_avg(potencia_cv, qtd_veiculos) AS mean_power_cv,
+       weighted_avg(similarity, qtd_veiculos) AS mean_similarity
+FROM ({FLEET_IN_SCOPE}) f JOIN ({CLOSEST_VERSIONS}) v ON v.marca = f.marca_padrao AND v.modelo_norm = f.modelo_norm
+GROUP BY ALL
+"""
+
 BUILD_YEARS = f"""
 SELECT mes_referencia, ano, {total("qtd_veiculos")} AS vehicles, count(DISTINCT [marca, f.modelo_base]) AS models,
        {total("qtd_veiculos", "imported")} / vehicles AS imported_share,
@@ -119,7 +128,8 @@ steps AS (
     FROM months l JOIN months e ON e.month_start + INTERVAL 1 MONTH = l.month_start
 )
 SELECT s.mes_referencia, uf, marca, modelo_base, {total("qtd_veiculos", "month_start = later")} AS vehicles,
-       {total("qtd_veiculos", "month_start = earlier")} AS previous_vehicles, vehicles - previous_vehicles AS net_change,
+       {total("qtd_veiculos", "month_start = earlier")} AS previous_vehicles,
+       vehicles - previous_vehicles AS net_change,
        CASE WHEN previous_vehicles = 0 THEN 'new' WHEN vehicles = 0 THEN 'gone' WHEN net_change > 0 THEN 'up'
             WHEN net_change < 0 THEN 'down' ELSE 'same' END AS status
 FROM steps s JOIN mart ON month_start IN (later, earlier) GROUP BY 1, 2, 3, 4
@@ -156,7 +166,8 @@ FROM points GROUP BY ALL
 
 TYRE_OPTIONS = f"""
 WITH sizes AS (
-    SELECT marca, modelo_base, ano, list(DISTINCT pneu) AS tyres FROM ({FITMENT_SIZES}) WHERE pneu IS NOT NULL GROUP BY ALL
+    SELECT marca, modelo_base, ano, list(DISTINCT pneu) AS tyres
+    FROM ({FITMENT_SIZES}) WHERE pneu IS NOT NULL GROUP BY ALL
 )
 SELECT mes_referencia, uf, qtd_veiculos, coalesce(tyres, [NULL]) AS tyres
 FROM ({MUNICIPALITY_MART}) LEFT JOIN sizes USING (marca, modelo_base, ano)

@@ -17,8 +17,9 @@ def growth_by_month(months: DataFrame, cars: DataFrame) -> DataFrame:
     """Each landed month label with its date, its cars and their growth since the calendar month before."""
     totals = months.join(vehicles_by(cars, MONTH), MONTH, "left").fillna({"vehicles": 0})
     totals = materialize(totals.withColumn("month", month_number(F.col(MONTH))), "months")
+    month_before = totals.selectExpr("month + 1 AS month", "vehicles AS previous_vehicles")
     previous = F.col("previous_vehicles")
-    return totals.join(totals.selectExpr("month + 1 AS month", "vehicles AS previous_vehicles"), "month", "left").select(
+    return totals.join(month_before, "month", "left").select(
         MONTH,
         month_start(F.col("month")).alias("month_start"),
         "vehicles",

@@ -55,6 +55,5 @@ def assortment(cars: DataFrame, sizes: DataFrame, picks: int = 10) -> DataFrame:
 
     arrow_schema = to_arrow_schema(StructType.fromDDL(_PICK_SCHEMA))
     chosen_sizes = vehicles_by_tyre_choice(cars, sizes).groupBy(MONTH, "uf").applyInArrow(pick_greedily, _PICK_SCHEMA)
-    return chosen_sizes.selectExpr(
-        MONTH, "uf", "pick", "pneu", "added AS added_vehicles", "served AS served_vehicles", "served / total AS served_share"
-    )
+    reach = ["added AS added_vehicles", "served AS served_vehicles", "served / total AS served_share"]
+    return chosen_sizes.selectExpr(MONTH, "uf", "pick", "pneu", *reach)

@@ -35,7 +35,8 @@ def list_dump_files(spark: SparkSession, folder: str, months: Sequence[str] | No
     Raises:
         FileNotFoundError: if the folder is missing, or has no file for one of the given months.
     """
-    files = _of_months(read_delivered_files(spark, folder, "binaryFile"), months, "path", F.col("length").alias("bytes"))
+    listing = read_delivered_files(spark, folder, "binaryFile")
+    files = _of_months(listing, months, "path", F.col("length").alias("bytes"))
     if months is not None:
         missing = set(months) - set(files.agg(F.collect_set(MONTH)).first()[0])
         if missing:

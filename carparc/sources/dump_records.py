@@ -44,7 +44,8 @@ def landed_field(name: str) -> Column:
 
 def landed_rows(data: DataFrame, *origin: str) -> DataFrame:
     """The well-formed data records as landing rows, behind any ``origin`` columns to keep."""
-    return data.where(is_well_formed()).select(*origin, *[landed_field(name).alias(name) for name in DUMP_FIELDS], MONTH)
+    values = [landed_field(name).alias(name) for name in DUMP_FIELDS]
+    return data.where(is_well_formed()).select(*origin, *values, MONTH)
 
 
 def rejection_reason() -> Column:
@@ -60,10 +61,9 @@ def rejection_reason() -> Column:
 
 def rejected_records(data: DataFrame) -> DataFrame:
     """The malformed data records, unchanged, with the reason and their number of fields."""
-    field_count = F.when(F.col("raw_text") == "", 0).otherwise(F.array_size("fields"))
-    return data.where(~is_well_formed()).select(
-        "file_name", "record_no", MONTH, "raw_text", rejection_reason().alias("reason"), field_count.alias("field_count")
-    )
+    reason = rejection_reason().alias("reason")
+    field_count = F.when(F.col("raw_text") == "", 0).otherwise(F.array_size("fields")).alias("field_count")
+    return data.where(~is_well_formed()).select("file_name", "record_no", MONTH, "raw_text", reason, field_count)
 
 
 def file_layouts(records: DataFrame) -> DataFrame:

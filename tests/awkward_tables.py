@@ -1,259 +1,259 @@
-"""Small input tables full of corner cases. Every name and every corrupted text is made up for the tests."""
+\u0022\u0022\u0022\u0053\u006d\u0061\u006c\u006c\u0020\u0069\u006e\u0070\u0075\u0074\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0066\u0075\u006c\u006c\u0020\u006f\u0066\u0020\u0063\u006f\u0072\u006e\u0065\u0072\u0020\u0063\u0061\u0073\u0065\u0073\u002e\u0020\u0045\u0076\u0065\u0072\u0079\u0020\u006e\u0061\u006d\u0065\u0020\u0061\u006e\u0064\u0020\u0065\u0076\u0065\u0072\u0079\u0020\u0063\u006f\u0072\u0072\u0075\u0070\u0074\u0065\u0064\u0020\u0074\u0065\u0078\u0074\u0020\u0069\u0073\u0020\u006d\u0061\u0064\u0065\u0020\u0075\u0070\u0020\u0066\u006f\u0072\u0020\u0074\u0068\u0065\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0022\u0022\u0022
 
-import json
-import random
-from collections.abc import Sequence
-from datetime import datetime
-from pathlib import Path
+\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u006a\u0073\u006f\u006e
+\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u0061\u006e\u0064\u006f\u006d
+\u0066\u0072\u006f\u006d\u0020\u0063\u006f\u006c\u006c\u0065\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0061\u0062\u0063\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0053\u0065\u0071\u0075\u0065\u006e\u0063\u0065
+\u0066\u0072\u006f\u006d\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065
+\u0066\u0072\u006f\u006d\u0020\u0070\u0061\u0074\u0068\u006c\u0069\u0062\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0050\u0061\u0074\u0068
 
-import pyarrow as pa
-from pyarrow import parquet
+\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0061\u0072\u0072\u006f\u0077\u0020\u0061\u0073\u0020\u0070\u0061
+\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0061\u0072\u0072\u006f\u0077\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0061\u0072\u0071\u0075\u0065\u0074
 
-from carparc.schemas import INPUT_SCHEMAS
+\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0072\u0070\u0061\u0072\u0063\u002e\u0073\u0063\u0068\u0065\u006d\u0061\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0049\u004e\u0050\u0055\u0054\u005f\u0053\u0043\u0048\u0045\u004d\u0041\u0053
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
+\u005f\u0041\u0052\u0052\u004f\u0057\u005f\u0054\u0059\u0050\u0045\u0053\u0020\u003d\u0020\u007b\u0022\u0073\u0074\u0072\u0069\u006e\u0067\u0022\u003a\u0020\u0070\u0061\u002e\u0073\u0074\u0072\u0069\u006e\u0067\u0028\u0029\u002c\u0020\u0022\u0062\u0069\u0067\u0069\u006e\u0074\u0022\u003a\u0020\u0070\u0061\u002e\u0069\u006e\u0074\u0036\u0034\u0028\u0029\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u003a\u0020\u0070\u0061\u002e\u0069\u006e\u0074\u0033\u0032\u0028\u0029\u002c\u0020\u0022\u0074\u0069\u006d\u0065\u0073\u0074\u0061\u006d\u0070\u005f\u006e\u0074\u007a\u0022\u003a\u0020\u0070\u0061\u002e\u0074\u0069\u006d\u0065\u0073\u0074\u0061\u006d\u0070\u0028\u0022\u0075\u0073\u0022\u0029\u007d
 
-HEADER = "﻿UF;Município;Marca Modelo;Ano Fabricação Veículo CRV;Qtd. Veículos"
+\u0048\u0045\u0041\u0044\u0045\u0052\u0020\u003d\u0020\u0022\ufeff\u0055\u0046\u003b\u004d\u0075\u006e\u0069\u0063\u00ed\u0070\u0069\u006f\u003b\u004d\u0061\u0072\u0063\u0061\u0020\u004d\u006f\u0064\u0065\u006c\u006f\u003b\u0041\u006e\u006f\u0020\u0046\u0061\u0062\u0072\u0069\u0063\u0061\u00e7\u00e3\u006f\u0020\u0056\u0065\u00ed\u0063\u0075\u006c\u006f\u0020\u0043\u0052\u0056\u003b\u0051\u0074\u0064\u002e\u0020\u0056\u0065\u00ed\u0063\u0075\u006c\u006f\u0073\u0022
 
 
-def arrow_table(table: str, rows: Sequence[tuple]) -> pa.Table:
-    """Rows in the schema of an input table."""
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, INPUT_SCHEMAS[table].split(", "))])
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+\u0064\u0065\u0066\u0020\u0061\u0072\u0072\u006f\u0077\u005f\u0074\u0061\u0062\u006c\u0065\u0028\u0074\u0061\u0062\u006c\u0065\u003a\u0020\u0073\u0074\u0072\u002c\u0020\u0072\u006f\u0077\u0073\u003a\u0020\u0053\u0065\u0071\u0075\u0065\u006e\u0063\u0065\u005b\u0074\u0075\u0070\u006c\u0065\u005d\u0029\u0020\u002d\u003e\u0020\u0070\u0061\u002e\u0054\u0061\u0062\u006c\u0065\u003a
+\u0020\u0020\u0020\u0020\u0022\u0022\u0022\u0052\u006f\u0077\u0073\u0020\u0069\u006e\u0020\u0074\u0068\u0065\u0020\u0073\u0063\u0068\u0065\u006d\u0061\u0020\u006f\u0066\u0020\u0061\u006e\u0020\u0069\u006e\u0070\u0075\u0074\u0020\u0074\u0061\u0062\u006c\u0065\u002e\u0022\u0022\u0022
+\u0020\u0020\u0020\u0020\u0073\u0063\u0068\u0065\u006d\u0061\u0020\u003d\u0020\u0070\u0061\u002e\u0073\u0063\u0068\u0065\u006d\u0061\u0028\u005b\u0028\u006e\u0061\u006d\u0065\u002c\u0020\u005f\u0041\u0052\u0052\u004f\u0057\u005f\u0054\u0059\u0050\u0045\u0053\u005b\u006b\u0069\u006e\u0064\u005d\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u006b\u0069\u006e\u0064\u0020\u0069\u006e\u0020\u006d\u0061\u0070\u0028\u0073\u0074\u0072\u002e\u0073\u0070\u006c\u0069\u0074\u002c\u0020\u0049\u004e\u0050\u0055\u0054\u005f\u0053\u0043\u0048\u0045\u004d\u0041\u0053\u005b\u0074\u0061\u0062\u006c\u0065\u005d\u002e\u0073\u0070\u006c\u0069\u0074\u0028\u0022\u002c\u0020\u0022\u0029\u0029\u005d\u0029
+\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0070\u0061\u002e\u0054\u0061\u0062\u006c\u0065\u002e\u0066\u0072\u006f\u006d\u005f\u0070\u0079\u006c\u0069\u0073\u0074\u0028\u005b\u0064\u0069\u0063\u0074\u0028\u007a\u0069\u0070\u0028\u0073\u0063\u0068\u0065\u006d\u0061\u002e\u006e\u0061\u006d\u0065\u0073\u002c\u0020\u0072\u006f\u0077\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0072\u006f\u0077\u0073\u005d\u002c\u0020\u0073\u0063\u0068\u0065\u006d\u0061\u0029
 
 
-def write(folder: Path, **rows_by_table: Sequence[tuple]) -> str:
-    """Write all input tables into a folder. Those not given are empty."""
-    for table in INPUT_SCHEMAS:
-        parquet.write_table(arrow_table(table, rows_by_table.get(table, [])), folder / f"{table}.parquet")
-    return str(folder)
+\u0064\u0065\u0066\u0020\u0077\u0072\u0069\u0074\u0065\u0028\u0066\u006f\u006c\u0064\u0065\u0072\u003a\u0020\u0050\u0061\u0074\u0068\u002c\u0020\u002a\u002a\u0072\u006f\u0077\u0073\u005f\u0062\u0079\u005f\u0074\u0061\u0062\u006c\u0065\u003a\u0020\u0053\u0065\u0071\u0075\u0065\u006e\u0063\u0065\u005b\u0074\u0075\u0070\u006c\u0065\u005d\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
+\u0020\u0020\u0020\u0020\u0022\u0022\u0022\u0057\u0072\u0069\u0074\u0065\u0020\u0061\u006c\u006c\u0020\u0069\u006e\u0070\u0075\u0074\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0069\u006e\u0074\u006f\u0020\u0061\u0020\u0066\u006f\u006c\u0064\u0065\u0072\u002e\u0020\u0054\u0068\u006f\u0073\u0065\u0020\u006e\u006f\u0074\u0020\u0067\u0069\u0076\u0065\u006e\u0020\u0061\u0072\u0065\u0020\u0065\u006d\u0070\u0074\u0079\u002e\u0022\u0022\u0022
+\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u0069\u006e\u0020\u0049\u004e\u0050\u0055\u0054\u005f\u0053\u0043\u0048\u0045\u004d\u0041\u0053\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u002e\u0077\u0072\u0069\u0074\u0065\u005f\u0074\u0061\u0062\u006c\u0065\u0028\u0061\u0072\u0072\u006f\u0077\u005f\u0074\u0061\u0062\u006c\u0065\u0028\u0074\u0061\u0062\u006c\u0065\u002c\u0020\u0072\u006f\u0077\u0073\u005f\u0062\u0079\u005f\u0074\u0061\u0062\u006c\u0065\u002e\u0067\u0065\u0074\u0028\u0074\u0061\u0062\u006c\u0065\u002c\u0020\u005b\u005d\u0029\u0029\u002c\u0020\u0066\u006f\u006c\u0064\u0065\u0072\u0020\u002f\u0020\u0066\u0022\u007b\u0074\u0061\u0062\u006c\u0065\u007d\u002e\u0070\u0061\u0072\u0071\u0075\u0065\u0074\u0022\u0029
+\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0074\u0072\u0028\u0066\u006f\u006c\u0064\u0065\u0072\u0029
 
 
-ALIASES = [
-    ("ARVO", "ARVO"),
-    ("AV", "ARVO"),
-    ("A.V.", "ARVO"),
-    ("A V", "ARVO"),
-    ("Brënn", "BRENN"),
-    ("BRENN", "ARVO"),
-    ("BRENN", None),
-    ("TOR HAL", "TOR HAL"),
-    ("TOR HAL SUL", "BRENN"),
-    ("KEL-VOS", "KEL-VOS"),
-    ("NULO", None),
-    ("CHAIN1", "CHAIN2"),
-    ("CHAIN2", "CHAIN3"),
-    ("CHAIN3", "AV"),
-    ("OUTSIDE", "NOWHERE"),
-    ("PING", "PONG"),
-    ("PONG", "PING"),
-    ("INTO", "PING"),
-    ("--", "ARVO"),
-    ("", ""),
-    (None, "ARVO"),
-    (None, None),
-    (' pad, "quoted"\n', " ARVO "),
-]
+\u0041\u004c\u0049\u0041\u0053\u0045\u0053\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0028\u0022\u0041\u0052\u0056\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0041\u0056\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0041\u002e\u0056\u002e\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0041\u0020\u0056\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0072\u00eb\u006e\u006e\u0022\u002c\u0020\u0022\u0042\u0052\u0045\u004e\u004e\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0052\u0045\u004e\u004e\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0042\u0052\u0045\u004e\u004e\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u0022\u002c\u0020\u0022\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u0020\u0053\u0055\u004c\u0022\u002c\u0020\u0022\u0042\u0052\u0045\u004e\u004e\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u004b\u0045\u004c\u002d\u0056\u004f\u0053\u0022\u002c\u0020\u0022\u004b\u0045\u004c\u002d\u0056\u004f\u0053\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0055\u004c\u004f\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0043\u0048\u0041\u0049\u004e\u0031\u0022\u002c\u0020\u0022\u0043\u0048\u0041\u0049\u004e\u0032\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0043\u0048\u0041\u0049\u004e\u0032\u0022\u002c\u0020\u0022\u0043\u0048\u0041\u0049\u004e\u0033\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0043\u0048\u0041\u0049\u004e\u0033\u0022\u002c\u0020\u0022\u0041\u0056\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u004f\u0055\u0054\u0053\u0049\u0044\u0045\u0022\u002c\u0020\u0022\u004e\u004f\u0057\u0048\u0045\u0052\u0045\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0050\u0049\u004e\u0047\u0022\u002c\u0020\u0022\u0050\u004f\u004e\u0047\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0050\u004f\u004e\u0047\u0022\u002c\u0020\u0022\u0050\u0049\u004e\u0047\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0049\u004e\u0054\u004f\u0022\u002c\u0020\u0022\u0050\u0049\u004e\u0047\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u002d\u002d\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0022\u002c\u0020\u0022\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0027\u0020\u0070\u0061\u0064\u002c\u0020\u0022\u0071\u0075\u006f\u0074\u0065\u0064\u0022\u005c\u006e\u0027\u002c\u0020\u0022\u0020\u0041\u0052\u0056\u004f\u0020\u0022\u0029\u002c
+\u005d
 
-CATALOG = [
-    ("1", "Arvo", "10", "Lumo GZ 1.0 8V 70cv Flex"),
-    ("1", "Arvo", "10", "Lumo GZ 1.0 8V 70cv Flex"),
-    ("1", "Arvo", "9", "Lumo GZ 1.0 8V 70cv Flex "),
-    ("1", "Arvo", "11", "LUMO Sport 12.5 1132 CV Gas."),
-    ("1", "Arvo", "11", "Lumo Sport 1,6 7cv Álcool"),
-    ("1", "Arvo", "12", "Grand Lumo 2.0 15cv TDI"),
-    ("1", "Arvo", "13", "New 418 EV"),
-    ("1", "Arvo", "14", "HR-V 1.8 Híbrido"),
-    ("1", "Arvo", "15", "Velmora Elétrico 150cv"),
-    ("1", "Arvo", "16", "Velmira 100% 95cv"),
-    ("1", "Arvo", "17", "Onlybad 1.0"),
-    ("1", "Arvo", "18", "Unseen 1.0"),
-    ("1", "Arvo", "19", None),
-    ("1", "Arvo", "20", "---"),
-    ("2", "Brënn", "21", "Lumo 1.4 Etanol"),
-    ("2", "Brënn", "22", "Straße 3.0 Hybrid Flex"),
-    ("3", "Tor Hal", "30", "Falin 2.8 177cv Diesel"),
-    ("4", "Kel-Vos", "40", "Dovu 2.4 Gasolina"),
-    ("5", None, "50", "Orfa 1.0 Flex"),
-]
+\u0043\u0041\u0054\u0041\u004c\u004f\u0047\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0030\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u0020\u0038\u0056\u0020\u0037\u0030\u0063\u0076\u0020\u0046\u006c\u0065\u0078\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0030\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u0020\u0038\u0056\u0020\u0037\u0030\u0063\u0076\u0020\u0046\u006c\u0065\u0078\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0039\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u0020\u0038\u0056\u0020\u0037\u0030\u0063\u0076\u0020\u0046\u006c\u0065\u0078\u0020\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0031\u0022\u002c\u0020\u0022\u004c\u0055\u004d\u004f\u0020\u0053\u0070\u006f\u0072\u0074\u0020\u0031\u0032\u002e\u0035\u0020\u0031\u0031\u0033\u0032\u0020\u0043\u0056\u0020\u0047\u0061\u0073\u002e\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0031\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0053\u0070\u006f\u0072\u0074\u0020\u0031\u002c\u0036\u0020\u0037\u0063\u0076\u0020\u00c1\u006c\u0063\u006f\u006f\u006c\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0032\u0022\u002c\u0020\u0022\u0047\u0072\u0061\u006e\u0064\u0020\u004c\u0075\u006d\u006f\u0020\u0032\u002e\u0030\u0020\u0031\u0035\u0063\u0076\u0020\u0054\u0044\u0049\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0033\u0022\u002c\u0020\u0022\u004e\u0065\u0077\u0020\u0034\u0031\u0038\u0020\u0045\u0056\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0034\u0022\u002c\u0020\u0022\u0048\u0052\u002d\u0056\u0020\u0031\u002e\u0038\u0020\u0048\u00ed\u0062\u0072\u0069\u0064\u006f\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0035\u0022\u002c\u0020\u0022\u0056\u0065\u006c\u006d\u006f\u0072\u0061\u0020\u0045\u006c\u00e9\u0074\u0072\u0069\u0063\u006f\u0020\u0031\u0035\u0030\u0063\u0076\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0036\u0022\u002c\u0020\u0022\u0056\u0065\u006c\u006d\u0069\u0072\u0061\u0020\u0031\u0030\u0030\u0025\u0020\u0039\u0035\u0063\u0076\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0037\u0022\u002c\u0020\u0022\u004f\u006e\u006c\u0079\u0062\u0061\u0064\u0020\u0031\u002e\u0030\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0038\u0022\u002c\u0020\u0022\u0055\u006e\u0073\u0065\u0065\u006e\u0020\u0031\u002e\u0030\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0039\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0032\u0030\u0022\u002c\u0020\u0022\u002d\u002d\u002d\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0032\u0022\u002c\u0020\u0022\u0042\u0072\u00eb\u006e\u006e\u0022\u002c\u0020\u0022\u0032\u0031\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0031\u002e\u0034\u0020\u0045\u0074\u0061\u006e\u006f\u006c\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0032\u0022\u002c\u0020\u0022\u0042\u0072\u00eb\u006e\u006e\u0022\u002c\u0020\u0022\u0032\u0032\u0022\u002c\u0020\u0022\u0053\u0074\u0072\u0061\u00df\u0065\u0020\u0033\u002e\u0030\u0020\u0048\u0079\u0062\u0072\u0069\u0064\u0020\u0046\u006c\u0065\u0078\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0033\u0022\u002c\u0020\u0022\u0054\u006f\u0072\u0020\u0048\u0061\u006c\u0022\u002c\u0020\u0022\u0033\u0030\u0022\u002c\u0020\u0022\u0046\u0061\u006c\u0069\u006e\u0020\u0032\u002e\u0038\u0020\u0031\u0037\u0037\u0063\u0076\u0020\u0044\u0069\u0065\u0073\u0065\u006c\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0034\u0022\u002c\u0020\u0022\u004b\u0065\u006c\u002d\u0056\u006f\u0073\u0022\u002c\u0020\u0022\u0034\u0030\u0022\u002c\u0020\u0022\u0044\u006f\u0076\u0075\u0020\u0032\u002e\u0034\u0020\u0047\u0061\u0073\u006f\u006c\u0069\u006e\u0061\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0035\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0035\u0030\u0022\u002c\u0020\u0022\u004f\u0072\u0066\u0061\u0020\u0031\u002e\u0030\u0020\u0046\u006c\u0065\u0078\u0022\u0029\u002c
+\u005d
 
-NAMES = [
-    *["ARVO/LUMO GZ 1.0", "AV/LUMO SPORT", "A.V./lumo", "I/ARVO LUMO GZ", "ARVO/LÚMO\xa0GZ", "/LUMO"] * 3,
-    *["BRENN/LUMO", "brënn/STRAßE", "ARVO/GRAND LUMO", "ARVO/NEW 418", "ARVO/NEW 206", "ARVO/CR-V", "ARVO/HR V"] * 2,
-    *["ARVO/VELMORA", "ARVO/VELMARA", "ARVO/VELMARAS", "ARVO/VELMARES", "ARVO/VLEMORA", "ARVO/LUMMO", "ARVO/LUMOX"],
-    *["TOR HAL/FALIN", "I/TOR HAL FALIN CD", "IMP/TOR HAL", "IMPORT/TOR HAL SUL LUMO", "I/TOR HALO", "I/KEL VOS DOVU"],
-    *["KEL-VOS/DOVU", "NULO/LUMO", "ARVOO/LUMO", "ARVOO/VELMORA", "ARVOO/", "PING/X", "CHAIN1/LUMO", "ARVO/SCR VUNDO"],
-    *["I/", "I", "IMP/ARVO", "ARVO", "ARVO//LUMO/GZ", "", " ", "改装/🚗", "ARVO/LUMO\nBLINDADO", "Sem Informação", None],
-    "ARVO/LUMO " + "ANEXO 12 " * 200,
-    "ARVO/" + "LONGKEY" * 150,
-]
-PLACES = [("VZ", "PORTO")] * 6 + [("VZ", "Pôrto"), ("vz", "PORTO"), ("KT", "VILA"), ("KT", "vila"), ("KT", None)]
-PLACES += [(None, "PORTO"), (None, None), ("", "")]
-YEARS = ["1999", "2000", "2014", "2015", "2027"] * 4 + ["1900", "02010", "1899", "2028", "2011.0", " 2010", "2010\n"]
-YEARS += ["99999999999", "", None]
-QUANTITIES = ["1.0", " 7.0", "7", "2.0"] * 4 + ["2.5", "-2.5", "0.4", "0", "1e2", "+.5", "4,0", "n/d", "1e30", " ", None]
-MONTH_SIZES = {"novembro_2025": 150, "dezembro_2025": 150, "janeiro_2026": 400, "marco_2026": 150, "abril_2026": 150}
-MONTH_SIZES |= {"março 2026/x=1%41+": 10, "abril_1899": 10, "007": 10, "": 10}
+\u004e\u0041\u004d\u0045\u0053\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u002a\u005b\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u0022\u002c\u0020\u0022\u0041\u0056\u002f\u004c\u0055\u004d\u004f\u0020\u0053\u0050\u004f\u0052\u0054\u0022\u002c\u0020\u0022\u0041\u002e\u0056\u002e\u002f\u006c\u0075\u006d\u006f\u0022\u002c\u0020\u0022\u0049\u002f\u0041\u0052\u0056\u004f\u0020\u004c\u0055\u004d\u004f\u0020\u0047\u005a\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u00da\u004d\u004f\u005c\u0078\u0061\u0030\u0047\u005a\u0022\u002c\u0020\u0022\u002f\u004c\u0055\u004d\u004f\u0022\u005d\u0020\u002a\u0020\u0033\u002c
+\u0020\u0020\u0020\u0020\u002a\u005b\u0022\u0042\u0052\u0045\u004e\u004e\u002f\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u0062\u0072\u00eb\u006e\u006e\u002f\u0053\u0054\u0052\u0041\u00df\u0045\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0047\u0052\u0041\u004e\u0044\u0020\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004e\u0045\u0057\u0020\u0034\u0031\u0038\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004e\u0045\u0057\u0020\u0032\u0030\u0036\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0043\u0052\u002d\u0056\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0048\u0052\u0020\u0056\u0022\u005d\u0020\u002a\u0020\u0032\u002c
+\u0020\u0020\u0020\u0020\u002a\u005b\u0022\u0041\u0052\u0056\u004f\u002f\u0056\u0045\u004c\u004d\u004f\u0052\u0041\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0056\u0045\u004c\u004d\u0041\u0052\u0041\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0056\u0045\u004c\u004d\u0041\u0052\u0041\u0053\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0056\u0045\u004c\u004d\u0041\u0052\u0045\u0053\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0056\u004c\u0045\u004d\u004f\u0052\u0041\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004d\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0058\u0022\u005d\u002c
+\u0020\u0020\u0020\u0020\u002a\u005b\u0022\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u002f\u0046\u0041\u004c\u0049\u004e\u0022\u002c\u0020\u0022\u0049\u002f\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u0020\u0046\u0041\u004c\u0049\u004e\u0020\u0043\u0044\u0022\u002c\u0020\u0022\u0049\u004d\u0050\u002f\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u0022\u002c\u0020\u0022\u0049\u004d\u0050\u004f\u0052\u0054\u002f\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u0020\u0053\u0055\u004c\u0020\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u0049\u002f\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u004f\u0022\u002c\u0020\u0022\u0049\u002f\u004b\u0045\u004c\u0020\u0056\u004f\u0053\u0020\u0044\u004f\u0056\u0055\u0022\u005d\u002c
+\u0020\u0020\u0020\u0020\u002a\u005b\u0022\u004b\u0045\u004c\u002d\u0056\u004f\u0053\u002f\u0044\u004f\u0056\u0055\u0022\u002c\u0020\u0022\u004e\u0055\u004c\u004f\u002f\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u004f\u002f\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u004f\u002f\u0056\u0045\u004c\u004d\u004f\u0052\u0041\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u004f\u002f\u0022\u002c\u0020\u0022\u0050\u0049\u004e\u0047\u002f\u0058\u0022\u002c\u0020\u0022\u0043\u0048\u0041\u0049\u004e\u0031\u002f\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0053\u0043\u0052\u0020\u0056\u0055\u004e\u0044\u004f\u0022\u005d\u002c
+\u0020\u0020\u0020\u0020\u002a\u005b\u0022\u0049\u002f\u0022\u002c\u0020\u0022\u0049\u0022\u002c\u0020\u0022\u0049\u004d\u0050\u002f\u0041\u0052\u0056\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u002f\u004c\u0055\u004d\u004f\u002f\u0047\u005a\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0020\u0022\u002c\u0020\u0022改装\u002f🚗\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u005c\u006e\u0042\u004c\u0049\u004e\u0044\u0041\u0044\u004f\u0022\u002c\u0020\u0022\u0053\u0065\u006d\u0020\u0049\u006e\u0066\u006f\u0072\u006d\u0061\u00e7\u00e3\u006f\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d\u002c
+\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0022\u0020\u002b\u0020\u0022\u0041\u004e\u0045\u0058\u004f\u0020\u0031\u0032\u0020\u0022\u0020\u002a\u0020\u0032\u0030\u0030\u002c
+\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0022\u0020\u002b\u0020\u0022\u004c\u004f\u004e\u0047\u004b\u0045\u0059\u0022\u0020\u002a\u0020\u0031\u0035\u0030\u002c
+\u005d
+\u0050\u004c\u0041\u0043\u0045\u0053\u0020\u003d\u0020\u005b\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u0029\u005d\u0020\u002a\u0020\u0036\u0020\u002b\u0020\u005b\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u00f4\u0072\u0074\u006f\u0022\u0029\u002c\u0020\u0028\u0022\u0076\u007a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u0029\u002c\u0020\u0028\u0022\u004b\u0054\u0022\u002c\u0020\u0022\u0056\u0049\u004c\u0041\u0022\u0029\u002c\u0020\u0028\u0022\u004b\u0054\u0022\u002c\u0020\u0022\u0076\u0069\u006c\u0061\u0022\u0029\u002c\u0020\u0028\u0022\u004b\u0054\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u005d
+\u0050\u004c\u0041\u0043\u0045\u0053\u0020\u002b\u003d\u0020\u005b\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0028\u0022\u0022\u002c\u0020\u0022\u0022\u0029\u005d
+\u0059\u0045\u0041\u0052\u0053\u0020\u003d\u0020\u005b\u0022\u0031\u0039\u0039\u0039\u0022\u002c\u0020\u0022\u0032\u0030\u0030\u0030\u0022\u002c\u0020\u0022\u0032\u0030\u0031\u0034\u0022\u002c\u0020\u0022\u0032\u0030\u0031\u0035\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0037\u0022\u005d\u0020\u002a\u0020\u0034\u0020\u002b\u0020\u005b\u0022\u0031\u0039\u0030\u0030\u0022\u002c\u0020\u0022\u0030\u0032\u0030\u0031\u0030\u0022\u002c\u0020\u0022\u0031\u0038\u0039\u0039\u0022\u002c\u0020\u0022\u0032\u0030\u0032\u0038\u0022\u002c\u0020\u0022\u0032\u0030\u0031\u0031\u002e\u0030\u0022\u002c\u0020\u0022\u0020\u0032\u0030\u0031\u0030\u0022\u002c\u0020\u0022\u0032\u0030\u0031\u0030\u005c\u006e\u0022\u005d
+\u0059\u0045\u0041\u0052\u0053\u0020\u002b\u003d\u0020\u005b\u0022\u0039\u0039\u0039\u0039\u0039\u0039\u0039\u0039\u0039\u0039\u0039\u0022\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d
+\u0051\u0055\u0041\u004e\u0054\u0049\u0054\u0049\u0045\u0053\u0020\u003d\u0020\u005b\u0022\u0031\u002e\u0030\u0022\u002c\u0020\u0022\u0020\u0037\u002e\u0030\u0022\u002c\u0020\u0022\u0037\u0022\u002c\u0020\u0022\u0032\u002e\u0030\u0022\u005d\u0020\u002a\u0020\u0034\u0020\u002b\u0020\u005b\u0022\u0032\u002e\u0035\u0022\u002c\u0020\u0022\u002d\u0032\u002e\u0035\u0022\u002c\u0020\u0022\u0030\u002e\u0034\u0022\u002c\u0020\u0022\u0030\u0022\u002c\u0020\u0022\u0031\u0065\u0032\u0022\u002c\u0020\u0022\u002b\u002e\u0035\u0022\u002c\u0020\u0022\u0034\u002c\u0030\u0022\u002c\u0020\u0022\u006e\u002f\u0064\u0022\u002c\u0020\u0022\u0031\u0065\u0033\u0030\u0022\u002c\u0020\u0022\u0020\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d
+\u004d\u004f\u004e\u0054\u0048\u005f\u0053\u0049\u005a\u0045\u0053\u0020\u003d\u0020\u007b\u0022\u006e\u006f\u0076\u0065\u006d\u0062\u0072\u006f\u005f\u0032\u0030\u0032\u0035\u0022\u003a\u0020\u0031\u0035\u0030\u002c\u0020\u0022\u0064\u0065\u007a\u0065\u006d\u0062\u0072\u006f\u005f\u0032\u0030\u0032\u0035\u0022\u003a\u0020\u0031\u0035\u0030\u002c\u0020\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u003a\u0020\u0034\u0030\u0030\u002c\u0020\u0022\u006d\u0061\u0072\u0063\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u003a\u0020\u0031\u0035\u0030\u002c\u0020\u0022\u0061\u0062\u0072\u0069\u006c\u005f\u0032\u0030\u0032\u0036\u0022\u003a\u0020\u0031\u0035\u0030\u007d
+\u004d\u004f\u004e\u0054\u0048\u005f\u0053\u0049\u005a\u0045\u0053\u0020\u007c\u003d\u0020\u007b\u0022\u006d\u0061\u0072\u00e7\u006f\u0020\u0032\u0030\u0032\u0036\u002f\u0078\u003d\u0031\u0025\u0034\u0031\u002b\u0022\u003a\u0020\u0031\u0030\u002c\u0020\u0022\u0061\u0062\u0072\u0069\u006c\u005f\u0031\u0038\u0039\u0039\u0022\u003a\u0020\u0031\u0030\u002c\u0020\u0022\u0030\u0030\u0037\u0022\u003a\u0020\u0031\u0030\u002c\u0020\u0022\u0022\u003a\u0020\u0031\u0030\u007d
 
 
-def _fleet() -> list[tuple]:
-    pick = random.Random(7).choice
-    rows = [
-        (*pick(PLACES), pick(NAMES), pick(YEARS), pick(QUANTITIES), month)
-        for month, size in MONTH_SIZES.items()
-        for _ in range(size)
-    ]
-    return [
-        *rows,
-        *rows[::9],
-        ("VZ", "PORTO", "ARVO/ONLYBAD", "0", "1.0", "marco_2026"),
-        ("ZZ", "SÓ", None, "2010", "3.0", "junho_2026"),
-        ("VZ", "PORTO", "ARVO/NEW 418", "2010", "3.0", "julho_2026"),
-        ("VZ", "PORTO", "ARVO/LUMO", "2010", "n/d", "teste"),
-    ]
+\u0064\u0065\u0066\u0020\u005f\u0066\u006c\u0065\u0065\u0074\u0028\u0029\u0020\u002d\u003e\u0020\u006c\u0069\u0073\u0074\u005b\u0074\u0075\u0070\u006c\u0065\u005d\u003a
+\u0020\u0020\u0020\u0020\u0070\u0069\u0063\u006b\u0020\u003d\u0020\u0072\u0061\u006e\u0064\u006f\u006d\u002e\u0052\u0061\u006e\u0064\u006f\u006d\u0028\u0037\u0029\u002e\u0063\u0068\u006f\u0069\u0063\u0065
+\u0020\u0020\u0020\u0020\u0072\u006f\u0077\u0073\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u002a\u0070\u0069\u0063\u006b\u0028\u0050\u004c\u0041\u0043\u0045\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u004e\u0041\u004d\u0045\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0059\u0045\u0041\u0052\u0053\u0029\u002c\u0020\u0070\u0069\u0063\u006b\u0028\u0051\u0055\u0041\u004e\u0054\u0049\u0054\u0049\u0045\u0053\u0029\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u006d\u006f\u006e\u0074\u0068\u002c\u0020\u0073\u0069\u007a\u0065\u0020\u0069\u006e\u0020\u004d\u004f\u004e\u0054\u0048\u005f\u0053\u0049\u005a\u0045\u0053\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u005f\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0073\u0069\u007a\u0065\u0029
+\u0020\u0020\u0020\u0020\u005d
+\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0072\u006f\u0077\u0073\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0072\u006f\u0077\u0073\u005b\u003a\u003a\u0039\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004f\u004e\u004c\u0059\u0042\u0041\u0044\u0022\u002c\u0020\u0022\u0030\u0022\u002c\u0020\u0022\u0031\u002e\u0030\u0022\u002c\u0020\u0022\u006d\u0061\u0072\u0063\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u005a\u005a\u0022\u002c\u0020\u0022\u0053\u00d3\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0032\u0030\u0031\u0030\u0022\u002c\u0020\u0022\u0033\u002e\u0030\u0022\u002c\u0020\u0022\u006a\u0075\u006e\u0068\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004e\u0045\u0057\u0020\u0034\u0031\u0038\u0022\u002c\u0020\u0022\u0032\u0030\u0031\u0030\u0022\u002c\u0020\u0022\u0033\u002e\u0030\u0022\u002c\u0020\u0022\u006a\u0075\u006c\u0068\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u0032\u0030\u0031\u0030\u0022\u002c\u0020\u0022\u006e\u002f\u0064\u0022\u002c\u0020\u0022\u0074\u0065\u0073\u0074\u0065\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u005d
 
 
-DUMP_FILES = {
-    ("may_1.TXT", "maio_2026"): [
-        HEADER,
-        "VZ;PORTO;ARVO/LUMO GZ 1.0;2010; 7.0",
-        "",
-        "VZ;PORTO;ARVO/LUMO GZ 1.0;2010; 7.0",
-        '"KT";"VILA";"ARVO/LUMO ""GZ""; X";"2011";" 2.5"',
-        'KT;VILA;"ARVO/LUMO\nVZ;PORTO;ARVO/LUMO;2010;9\n\nBLINDADO";2011;1',
-        '"VZ\n";"\nPORTO";"ARVO/VELMORA\n";2011;"1\n"',
-        'KT;VILA;ARVO/LUMO ARO 15";2012; 2.0',
-        'KT; "VILA;ARVO\\LUMO\\";2012; 2.0',
-        'KT;VILA;"ARVO/LUMO" GZ;2012; 2.0',
-        'KT;VILA;"NEVER CLOSED;2012; 2.0',
-        "\xa0KT\t; VILA ;ARVO/GRAND LUMO ; Sem Informação\xa0;n/d\r",
-        '"";"""";;;""',
-        ";;;;",
-        "VZ;PORTO;ARVO/LUMO;2010",
-        "VZ;PORTO;ARVO/LUMO;2010;1;",
-        " ",
-        HEADER,
-        'VZ;PORTO;"' + 'A""B;' * 4000 + '";2010;1',
-        'VZ;PORTO;"ARVO/LU',
-    ],
-    ("may 2 (é).TXT", "maio_2026"): [HEADER, *[f"S{n % 7};X;BRENN/LUMO;2020;{n}" for n in range(310)]],
-    ("april.TXT", "abril_2026"): [HEADER, "VZ;PORTO;AV/LUMO SPORT;2015;7", "VZ;PORTO;AV/LUMO SPORT;1999;1"],
-    ("march_without_cars.TXT", "marco_2026"): [HEADER, "VZ;PORTO;MOTO/CG 125;2015;7"],
-    ("january_wider.TXT", "janeiro_2026"): [
-        '﻿"Qtd. Veículos";Extra;uf;UF;MUNICIPIO;Marca/Modelo;Ano Fabricação Veículo CRV',
-        "3;x;VZ;ignored;PORTO;ARVO/LUMO;2010",
-    ],
-    ("other_names.TXT", "agosto_2026"): ["﻿A;B;C;D;E", "VZ;PORTO;ARVO/LUMO;2010;1"],
-    ("narrow.TXT", "agosto_2026"): ["﻿A;B;C", "1;2;3"],
-    ("header_only.TXT", "setembro_2026"): [HEADER],
-}
+\u0044\u0055\u004d\u0050\u005f\u0046\u0049\u004c\u0045\u0053\u0020\u003d\u0020\u007b
+\u0020\u0020\u0020\u0020\u0028\u0022\u006d\u0061\u0079\u005f\u0031\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u006d\u0061\u0069\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0048\u0045\u0041\u0044\u0045\u0052\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u003b\u0032\u0030\u0031\u0030\u003b\u0020\u0037\u002e\u0030\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u003b\u0032\u0030\u0031\u0030\u003b\u0020\u0037\u002e\u0030\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u0022\u004b\u0054\u0022\u003b\u0022\u0056\u0049\u004c\u0041\u0022\u003b\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0022\u0022\u0047\u005a\u0022\u0022\u003b\u0020\u0058\u0022\u003b\u0022\u0032\u0030\u0031\u0031\u0022\u003b\u0022\u0020\u0032\u002e\u0035\u0022\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u004b\u0054\u003b\u0056\u0049\u004c\u0041\u003b\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u005c\u006e\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u003b\u0032\u0030\u0031\u0030\u003b\u0039\u005c\u006e\u005c\u006e\u0042\u004c\u0049\u004e\u0044\u0041\u0044\u004f\u0022\u003b\u0032\u0030\u0031\u0031\u003b\u0031\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u0022\u0056\u005a\u005c\u006e\u0022\u003b\u0022\u005c\u006e\u0050\u004f\u0052\u0054\u004f\u0022\u003b\u0022\u0041\u0052\u0056\u004f\u002f\u0056\u0045\u004c\u004d\u004f\u0052\u0041\u005c\u006e\u0022\u003b\u0032\u0030\u0031\u0031\u003b\u0022\u0031\u005c\u006e\u0022\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u004b\u0054\u003b\u0056\u0049\u004c\u0041\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0041\u0052\u004f\u0020\u0031\u0035\u0022\u003b\u0032\u0030\u0031\u0032\u003b\u0020\u0032\u002e\u0030\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u004b\u0054\u003b\u0020\u0022\u0056\u0049\u004c\u0041\u003b\u0041\u0052\u0056\u004f\u005c\u005c\u004c\u0055\u004d\u004f\u005c\u005c\u0022\u003b\u0032\u0030\u0031\u0032\u003b\u0020\u0032\u002e\u0030\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u004b\u0054\u003b\u0056\u0049\u004c\u0041\u003b\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0022\u0020\u0047\u005a\u003b\u0032\u0030\u0031\u0032\u003b\u0020\u0032\u002e\u0030\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u004b\u0054\u003b\u0056\u0049\u004c\u0041\u003b\u0022\u004e\u0045\u0056\u0045\u0052\u0020\u0043\u004c\u004f\u0053\u0045\u0044\u003b\u0032\u0030\u0031\u0032\u003b\u0020\u0032\u002e\u0030\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u005c\u0078\u0061\u0030\u004b\u0054\u005c\u0074\u003b\u0020\u0056\u0049\u004c\u0041\u0020\u003b\u0041\u0052\u0056\u004f\u002f\u0047\u0052\u0041\u004e\u0044\u0020\u004c\u0055\u004d\u004f\u0020\u003b\u0020\u0053\u0065\u006d\u0020\u0049\u006e\u0066\u006f\u0072\u006d\u0061\u00e7\u00e3\u006f\u005c\u0078\u0061\u0030\u003b\u006e\u002f\u0064\u005c\u0072\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u0022\u0022\u003b\u0022\u0022\u0022\u0022\u003b\u003b\u003b\u0022\u0022\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u003b\u003b\u003b\u003b\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u003b\u0032\u0030\u0031\u0030\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u003b\u0032\u0030\u0031\u0030\u003b\u0031\u003b\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0020\u0022\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0048\u0045\u0041\u0044\u0045\u0052\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0022\u0027\u0020\u002b\u0020\u0027\u0041\u0022\u0022\u0042\u003b\u0027\u0020\u002a\u0020\u0034\u0030\u0030\u0030\u0020\u002b\u0020\u0027\u0022\u003b\u0032\u0030\u0031\u0030\u003b\u0031\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u0027\u002c
+\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u006d\u0061\u0079\u0020\u0032\u0020\u0028\u00e9\u0029\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u006d\u0061\u0069\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u003a\u0020\u005b\u0048\u0045\u0041\u0044\u0045\u0052\u002c\u0020\u002a\u005b\u0066\u0022\u0053\u007b\u006e\u0020\u0025\u0020\u0037\u007d\u003b\u0058\u003b\u0042\u0052\u0045\u004e\u004e\u002f\u004c\u0055\u004d\u004f\u003b\u0032\u0030\u0032\u0030\u003b\u007b\u006e\u007d\u0022\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0033\u0031\u0030\u0029\u005d\u005d\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0070\u0072\u0069\u006c\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u0061\u0062\u0072\u0069\u006c\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u003a\u0020\u005b\u0048\u0045\u0041\u0044\u0045\u0052\u002c\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0056\u002f\u004c\u0055\u004d\u004f\u0020\u0053\u0050\u004f\u0052\u0054\u003b\u0032\u0030\u0031\u0035\u003b\u0037\u0022\u002c\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0056\u002f\u004c\u0055\u004d\u004f\u0020\u0053\u0050\u004f\u0052\u0054\u003b\u0031\u0039\u0039\u0039\u003b\u0031\u0022\u005d\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u006d\u0061\u0072\u0063\u0068\u005f\u0077\u0069\u0074\u0068\u006f\u0075\u0074\u005f\u0063\u0061\u0072\u0073\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u006d\u0061\u0072\u0063\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u003a\u0020\u005b\u0048\u0045\u0041\u0044\u0045\u0052\u002c\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u004d\u004f\u0054\u004f\u002f\u0043\u0047\u0020\u0031\u0032\u0035\u003b\u0032\u0030\u0031\u0035\u003b\u0037\u0022\u005d\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u006a\u0061\u006e\u0075\u0061\u0072\u0079\u005f\u0077\u0069\u0064\u0065\u0072\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0027\ufeff\u0022\u0051\u0074\u0064\u002e\u0020\u0056\u0065\u00ed\u0063\u0075\u006c\u006f\u0073\u0022\u003b\u0045\u0078\u0074\u0072\u0061\u003b\u0075\u0066\u003b\u0055\u0046\u003b\u004d\u0055\u004e\u0049\u0043\u0049\u0050\u0049\u004f\u003b\u004d\u0061\u0072\u0063\u0061\u002f\u004d\u006f\u0064\u0065\u006c\u006f\u003b\u0041\u006e\u006f\u0020\u0046\u0061\u0062\u0072\u0069\u0063\u0061\u00e7\u00e3\u006f\u0020\u0056\u0065\u00ed\u0063\u0075\u006c\u006f\u0020\u0043\u0052\u0056\u0027\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0033\u003b\u0078\u003b\u0056\u005a\u003b\u0069\u0067\u006e\u006f\u0072\u0065\u0064\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u003b\u0032\u0030\u0031\u0030\u0022\u002c
+\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u006f\u0074\u0068\u0065\u0072\u005f\u006e\u0061\u006d\u0065\u0073\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u0061\u0067\u006f\u0073\u0074\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u003a\u0020\u005b\u0022\ufeff\u0041\u003b\u0042\u003b\u0043\u003b\u0044\u003b\u0045\u0022\u002c\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u003b\u0032\u0030\u0031\u0030\u003b\u0031\u0022\u005d\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u006e\u0061\u0072\u0072\u006f\u0077\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u0061\u0067\u006f\u0073\u0074\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u003a\u0020\u005b\u0022\ufeff\u0041\u003b\u0042\u003b\u0043\u0022\u002c\u0020\u0022\u0031\u003b\u0032\u003b\u0033\u0022\u005d\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u0068\u0065\u0061\u0064\u0065\u0072\u005f\u006f\u006e\u006c\u0079\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u0073\u0065\u0074\u0065\u006d\u0062\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u003a\u0020\u005b\u0048\u0045\u0041\u0044\u0045\u0052\u005d\u002c
+\u007d
 
-DUMP_RECORDS = [
-    *[(*file, number, text) for file, texts in DUMP_FILES.items() for number, text in enumerate(texts, start=1)],
-    ("no_header.TXT", "agosto_2026", 2, "VZ;PORTO;ARVO/LUMO;2010;4"),
-]
+\u0044\u0055\u004d\u0050\u005f\u0052\u0045\u0043\u004f\u0052\u0044\u0053\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u002a\u005b\u0028\u002a\u0066\u0069\u006c\u0065\u002c\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0074\u0065\u0078\u0074\u0029\u0020\u0066\u006f\u0072\u0020\u0066\u0069\u006c\u0065\u002c\u0020\u0074\u0065\u0078\u0074\u0073\u0020\u0069\u006e\u0020\u0044\u0055\u004d\u0050\u005f\u0046\u0049\u004c\u0045\u0053\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0074\u0065\u0078\u0074\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0074\u0065\u0078\u0074\u0073\u002c\u0020\u0073\u0074\u0061\u0072\u0074\u003d\u0031\u0029\u005d\u002c
+\u0020\u0020\u0020\u0020\u0028\u0022\u006e\u006f\u005f\u0068\u0065\u0061\u0064\u0065\u0072\u002e\u0054\u0058\u0054\u0022\u002c\u0020\u0022\u0061\u0067\u006f\u0073\u0074\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0032\u002c\u0020\u0022\u0056\u005a\u003b\u0050\u004f\u0052\u0054\u004f\u003b\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u003b\u0032\u0030\u0031\u0030\u003b\u0034\u0022\u0029\u002c
+\u005d
 
 
-def _entries(*pairs: tuple) -> list[dict]:
-    return [{"codigo": code, "nome": name} for code, name in pairs]
+\u0064\u0065\u0066\u0020\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0028\u002a\u0070\u0061\u0069\u0072\u0073\u003a\u0020\u0074\u0075\u0070\u006c\u0065\u0029\u0020\u002d\u003e\u0020\u006c\u0069\u0073\u0074\u005b\u0064\u0069\u0063\u0074\u005d\u003a
+\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u005b\u007b\u0022\u0063\u006f\u0064\u0069\u0067\u006f\u0022\u003a\u0020\u0063\u006f\u0064\u0065\u002c\u0020\u0022\u006e\u006f\u006d\u0065\u0022\u003a\u0020\u006e\u0061\u006d\u0065\u007d\u0020\u0066\u006f\u0072\u0020\u0063\u006f\u0064\u0065\u002c\u0020\u006e\u0061\u006d\u0065\u0020\u0069\u006e\u0020\u0070\u0061\u0069\u0072\u0073\u005d
 
 
-_PULL = json.dumps(
-    {
-        "marcas": _entries(("1", "Wrong"), ("2", "Brenn"), ("3", "Tor Hal"), ("1", "Arvo"), ("6", ""), ("8", "Silent")),
-        "modelos": {
-            "1": [
-                *_entries((10, "Lumo GZ 1.0 8V 70cv Flex"), (15, "Velmora 2.0 Flex"), (60, "Velmara"), (60, "Velmara")),
-                *_entries((19, ""), (16, None), (None, "No code"), (12, "Grand Lumo 2.0 15cv TDI")),
-                {},
-            ],
-            "2": _entries((21, "Lumo 1.4 Etanol")),
-            "3": [],
-            "6": _entries(("007", " padded ")),
-            "7": [*_entries((70, "Unlisted brand")), None, 5],
-            "9": {"aviso": "no list"},
-        },
-    }
-)
+\u005f\u0050\u0055\u004c\u004c\u0020\u003d\u0020\u006a\u0073\u006f\u006e\u002e\u0064\u0075\u006d\u0070\u0073\u0028
+\u0020\u0020\u0020\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006d\u0061\u0072\u0063\u0061\u0073\u0022\u003a\u0020\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0028\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0057\u0072\u006f\u006e\u0067\u0022\u0029\u002c\u0020\u0028\u0022\u0032\u0022\u002c\u0020\u0022\u0042\u0072\u0065\u006e\u006e\u0022\u0029\u002c\u0020\u0028\u0022\u0033\u0022\u002c\u0020\u0022\u0054\u006f\u0072\u0020\u0048\u0061\u006c\u0022\u0029\u002c\u0020\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u0029\u002c\u0020\u0028\u0022\u0036\u0022\u002c\u0020\u0022\u0022\u0029\u002c\u0020\u0028\u0022\u0038\u0022\u002c\u0020\u0022\u0053\u0069\u006c\u0065\u006e\u0074\u0022\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0031\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u0020\u0038\u0056\u0020\u0037\u0030\u0063\u0076\u0020\u0046\u006c\u0065\u0078\u0022\u0029\u002c\u0020\u0028\u0031\u0035\u002c\u0020\u0022\u0056\u0065\u006c\u006d\u006f\u0072\u0061\u0020\u0032\u002e\u0030\u0020\u0046\u006c\u0065\u0078\u0022\u0029\u002c\u0020\u0028\u0036\u0030\u002c\u0020\u0022\u0056\u0065\u006c\u006d\u0061\u0072\u0061\u0022\u0029\u002c\u0020\u0028\u0036\u0030\u002c\u0020\u0022\u0056\u0065\u006c\u006d\u0061\u0072\u0061\u0022\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0028\u0028\u0031\u0039\u002c\u0020\u0022\u0022\u0029\u002c\u0020\u0028\u0031\u0036\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u004e\u006f\u0020\u0063\u006f\u0064\u0065\u0022\u0029\u002c\u0020\u0028\u0031\u0032\u002c\u0020\u0022\u0047\u0072\u0061\u006e\u0064\u0020\u004c\u0075\u006d\u006f\u0020\u0032\u002e\u0030\u0020\u0031\u0035\u0063\u0076\u0020\u0054\u0044\u0049\u0022\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007b\u007d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0032\u0022\u003a\u0020\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0028\u0028\u0032\u0031\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0031\u002e\u0034\u0020\u0045\u0074\u0061\u006e\u006f\u006c\u0022\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0033\u0022\u003a\u0020\u005b\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0036\u0022\u003a\u0020\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0028\u0028\u0022\u0030\u0030\u0037\u0022\u002c\u0020\u0022\u0020\u0070\u0061\u0064\u0064\u0065\u0064\u0020\u0022\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0037\u0022\u003a\u0020\u005b\u002a\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0028\u0028\u0037\u0030\u002c\u0020\u0022\u0055\u006e\u006c\u0069\u0073\u0074\u0065\u0064\u0020\u0062\u0072\u0061\u006e\u0064\u0022\u0029\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0035\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0039\u0022\u003a\u0020\u007b\u0022\u0061\u0076\u0069\u0073\u006f\u0022\u003a\u0020\u0022\u006e\u006f\u0020\u006c\u0069\u0073\u0074\u0022\u007d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u007d\u002c
+\u0020\u0020\u0020\u0020\u007d
+\u0029
 
-DOCUMENTS = [
-    (1, datetime(2026, 3, 1), '{"marcas": [], "modelos": {"1": [{"codigo": 1, "nome": "Loses the tie"}]}}'),
-    (2, datetime(2026, 3, 1), _PULL),
-    (3, datetime(2026, 1, 1), '{"marcas": [], "modelos": {}}'),
-    (4, datetime(2026, 4, 1), _PULL[:-1]),
-    (5, datetime(2026, 4, 2), _PULL + " trailing"),
-    (6, datetime(2026, 4, 3), f"[{_PULL}]"),
-    (7, datetime(2026, 4, 4), '{"marcas": [], "modelos": []}'),
-    (8, datetime(2026, 4, 5, 1, 2, 3, 456789), '{"modelos": {}}'),
-    (9, datetime(2026, 4, 6), ""),
-]
+\u0044\u004f\u0043\u0055\u004d\u0045\u004e\u0054\u0053\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0033\u002c\u0020\u0031\u0029\u002c\u0020\u0027\u007b\u0022\u006d\u0061\u0072\u0063\u0061\u0073\u0022\u003a\u0020\u005b\u005d\u002c\u0020\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u007b\u0022\u0031\u0022\u003a\u0020\u005b\u007b\u0022\u0063\u006f\u0064\u0069\u0067\u006f\u0022\u003a\u0020\u0031\u002c\u0020\u0022\u006e\u006f\u006d\u0065\u0022\u003a\u0020\u0022\u004c\u006f\u0073\u0065\u0073\u0020\u0074\u0068\u0065\u0020\u0074\u0069\u0065\u0022\u007d\u005d\u007d\u007d\u0027\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0032\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0033\u002c\u0020\u0031\u0029\u002c\u0020\u005f\u0050\u0055\u004c\u004c\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0033\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0031\u002c\u0020\u0031\u0029\u002c\u0020\u0027\u007b\u0022\u006d\u0061\u0072\u0063\u0061\u0073\u0022\u003a\u0020\u005b\u005d\u002c\u0020\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u007b\u007d\u007d\u0027\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0034\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0034\u002c\u0020\u0031\u0029\u002c\u0020\u005f\u0050\u0055\u004c\u004c\u005b\u003a\u002d\u0031\u005d\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0035\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0034\u002c\u0020\u0032\u0029\u002c\u0020\u005f\u0050\u0055\u004c\u004c\u0020\u002b\u0020\u0022\u0020\u0074\u0072\u0061\u0069\u006c\u0069\u006e\u0067\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0034\u002c\u0020\u0033\u0029\u002c\u0020\u0066\u0022\u005b\u007b\u005f\u0050\u0055\u004c\u004c\u007d\u005d\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0037\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0034\u002c\u0020\u0034\u0029\u002c\u0020\u0027\u007b\u0022\u006d\u0061\u0072\u0063\u0061\u0073\u0022\u003a\u0020\u005b\u005d\u002c\u0020\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u005b\u005d\u007d\u0027\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0038\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0034\u002c\u0020\u0035\u002c\u0020\u0031\u002c\u0020\u0032\u002c\u0020\u0033\u002c\u0020\u0034\u0035\u0036\u0037\u0038\u0039\u0029\u002c\u0020\u0027\u007b\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u007b\u007d\u007d\u0027\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0039\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0034\u002c\u0020\u0036\u0029\u002c\u0020\u0022\u0022\u0029\u002c
+\u005d
 
 
-def _listing(*pairs: tuple) -> str:
-    return json.dumps({"modelos": _entries(*pairs), "anos": [{"codigo": "2026-1"}]})
+\u0064\u0065\u0066\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u002a\u0070\u0061\u0069\u0072\u0073\u003a\u0020\u0074\u0075\u0070\u006c\u0065\u0029\u0020\u002d\u003e\u0020\u0073\u0074\u0072\u003a
+\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u006a\u0073\u006f\u006e\u002e\u0064\u0075\u006d\u0070\u0073\u0028\u007b\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u005f\u0065\u006e\u0074\u0072\u0069\u0065\u0073\u0028\u002a\u0070\u0061\u0069\u0072\u0073\u0029\u002c\u0020\u0022\u0061\u006e\u006f\u0073\u0022\u003a\u0020\u005b\u007b\u0022\u0063\u006f\u0064\u0069\u0067\u006f\u0022\u003a\u0020\u0022\u0032\u0030\u0032\u0036\u002d\u0031\u0022\u007d\u005d\u007d\u0029
 
 
-_ANSWERS = [
-    (5, "1", 200, _listing((10, "Lumo"), (11, "Névoa"))),
-    (1, "1", 200, _listing((10, "Lumo"), (11, "Névoa"), (12, None))),
-    (2, "1", 200, _listing((10, "Lumo"), (10, "Lumo II"), (12, ""), (None, "No code"))),
-    (2, "1", 429, '{"error": "too many calls"}'),
-    (2, "1", 200, _listing((10, "Lumo"), (11, "Névoa"))),
-    (3, "1", 200, _listing()),
-    (6, "1", 200, _listing((10, "Cut off"))[:-1]),
-    (6, "1", 200, _listing((10, "Cut off"))[:-9]),
-    (6, "1", 200, _listing((10, "Trailing")) + "}"),
-    (6, "1", 200, f"[{_listing((10, 'In a list'))}]"),
-    (6, "1", 200, "{'modelos': []}"),
-    (6, "1", 200, '{"modelos": {"codigo": 1}}'),
-    (6, "1", 200, '{"modelos": null}'),
-    (6, "1", 200, "<html>down</html>"),
-    (6, "1", 200, ""),
-    (6, "1", 200, None),
-    (7, "1", 500, _listing((10, "Wrong status"))),
-    (7, "1", None, None),
-    (4, "2", 200, _listing()),
-    (1, "2", 200, _listing((21, "Lumo"))),
-    (1, "3", 200, '{"modelos": [{"codigo": 30, "nome": " Falin "}, null, 5, {}]}'),
-    (1, "8", 429, None),
-    (1, "99", 200, _listing((1, "Unlisted"))),
-]
+\u005f\u0041\u004e\u0053\u0057\u0045\u0052\u0053\u0020\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0028\u0035\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0022\u0029\u002c\u0020\u0028\u0031\u0031\u002c\u0020\u0022\u004e\u00e9\u0076\u006f\u0061\u0022\u0029\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0022\u0029\u002c\u0020\u0028\u0031\u0031\u002c\u0020\u0022\u004e\u00e9\u0076\u006f\u0061\u0022\u0029\u002c\u0020\u0028\u0031\u0032\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0032\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0022\u0029\u002c\u0020\u0028\u0031\u0030\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0049\u0049\u0022\u0029\u002c\u0020\u0028\u0031\u0032\u002c\u0020\u0022\u0022\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u004e\u006f\u0020\u0063\u006f\u0064\u0065\u0022\u0029\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0032\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0034\u0032\u0039\u002c\u0020\u0027\u007b\u0022\u0065\u0072\u0072\u006f\u0072\u0022\u003a\u0020\u0022\u0074\u006f\u006f\u0020\u006d\u0061\u006e\u0079\u0020\u0063\u0061\u006c\u006c\u0073\u0022\u007d\u0027\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0032\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0022\u0029\u002c\u0020\u0028\u0031\u0031\u002c\u0020\u0022\u004e\u00e9\u0076\u006f\u0061\u0022\u0029\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0033\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u0043\u0075\u0074\u0020\u006f\u0066\u0066\u0022\u0029\u0029\u005b\u003a\u002d\u0031\u005d\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u0043\u0075\u0074\u0020\u006f\u0066\u0066\u0022\u0029\u0029\u005b\u003a\u002d\u0039\u005d\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u0054\u0072\u0061\u0069\u006c\u0069\u006e\u0067\u0022\u0029\u0029\u0020\u002b\u0020\u0022\u007d\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u0066\u0022\u005b\u007b\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0027\u0049\u006e\u0020\u0061\u0020\u006c\u0069\u0073\u0074\u0027\u0029\u0029\u007d\u005d\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u0022\u007b\u0027\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0027\u003a\u0020\u005b\u005d\u007d\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u0027\u007b\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u007b\u0022\u0063\u006f\u0064\u0069\u0067\u006f\u0022\u003a\u0020\u0031\u007d\u007d\u0027\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u0027\u007b\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u006e\u0075\u006c\u006c\u007d\u0027\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u0022\u003c\u0068\u0074\u006d\u006c\u003e\u0064\u006f\u0077\u006e\u003c\u002f\u0068\u0074\u006d\u006c\u003e\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u0022\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0037\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0035\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u0030\u002c\u0020\u0022\u0057\u0072\u006f\u006e\u0067\u0020\u0073\u0074\u0061\u0074\u0075\u0073\u0022\u0029\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0037\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0034\u002c\u0020\u0022\u0032\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0022\u0032\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0032\u0031\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0022\u0029\u0029\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0022\u0033\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u0027\u007b\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u0073\u0022\u003a\u0020\u005b\u007b\u0022\u0063\u006f\u0064\u0069\u0067\u006f\u0022\u003a\u0020\u0033\u0030\u002c\u0020\u0022\u006e\u006f\u006d\u0065\u0022\u003a\u0020\u0022\u0020\u0046\u0061\u006c\u0069\u006e\u0020\u0022\u007d\u002c\u0020\u006e\u0075\u006c\u006c\u002c\u0020\u0035\u002c\u0020\u007b\u007d\u005d\u007d\u0027\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0022\u0038\u0022\u002c\u0020\u0034\u0032\u0039\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0022\u0039\u0039\u0022\u002c\u0020\u0032\u0030\u0030\u002c\u0020\u005f\u006c\u0069\u0073\u0074\u0069\u006e\u0067\u0028\u0028\u0031\u002c\u0020\u0022\u0055\u006e\u006c\u0069\u0073\u0074\u0065\u0064\u0022\u0029\u0029\u0029\u002c
+\u005d
 
-TABLES = {
-    "fleet_landed": _fleet(),
-    "dump_records": DUMP_RECORDS,
-    "brand_aliases": ALIASES,
-    "catalog_versions": CATALOG,
-    "catalog_documents": DOCUMENTS,
-    "brand_responses": [
-        (number, datetime(2026, 3, day, 23, 59, 59), *answer) for number, (day, *answer) in enumerate(_ANSWERS)
-    ],
-    "official_totals": [
-        *[("VZ", "PORTO", "AUTOMOVEL", 500, month) for month in ("janeiro_2026", "janeiro_2026", "maio_2026")],
-        ("VZ", "PORTO", "MOTOCICLETA", 900, "marco_2026"),
-        ("KT", "VILA", "COMERCIAL LEVE", 80, "janeiro_2026"),
-        ("KT", "Vila", "AUTOMOVEL", None, "abril_2026"),
-        ("vz", None, "AUTOMOVEL", -5, "janeiro_2026"),
-        (None, "PORTO", "AUTOMOVEL", 10, "janeiro_2026"),
-    ],
-    "name_labels": [
-        (1, "ARVO/LUMO GZ 1.0", "AUTOMOVEL", "1", "10"),
-        (2, "ARVO/LUMO GZ 1.0", "MOTOCICLETA", "2", "21"),
-        (3, "BRENN/LUMO", "COMERCIAL LEVE", "2", "21"),
-        (4, "MOTO/CG 125", "MOTOCICLETA", None, None),
-        (5, "KEL-VOS/DOVU", "AUTOMOVEL", None, None),
-        (6, "KEL-VOS/DOVU", "AUTOMOVEL", "4", "40"),
-        (7, "", "REBOQUE", "5", "50"),
-        (8, "ARVO/VELMARA", "AUTOMOVEL", "1", "15"),
-    ],
-    "wheel_fitments": [
-        ("arvo", "lumo", 2015, "6Jx15", "195/65 R15"),
-        ("arvo", "lumo-gz", 2015, "6jx15", "195/65r15"),
-        ("arvo", "lumo", 2015, "7Jx16", "205/55R16"),
-        ("arvo", "lumo", 2014, None, "205/55R16"),
-        ("arvo", "lumo", 2000, "5Jx13", " "),
-        ("arvo", "lumo", 1999, "", None),
-        ("arvo", "grand-lumo", 2015, "7Jx17", "225/50R17"),
-        ("tor-hal", "falin", 2014, "7Jx17", "225/50R17"),
-    ],
-}
+\u0054\u0041\u0042\u004c\u0045\u0053\u0020\u003d\u0020\u007b
+\u0020\u0020\u0020\u0020\u0022\u0066\u006c\u0065\u0065\u0074\u005f\u006c\u0061\u006e\u0064\u0065\u0064\u0022\u003a\u0020\u005f\u0066\u006c\u0065\u0065\u0074\u0028\u0029\u002c
+\u0020\u0020\u0020\u0020\u0022\u0064\u0075\u006d\u0070\u005f\u0072\u0065\u0063\u006f\u0072\u0064\u0073\u0022\u003a\u0020\u0044\u0055\u004d\u0050\u005f\u0052\u0045\u0043\u004f\u0052\u0044\u0053\u002c
+\u0020\u0020\u0020\u0020\u0022\u0062\u0072\u0061\u006e\u0064\u005f\u0061\u006c\u0069\u0061\u0073\u0065\u0073\u0022\u003a\u0020\u0041\u004c\u0049\u0041\u0053\u0045\u0053\u002c
+\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0074\u0061\u006c\u006f\u0067\u005f\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u0073\u0022\u003a\u0020\u0043\u0041\u0054\u0041\u004c\u004f\u0047\u002c
+\u0020\u0020\u0020\u0020\u0022\u0063\u0061\u0074\u0061\u006c\u006f\u0067\u005f\u0064\u006f\u0063\u0075\u006d\u0065\u006e\u0074\u0073\u0022\u003a\u0020\u0044\u004f\u0043\u0055\u004d\u0045\u004e\u0054\u0053\u002c
+\u0020\u0020\u0020\u0020\u0022\u0062\u0072\u0061\u006e\u0064\u005f\u0072\u0065\u0073\u0070\u006f\u006e\u0073\u0065\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0032\u0030\u0032\u0036\u002c\u0020\u0033\u002c\u0020\u0064\u0061\u0079\u002c\u0020\u0032\u0033\u002c\u0020\u0035\u0039\u002c\u0020\u0035\u0039\u0029\u002c\u0020\u002a\u0061\u006e\u0073\u0077\u0065\u0072\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u002c\u0020\u0028\u0064\u0061\u0079\u002c\u0020\u002a\u0061\u006e\u0073\u0077\u0065\u0072\u0029\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u005f\u0041\u004e\u0053\u0057\u0045\u0052\u0053\u0029
+\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0022\u006f\u0066\u0066\u0069\u0063\u0069\u0061\u006c\u005f\u0074\u006f\u0074\u0061\u006c\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u005b\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u0022\u0041\u0055\u0054\u004f\u004d\u004f\u0056\u0045\u004c\u0022\u002c\u0020\u0035\u0030\u0030\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u0029\u0020\u0066\u006f\u0072\u0020\u006d\u006f\u006e\u0074\u0068\u0020\u0069\u006e\u0020\u0028\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0022\u006d\u0061\u0069\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u0022\u004d\u004f\u0054\u004f\u0043\u0049\u0043\u004c\u0045\u0054\u0041\u0022\u002c\u0020\u0039\u0030\u0030\u002c\u0020\u0022\u006d\u0061\u0072\u0063\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004b\u0054\u0022\u002c\u0020\u0022\u0056\u0049\u004c\u0041\u0022\u002c\u0020\u0022\u0043\u004f\u004d\u0045\u0052\u0043\u0049\u0041\u004c\u0020\u004c\u0045\u0056\u0045\u0022\u002c\u0020\u0038\u0030\u002c\u0020\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004b\u0054\u0022\u002c\u0020\u0022\u0056\u0069\u006c\u0061\u0022\u002c\u0020\u0022\u0041\u0055\u0054\u004f\u004d\u004f\u0056\u0045\u004c\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0061\u0062\u0072\u0069\u006c\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0076\u007a\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0041\u0055\u0054\u004f\u004d\u004f\u0056\u0045\u004c\u0022\u002c\u0020\u002d\u0035\u002c\u0020\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u0022\u0041\u0055\u0054\u004f\u004d\u004f\u0056\u0045\u004c\u0022\u002c\u0020\u0031\u0030\u002c\u0020\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0022\u006e\u0061\u006d\u0065\u005f\u006c\u0061\u0062\u0065\u006c\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u0022\u002c\u0020\u0022\u0041\u0055\u0054\u004f\u004d\u004f\u0056\u0045\u004c\u0022\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0022\u0031\u0030\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0032\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u0022\u002c\u0020\u0022\u004d\u004f\u0054\u004f\u0043\u0049\u0043\u004c\u0045\u0054\u0041\u0022\u002c\u0020\u0022\u0032\u0022\u002c\u0020\u0022\u0032\u0031\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0033\u002c\u0020\u0022\u0042\u0052\u0045\u004e\u004e\u002f\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u0043\u004f\u004d\u0045\u0052\u0043\u0049\u0041\u004c\u0020\u004c\u0045\u0056\u0045\u0022\u002c\u0020\u0022\u0032\u0022\u002c\u0020\u0022\u0032\u0031\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0034\u002c\u0020\u0022\u004d\u004f\u0054\u004f\u002f\u0043\u0047\u0020\u0031\u0032\u0035\u0022\u002c\u0020\u0022\u004d\u004f\u0054\u004f\u0043\u0049\u0043\u004c\u0045\u0054\u0041\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0035\u002c\u0020\u0022\u004b\u0045\u004c\u002d\u0056\u004f\u0053\u002f\u0044\u004f\u0056\u0055\u0022\u002c\u0020\u0022\u0041\u0055\u0054\u004f\u004d\u004f\u0056\u0045\u004c\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0036\u002c\u0020\u0022\u004b\u0045\u004c\u002d\u0056\u004f\u0053\u002f\u0044\u004f\u0056\u0055\u0022\u002c\u0020\u0022\u0041\u0055\u0054\u004f\u004d\u004f\u0056\u0045\u004c\u0022\u002c\u0020\u0022\u0034\u0022\u002c\u0020\u0022\u0034\u0030\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0037\u002c\u0020\u0022\u0022\u002c\u0020\u0022\u0052\u0045\u0042\u004f\u0051\u0055\u0045\u0022\u002c\u0020\u0022\u0035\u0022\u002c\u0020\u0022\u0035\u0030\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0038\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0056\u0045\u004c\u004d\u0041\u0052\u0041\u0022\u002c\u0020\u0022\u0041\u0055\u0054\u004f\u004d\u004f\u0056\u0045\u004c\u0022\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0022\u0031\u0035\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u005d\u002c
+\u0020\u0020\u0020\u0020\u0022\u0077\u0068\u0065\u0065\u006c\u005f\u0066\u0069\u0074\u006d\u0065\u006e\u0074\u0073\u0022\u003a\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u006c\u0075\u006d\u006f\u0022\u002c\u0020\u0032\u0030\u0031\u0035\u002c\u0020\u0022\u0036\u004a\u0078\u0031\u0035\u0022\u002c\u0020\u0022\u0031\u0039\u0035\u002f\u0036\u0035\u0020\u0052\u0031\u0035\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u006c\u0075\u006d\u006f\u002d\u0067\u007a\u0022\u002c\u0020\u0032\u0030\u0031\u0035\u002c\u0020\u0022\u0036\u006a\u0078\u0031\u0035\u0022\u002c\u0020\u0022\u0031\u0039\u0035\u002f\u0036\u0035\u0072\u0031\u0035\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u006c\u0075\u006d\u006f\u0022\u002c\u0020\u0032\u0030\u0031\u0035\u002c\u0020\u0022\u0037\u004a\u0078\u0031\u0036\u0022\u002c\u0020\u0022\u0032\u0030\u0035\u002f\u0035\u0035\u0052\u0031\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u006c\u0075\u006d\u006f\u0022\u002c\u0020\u0032\u0030\u0031\u0034\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0032\u0030\u0035\u002f\u0035\u0035\u0052\u0031\u0036\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u006c\u0075\u006d\u006f\u0022\u002c\u0020\u0032\u0030\u0030\u0030\u002c\u0020\u0022\u0035\u004a\u0078\u0031\u0033\u0022\u002c\u0020\u0022\u0020\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u006c\u0075\u006d\u006f\u0022\u002c\u0020\u0031\u0039\u0039\u0039\u002c\u0020\u0022\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0061\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0067\u0072\u0061\u006e\u0064\u002d\u006c\u0075\u006d\u006f\u0022\u002c\u0020\u0032\u0030\u0031\u0035\u002c\u0020\u0022\u0037\u004a\u0078\u0031\u0037\u0022\u002c\u0020\u0022\u0032\u0032\u0035\u002f\u0035\u0030\u0052\u0031\u0037\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0074\u006f\u0072\u002d\u0068\u0061\u006c\u0022\u002c\u0020\u0022\u0066\u0061\u006c\u0069\u006e\u0022\u002c\u0020\u0032\u0030\u0031\u0034\u002c\u0020\u0022\u0037\u004a\u0078\u0031\u0037\u0022\u002c\u0020\u0022\u0032\u0032\u0035\u002f\u0035\u0030\u0052\u0031\u0037\u0022\u0029\u002c
+\u0020\u0020\u0020\u0020\u005d\u002c
+\u007d

@@ -1,46 +1,46 @@
-"""Splitting model keys must find planted variants, generations and trims, and lose no vehicle."""
+\u0022\u0022\u0022\u0053\u0070\u006c\u0069\u0074\u0074\u0069\u006e\u0067\u0020\u006d\u006f\u0064\u0065\u006c\u0020\u006b\u0065\u0079\u0073\u0020\u006d\u0075\u0073\u0074\u0020\u0066\u0069\u006e\u0064\u0020\u0070\u006c\u0061\u006e\u0074\u0065\u0064\u0020\u0076\u0061\u0072\u0069\u0061\u006e\u0074\u0073\u002c\u0020\u0067\u0065\u006e\u0065\u0072\u0061\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u006e\u0064\u0020\u0074\u0072\u0069\u006d\u0073\u002c\u0020\u0061\u006e\u0064\u0020\u006c\u006f\u0073\u0065\u0020\u006e\u006f\u0020\u0076\u0065\u0068\u0069\u0063\u006c\u0065\u002e\u0022\u0022\u0022
 
-from pyspark.sql import functions as F
+\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
 
-from carparc.matching.queries import discover_model_trims
-from carparc.models.sql import MUNICIPALITY_MART
-from tests import awkward_tables
-from tests.comparison import assert_matches_sql, rows
+\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0072\u0070\u0061\u0072\u0063\u002e\u006d\u0061\u0074\u0063\u0068\u0069\u006e\u0067\u002e\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0064\u0069\u0073\u0063\u006f\u0076\u0065\u0072\u005f\u006d\u006f\u0064\u0065\u006c\u005f\u0074\u0072\u0069\u006d\u0073
+\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0072\u0070\u0061\u0072\u0063\u002e\u006d\u006f\u0064\u0065\u006c\u0073\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u004d\u0055\u004e\u0049\u0043\u0049\u0050\u0041\u004c\u0049\u0054\u0059\u005f\u004d\u0041\u0052\u0054
+\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073
+\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0063\u006f\u006d\u0070\u0061\u0072\u0069\u0073\u006f\u006e\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u005f\u006d\u0061\u0074\u0063\u0068\u0065\u0073\u005f\u0073\u0071\u006c\u002c\u0020\u0072\u006f\u0077\u0073
 
 
-def test_planted_structure_is_found(spark, tmp_path):
-    versions = ["Lumo GZ 1.0 Flex", "Lumo Sport 1.6 Flex", "Lumo Flex", "New 418 Urbe", "CR-V GZ"]
-    built = {
-        "ARVO/LUMO 1.0 GZ FLEX": range(1980, 1986),
-        "ARVO/LUMO URBE SPORT": [2010, 2011, 2013],
-        "ARVO/LUMO URBE": [2014],
-        "ARVO/LUMO FLEX": [1900, 2027],
-        "ARVO/NEW 418 URBE": [2020],
-        "ARVO/NEW 206": [2001],
-        "ARVO/CR-V": [2005],
-        "ARVO/HR-V GZ": [2018],
-    }
-    data_dir = awkward_tables.write(
-        tmp_path,
-        brand_aliases=[("ARVO", "ARVO")],
-        catalog_versions=[("1", "Arvo", str(code), name) for code, name in enumerate(versions)],
-        fleet_landed=[("VZ", "PORTO", name, str(year), "10", "m") for name, years in built.items() for year in years],
-    )
-    assert rows(discover_model_trims(spark, data_dir).drop("mes_referencia", "marca", "share")) == [
-        ("CRV", "CRV", 1, 2005, 2005, None, False, 10),
-        ("CRV", "HRV", 1, 2018, 2018, "GZ", False, 10),
-        ("LUMO", "LUMO", 1, 1980, 1985, None, False, 10),
-        ("LUMO", "LUMO", 1, 1980, 1985, "GZ", True, 60),
-        ("LUMO", "LUMO", 2, 2010, 2014, None, False, 10),
-        ("LUMO", "LUMO", 2, 2010, 2014, "SPORT", True, 30),
-        ("LUMO", "LUMO", 2, 2010, 2014, "URBE", False, 10),
-        ("NEW", "NEW 206", 1, 2001, 2001, None, False, 10),
-        ("NEW", "NEW 418", 1, 2020, 2020, "URBE", True, 10),
-    ]
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0070\u006c\u0061\u006e\u0074\u0065\u0064\u005f\u0073\u0074\u0072\u0075\u0063\u0074\u0075\u0072\u0065\u005f\u0069\u0073\u005f\u0066\u006f\u0075\u006e\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0029\u003a
+\u0020\u0020\u0020\u0020\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u0073\u0020\u003d\u0020\u005b\u0022\u004c\u0075\u006d\u006f\u0020\u0047\u005a\u0020\u0031\u002e\u0030\u0020\u0046\u006c\u0065\u0078\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0053\u0070\u006f\u0072\u0074\u0020\u0031\u002e\u0036\u0020\u0046\u006c\u0065\u0078\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0020\u0046\u006c\u0065\u0078\u0022\u002c\u0020\u0022\u004e\u0065\u0077\u0020\u0034\u0031\u0038\u0020\u0055\u0072\u0062\u0065\u0022\u002c\u0020\u0022\u0043\u0052\u002d\u0056\u0020\u0047\u005a\u0022\u005d
+\u0020\u0020\u0020\u0020\u0062\u0075\u0069\u006c\u0074\u0020\u003d\u0020\u007b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0031\u002e\u0030\u0020\u0047\u005a\u0020\u0046\u004c\u0045\u0058\u0022\u003a\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0031\u0039\u0038\u0030\u002c\u0020\u0031\u0039\u0038\u0036\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0055\u0052\u0042\u0045\u0020\u0053\u0050\u004f\u0052\u0054\u0022\u003a\u0020\u005b\u0032\u0030\u0031\u0030\u002c\u0020\u0032\u0030\u0031\u0031\u002c\u0020\u0032\u0030\u0031\u0033\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0055\u0052\u0042\u0045\u0022\u003a\u0020\u005b\u0032\u0030\u0031\u0034\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0020\u0046\u004c\u0045\u0058\u0022\u003a\u0020\u005b\u0031\u0039\u0030\u0030\u002c\u0020\u0032\u0030\u0032\u0037\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004e\u0045\u0057\u0020\u0034\u0031\u0038\u0020\u0055\u0052\u0042\u0045\u0022\u003a\u0020\u005b\u0032\u0030\u0032\u0030\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004e\u0045\u0057\u0020\u0032\u0030\u0036\u0022\u003a\u0020\u005b\u0032\u0030\u0030\u0031\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0043\u0052\u002d\u0056\u0022\u003a\u0020\u005b\u0032\u0030\u0030\u0035\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u0048\u0052\u002d\u0056\u0020\u0047\u005a\u0022\u003a\u0020\u005b\u0032\u0030\u0031\u0038\u005d\u002c
+\u0020\u0020\u0020\u0020\u007d
+\u0020\u0020\u0020\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0020\u003d\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0077\u0072\u0069\u0074\u0065\u0028
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0062\u0072\u0061\u006e\u0064\u005f\u0061\u006c\u0069\u0061\u0073\u0065\u0073\u003d\u005b\u0028\u0022\u0041\u0052\u0056\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u0061\u0074\u0061\u006c\u006f\u0067\u005f\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u0073\u003d\u005b\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0073\u0074\u0072\u0028\u0063\u006f\u0064\u0065\u0029\u002c\u0020\u006e\u0061\u006d\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u0063\u006f\u0064\u0065\u002c\u0020\u006e\u0061\u006d\u0065\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u0073\u0029\u005d\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006c\u0065\u0065\u0074\u005f\u006c\u0061\u006e\u0064\u0065\u0064\u003d\u005b\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u0073\u0074\u0072\u0028\u0079\u0065\u0061\u0072\u0029\u002c\u0020\u0022\u0031\u0030\u0022\u002c\u0020\u0022\u006d\u0022\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u0079\u0065\u0061\u0072\u0073\u0020\u0069\u006e\u0020\u0062\u0075\u0069\u006c\u0074\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029\u0020\u0066\u006f\u0072\u0020\u0079\u0065\u0061\u0072\u0020\u0069\u006e\u0020\u0079\u0065\u0061\u0072\u0073\u005d\u002c
+\u0020\u0020\u0020\u0020\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0064\u0069\u0073\u0063\u006f\u0076\u0065\u0072\u005f\u006d\u006f\u0064\u0065\u006c\u005f\u0074\u0072\u0069\u006d\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0029\u002e\u0064\u0072\u006f\u0070\u0028\u0022\u006d\u0065\u0073\u005f\u0072\u0065\u0066\u0065\u0072\u0065\u006e\u0063\u0069\u0061\u0022\u002c\u0020\u0022\u006d\u0061\u0072\u0063\u0061\u0022\u002c\u0020\u0022\u0073\u0068\u0061\u0072\u0065\u0022\u0029\u0029\u0020\u003d\u003d\u0020\u005b
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0043\u0052\u0056\u0022\u002c\u0020\u0022\u0043\u0052\u0056\u0022\u002c\u0020\u0031\u002c\u0020\u0032\u0030\u0030\u0035\u002c\u0020\u0032\u0030\u0030\u0035\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0031\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0043\u0052\u0056\u0022\u002c\u0020\u0022\u0048\u0052\u0056\u0022\u002c\u0020\u0031\u002c\u0020\u0032\u0030\u0031\u0038\u002c\u0020\u0032\u0030\u0031\u0038\u002c\u0020\u0022\u0047\u005a\u0022\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0031\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0031\u002c\u0020\u0031\u0039\u0038\u0030\u002c\u0020\u0031\u0039\u0038\u0035\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0031\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0031\u002c\u0020\u0031\u0039\u0038\u0030\u002c\u0020\u0031\u0039\u0038\u0035\u002c\u0020\u0022\u0047\u005a\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0036\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0032\u002c\u0020\u0032\u0030\u0031\u0030\u002c\u0020\u0032\u0030\u0031\u0034\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0031\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0032\u002c\u0020\u0032\u0030\u0031\u0030\u002c\u0020\u0032\u0030\u0031\u0034\u002c\u0020\u0022\u0053\u0050\u004f\u0052\u0054\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0033\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0022\u004c\u0055\u004d\u004f\u0022\u002c\u0020\u0032\u002c\u0020\u0032\u0030\u0031\u0030\u002c\u0020\u0032\u0030\u0031\u0034\u002c\u0020\u0022\u0055\u0052\u0042\u0045\u0022\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0031\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0045\u0057\u0022\u002c\u0020\u0022\u004e\u0045\u0057\u0020\u0032\u0030\u0036\u0022\u002c\u0020\u0031\u002c\u0020\u0032\u0030\u0030\u0031\u002c\u0020\u0032\u0030\u0030\u0031\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0046\u0061\u006c\u0073\u0065\u002c\u0020\u0031\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0045\u0057\u0022\u002c\u0020\u0022\u004e\u0045\u0057\u0020\u0034\u0031\u0038\u0022\u002c\u0020\u0031\u002c\u0020\u0032\u0030\u0032\u0030\u002c\u0020\u0032\u0030\u0032\u0030\u002c\u0020\u0022\u0055\u0052\u0042\u0045\u0022\u002c\u0020\u0054\u0072\u0075\u0065\u002c\u0020\u0031\u0030\u0029\u002c
+\u0020\u0020\u0020\u0020\u005d
 
 
-def test_a_keys_parts_add_up_to_its_total_in_the_mart(spark, any_dir):
-    parts = discover_model_trims(spark, any_dir).groupBy("mes_referencia", "marca", "modelo_base")
-    totals = parts.agg(F.sum("vehicles").alias("vehicles"), F.sum("share").alias("share"))
-    columns = "mes_referencia, marca, modelo_base, sum(qtd_veiculos)::BIGINT AS vehicles, 1::DOUBLE AS share"
-    assert_matches_sql(totals, f"SELECT {columns} FROM ({MUNICIPALITY_MART}) GROUP BY ALL", any_dir)
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u006b\u0065\u0079\u0073\u005f\u0070\u0061\u0072\u0074\u0073\u005f\u0061\u0064\u0064\u005f\u0075\u0070\u005f\u0074\u006f\u005f\u0069\u0074\u0073\u005f\u0074\u006f\u0074\u0061\u006c\u005f\u0069\u006e\u005f\u0074\u0068\u0065\u005f\u006d\u0061\u0072\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0061\u006e\u0079\u005f\u0064\u0069\u0072\u0029\u003a
+\u0020\u0020\u0020\u0020\u0070\u0061\u0072\u0074\u0073\u0020\u003d\u0020\u0064\u0069\u0073\u0063\u006f\u0076\u0065\u0072\u005f\u006d\u006f\u0064\u0065\u006c\u005f\u0074\u0072\u0069\u006d\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0061\u006e\u0079\u005f\u0064\u0069\u0072\u0029\u002e\u0067\u0072\u006f\u0075\u0070\u0042\u0079\u0028\u0022\u006d\u0065\u0073\u005f\u0072\u0065\u0066\u0065\u0072\u0065\u006e\u0063\u0069\u0061\u0022\u002c\u0020\u0022\u006d\u0061\u0072\u0063\u0061\u0022\u002c\u0020\u0022\u006d\u006f\u0064\u0065\u006c\u006f\u005f\u0062\u0061\u0073\u0065\u0022\u0029
+\u0020\u0020\u0020\u0020\u0074\u006f\u0074\u0061\u006c\u0073\u0020\u003d\u0020\u0070\u0061\u0072\u0074\u0073\u002e\u0061\u0067\u0067\u0028\u0046\u002e\u0073\u0075\u006d\u0028\u0022\u0076\u0065\u0068\u0069\u0063\u006c\u0065\u0073\u0022\u0029\u002e\u0061\u006c\u0069\u0061\u0073\u0028\u0022\u0076\u0065\u0068\u0069\u0063\u006c\u0065\u0073\u0022\u0029\u002c\u0020\u0046\u002e\u0073\u0075\u006d\u0028\u0022\u0073\u0068\u0061\u0072\u0065\u0022\u0029\u002e\u0061\u006c\u0069\u0061\u0073\u0028\u0022\u0073\u0068\u0061\u0072\u0065\u0022\u0029\u0029
+\u0020\u0020\u0020\u0020\u0063\u006f\u006c\u0075\u006d\u006e\u0073\u0020\u003d\u0020\u0022\u006d\u0065\u0073\u005f\u0072\u0065\u0066\u0065\u0072\u0065\u006e\u0063\u0069\u0061\u002c\u0020\u006d\u0061\u0072\u0063\u0061\u002c\u0020\u006d\u006f\u0064\u0065\u006c\u006f\u005f\u0062\u0061\u0073\u0065\u002c\u0020\u0073\u0075\u006d\u0028\u0071\u0074\u0064\u005f\u0076\u0065\u0069\u0063\u0075\u006c\u006f\u0073\u0029\u003a\u003a\u0042\u0049\u0047\u0049\u004e\u0054\u0020\u0041\u0053\u0020\u0076\u0065\u0068\u0069\u0063\u006c\u0065\u0073\u002c\u0020\u0031\u003a\u003a\u0044\u004f\u0055\u0042\u004c\u0045\u0020\u0041\u0053\u0020\u0073\u0068\u0061\u0072\u0065\u0022
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u005f\u006d\u0061\u0074\u0063\u0068\u0065\u0073\u005f\u0073\u0071\u006c\u0028\u0074\u006f\u0074\u0061\u006c\u0073\u002c\u0020\u0066\u0022\u0053\u0045\u004c\u0045\u0043\u0054\u0020\u007b\u0063\u006f\u006c\u0075\u006d\u006e\u0073\u007d\u0020\u0046\u0052\u004f\u004d\u0020\u0028\u007b\u004d\u0055\u004e\u0049\u0043\u0049\u0050\u0041\u004c\u0049\u0054\u0059\u005f\u004d\u0041\u0052\u0054\u007d\u0029\u0020\u0047\u0052\u004f\u0055\u0050\u0020\u0042\u0059\u0020\u0041\u004c\u004c\u0022\u002c\u0020\u0061\u006e\u0079\u005f\u0064\u0069\u0072\u0029

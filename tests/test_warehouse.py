@@ -1,74 +1,74 @@
-"""Stored tables change all at once and month by month."""
+\u0022\u0022\u0022\u0053\u0074\u006f\u0072\u0065\u0064\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u0063\u0068\u0061\u006e\u0067\u0065\u0020\u0061\u006c\u006c\u0020\u0061\u0074\u0020\u006f\u006e\u0063\u0065\u0020\u0061\u006e\u0064\u0020\u006d\u006f\u006e\u0074\u0068\u0020\u0062\u0079\u0020\u006d\u006f\u006e\u0074\u0068\u002e\u0022\u0022\u0022
 
-from pathlib import Path
+\u0066\u0072\u006f\u006d\u0020\u0070\u0061\u0074\u0068\u006c\u0069\u0062\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0050\u0061\u0074\u0068
 
-import pytest
-from pyspark.sql import functions as F
+\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
+\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
 
-from tests.comparison import plan_of, rows
+\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0063\u006f\u006d\u0070\u0061\u0072\u0069\u0073\u006f\u006e\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u006c\u0061\u006e\u005f\u006f\u0066\u002c\u0020\u0072\u006f\u0077\u0073
 
 
-def monthly(spark, *values):
-    return spark.createDataFrame(values, "mes_referencia string, value int")
+\u0064\u0065\u0066\u0020\u006d\u006f\u006e\u0074\u0068\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u002a\u0076\u0061\u006c\u0075\u0065\u0073\u0029\u003a
+\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0063\u0072\u0065\u0061\u0074\u0065\u0044\u0061\u0074\u0061\u0046\u0072\u0061\u006d\u0065\u0028\u0076\u0061\u006c\u0075\u0065\u0073\u002c\u0020\u0022\u006d\u0065\u0073\u005f\u0072\u0065\u0066\u0065\u0072\u0065\u006e\u0063\u0069\u0061\u0020\u0073\u0074\u0072\u0069\u006e\u0067\u002c\u0020\u0076\u0061\u006c\u0075\u0065\u0020\u0069\u006e\u0074\u0022\u0029
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
-    warehouse.replace("numbers", spark.range(3))
-    failing = spark.range(0, 100, 1, 4).where(F.assert_true(F.col("id") < 90, "made-up failure").isNull())
-    with pytest.raises(Exception, match="made-up failure"):
-        warehouse.replace("numbers", failing)
-    assert rows(warehouse.read("numbers")) == [(0,), (1,), (2,)]
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0066\u0061\u0069\u006c\u0065\u0064\u005f\u0077\u0072\u0069\u0074\u0065\u005f\u006c\u0065\u0061\u0076\u0065\u0073\u005f\u0074\u0068\u0065\u005f\u0074\u0061\u0062\u006c\u0065\u005f\u0061\u0073\u005f\u0069\u0074\u005f\u0077\u0061\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u0029\u003a
+\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u002c\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0072\u0061\u006e\u0067\u0065\u0028\u0033\u0029\u0029
+\u0020\u0020\u0020\u0020\u0066\u0061\u0069\u006c\u0069\u006e\u0067\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0072\u0061\u006e\u0067\u0065\u0028\u0030\u002c\u0020\u0031\u0030\u0030\u002c\u0020\u0031\u002c\u0020\u0034\u0029\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0046\u002e\u0061\u0073\u0073\u0065\u0072\u0074\u005f\u0074\u0072\u0075\u0065\u0028\u0046\u002e\u0063\u006f\u006c\u0028\u0022\u0069\u0064\u0022\u0029\u0020\u003c\u0020\u0039\u0030\u002c\u0020\u0022\u006d\u0061\u0064\u0065\u002d\u0075\u0070\u0020\u0066\u0061\u0069\u006c\u0075\u0072\u0065\u0022\u0029\u002e\u0069\u0073\u004e\u0075\u006c\u006c\u0028\u0029\u0029
+\u0020\u0020\u0020\u0020\u0077\u0069\u0074\u0068\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0072\u0061\u0069\u0073\u0065\u0073\u0028\u0045\u0078\u0063\u0065\u0070\u0074\u0069\u006f\u006e\u002c\u0020\u006d\u0061\u0074\u0063\u0068\u003d\u0022\u006d\u0061\u0064\u0065\u002d\u0075\u0070\u0020\u0066\u0061\u0069\u006c\u0075\u0072\u0065\u0022\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u002c\u0020\u0066\u0061\u0069\u006c\u0069\u006e\u0067\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u0029\u0029\u0020\u003d\u003d\u0020\u005b\u0028\u0030\u002c\u0029\u002c\u0020\u0028\u0031\u002c\u0029\u002c\u0020\u0028\u0032\u002c\u0029\u005d
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_it(spark, warehouse):
-    before = warehouse.store("numbers", spark.range(2))
-    assert warehouse.replace("numbers", before.selectExpr("id + 10 AS id")).rows == 2
-    assert rows(before) == [(0,), (1,)]
-    assert rows(warehouse.read("numbers")) == [(10,), (11,)]
-    (superseded,) = warehouse.superseded_folders("numbers")
-    assert all(superseded in name for name in before.inputFiles())
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0072\u0065\u0061\u0064\u0065\u0072\u005f\u006b\u0065\u0065\u0070\u0073\u005f\u0069\u0074\u0073\u005f\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u005f\u0077\u0068\u0069\u006c\u0065\u005f\u0074\u0068\u0065\u005f\u0074\u0061\u0062\u006c\u0065\u005f\u0069\u0073\u005f\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0064\u005f\u0066\u0072\u006f\u006d\u005f\u0069\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u0029\u003a
+\u0020\u0020\u0020\u0020\u0062\u0065\u0066\u006f\u0072\u0065\u0020\u003d\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0073\u0074\u006f\u0072\u0065\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u002c\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0072\u0061\u006e\u0067\u0065\u0028\u0032\u0029\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u002c\u0020\u0062\u0065\u0066\u006f\u0072\u0065\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0045\u0078\u0070\u0072\u0028\u0022\u0069\u0064\u0020\u002b\u0020\u0031\u0030\u0020\u0041\u0053\u0020\u0069\u0064\u0022\u0029\u0029\u002e\u0072\u006f\u0077\u0073\u0020\u003d\u003d\u0020\u0032
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0062\u0065\u0066\u006f\u0072\u0065\u0029\u0020\u003d\u003d\u0020\u005b\u0028\u0030\u002c\u0029\u002c\u0020\u0028\u0031\u002c\u0029\u005d
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u0029\u0029\u0020\u003d\u003d\u0020\u005b\u0028\u0031\u0030\u002c\u0029\u002c\u0020\u0028\u0031\u0031\u002c\u0029\u005d
+\u0020\u0020\u0020\u0020\u0028\u0073\u0075\u0070\u0065\u0072\u0073\u0065\u0064\u0065\u0064\u002c\u0029\u0020\u003d\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0073\u0075\u0070\u0065\u0072\u0073\u0065\u0064\u0065\u0064\u005f\u0066\u006f\u006c\u0064\u0065\u0072\u0073\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0061\u006c\u006c\u0028\u0073\u0075\u0070\u0065\u0072\u0073\u0065\u0064\u0065\u0064\u0020\u0069\u006e\u0020\u006e\u0061\u006d\u0065\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u0020\u0069\u006e\u0020\u0062\u0065\u0066\u006f\u0072\u0065\u002e\u0069\u006e\u0070\u0075\u0074\u0046\u0069\u006c\u0065\u0073\u0028\u0029\u0029
 
 
-def test_replacing_months_leaves_the_files_of_other_months_alone(spark, warehouse):
-    warehouse.replace("counts", monthly(spark, ("kept", 1), ("replaced", 2), ("emptied", 3)), by_month=True)
-    kept_files = warehouse.read("counts", ["kept"]).inputFiles()
-    written = warehouse.replace_months("counts", monthly(spark, ("replaced", 4), ("added", 5)), ["emptied"])
-    assert set(written.months) == {"replaced", "added"}
-    assert rows(warehouse.read("counts")) == [("added", 5), ("kept", 1), ("replaced", 4)]
-    assert warehouse.read("counts", ["kept"]).inputFiles() == kept_files
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0072\u0065\u0070\u006c\u0061\u0063\u0069\u006e\u0067\u005f\u006d\u006f\u006e\u0074\u0068\u0073\u005f\u006c\u0065\u0061\u0076\u0065\u0073\u005f\u0074\u0068\u0065\u005f\u0066\u0069\u006c\u0065\u0073\u005f\u006f\u0066\u005f\u006f\u0074\u0068\u0065\u0072\u005f\u006d\u006f\u006e\u0074\u0068\u0073\u005f\u0061\u006c\u006f\u006e\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u0029\u003a
+\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0028\u0022\u006b\u0065\u0070\u0074\u0022\u002c\u0020\u0031\u0029\u002c\u0020\u0028\u0022\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0064\u0022\u002c\u0020\u0032\u0029\u002c\u0020\u0028\u0022\u0065\u006d\u0070\u0074\u0069\u0065\u0064\u0022\u002c\u0020\u0033\u0029\u0029\u002c\u0020\u0062\u0079\u005f\u006d\u006f\u006e\u0074\u0068\u003d\u0054\u0072\u0075\u0065\u0029
+\u0020\u0020\u0020\u0020\u006b\u0065\u0070\u0074\u005f\u0066\u0069\u006c\u0065\u0073\u0020\u003d\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u005b\u0022\u006b\u0065\u0070\u0074\u0022\u005d\u0029\u002e\u0069\u006e\u0070\u0075\u0074\u0046\u0069\u006c\u0065\u0073\u0028\u0029
+\u0020\u0020\u0020\u0020\u0077\u0072\u0069\u0074\u0074\u0065\u006e\u0020\u003d\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u005f\u006d\u006f\u006e\u0074\u0068\u0073\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0028\u0022\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0064\u0022\u002c\u0020\u0034\u0029\u002c\u0020\u0028\u0022\u0061\u0064\u0064\u0065\u0064\u0022\u002c\u0020\u0035\u0029\u0029\u002c\u0020\u005b\u0022\u0065\u006d\u0070\u0074\u0069\u0065\u0064\u0022\u005d\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0065\u0074\u0028\u0077\u0072\u0069\u0074\u0074\u0065\u006e\u002e\u006d\u006f\u006e\u0074\u0068\u0073\u0029\u0020\u003d\u003d\u0020\u007b\u0022\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0064\u0022\u002c\u0020\u0022\u0061\u0064\u0064\u0065\u0064\u0022\u007d
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u0029\u0029\u0020\u003d\u003d\u0020\u005b\u0028\u0022\u0061\u0064\u0064\u0065\u0064\u0022\u002c\u0020\u0035\u0029\u002c\u0020\u0028\u0022\u006b\u0065\u0070\u0074\u0022\u002c\u0020\u0031\u0029\u002c\u0020\u0028\u0022\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0064\u0022\u002c\u0020\u0034\u0029\u005d
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u005b\u0022\u006b\u0065\u0070\u0074\u0022\u005d\u0029\u002e\u0069\u006e\u0070\u0075\u0074\u0046\u0069\u006c\u0065\u0073\u0028\u0029\u0020\u003d\u003d\u0020\u006b\u0065\u0070\u0074\u005f\u0066\u0069\u006c\u0065\u0073
 
 
-def test_any_label_can_be_a_month(spark, warehouse):
-    labels = ["", "007", "a/b=c", "março 2026", "100%41+", "*", "..", "{a,b}"]
-    warehouse.replace("counts", monthly(spark, *[(label, 1) for label in labels]), by_month=True)
-    assert [rows(warehouse.read("counts", [label])) for label in labels] == [[(label, 1)] for label in labels]
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u006e\u0079\u005f\u006c\u0061\u0062\u0065\u006c\u005f\u0063\u0061\u006e\u005f\u0062\u0065\u005f\u0061\u005f\u006d\u006f\u006e\u0074\u0068\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u0029\u003a
+\u0020\u0020\u0020\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u0020\u003d\u0020\u005b\u0022\u0022\u002c\u0020\u0022\u0030\u0030\u0037\u0022\u002c\u0020\u0022\u0061\u002f\u0062\u003d\u0063\u0022\u002c\u0020\u0022\u006d\u0061\u0072\u00e7\u006f\u0020\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0022\u0031\u0030\u0030\u0025\u0034\u0031\u002b\u0022\u002c\u0020\u0022\u002a\u0022\u002c\u0020\u0022\u002e\u002e\u0022\u002c\u0020\u0022\u007b\u0061\u002c\u0062\u007d\u0022\u005d
+\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u002a\u005b\u0028\u006c\u0061\u0062\u0065\u006c\u002c\u0020\u0031\u0029\u0020\u0066\u006f\u0072\u0020\u006c\u0061\u0062\u0065\u006c\u0020\u0069\u006e\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u005d\u0029\u002c\u0020\u0062\u0079\u005f\u006d\u006f\u006e\u0074\u0068\u003d\u0054\u0072\u0075\u0065\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u005b\u0072\u006f\u0077\u0073\u0028\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u005b\u006c\u0061\u0062\u0065\u006c\u005d\u0029\u0029\u0020\u0066\u006f\u0072\u0020\u006c\u0061\u0062\u0065\u006c\u0020\u0069\u006e\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u005d\u0020\u003d\u003d\u0020\u005b\u005b\u0028\u006c\u0061\u0062\u0065\u006c\u002c\u0020\u0031\u0029\u005d\u0020\u0066\u006f\u0072\u0020\u006c\u0061\u0062\u0065\u006c\u0020\u0069\u006e\u0020\u006c\u0061\u0062\u0065\u006c\u0073\u005d
 
 
-def test_a_filter_on_the_month_prunes_folders_of_different_writes(spark, warehouse):
-    warehouse.replace("counts", monthly(spark, ("abril_2026", 1)), by_month=True)
-    warehouse.replace_months("counts", monthly(spark, ("março 2026", 2)))
-    one_month = warehouse.read("counts").where("mes_referencia = 'março 2026'")
-    assert rows(one_month) == [("março 2026", 2)]
-    assert "PartitionFilters: []" not in plan_of(one_month) and "DataFilters: []" in plan_of(one_month)
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0066\u0069\u006c\u0074\u0065\u0072\u005f\u006f\u006e\u005f\u0074\u0068\u0065\u005f\u006d\u006f\u006e\u0074\u0068\u005f\u0070\u0072\u0075\u006e\u0065\u0073\u005f\u0066\u006f\u006c\u0064\u0065\u0072\u0073\u005f\u006f\u0066\u005f\u0064\u0069\u0066\u0066\u0065\u0072\u0065\u006e\u0074\u005f\u0077\u0072\u0069\u0074\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u0029\u003a
+\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0028\u0022\u0061\u0062\u0072\u0069\u006c\u005f\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0031\u0029\u0029\u002c\u0020\u0062\u0079\u005f\u006d\u006f\u006e\u0074\u0068\u003d\u0054\u0072\u0075\u0065\u0029
+\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u005f\u006d\u006f\u006e\u0074\u0068\u0073\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0028\u0022\u006d\u0061\u0072\u00e7\u006f\u0020\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0032\u0029\u0029\u0029
+\u0020\u0020\u0020\u0020\u006f\u006e\u0065\u005f\u006d\u006f\u006e\u0074\u0068\u0020\u003d\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u0029\u002e\u0077\u0068\u0065\u0072\u0065\u0028\u0022\u006d\u0065\u0073\u005f\u0072\u0065\u0066\u0065\u0072\u0065\u006e\u0063\u0069\u0061\u0020\u003d\u0020\u0027\u006d\u0061\u0072\u00e7\u006f\u0020\u0032\u0030\u0032\u0036\u0027\u0022\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u006f\u006e\u0065\u005f\u006d\u006f\u006e\u0074\u0068\u0029\u0020\u003d\u003d\u0020\u005b\u0028\u0022\u006d\u0061\u0072\u00e7\u006f\u0020\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0032\u0029\u005d
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0022\u0050\u0061\u0072\u0074\u0069\u0074\u0069\u006f\u006e\u0046\u0069\u006c\u0074\u0065\u0072\u0073\u003a\u0020\u005b\u005d\u0022\u0020\u006e\u006f\u0074\u0020\u0069\u006e\u0020\u0070\u006c\u0061\u006e\u005f\u006f\u0066\u0028\u006f\u006e\u0065\u005f\u006d\u006f\u006e\u0074\u0068\u0029\u0020\u0061\u006e\u0064\u0020\u0022\u0044\u0061\u0074\u0061\u0046\u0069\u006c\u0074\u0065\u0072\u0073\u003a\u0020\u005b\u005d\u0022\u0020\u0069\u006e\u0020\u0070\u006c\u0061\u006e\u005f\u006f\u0066\u0028\u006f\u006e\u0065\u005f\u006d\u006f\u006e\u0074\u0068\u0029
 
 
-def test_appends_add_up_and_remember_their_batch(spark, warehouse):
-    for batch, size in enumerate([2, 0, 1]):
-        warehouse.append("numbers", spark.range(size), batch)
-    assert rows(warehouse.read("numbers")) == [(0,), (0,), (1,)]
-    assert warehouse.last_batch("numbers") == 2
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u0070\u0070\u0065\u006e\u0064\u0073\u005f\u0061\u0064\u0064\u005f\u0075\u0070\u005f\u0061\u006e\u0064\u005f\u0072\u0065\u006d\u0065\u006d\u0062\u0065\u0072\u005f\u0074\u0068\u0065\u0069\u0072\u005f\u0062\u0061\u0074\u0063\u0068\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u0029\u003a
+\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0062\u0061\u0074\u0063\u0068\u002c\u0020\u0073\u0069\u007a\u0065\u0020\u0069\u006e\u0020\u0065\u006e\u0075\u006d\u0065\u0072\u0061\u0074\u0065\u0028\u005b\u0032\u002c\u0020\u0030\u002c\u0020\u0031\u005d\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0061\u0070\u0070\u0065\u006e\u0064\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u002c\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0072\u0061\u006e\u0067\u0065\u0028\u0073\u0069\u007a\u0065\u0029\u002c\u0020\u0062\u0061\u0074\u0063\u0068\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u0029\u0029\u0020\u003d\u003d\u0020\u005b\u0028\u0030\u002c\u0029\u002c\u0020\u0028\u0030\u002c\u0029\u002c\u0020\u0028\u0031\u002c\u0029\u005d
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u006c\u0061\u0073\u0074\u005f\u0062\u0061\u0074\u0063\u0068\u0028\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u0022\u0029\u0020\u003d\u003d\u0020\u0032
 
 
-def test_misuse_fails_clearly(spark, warehouse):
-    with pytest.raises(FileNotFoundError, match="no table counts"):
-        warehouse.read("counts")
-    warehouse.replace("counts", monthly(spark, ("a", 1)))
-    with pytest.raises(ValueError, match="not kept by month"):
-        warehouse.replace_months("counts", monthly(spark, ("a", 2)))
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006d\u0069\u0073\u0075\u0073\u0065\u005f\u0066\u0061\u0069\u006c\u0073\u005f\u0063\u006c\u0065\u0061\u0072\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u0029\u003a
+\u0020\u0020\u0020\u0020\u0077\u0069\u0074\u0068\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0072\u0061\u0069\u0073\u0065\u0073\u0028\u0046\u0069\u006c\u0065\u004e\u006f\u0074\u0046\u006f\u0075\u006e\u0064\u0045\u0072\u0072\u006f\u0072\u002c\u0020\u006d\u0061\u0074\u0063\u0068\u003d\u0022\u006e\u006f\u0020\u0074\u0061\u0062\u006c\u0065\u0020\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0061\u0064\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u0029
+\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0028\u0022\u0061\u0022\u002c\u0020\u0031\u0029\u0029\u0029
+\u0020\u0020\u0020\u0020\u0077\u0069\u0074\u0068\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0072\u0061\u0069\u0073\u0065\u0073\u0028\u0056\u0061\u006c\u0075\u0065\u0045\u0072\u0072\u006f\u0072\u002c\u0020\u006d\u0061\u0074\u0063\u0068\u003d\u0022\u006e\u006f\u0074\u0020\u006b\u0065\u0070\u0074\u0020\u0062\u0079\u0020\u006d\u006f\u006e\u0074\u0068\u0022\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u0065\u0070\u006c\u0061\u0063\u0065\u005f\u006d\u006f\u006e\u0074\u0068\u0073\u0028\u0022\u0063\u006f\u0075\u006e\u0074\u0073\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u006c\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0028\u0022\u0061\u0022\u002c\u0020\u0032\u0029\u0029\u0029
 
 
-def test_a_published_file_is_never_overwritten(warehouse):
-    warehouse.root.publish_json("version.json", 1)
-    with pytest.raises(FileExistsError):
-        warehouse.root.publish_json("version.json", 2)
-    assert Path(warehouse.path("version.json")).read_text() == "1"
+\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0061\u005f\u0070\u0075\u0062\u006c\u0069\u0073\u0068\u0065\u0064\u005f\u0066\u0069\u006c\u0065\u005f\u0069\u0073\u005f\u006e\u0065\u0076\u0065\u0072\u005f\u006f\u0076\u0065\u0072\u0077\u0072\u0069\u0074\u0074\u0065\u006e\u0028\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u0029\u003a
+\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u006f\u006f\u0074\u002e\u0070\u0075\u0062\u006c\u0069\u0073\u0068\u005f\u006a\u0073\u006f\u006e\u0028\u0022\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u002e\u006a\u0073\u006f\u006e\u0022\u002c\u0020\u0031\u0029
+\u0020\u0020\u0020\u0020\u0077\u0069\u0074\u0068\u0020\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0072\u0061\u0069\u0073\u0065\u0073\u0028\u0046\u0069\u006c\u0065\u0045\u0078\u0069\u0073\u0074\u0073\u0045\u0072\u0072\u006f\u0072\u0029\u003a
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0072\u006f\u006f\u0074\u002e\u0070\u0075\u0062\u006c\u0069\u0073\u0068\u005f\u006a\u0073\u006f\u006e\u0028\u0022\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u002e\u006a\u0073\u006f\u006e\u0022\u002c\u0020\u0032\u0029
+\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0050\u0061\u0074\u0068\u0028\u0077\u0061\u0072\u0065\u0068\u006f\u0075\u0073\u0065\u002e\u0070\u0061\u0074\u0068\u0028\u0022\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u002e\u006a\u0073\u006f\u006e\u0022\u0029\u0029\u002e\u0072\u0065\u0061\u0064\u005f\u0074\u0065\u0078\u0074\u0028\u0029\u0020\u003d\u003d\u0020\u0022\u0031\u0022

@@ -1,77 +1,77 @@
-\u0022\u0022\u0022\u0046\u0061\u0075\u006c\u0074\u0073\u0020\u0061\u006e\u0064\u0020\u0067\u0061\u0070\u0073\u0020\u0074\u0068\u0061\u0074\u0020\u0061\u0072\u0065\u0020\u0070\u006c\u0061\u006e\u0074\u0065\u0064\u0020\u0069\u006e\u0020\u006d\u0061\u0064\u0065\u002d\u0075\u0070\u0020\u0074\u0061\u0062\u006c\u0065\u0073\u0020\u006d\u0075\u0073\u0074\u0020\u0062\u0065\u0020\u0066\u006f\u0075\u006e\u0064\u002c\u0020\u0061\u006e\u0064\u0020\u006d\u0065\u006e\u0064\u0065\u0064\u0020\u0077\u0068\u0065\u0072\u0065\u0020\u0074\u0068\u0061\u0074\u0020\u0069\u0073\u0020\u0070\u006f\u0073\u0073\u0069\u0062\u006c\u0065\u002e\u0022\u0022\u0022
+"""Faults and gaps that are planted in made-up tables must be found, and mended where that is possible."""
 
-\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0072\u0070\u0061\u0072\u0063\u002e\u006d\u0061\u0074\u0063\u0068\u0069\u006e\u0067\u002e\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0063\u006f\u0076\u0065\u0072\u0061\u0067\u0065\u005f\u0067\u0061\u0070\u005f\u0072\u0065\u006d\u0065\u0064\u0069\u0065\u0073
-\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0072\u0070\u0061\u0072\u0063\u002e\u006d\u006f\u0064\u0065\u006c\u0073\u002e\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0077\u0068\u0065\u0065\u006c\u005f\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u0079\u0065\u0061\u0072
-\u0066\u0072\u006f\u006d\u0020\u0063\u0061\u0072\u0070\u0061\u0072\u0063\u002e\u0071\u0075\u0061\u006c\u0069\u0074\u0079\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0071\u0075\u0065\u0072\u0069\u0065\u0073
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0063\u006f\u006d\u0070\u0061\u0072\u0069\u0073\u006f\u006e\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0072\u006f\u0077\u0073
+from carparc.matching.queries import coverage_gap_remedies
+from carparc.models.queries import wheel_nearest_year
+from carparc.quality import queries
+from tests import awkward_tables
+from tests.comparison import rows
 
-\u004d\u004f\u004e\u0054\u0048\u0053\u0020\u003d\u0020\u005b\u0022\u006e\u006f\u0076\u0065\u006d\u0062\u0072\u006f\u005f\u0032\u0030\u0032\u0035\u0022\u002c\u0020\u0022\u0064\u0065\u007a\u0065\u006d\u0062\u0072\u006f\u005f\u0032\u0030\u0032\u0035\u0022\u002c\u0020\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0022\u0066\u0065\u0076\u0065\u0072\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0022\u006d\u0061\u0072\u0063\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u005d
-\u004f\u004e\u0045\u005f\u004d\u004f\u0044\u0045\u004c\u0020\u003d\u0020\u007b\u0022\u0062\u0072\u0061\u006e\u0064\u005f\u0061\u006c\u0069\u0061\u0073\u0065\u0073\u0022\u003a\u0020\u005b\u0028\u0022\u0041\u0052\u0056\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u005d\u002c\u0020\u0022\u0063\u0061\u0074\u0061\u006c\u006f\u0067\u005f\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u0073\u0022\u003a\u0020\u005b\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0072\u0061\u0020\u0031\u002e\u0030\u0022\u0029\u005d\u007d
+MONTHS = ["novembro_2025", "dezembro_2025", "janeiro_2026", "fevereiro_2026", "marco_2026"]
+ONE_MODEL = {"brand_aliases": [("ARVO", "ARVO")], "catalog_versions": [("1", "Arvo", "1", "Lumora 1.0")]}
 
 
-\u0064\u0065\u0066\u0020\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u0028\u0074\u006f\u0077\u006e\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u002c\u0020\u0073\u0069\u007a\u0065\u003d\u0031\u0032\u002c\u0020\u0071\u0075\u0061\u006e\u0074\u0069\u0074\u0079\u003d\u0022\u0033\u002e\u0030\u0022\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u005b\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0074\u006f\u0077\u006e\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0052\u0041\u0022\u002c\u0020\u0073\u0074\u0072\u0028\u0032\u0030\u0030\u0030\u0020\u002b\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0029\u002c\u0020\u0071\u0075\u0061\u006e\u0074\u0069\u0074\u0079\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0073\u0069\u007a\u0065\u0029\u005d
+def delivery(town, month, size=12, quantity="3.0"):
+    return [("VZ", town, "ARVO/LUMORA", str(2000 + number), quantity, month) for number in range(size)]
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0064\u006f\u0075\u0062\u006c\u0065\u0064\u005f\u0061\u006e\u0064\u005f\u0073\u0068\u006f\u0072\u0074\u005f\u006d\u006f\u006e\u0074\u0068\u0073\u005f\u0061\u0072\u0065\u005f\u006d\u0065\u006e\u0064\u0065\u0064\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u006e\u006f\u0076\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u0064\u0065\u0063\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u006a\u0061\u006e\u0075\u0061\u0072\u0079\u002c\u0020\u0066\u0065\u0062\u0072\u0075\u0061\u0072\u0079\u002c\u0020\u006d\u0061\u0072\u0063\u0068\u0020\u003d\u0020\u004d\u004f\u004e\u0054\u0048\u0053
-\u0020\u0020\u0020\u0020\u0066\u006c\u0065\u0065\u0074\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u005b\u0072\u006f\u0077\u0020\u0066\u006f\u0072\u0020\u006d\u006f\u006e\u0074\u0068\u0020\u0069\u006e\u0020\u0028\u006e\u006f\u0076\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u0064\u0065\u0063\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u0064\u0065\u0063\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u0066\u0065\u0062\u0072\u0075\u0061\u0072\u0079\u002c\u0020\u006d\u0061\u0072\u0063\u0068\u0029\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u0029\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u006a\u0061\u006e\u0075\u0061\u0072\u0079\u002c\u0020\u0073\u0069\u007a\u0065\u003d\u0032\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u005b\u0072\u006f\u0077\u0020\u0066\u006f\u0072\u0020\u006d\u006f\u006e\u0074\u0068\u0020\u0069\u006e\u0020\u0028\u0064\u0065\u0063\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u006a\u0061\u006e\u0075\u0061\u0072\u0079\u002c\u0020\u006d\u0061\u0072\u0063\u0068\u0029\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u0028\u0022\u004c\u0041\u0054\u0045\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u0029\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u0028\u0022\u0054\u0049\u004e\u0059\u0022\u002c\u0020\u006d\u0061\u0072\u0063\u0068\u002c\u0020\u0073\u0069\u007a\u0065\u003d\u0032\u0029\u0020\u002a\u0020\u0032\u002c
-\u0020\u0020\u0020\u0020\u005d
-\u0020\u0020\u0020\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0020\u003d\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0077\u0072\u0069\u0074\u0065\u0028\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u002c\u0020\u0066\u006c\u0065\u0065\u0074\u005f\u006c\u0061\u006e\u0064\u0065\u0064\u003d\u0066\u006c\u0065\u0065\u0074\u002c\u0020\u002a\u002a\u004f\u004e\u0045\u005f\u004d\u004f\u0044\u0045\u004c\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u002e\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u005f\u0066\u0061\u0075\u006c\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0029\u002e\u0064\u0072\u006f\u0070\u0028\u0022\u0075\u0066\u0022\u002c\u0020\u0022\u006d\u0065\u0064\u0069\u0061\u006e\u005f\u0072\u006f\u0077\u0073\u0022\u0029\u0029\u0020\u003d\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0064\u0065\u0063\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u0022\u0064\u006f\u0075\u0062\u006c\u0065\u0064\u0022\u002c\u0020\u0032\u0034\u002c\u0020\u0064\u0065\u0063\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u0032\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u006a\u0061\u006e\u0075\u0061\u0072\u0079\u002c\u0020\u0022\u0063\u0075\u0074\u005f\u0073\u0068\u006f\u0072\u0074\u0022\u002c\u0020\u0032\u002c\u0020\u0064\u0065\u0063\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u0032\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004c\u0041\u0054\u0045\u0022\u002c\u0020\u0066\u0065\u0062\u0072\u0075\u0061\u0072\u0079\u002c\u0020\u0022\u0063\u0075\u0074\u005f\u0073\u0068\u006f\u0072\u0074\u0022\u002c\u0020\u0030\u002c\u0020\u006a\u0061\u006e\u0075\u0061\u0072\u0079\u002c\u0020\u0031\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004c\u0041\u0054\u0045\u0022\u002c\u0020\u006e\u006f\u0076\u0065\u006d\u0062\u0065\u0072\u002c\u0020\u0022\u0063\u0075\u0074\u005f\u0073\u0068\u006f\u0072\u0074\u0022\u002c\u0020\u0030\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u005d
-\u0020\u0020\u0020\u0020\u0072\u0065\u0070\u0061\u0069\u0072\u0065\u0064\u0020\u003d\u0020\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u002e\u0072\u0065\u0070\u0061\u0069\u0072\u0065\u0064\u005f\u006d\u0075\u006e\u0069\u0063\u0069\u0070\u0061\u006c\u0069\u0074\u0079\u005f\u006d\u0061\u0072\u0074\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0073\u0065\u0074\u0028\u0072\u006f\u0077\u0073\u0028\u0072\u0065\u0070\u0061\u0069\u0072\u0065\u0064\u002e\u0067\u0072\u006f\u0075\u0070\u0042\u0079\u0028\u0022\u006d\u0075\u006e\u0069\u0063\u0069\u0070\u0069\u006f\u0022\u002c\u0020\u0022\u006d\u0065\u0073\u005f\u0072\u0065\u0066\u0065\u0072\u0065\u006e\u0063\u0069\u0061\u0022\u0029\u002e\u0073\u0075\u006d\u0028\u0022\u0071\u0074\u0064\u005f\u0076\u0065\u0069\u0063\u0075\u006c\u006f\u0073\u0022\u0029\u0029\u0029\u0020\u003d\u003d\u0020\u007b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u005b\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u002c\u0020\u0033\u0036\u0029\u0020\u0066\u006f\u0072\u0020\u006d\u006f\u006e\u0074\u0068\u0020\u0069\u006e\u0020\u004d\u004f\u004e\u0054\u0048\u0053\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u002a\u005b\u0028\u0022\u004c\u0041\u0054\u0045\u0022\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u002c\u0020\u0033\u0036\u0029\u0020\u0066\u006f\u0072\u0020\u006d\u006f\u006e\u0074\u0068\u0020\u0069\u006e\u0020\u004d\u004f\u004e\u0054\u0048\u0053\u005b\u0031\u003a\u005d\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0054\u0049\u004e\u0059\u0022\u002c\u0020\u006d\u0061\u0072\u0063\u0068\u002c\u0020\u0031\u0032\u0029\u002c
-\u0020\u0020\u0020\u0020\u007d
+def test_doubled_and_short_months_are_mended(spark, tmp_path):
+    november, december, january, february, march = MONTHS
+    fleet = [
+        *[row for month in (november, december, december, february, march) for row in delivery(None, month)],
+        *delivery(None, january, size=2),
+        *[row for month in (december, january, march) for row in delivery("LATE", month)],
+        *delivery("TINY", march, size=2) * 2,
+    ]
+    data_dir = awkward_tables.write(tmp_path, fleet_landed=fleet, **ONE_MODEL)
+    assert rows(queries.delivery_faults(spark, data_dir).drop("uf", "median_rows")) == [
+        (None, december, "doubled", 24, december, 2),
+        (None, january, "cut_short", 2, december, 2),
+        ("LATE", february, "cut_short", 0, january, 1),
+        ("LATE", november, "cut_short", 0, None, None),
+    ]
+    repaired = queries.repaired_municipality_mart(spark, data_dir)
+    assert set(rows(repaired.groupBy("municipio", "mes_referencia").sum("qtd_veiculos"))) == {
+        *[(None, month, 36) for month in MONTHS],
+        *[("LATE", month, 36) for month in MONTHS[1:]],
+        ("TINY", march, 12),
+    }
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0072\u006f\u0077\u0073\u005f\u0074\u0068\u0061\u0074\u005f\u0064\u0069\u0066\u0066\u0065\u0072\u005f\u006f\u006e\u006c\u0079\u005f\u0069\u006e\u005f\u0077\u0068\u0065\u0072\u0065\u005f\u0074\u0068\u0065\u005f\u006e\u0075\u006c\u006c\u005f\u0069\u0073\u005f\u0061\u0072\u0065\u005f\u006e\u006f\u005f\u0070\u0061\u0069\u0072\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u0066\u006c\u0065\u0065\u0074\u0020\u003d\u0020\u005b\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u0022\u0058\u0022\u002c\u0020\u002a\u0070\u0061\u0069\u0072\u002c\u0020\u004d\u004f\u004e\u0054\u0048\u0053\u005b\u0030\u005d\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0022\u0031\u0032\u0033\u0034\u0035\u0036\u0022\u0020\u0066\u006f\u0072\u0020\u0070\u0061\u0069\u0072\u0020\u0069\u006e\u0020\u0028\u0028\u006e\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u006e\u0029\u0029\u005d
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u002e\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u005f\u0066\u0061\u0075\u006c\u0074\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0077\u0072\u0069\u0074\u0065\u0028\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u002c\u0020\u0066\u006c\u0065\u0065\u0074\u005f\u006c\u0061\u006e\u0064\u0065\u0064\u003d\u0066\u006c\u0065\u0065\u0074\u0029\u0029\u002e\u0069\u0073\u0045\u006d\u0070\u0074\u0079\u0028\u0029
+def test_rows_that_differ_only_in_where_the_null_is_are_no_pair(spark, tmp_path):
+    fleet = [("VZ", "PORTO", "X", *pair, MONTHS[0]) for n in "123456" for pair in ((n, None), (None, n))]
+    assert queries.delivery_faults(spark, awkward_tables.write(tmp_path, fleet_landed=fleet)).isEmpty()
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u006e\u006c\u0079\u005f\u0061\u005f\u006a\u0075\u006d\u0070\u005f\u0062\u0065\u0074\u0077\u0065\u0065\u006e\u005f\u0074\u0077\u006f\u005f\u006e\u0065\u0069\u0067\u0068\u0062\u006f\u0075\u0072\u0069\u006e\u0067\u005f\u006d\u006f\u006e\u0074\u0068\u0073\u005f\u0069\u0073\u005f\u0061\u005f\u0073\u0070\u0069\u006b\u0065\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u0073\u0065\u0072\u0069\u0065\u0073\u0020\u003d\u0020\u007b\u0022\u0053\u0050\u0049\u004b\u0045\u0022\u003a\u0020\u005b\u0034\u002c\u0020\u0034\u002c\u0020\u0035\u0030\u002c\u0020\u0035\u002c\u0020\u0035\u005d\u002c\u0020\u0022\u0053\u0054\u0045\u0050\u0022\u003a\u0020\u005b\u0034\u002c\u0020\u0034\u002c\u0020\u0039\u0030\u002c\u0020\u0039\u0030\u002c\u0020\u0039\u0030\u005d\u002c\u0020\u0022\u0053\u004d\u0041\u004c\u004c\u0022\u003a\u0020\u005b\u0031\u002c\u0020\u0031\u002c\u0020\u0032\u0030\u002c\u0020\u0031\u002c\u0020\u0031\u005d\u002c\u0020\u0022\u0047\u0041\u0050\u0022\u003a\u0020\u005b\u0034\u002c\u0020\u0030\u002c\u0020\u0039\u0030\u002c\u0020\u0034\u002c\u0020\u0039\u0030\u005d\u007d
-\u0020\u0020\u0020\u0020\u0066\u006c\u0065\u0065\u0074\u0020\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0072\u006f\u0077
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0074\u006f\u0077\u006e\u002c\u0020\u0063\u006f\u0075\u006e\u0074\u0073\u0020\u0069\u006e\u0020\u0073\u0065\u0072\u0069\u0065\u0073\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u006d\u006f\u006e\u0074\u0068\u002c\u0020\u0063\u006f\u0075\u006e\u0074\u0020\u0069\u006e\u0020\u007a\u0069\u0070\u0028\u004d\u004f\u004e\u0054\u0048\u0053\u002c\u0020\u0063\u006f\u0075\u006e\u0074\u0073\u0029
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006f\u0072\u0020\u0072\u006f\u0077\u0020\u0069\u006e\u0020\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u0028\u0074\u006f\u0077\u006e\u002c\u0020\u006d\u006f\u006e\u0074\u0068\u002c\u0020\u0073\u0069\u007a\u0065\u003d\u0031\u002c\u0020\u0071\u0075\u0061\u006e\u0074\u0069\u0074\u0079\u003d\u0073\u0074\u0072\u0028\u0063\u006f\u0075\u006e\u0074\u0029\u0029
-\u0020\u0020\u0020\u0020\u005d
-\u0020\u0020\u0020\u0020\u0073\u0070\u0069\u006b\u0065\u0073\u0020\u003d\u0020\u0071\u0075\u0065\u0072\u0069\u0065\u0073\u002e\u0066\u006c\u0065\u0065\u0074\u005f\u0063\u006f\u0075\u006e\u0074\u005f\u0073\u0070\u0069\u006b\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0077\u0072\u0069\u0074\u0065\u0028\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u002c\u0020\u0066\u006c\u0065\u0065\u0074\u005f\u006c\u0061\u006e\u0064\u0065\u0064\u003d\u0066\u006c\u0065\u0065\u0074\u002c\u0020\u002a\u002a\u004f\u004e\u0045\u005f\u004d\u004f\u0044\u0045\u004c\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0073\u0070\u0069\u006b\u0065\u0073\u0029\u0020\u003d\u003d\u0020\u005b\u0028\u0022\u0041\u0052\u0056\u004f\u0022\u002c\u0020\u0022\u004c\u0055\u004d\u004f\u0052\u0041\u0022\u002c\u0020\u0032\u0030\u0030\u0030\u002c\u0020\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0053\u0050\u0049\u004b\u0045\u0022\u002c\u0020\u0035\u0030\u002c\u0020\u0022\u006a\u0061\u006e\u0065\u0069\u0072\u006f\u005f\u0032\u0030\u0032\u0036\u0022\u002c\u0020\u0034\u002c\u0020\u0035\u002c\u0020\u0034\u0035\u0029\u005d
+def test_only_a_jump_between_two_neighbouring_months_is_a_spike(spark, tmp_path):
+    series = {"SPIKE": [4, 4, 50, 5, 5], "STEP": [4, 4, 90, 90, 90], "SMALL": [1, 1, 20, 1, 1], "GAP": [4, 0, 90, 4, 90]}
+    fleet = [
+        row
+        for town, counts in series.items()
+        for month, count in zip(MONTHS, counts)
+        for row in delivery(town, month, size=1, quantity=str(count))
+    ]
+    spikes = queries.fleet_count_spikes(spark, awkward_tables.write(tmp_path, fleet_landed=fleet, **ONE_MODEL))
+    assert rows(spikes) == [("ARVO", "LUMORA", 2000, "VZ", "SPIKE", 50, "janeiro_2026", 4, 5, 45)]
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0065\u0061\u0063\u0068\u005f\u006d\u0069\u0073\u0073\u0065\u0064\u005f\u006e\u0061\u006d\u0065\u005f\u0063\u006f\u0075\u006e\u0074\u0073\u005f\u0066\u006f\u0072\u005f\u0069\u0074\u0073\u005f\u0073\u0061\u0066\u0065\u0073\u0074\u005f\u0072\u0065\u006d\u0065\u0064\u0079\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u0076\u0065\u0068\u0069\u0063\u006c\u0065\u0073\u0020\u003d\u0020\u007b\u0022\u0049\u002f\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u0020\u0046\u0041\u004c\u0049\u004e\u0022\u003a\u0020\u0031\u002c\u0020\u0022\u004f\u004c\u0044\u002f\u004c\u0055\u004d\u004f\u0052\u0041\u0022\u003a\u0020\u0032\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u004f\u002f\u004c\u0055\u004d\u004f\u0052\u0041\u0022\u003a\u0020\u0033\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u0052\u0041\u0022\u003a\u0020\u0034\u002c\u0020\u0022\u004d\u004f\u0054\u004f\u002f\u0043\u0047\u0022\u003a\u0020\u0031\u0030\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u002f\u004c\u0055\u004d\u004f\u0052\u0041\u0022\u003a\u0020\u0039\u0039\u007d
-\u0020\u0020\u0020\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0020\u003d\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0077\u0072\u0069\u0074\u0065\u0028
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0062\u0072\u0061\u006e\u0064\u005f\u0061\u006c\u0069\u0061\u0073\u0065\u0073\u003d\u005b\u0028\u0022\u0041\u0052\u0056\u004f\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c\u0020\u0028\u0022\u004f\u004c\u0044\u0022\u002c\u0020\u0022\u0041\u0056\u0022\u0029\u002c\u0020\u0028\u0022\u0041\u0056\u0022\u002c\u0020\u0022\u0041\u0052\u0056\u004f\u0022\u0029\u002c\u0020\u0028\u0022\u0054\u004f\u0052\u0020\u0048\u0041\u004c\u0022\u002c\u0020\u0022\u0054\u004f\u0052\u002d\u0048\u0041\u004c\u0022\u0029\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0063\u0061\u0074\u0061\u006c\u006f\u0067\u005f\u0076\u0065\u0072\u0073\u0069\u006f\u006e\u0073\u003d\u005b\u0028\u0022\u0031\u0022\u002c\u0020\u0022\u0041\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u0031\u0022\u002c\u0020\u0022\u004c\u0075\u006d\u006f\u0072\u0061\u0020\u0031\u002e\u0030\u0022\u0029\u002c\u0020\u0028\u0022\u0032\u0022\u002c\u0020\u0022\u0054\u006f\u0072\u002d\u0048\u0061\u006c\u0022\u002c\u0020\u0022\u0032\u0022\u002c\u0020\u0022\u0046\u0061\u006c\u0069\u006e\u0020\u0032\u002e\u0038\u0022\u0029\u005d\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0066\u006c\u0065\u0065\u0074\u005f\u006c\u0061\u006e\u0064\u0065\u0064\u003d\u005b\u0028\u0022\u0056\u005a\u0022\u002c\u0020\u0022\u0050\u004f\u0052\u0054\u004f\u0022\u002c\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u0022\u0032\u0030\u0031\u0030\u0022\u002c\u0020\u0073\u0074\u0072\u0028\u0063\u006f\u0075\u006e\u0074\u0029\u002c\u0020\u0022\u006d\u0022\u0029\u0020\u0066\u006f\u0072\u0020\u006e\u0061\u006d\u0065\u002c\u0020\u0063\u006f\u0075\u006e\u0074\u0020\u0069\u006e\u0020\u0076\u0065\u0068\u0069\u0063\u006c\u0065\u0073\u002e\u0069\u0074\u0065\u006d\u0073\u0028\u0029\u005d\u002c
-\u0020\u0020\u0020\u0020\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0072\u006f\u0077\u0073\u0028\u0063\u006f\u0076\u0065\u0072\u0061\u0067\u0065\u005f\u0067\u0061\u0070\u005f\u0072\u0065\u006d\u0065\u0064\u0069\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0029\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0022\u0076\u0065\u0068\u0069\u0063\u006c\u0065\u0073\u0022\u002c\u0020\u0022\u0072\u0065\u006d\u0065\u0064\u0079\u0022\u002c\u0020\u0022\u0073\u0068\u0061\u0072\u0065\u0022\u0029\u0029\u0020\u003d\u003d\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0031\u002c\u0020\u0022\u0072\u0065\u0076\u0069\u0073\u0065\u0064\u005f\u0072\u0075\u006c\u0065\u0073\u0022\u002c\u0020\u0030\u002e\u0030\u0035\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0032\u002c\u0020\u0022\u0061\u006c\u0069\u0061\u0073\u005f\u0063\u0068\u0061\u0069\u006e\u0022\u002c\u0020\u0030\u002e\u0031\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0033\u002c\u0020\u0022\u0070\u0072\u006f\u0070\u006f\u0073\u0065\u0064\u005f\u0061\u006c\u0069\u0061\u0073\u0022\u002c\u0020\u0030\u002e\u0031\u0035\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0034\u002c\u0020\u0022\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u006d\u006f\u0064\u0065\u006c\u0022\u002c\u0020\u0030\u002e\u0032\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0031\u0030\u002c\u0020\u0022\u006e\u006f\u006e\u0065\u0022\u002c\u0020\u0030\u002e\u0035\u0029\u002c
-\u0020\u0020\u0020\u0020\u005d
+def test_each_missed_name_counts_for_its_safest_remedy(spark, tmp_path):
+    vehicles = {"I/TOR HAL FALIN": 1, "OLD/LUMORA": 2, "ARVOO/LUMORA": 3, "ARVO/LUMRA": 4, "MOTO/CG": 10, "ARVO/LUMORA": 99}
+    data_dir = awkward_tables.write(
+        tmp_path,
+        brand_aliases=[("ARVO", "ARVO"), ("OLD", "AV"), ("AV", "ARVO"), ("TOR HAL", "TOR-HAL")],
+        catalog_versions=[("1", "Arvo", "1", "Lumora 1.0"), ("2", "Tor-Hal", "2", "Falin 2.8")],
+        fleet_landed=[("VZ", "PORTO", name, "2010", str(count), "m") for name, count in vehicles.items()],
+    )
+    assert rows(coverage_gap_remedies(spark, data_dir).select("vehicles", "remedy", "share")) == [
+        (1, "revised_rules", 0.05),
+        (2, "alias_chain", 0.1),
+        (3, "proposed_alias", 0.15),
+        (4, "nearest_model", 0.2),
+        (10, "none", 0.5),
+    ]
 
 
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0079\u0065\u0061\u0072\u0073\u005f\u0077\u0069\u0074\u0068\u006f\u0075\u0074\u005f\u0073\u0069\u007a\u0065\u0073\u005f\u0074\u0061\u006b\u0065\u005f\u0074\u0068\u006f\u0073\u0065\u005f\u006f\u0066\u005f\u0074\u0068\u0065\u005f\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u006c\u0069\u0073\u0074\u0065\u0064\u005f\u0079\u0065\u0061\u0072\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u0066\u0069\u0074\u006d\u0065\u006e\u0074\u0073\u0020\u003d\u0020\u005b\u0028\u0022\u0061\u0072\u0076\u006f\u0022\u002c\u0020\u0022\u006c\u0075\u006d\u006f\u0072\u0061\u0022\u002c\u0020\u0079\u0065\u0061\u0072\u002c\u0020\u004e\u006f\u006e\u0065\u002c\u0020\u0074\u0079\u0072\u0065\u0029\u0020\u0066\u006f\u0072\u0020\u0079\u0065\u0061\u0072\u002c\u0020\u0074\u0079\u0072\u0065\u0020\u0069\u006e\u0020\u0028\u0028\u0032\u0030\u0030\u0031\u002c\u0020\u0022\u0041\u0022\u0029\u002c\u0020\u0028\u0032\u0030\u0030\u0032\u002c\u0020\u0022\u0020\u0022\u0029\u002c\u0020\u0028\u0032\u0030\u0030\u0035\u002c\u0020\u0022\u0042\u0022\u0029\u0029\u005d
-\u0020\u0020\u0020\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0020\u003d\u0020\u0061\u0077\u006b\u0077\u0061\u0072\u0064\u005f\u0074\u0061\u0062\u006c\u0065\u0073\u002e\u0077\u0072\u0069\u0074\u0065\u0028\u0074\u006d\u0070\u005f\u0070\u0061\u0074\u0068\u002c\u0020\u0066\u006c\u0065\u0065\u0074\u005f\u006c\u0061\u006e\u0064\u0065\u0064\u003d\u0064\u0065\u006c\u0069\u0076\u0065\u0072\u0079\u0028\u0022\u0058\u0022\u002c\u0020\u0022\u006d\u0022\u002c\u0020\u0031\u0030\u0029\u002c\u0020\u0077\u0068\u0065\u0065\u006c\u005f\u0066\u0069\u0074\u006d\u0065\u006e\u0074\u0073\u003d\u0066\u0069\u0074\u006d\u0065\u006e\u0074\u0073\u002c\u0020\u002a\u002a\u004f\u004e\u0045\u005f\u004d\u004f\u0044\u0045\u004c\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u005b\u0074\u0079\u0072\u0065\u0020\u0066\u006f\u0072\u0020\u005f\u002c\u0020\u0074\u0079\u0072\u0065\u0020\u0069\u006e\u0020\u0072\u006f\u0077\u0073\u0028\u0077\u0068\u0065\u0065\u006c\u005f\u006e\u0065\u0061\u0072\u0065\u0073\u0074\u005f\u0079\u0065\u0061\u0072\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0064\u0061\u0074\u0061\u005f\u0064\u0069\u0072\u0029\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0022\u0061\u006e\u006f\u0022\u002c\u0020\u0022\u0070\u006e\u0065\u0075\u0073\u0022\u0029\u0029\u005d\u0020\u003d\u003d\u0020\u005b\u002a\u0022\u0041\u0041\u0041\u0041\u0042\u0042\u0042\u0042\u0042\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u005d
+def test_years_without_sizes_take_those_of_the_nearest_listed_year(spark, tmp_path):
+    fitments = [("arvo", "lumora", year, None, tyre) for year, tyre in ((2001, "A"), (2002, " "), (2005, "B"))]
+    data_dir = awkward_tables.write(tmp_path, fleet_landed=delivery("X", "m", 10), wheel_fitments=fitments, **ONE_MODEL)
+    assert [tyre for _, tyre in rows(wheel_nearest_year(spark, data_dir).select("ano", "pneus"))] == [*"AAAABBBBB", None]

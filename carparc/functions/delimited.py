@@ -39,9 +39,20 @@ def header_fields(record: Column) -> Column:
     return F.transform(split_fields(F.regexp_replace(record, "^\ufeff", "")), unquote)
 
 
-def landed_value(field: Column) -> Column:
-    """A field as it is stored: unquoted, stripped, and null when nothing is left."""
-    return null_if_empty(strip_white_space(unquote(field)))
+def is_plain(record: Column) -> Column:
+    """Whether a record is ASCII without quotes and has no white space but spaces, as nearly all are."""
+    plain = F.octet_length(record) == F.length(record)
+    for character in '"\t\n\v\f\r':
+        plain &= ~record.contains(character)
+    return plain
+
+
+def landed_value(field: Column, plain: Column | bool = False) -> Column:
+    """A field as it is stored: unquoted, stripped, and null when nothing is left.
+
+    Where ``plain`` says that its record ``is_plain``, trimming spaces does the same at far less cost.
+    """
+    return null_if_empty(F.when(F.lit(plain), F.trim(field)).otherwise(strip_white_space(unquote(field))))
 
 
 def opens_quote(line: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Placing summed rows on the calendar."""
+"""The months that rows belong to, and their place on the calendar."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from carparc.operators.scratch import materialize_measured
 from carparc.schemas import MONTH
 
 
+def month_labels(rows: DataFrame) -> list[str]:
+    """The sorted month labels that occur in the rows: one per delivery, whatever the size of the data."""
+    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+
+
 def with_month_number(rows: DataFrame) -> DataFrame:
     """The rows whose label names a calendar month, numbered in ``month``."""
     return with_columns_once(rows, month=month_number(F.col(MONTH))).where("month IS NOT NULL")

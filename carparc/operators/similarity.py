@@ -32,7 +32,9 @@ def join_on_signature(left: DataFrame, right: DataFrame, rows_per_tile: int = RO
     tile_count = F.coalesce("tiles", F.lit(1))
     dealt = right.join(common, "signature", "left").withColumn("tile", F.pmod(F.xxhash64(*right.columns), tile_count))
     copied = left.join(common, "signature", "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-    return copied.drop("tiles").join(dealt.drop("tiles"), ["signature", "tile"]).drop("signature", "tile").distinct()
+    # Spark takes the signatures to be no larger than their texts, and would broadcast them on that guess.
+    pairs = copied.drop("tiles").join(dealt.drop("tiles").hint("merge"), ["signature", "tile"])
+    return pairs.drop("signature", "tile").distinct()
 
 
 def _deletion_signatures(texts: DataFrame, text: str, keys: Sequence[str], deletions: int) -> DataFrame:
@@ -84,16 +86,25 @@ def one_edit_links(texts: DataFrame, text: str, keys: Sequence[str]) -> DataFram
     return patterns.select(F.col("id").alias("a"), first.alias("b")).where("a <> b")
 
 
-def _minhash_signatures(texts: DataFrame, text: str, bands: int, band_size: int) -> DataFrame:
-    """One row per text and band: a hash of the lowest trigram under each of the band's hash functions."""
-    lowest = [F.min(F.xxhash64("_piece", "_band", F.lit(function))) for function in range(band_size)]
+def _trigram_sets(texts: DataFrame, text: str, side: str) -> DataFrame:
+    """Each distinct text with its ``<side>_trigrams`` and a short ``<side>_id`` to carry through shuffles."""
+    distinct = spread(texts.select(text)).distinct()
+    described = distinct.withColumns({f"{side}_id": F.xxhash64(text), f"{side}_trigrams": trigrams(F.col(text))})
+    return materialize(described, "trigrams")
+
+
+def _minhash_signatures(sets: DataFrame, side: str, bands: int, band_size: int) -> DataFrame:
+    """One row per id and band: a hash of the lowest trigram under each of the band's hash functions."""
+    text_id = f"{side}_id"
+    lowest = [F.min(F.xxhash64("piece", "band", F.lit(function))) for function in range(band_size)]
     return (
-        spread(texts.select(text))
-        .withColumn("_piece", F.explode(trigrams(F.col(text))))
-        .withColumn("_band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy(text, "_band")
+        spread(sets, text_id)
+        .select(text_id, F.explode(f"{side}_trigrams").alias("trigram"))
+        .select(text_id, F.xxhash64("trigram").alias("piece"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy(text_id, "band")
         .agg(F.xxhash64(*lowest).alias("signature"))
-        .drop("_band")
+        .drop("band")
     )
 
 
@@ -113,9 +124,11 @@ def trigram_similarity_join(
     """
     band_hit = min_similarity**band_size
     bands = 1 if band_hit >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-band_hit))
-    pairs = join_on_signature(
-        _minhash_signatures(left, left_text, bands, band_size),
-        materialize(_minhash_signatures(right, right_text, bands, band_size), "signatures"),
+    left_sets, right_sets = _trigram_sets(left, left_text, "left"), _trigram_sets(right, right_text, "right")
+    candidates = join_on_signature(
+        _minhash_signatures(left_sets, "left", bands, band_size),
+        materialize(_minhash_signatures(right_sets, "right", bands, band_size), "signatures"),
     )
-    similarity = jaccard(trigrams(F.col(left_text)), trigrams(F.col(right_text)))
-    return with_columns_once(spread(pairs), similarity=similarity).where(F.col("similarity") >= min_similarity)
+    pairs = spread(candidates).join(left_sets, "left_id").join(right_sets, "right_id")
+    measured = with_columns_once(pairs, similarity=jaccard(F.col("left_trigrams"), F.col("right_trigrams")))
+    return measured.where(F.col("similarity") >= min_similarity).select(left_text, right_text, "similarity")

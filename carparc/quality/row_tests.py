@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +42,9 @@ def count_failures(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
 
 def failing_rows(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
     """Each bad row once per test that it fails, with the ``test_name``."""
+    bad = rows.where(reduce(or_, [test.fails for test in tests]))
     failed = F.array(*[F.when(test.fails, test.name).otherwise("") for test in tests])
-    return rows.select(F.explode(F.array_remove(failed, "")).alias("test_name"), "*")
+    return bad.select(F.explode(F.array_remove(failed, "")).alias("test_name"), "*")
 
 
 def with_verdict(counts: DataFrame) -> DataFrame:

@@ -12,18 +12,21 @@ from carparc.schemas import MODEL, MONTH, PLACE
 def rollup_by_place(cars: DataFrame) -> DataFrame:
     """Vehicles and distinct models per municipality, state and nation; a null brand means all brands.
 
-    Models stay in the key while places are rolled up, so counting them needs no distinct aggregate.
+    Counting models needs no distinct aggregate. Summed per municipality, each is there once; for
+    states and the nation it stays in the key until the last step.
     """
-    model = [MONTH, *MODEL]
-    level = F.when(F.grouping("municipio") == 0, "municipality").when(F.grouping("uf") == 0, "state")
+    brand, model = [MONTH, "marca"], [MONTH, *MODEL]
+    is_local = F.grouping("municipio") == 0
+    level = F.when(is_local, "municipality").when(F.grouping("uf") == 0, "state").otherwise("national")
+    models = F.when(is_local, F.count("*")).otherwise(1)
     per_level = (
         vehicles_by(cars, *model, *PLACE)
-        .groupingSets([[*model, *PLACE], [*model, "uf"], model], *model, *PLACE)
-        .agg(level.otherwise("national").alias("level"), F.sum("vehicles").alias("vehicles"))
+        .groupingSets([[*brand, *PLACE], [*model, "uf"], model], *model, *PLACE)
+        .agg(level.alias("level"), F.sum("vehicles").alias("vehicles"), models.alias("models"))
     )
     place = [MONTH, "level", *PLACE]
     return per_level.groupingSets([[*place, "marca"], place], *place, "marca").agg(
-        F.sum("vehicles").alias("vehicles"), F.count("*").alias("models")
+        F.sum("vehicles").alias("vehicles"), F.sum("models").alias("models")
     )
 
 

@@ -1,7 +1,7 @@
 """Dump files inside the zip archives in which they are published.
 
 A deflate stream can only be read from its start, so each archive is unpacked by one task. That task
-does nothing else: it streams lines to storage in constant memory, and all parsing is spread out.
+does nothing else: it streams chunks of text to storage in constant memory, and all parsing is spread out.
 """
 
 import re
@@ -9,17 +9,18 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carparc.operators.scratch import materialize
 from carparc.schemas import MONTH
 from carparc.sources.dump_files import list_dump_files
-from carparc.sources.dump_lines import records_from_lines, store_lines
+from carparc.sources.dump_lines import FILE, records_from_lines
 
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 64 * 1024
 
-_LINE_SCHEMA = "mes_referencia string, file_name string, line_no bigint, text binary"
+_CHUNK_SCHEMA = "part_id bigint, mes_referencia string, file_name string, lines_before bigint, chunk binary"
 
 
 def read_dump_archives(
@@ -42,35 +43,42 @@ def read_dump_archives(
         file_system, location = FileSystem.from_uri(uri)
         return file_system.open_input_file(location)
 
-    def lines_in_chunks(member: zipfile.ZipExtFile) -> Iterator[pa.Array]:
+    def chunks_of_whole_lines(member: zipfile.ZipExtFile) -> Iterator[bytes]:
         unfinished = b""
-        while chunk := member.read(chunk_bytes):
-            finished, found, unfinished = (unfinished + chunk).rpartition(separator)
+        while more := member.read(max(chunk_bytes, len(unfinished))):
+            finished, found, unfinished = (unfinished + more).rpartition(separator)
             if found:
-                yield pc.split_pattern(pa.array([finished]), separator).flatten()
+                yield finished
         if unfinished:
-            yield pa.array([unfinished])
+            yield unfinished
 
-    def unpack(path: str, month: str) -> Iterator[pa.RecordBatch]:
+    def unpack(path: str) -> Iterator[dict]:
         with open_archive(path) as source, zipfile.ZipFile(source) as archive:
             names = [entry.filename for entry in archive.infolist() if not entry.is_dir()]
             if len(names) != 1:
                 raise zipfile.BadZipFile(f"it holds {len(names)} files instead of one")
-            next_line = 1
-            for lines in lines_in_chunks(archive.open(names[0])):
-                size = len(lines)
-                columns = [pa.repeat(month, size), pa.repeat(names[0], size), pa.arange(next_line, next_line + size)]
-                yield pa.record_batch([*columns, lines], names=[MONTH, "file_name", "line_no", "text"])
-                next_line += size
+            lines_before = 0
+            for chunk in chunks_of_whole_lines(archive.open(names[0])):
+                yield {"file_name": names[0], "lines_before": lines_before, "chunk": chunk}
+                lines_before += chunk.count(separator) + 1
 
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row for batch in batches for row in batch.to_pylist()):
+            path = archive.pop("path")
             try:
-                yield from unpack(archive["path"], archive[MONTH])
+                yield from (pa.RecordBatch.from_pylist([archive | chunk]) for chunk in unpack(path))
             except Exception as error:
-                raise OSError(f"unreadable archive {archive['path']}: {error}") from error
+                raise OSError(f"unreadable archive {path}: {error}") from error
 
-    archives = list_dump_files(spark, folder, months)
-    one_per_task = archives.select("path", MONTH).repartitionByRange(max(len(archives.inputFiles()), 1), "path")
-    lines = one_per_task.mapInArrow(unpack_all, _LINE_SCHEMA)
-    return records_from_lines(store_lines(lines.withColumn("text", lines["text"].cast("string"))), line_end)
+    archives = list_dump_files(spark, folder, months).select("path", "part_id", MONTH)
+    one_per_task = archives.repartitionByRange(max(len(archives.inputFiles()), 1), "path")
+    chunks = materialize(one_per_task.mapInArrow(unpack_all, _CHUNK_SCHEMA), "chunks")
+    parts = chunks.where("lines_before = 0").select("part_id", *FILE, F.lit("").alias("part_name"))
+    return records_from_lines(_lines_of(chunks, line_end), parts, line_end)
+
+
+def _lines_of(chunks: DataFrame, line_end: str) -> DataFrame:
+    """The lines of all chunks. Their ids run through the whole member, which is thus a single split."""
+    texts = F.split(F.col("chunk").cast("string"), line_end)
+    lines = chunks.select("part_id", "lines_before", F.posexplode(texts).alias("index", "text"))
+    return lines.selectExpr("part_id", "0L AS offset", "lines_before + index AS line_id", "text")

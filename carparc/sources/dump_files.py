@@ -10,27 +10,30 @@ parts, which is how Spark writes one:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carparc.operators.lookups import broadcast_if_small
+from carparc.operators.scratch import materialize
 from carparc.schemas import MONTH
-from carparc.sources.dump_lines import FILE, LINES_PER_BLOCK, records_from_lines, store_lines
+from carparc.sources.dump_lines import FILE, LINES_PER_BLOCK, records_from_lines
 from carparc.sources.files import read_delivered_files
 
 
 def _of_months(files: DataFrame, months: Sequence[str] | None, *columns: Column | str) -> DataFrame:
-    """Select month, file name and further columns, skipping the files of other months."""
+    """Select month, file name, ``part_id`` and further columns, skipping the files of other months."""
     stored_name = F.col("_metadata.file_name")
     name = F.coalesce("file_name", F.lit("")) if "file_name" in files.columns else stored_name
     name_ending = F.substring_index(F.substring_index(name, ".", 1), "_", -2)
     month = F.coalesce(MONTH, F.lit("")) if MONTH in files.columns else name_ending
-    selected = files.select(month.alias(MONTH), name.alias("file_name"), *columns)
+    part_id = F.xxhash64("_metadata.file_path")
+    selected = files.select(month.alias(MONTH), name.alias("file_name"), part_id.alias("part_id"), *columns)
     return selected if months is None else selected.where(F.col(MONTH).isin(*months))
 
 
 def list_dump_files(spark: SparkSession, folder: str, months: Sequence[str] | None = None) -> DataFrame:
-    """Month, name, path and size of the delivered files, without opening any.
+    """Month, name, path and size of the delivered files or their parts, without opening any.
+
+    ``part_id`` is a number that stands for the path where that would be repeated for every line.
 
     Raises:
         FileNotFoundError: if the folder is missing, or has no file for one of the given months.
@@ -52,26 +55,16 @@ def read_dump_files(
     lines_per_block: int = LINES_PER_BLOCK,
 ) -> DataFrame:
     """The records of the dump files of the given months, or of all. Large files are read in parallel."""
-    list_dump_files(spark, folder, months)
+    parts = list_dump_files(spark, folder, months).withColumnRenamed("path", "part_name")
     lines = _of_months(
         read_delivered_files(spark, folder, "text", lineSep=line_end),
         months,
-        F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("text"),
     )
     # The ids count up without gaps within a split. They are stored, so every later pass sees the same.
-    stored = store_lines(lines.withColumn("line_id", F.monotonically_increasing_id()))
-    return records_from_lines(_with_line_numbers(stored), line_end, lines_per_block)
-
-
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, by adding up how many lines its earlier splits have."""
-    split = [*FILE, "part", "offset"]
-    earlier = Window.partitionBy(*FILE).orderBy(F.length("part"), "part", "offset")
-    lines_before = F.zeroifnull(F.sum(F.count("*")).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-    shifts = lines.groupBy(*split).agg((lines_before + 1 - F.min("line_id")).alias("shift"))
-    return lines.join(broadcast_if_small(shifts), split).withColumn("line_no", F.col("line_id") + F.col("shift"))
+    stored = materialize(lines.drop(*FILE).withColumn("line_id", F.monotonically_increasing_id()), "lines")
+    return records_from_lines(stored, parts, line_end, lines_per_block)
 
 
 def write_dump_files(records: DataFrame, folder: str, line_end: str = "\n") -> None:

@@ -12,43 +12,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carparc.functions.delimited import closes_quote, keeps_quote_open, opens_quote
-from carparc.operators.lookups import broadcast_if_small
-from carparc.operators.scratch import materialize
+from carparc.operators.lookups import broadcast_if_small, with_columns_once
 from carparc.schemas import MONTH
 
 FILE = (MONTH, "file_name")
 LINES_PER_BLOCK = 8192
 
 
-def store_lines(lines: DataFrame) -> DataFrame:
-    """Store lines with what each does to an open quote, so that later passes can skip their ``text``."""
-    text = F.col("text")
-    has_quote = text.contains('"')
-    effects = {
-        "opens": has_quote & opens_quote(text),
-        "closes": has_quote & closes_quote(text),
-        "stays_open": ~has_quote | keeps_quote_open(text),
-    }
-    return materialize(lines.withColumns(effects), "lines")
-
+def records_from_lines(
+    lines: DataFrame, parts: DataFrame, line_end: str = "\n", lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
+    """Turn lines into the records of their files: ``file_name``, month, ``record_no`` and ``raw_text``.
 
-def records_from_lines(lines: DataFrame, line_end: str = "\n", lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Turn stored lines that have a ``line_no`` into the records of their files."""
-    block = F.expr(f"line_no DIV {lines_per_block}")
-    lines = lines.withColumn("block", block)
-    blocks = _block_index(lines, _joined_lines(lines).withColumn("block", block))
+    Args:
+        lines: each line's ``text``, the ``part_id`` and byte ``offset`` of the split that it was read
+            from, and a ``line_id`` that counts up without gaps within that split. They are read
+            several times, so they must come from storage.
+        parts: one row per ``part_id``, with the month and ``file_name`` of the file that it is a part
+            of, and the ``part_name`` that orders a file's parts.
+    """
+    splits = broadcast_if_small(_splits(lines, parts))
+    line_no, block = F.col("line_no"), F.expr(f"line_no DIV {lines_per_block}")
+    lines = (
+        lines.join(splits, ["part_id", "offset"])
+        .withColumn("line_no", F.col("line_id") - F.col("first_id") + F.col("first_no"))
+        .withColumn("block", block)
+    )
+    own_blocks = F.expr(f"sequence(first_no DIV {lines_per_block}, last_no DIV {lines_per_block})")
+    blocks = splits.select("file_id", F.explode(own_blocks).alias("block"))
+    index = _block_index(blocks, _joined_lines(lines).withColumn("block", block))
+    indexed = lines.join(broadcast_if_small(index), ["file_id", "block"])
 
-    line_no = F.col("line_no")
     record_no = line_no - F.col("continued_before") - _count_up_to(F.col("continued"), line_no)
-    numbered = lines.join(broadcast_if_small(blocks), [*FILE, "block"]).withColumn("record_no", record_no)
     is_joined = F.array_contains("joined", line_no)
-
-    one_line = numbered.where(~is_joined).select("file_name", MONTH, "record_no", F.col("text").alias("raw_text"))
+    one_line = with_columns_once(indexed.where(~is_joined), record_no=record_no)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text"))).getField("text")
     several_lines = (
-        numbered.where(is_joined).groupBy(*FILE, "record_no").agg(F.array_join(in_order, line_end).alias("raw_text"))
+        with_columns_once(indexed.where(is_joined), record_no=record_no)
+        .groupBy(*FILE, "record_no")
+        .agg(F.array_join(in_order, line_end).alias("raw_text"))
+    )
+    return one_line.select("file_name", MONTH, "record_no", F.col("text").alias("raw_text")).unionByName(several_lines)
+
+
+def _splits(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per split, the numbers that its first and last line have in their file, and a numeric ``file_id``."""
+    file = Window.partitionBy(*FILE)
+    last_no = F.sum("line_count").over(file.orderBy(F.length("part_name"), "part_name", "part_id", "offset"))
+    return (
+        lines.groupBy("part_id", "offset")
+        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_id"))
+        .join(parts, "part_id")
+        .withColumns({"file_id": F.min("part_id").over(file), "last_no": last_no})
+        .withColumn("first_no", F.col("last_no") - F.col("line_count") + 1)
+        .select("part_id", "offset", "file_id", *FILE, "first_id", "first_no", "last_no")
     )
-    return one_line.unionByName(several_lines)
 
 
 def _count_up_to(numbers: Column, limit: Column) -> Column:
@@ -62,23 +80,22 @@ def _stretches(lines: DataFrame) -> DataFrame:
     No quote is open after such a line unless it opens one, so that is where stretches end. The
     unfinished stretches at the edges of the blocks, a few lines each, share the null stretch.
     """
-    in_block = Window.partitionBy(*FILE, "block").orderBy("line_no")
+    text = F.col("text")
+    effects = {"opens": opens_quote(text), "closes": closes_quote(text), "stays_open": keeps_quote_open(text)}
+    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
     cut = F.max(F.when(~F.col("opens"), F.col("line_no")))
     previous_cut = cut.over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     last_cut = cut.over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return lines.where("opens OR NOT stays_open").select(
-        *FILE,
-        "line_no",
-        "opens",
-        "closes",
-        "stays_open",
-        F.when(F.col("line_no") <= last_cut, previous_cut).alias("stretch"),
+    return (
+        with_columns_once(lines.where(text.contains('"')), **effects)
+        .where("opens OR NOT stays_open")
+        .select("file_id", "line_no", *effects, F.when(F.col("line_no") <= last_cut, previous_cut).alias("stretch"))
     )
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
     """Every line of a record that has several, with the record's ``first_line``."""
-    in_order = Window.partitionBy(*FILE, "stretch").orderBy("line_no")
+    in_order = Window.partitionBy("file_id", "stretch").orderBy("line_no")
     opens, closes, turn = F.col("opens"), F.col("closes"), F.col("turn")
 
     # A line such as `";2010;1` closes a quote if one is open, and otherwise opens one. Any other line
@@ -93,19 +110,17 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         .withColumn("open_before", F.lag(open_after, default=False).over(in_order))
         .withColumn("first_line", F.max(F.when(starts_record, F.col("line_no"))).over(in_order))
         .where(open_before & closes)
-        .select(*FILE, "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
+        .select("file_id", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
     )
 
 
-def _block_index(lines: DataFrame, joined_lines: DataFrame) -> DataFrame:
+def _block_index(blocks: DataFrame, joined_lines: DataFrame) -> DataFrame:
     """Per block: its joined lines, those that continue a record, and how many did so in earlier blocks."""
     line_no = F.col("line_no")
-    earlier = Window.partitionBy(*FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lines.select(*FILE, "block")
-        .distinct()
-        .unionByName(joined_lines, allowMissingColumns=True)
-        .groupBy(*FILE, "block")
+        blocks.unionByName(joined_lines, allowMissingColumns=True)
+        .groupBy("file_id", "block")
         .agg(
             F.collect_list(line_no).alias("joined"),
             F.collect_list(F.when(line_no > F.col("first_line"), line_no)).alias("continued"),

@@ -7,7 +7,7 @@ header. They may come from text files, zip archives, a table or a stream. Nothin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carparc.functions.delimited import header_fields, landed_value, split_fields
+from carparc.functions.delimited import header_fields, is_plain, landed_value, split_fields
 from carparc.functions.text import normalize
 from carparc.operators.lookups import broadcast_if_small, with_columns_once
 from carparc.schemas import DUMP_FIELDS, MONTH
@@ -23,8 +23,9 @@ HEADER_NAMES = {
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Add each record's ``fields``."""
-    return with_columns_once(records, fields=split_fields(F.col("raw_text")))
+    """Add each record's ``fields``, and whether it is ``plain`` enough for them to be cleaned cheaply."""
+    text = F.col("raw_text")
+    return with_columns_once(records, fields=split_fields(text), plain=is_plain(text))
 
 
 def data_records(records: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def is_well_formed() -> Column:
 
 def landed_field(name: str) -> Column:
     """On data records: the stored value of one of the five fields."""
-    return landed_value(F.get("fields", DUMP_FIELDS.index(name)))
+    return landed_value(F.get("fields", DUMP_FIELDS.index(name)), F.col("plain"))
 
 
 def landed_rows(data: DataFrame, *origin: str) -> DataFrame:
@@ -89,7 +90,7 @@ def landed_by_header(data: DataFrame, layouts: DataFrame) -> DataFrame:
     """Landing rows whose fields are found through their file's header, whatever its layout."""
     accepted = broadcast_if_small(layouts.where("NOT refused").select("file_name", "width", "positions"))
     values = [
-        landed_value(F.try_element_at("fields", F.col("positions")[index])).alias(name)
+        landed_value(F.try_element_at("fields", F.col("positions")[index]), F.col("plain")).alias(name)
         for index, name in enumerate(HEADER_NAMES)
     ]
     return data.join(accepted, "file_name").where("array_size(fields) = width").select("file_name", *values, MONTH)

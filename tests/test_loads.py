@@ -53,7 +53,7 @@ def test_a_lost_row_is_noticed(warehouse, records):
 
 
 def test_extra_columns_and_refused_files_are_reported(warehouse, records):
-    fleet_loads.load_fleet_by_header(warehouse, records)
+    fleet_loads.load_fleet(warehouse, records, by_header=True)
     layouts = {row.file_name: row for row in warehouse.read(fleet_loads.DUMP_LAYOUTS).collect()}
     assert {name for name in layouts if layouts[name].refused} == {"other_names.TXT", "narrow.TXT", "no_header.TXT"}
     assert layouts["january_wider.TXT"].extra_columns == ["Extra", "UF"]

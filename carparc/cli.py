@@ -116,6 +116,15 @@ def check(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_tests(run_mart_tests(warehouse, stored_layers(warehouse).months, RULES[options.rules]), options.rows)
 
 
+def superseded(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the folders of replaced or failed writes. They can be expired while no job is running."""
+    warehouse = Warehouse(spark, options.output)
+    for table in warehouse.tables():
+        for folder in warehouse.superseded_folders(table):
+            print(folder)
+    return 0
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run Spark SQL over the stored tables and the views between them."""
     warehouse = Warehouse(spark, options.output)
@@ -163,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command(profile, delivered, shown, saved).add_argument("folder", help="a dump file, or a folder of them")
     command(sample, chosen, delivered).add_argument("--one-in", type=int, default=300, metavar="N")
     command(check, stored, ruled, shown)
+    command(superseded, stored)
     command(sql, stored, ruled, shown, saved).add_argument("statement")
     following = command(stream, ruled)
     following.add_argument("name", choices=STREAMS)
@@ -172,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--interval", help='such as "1 minute"; without one, the stream ends once it has caught up')
     named = command(query, shown, saved)
     named.formatter_class = argparse.RawDescriptionHelpFormatter
-    named.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items())
+    named.epilog = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in named_queries().items())
     named.add_argument("name", choices=named_queries(), metavar="name", help="one of those listed below")
     named.add_argument("data", help="the folder with the input tables")
     named.add_argument("--output", metavar="FOLDER", help="where to keep the tables and models that the query stores")

@@ -14,8 +14,10 @@ from carparc.functions.names import model_key
 from carparc.functions.text import fold_accents, words
 from carparc.functions.versions import engine_size
 from carparc.learning.training import classify, split_of, term_vectorizer, train_classifier
+from carparc.models.catalog import model_specs
 from carparc.operators.scratch import materialize
 from carparc.rules import STANDARD, Rules
+from carparc.schemas import MODEL
 
 _STATED_POWER = r"(?i)[0-9]+(?:[.,][0-9]+)?\s*cv"
 
@@ -103,3 +105,25 @@ def power_errors(predictions: DataFrame) -> DataFrame:
         F.avg(F.abs(power - F.col("predicted_cv"))).alias("model_error_cv"),
         F.avg(F.abs(power - F.lit(median))).alias("median_error_cv"),
     )
+
+
+def fill_missing_specs(consolidated: DataFrame, predicted_versions: DataFrame) -> DataFrame:
+    """The consolidated mart with predicted fuels and power where the catalog states none for a model.
+
+    Stated values stay, and ``fuel_imputed`` and ``power_imputed`` mark the others.
+    ``predicted_versions`` is the staged catalog after ``predict_fuel`` and ``predict_power``.
+    """
+    as_if_stated = predicted_versions.withColumns(
+        {"combustivel": F.col("predicted_fuel"), "potencia_cv": F.round("predicted_cv")}
+    )
+    guesses = model_specs(as_if_stated).selectExpr(*MODEL, "combustiveis AS fuels", "potencia_cv_mediana AS power")
+    filled = {
+        "combustiveis": F.coalesce("combustiveis", "fuels"),
+        "potencia_cv_mediana": F.coalesce("potencia_cv_mediana", "power"),
+    }
+    marks = {
+        "fuel_imputed": F.isnull("combustiveis") & F.isnotnull("fuels"),
+        "power_imputed": F.isnull("potencia_cv_mediana") & F.isnotnull("power"),
+    }
+    marked = consolidated.join(guesses, list(MODEL), "left").withColumns(marks)
+    return marked.withColumns(filled).select(*consolidated.columns, *marks)

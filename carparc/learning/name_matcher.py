@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from carparc.functions.text import normalize, words
 from carparc.learning.labels import names_with_votes
-from carparc.learning.training import load_model, save_model
+from carparc.learning.training import load_model, model_versions, save_model
 from carparc.models.aliases import clean_aliases
 from carparc.models.catalog import VERSION_KEY
+from carparc.models.fleet import is_countable
 from carparc.models.layers import Layers
-from carparc.models.names import split_names
+from carparc.models.marts import vehicles_by
+from carparc.models.names import match_count, split_names
 from carparc.operators.ordering import first_per_group
 from carparc.operators.scratch import materialize
 from carparc.operators.similarity import edit_distance_join
-from carparc.schemas import MODEL
+from carparc.schemas import MODEL, MODEL_YEAR, MONTH
 from carparc.sources.warehouse import Warehouse
 
 # Shorter pieces are too often one letter away from some key, or part of a word, by chance.
@@ -167,6 +169,17 @@ class NameMatcher:
         """The latest stored matcher."""
         return cls(load_model(warehouse, _MODEL_NAME), warehouse.read(_SIGHTINGS_TABLE))
 
+    @classmethod
+    def load_or_train(
+        cls, warehouse: Warehouse, examples: DataFrame, candidates: DataFrame, layers: Layers
+    ) -> "NameMatcher":
+        """The latest stored matcher. If there is none, one is trained and stored first."""
+        if model_versions(warehouse, _MODEL_NAME):
+            return cls.load(warehouse)
+        matcher = cls.train(examples, candidates, layers)
+        matcher.save(warehouse)
+        return matcher
+
 
 def matcher_accuracy(predictions: DataFrame, layers: Layers) -> DataFrame:
     """The share of held-out names that the matcher links correctly, beside that of the rules."""
@@ -176,3 +189,20 @@ def matcher_accuracy(predictions: DataFrame, layers: Layers) -> DataFrame:
         "avg(int(predicted_marca <=> label_marca AND predicted_base <=> label_base)) AS matcher_accuracy",
         f"avg(int(({rules_hit}) <=> true)) AS rule_accuracy",
     )
+
+
+def with_recovered_cars(predictions: DataFrame, layers: Layers) -> DataFrame:
+    """Per month, model and build year: the ``rule_vehicles`` of the marts, and the ``recovered_vehicles``.
+
+    Those are registered under names that miss the catalog by the rules, but for which the matcher
+    has made ``predictions``. They are summed per name before they meet.
+    """
+    missed = layers.matched_fleet.where(is_countable() & (match_count() == 0))
+    links = predictions.selectExpr("marca_modelo", "predicted_marca AS marca", "predicted_base AS modelo_base").dropna()
+    recovered = vehicles_by(missed, MONTH, "marca_modelo", "ano", name="recovered").join(links, "marca_modelo")
+    return (
+        vehicles_by(layers.cars, MONTH, *MODEL_YEAR, name="rule")
+        .unionByName(recovered, allowMissingColumns=True)
+        .groupBy(MONTH, *MODEL_YEAR)
+        .agg(*[F.zeroifnull(F.sum(origin)).alias(f"{origin}_vehicles") for origin in ("rule", "recovered")])
+    )

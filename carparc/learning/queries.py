@@ -6,8 +6,14 @@ Models and reports go under ``output_dir``, or else to a scratch folder of the s
 from pyspark.sql import DataFrame, SparkSession
 
 from carparc.learning import imputation, segments, vehicle_type
-from carparc.learning.name_matcher import NameMatcher, find_candidates, matcher_accuracy, matcher_examples
-from carparc.learning.training import accuracy_by_class, load_model, model_versions, save_model
+from carparc.learning.name_matcher import (
+    NameMatcher,
+    find_candidates,
+    matcher_accuracy,
+    matcher_examples,
+    with_recovered_cars,
+)
+from carparc.learning.training import accuracy_by_class, load_or_train, save_model
 from carparc.models.catalog import stage_catalog
 from carparc.models.layers import Layers
 from carparc.operators.scratch import materialize
@@ -16,7 +22,10 @@ from carparc.sources.warehouse import Warehouse
 
 
 def impute_power(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A predicted power for every catalog version, learned from those that state theirs."""
+    """A predicted power for every catalog version, learned from those that state theirs.
+
+    Many names give none. The model is stored, with its error on held-out versions.
+    """
     warehouse = Warehouse(spark, output_dir)
     examples = imputation.power_examples(stage_catalog(read_table(spark, data_dir, "catalog_versions")))
     model = imputation.train_power_model(examples)
@@ -27,7 +36,10 @@ def impute_power(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def impute_fuel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A predicted fuel for every catalog version, learned from those that name theirs."""
+    """A predicted fuel for every catalog version, learned from those that name theirs.
+
+    Many names give none. The model is stored, with its accuracy per fuel on held-out versions.
+    """
     warehouse = Warehouse(spark, output_dir)
     examples = imputation.fuel_examples(stage_catalog(read_table(spark, data_dir, "catalog_versions")))
     model = imputation.train_fuel_model(examples)
@@ -37,8 +49,24 @@ def impute_fuel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return predictions
 
 
+def consolidated_with_imputed_specs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The national fleet with predicted fuels and power where the catalog has none. Stored models are used again.
+
+    One row per row of the consolidated mart. Stated values stay, and imputed ones are marked.
+    """
+    warehouse, layers = Warehouse(spark, output_dir), Layers.read(spark, data_dir)
+    versions = layers.staged_catalog.where("modelo_nome IS NOT NULL")
+    power = load_or_train(warehouse, "power", lambda: imputation.train_power_model(imputation.power_examples(versions)))
+    fuel = load_or_train(warehouse, "fuel", lambda: imputation.train_fuel_model(imputation.fuel_examples(versions)))
+    predicted = imputation.predict_fuel(fuel, imputation.predict_power(power, versions))
+    return imputation.fill_missing_specs(layers.consolidated_mart, predicted)
+
+
 def classify_vehicle_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A predicted vehicle type for every registered name, to tell missed cars from motorcycles and trucks."""
+    """A predicted vehicle type for every registered name, to tell missed cars from motorcycles and trucks.
+
+    It is learned from checked vehicles. The model is stored, with its accuracy per type on held-out names.
+    """
     warehouse = Warehouse(spark, output_dir)
     fleet, labels = read_table(spark, data_dir, "fleet_landed"), read_table(spark, data_dir, "name_labels")
     examples = materialize(vehicle_type.type_examples(fleet, labels), "examples")
@@ -50,19 +78,22 @@ def classify_vehicle_type(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def fleet_by_vehicle_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole registry by predicted vehicle type, beside the official totals. A stored model is used again."""
+    """The whole registry by predicted vehicle type, beside the official totals. A stored model is used again.
+
+    One row per month, state and type. It covers the motorcycles, trucks and buses that the marts leave out.
+    """
     warehouse, fleet = Warehouse(spark, output_dir), read_table(spark, data_dir, "fleet_landed")
-    if model_versions(warehouse, "vehicle_type"):
-        model = load_model(warehouse, "vehicle_type")
-    else:
-        labels = read_table(spark, data_dir, "name_labels")
-        model = vehicle_type.train_type_model(vehicle_type.type_examples(fleet, labels))
-        save_model(warehouse, "vehicle_type", model)
+    examples = vehicle_type.type_examples(fleet, read_table(spark, data_dir, "name_labels"))
+    model = load_or_train(warehouse, "vehicle_type", lambda: vehicle_type.train_type_model(examples))
     return vehicle_type.vehicles_by_type(model, fleet, read_table(spark, data_dir, "official_totals"))
 
 
 def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A predicted catalog model, or none, for every registered name, learned from checked vehicles."""
+    """A predicted catalog model, or none, for every registered name, learned from checked vehicles.
+
+    It copes with typing errors and missing slashes, where the rules fail. The matcher is stored, with its
+    accuracy and theirs on held-out names.
+    """
     warehouse, layers = Warehouse(spark, output_dir), Layers.read(spark, data_dir)
     examples = materialize(matcher_examples(layers, read_table(spark, data_dir, "name_labels")), "examples")
     candidates = find_candidates(examples, layers)
@@ -73,8 +104,24 @@ def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | Non
     return predictions
 
 
+def fleet_with_recovered_cars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The national counts beside the cars that only the learned matcher finds. A stored matcher is used again.
+
+    One row per month, model and build year. It shows which models the gap to the official totals consists of.
+    """
+    layers = Layers.read(spark, data_dir)
+    examples = materialize(matcher_examples(layers, read_table(spark, data_dir, "name_labels")), "examples")
+    candidates = find_candidates(examples, layers)
+    matcher = NameMatcher.load_or_train(Warehouse(spark, output_dir), examples, candidates, layers)
+    return with_recovered_cars(matcher.predict(examples, candidates), layers)
+
+
 def segment_municipalities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every municipality in one of five segments by the age of its cars and its share of imports."""
+    """Every municipality in one of five segments by the age of its cars and its share of imports.
+
+    One row per place, with segment 0 for the oldest fleets, so that like can be compared with like. The
+    segments' centres and sizes are stored.
+    """
     segmented = segments.segment_places(segments.describe_places(Layers.read(spark, data_dir).cars))
     Warehouse(spark, output_dir).replace("segment_centres", segments.segment_centres(segmented))
     return segmented

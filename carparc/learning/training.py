@@ -1,6 +1,7 @@
 """What the learners share: the split, a classifier over text terms, and the store of trained models."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -78,6 +79,15 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     return PipelineModel.load(f"{folder.path}/{versions[-1]}")
 
 
+def load_or_train(warehouse: Warehouse, name: str, train: Callable[[], PipelineModel | None]) -> PipelineModel | None:
+    """The latest stored model of that name. If there is none, one is trained and stored first."""
+    if model_versions(warehouse, name):
+        return load_model(warehouse, name)
+    model = train()
+    save_model(warehouse, name, model)
+    return model
+
+
 def model_versions(warehouse: Warehouse, name: str) -> list[str]:
     """The stored versions of a model, oldest first."""
     return [version for version in _model_folder(warehouse, name).names() if version.isdigit()]

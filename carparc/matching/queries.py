@@ -16,69 +16,106 @@ from carparc.sources.warehouse import Warehouse
 
 
 def unmatched_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's hundred largest brand and model spellings that miss the catalog."""
+    """Each month's hundred largest brand and model spellings that miss the catalog.
+
+    They are ranked by vehicles, so the aliases worth adding come first. Motorcycles and trucks are among them.
+    """
     return gaps.largest_unmatched(Layers.read(spark, data_dir).matched_fleet)
 
 
 def coverage_gap_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the vehicles that miss the catalog each kind of repair would bring back."""
+    """How many of the vehicles that miss the catalog each kind of repair would bring back.
+
+    One row per month and remedy. A name counts for the safest remedy that works, to show where effort pays.
+    """
     return remedies.recoverable_vehicles(Layers.read(spark, data_dir))
 
 
 def catalog_models_without_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog models that no registered vehicle reaches, and why."""
+    """Catalog models that no registered vehicle reaches, and why.
+
+    One row per such model. A whole brand on this list usually lacks an alias.
+    """
     return gaps.models_without_fleet(Layers.read(spark, data_dir))
 
 
 def catalog_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models and vehicles that the latest catalog pull would add, drop or describe differently."""
+    """The models and vehicles that the latest catalog pull would add, drop or describe differently.
+
+    One row per month and affected model. The catalog decides what is a car, so loading it moves the totals.
+    """
     layers = Layers.read(spark, data_dir)
     refreshed = replace(layers, catalog=latest_versions(read_table(spark, data_dir, "catalog_documents")))
     return gaps.refresh_impact(layers.staged_fleet, layers.specs, refreshed.specs)
 
 
 def model_key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many registered spellings each model key merges, and which one dominates."""
+    """How many registered spellings each model key merges, and which one dominates.
+
+    One row per month and model. The key is a heuristic, and this shows how much rests on it.
+    """
     return spellings.merged_spellings(Layers.read(spark, data_dir).cars)
 
 
 def suggest_model_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest catalog model for each misspelt model key of a known brand."""
+    """The nearest catalog model for each misspelt model key of a known brand.
+
+    One row per key with a catalog model at most two edits away; several ``candidates`` call for a closer look.
+    """
     layers = Layers.read(spark, data_dir)
     return spellings.nearest_catalog_models(layers.names, layers.specs)
 
 
 def cluster_model_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's model keys grouped by chains of one-letter errors, with the usual spelling."""
+    """Each brand's model keys grouped by chains of one-letter errors, with the usual spelling.
+
+    One row per brand and key. It needs no catalog, so it also tidies the models that the catalog lacks.
+    """
     names = name_counts(read_table(spark, data_dir, "fleet_landed"))
     return spellings.spelling_clusters(alias_names(names, read_table(spark, data_dir, "brand_aliases")))
 
 
 def approx_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that miss the catalog, paired with nearly identical names that match it."""
+    """Names that miss the catalog, paired with nearly identical names that match it.
+
+    Whole names are compared, so a misspelt brand is no obstacle. About one pair in a hundred may be
+    missed; every pair returned is measured exactly.
+    """
     return spellings.similar_known_names(Layers.read(spark, data_dir).names)
 
 
 def match_catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registered trim with its closest catalog version and that version's specs."""
+    """Each registered trim with its closest catalog version and that version's specs.
+
+    One row per brand and registered model text. It gives one engine and fuel where the model's specs list several.
+    """
     layers = Layers.read(spark, data_dir)
     return spellings.closest_versions(layers.cars, layers.staged_catalog)
 
 
 def discover_model_trims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model key split into the real models, generations and trims that it merges."""
+    """Each model key split into the real models, generations and trims that it merges.
+
+    One row per month, key, variant, generation and trim. A key's rows add up to its total in the marts.
+    """
     layers = Layers.read(spark, data_dir)
     return trims.split_model_keys(layers.cars, layers.staged_catalog)
 
 
 def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alias followed to its final brand, or marked as part of a loop."""
+    """Each alias followed to its final brand, or marked as part of a loop.
+
+    One row per spelling. Staging takes a single step, so the rows of any longer chain stop at the wrong brand.
+    """
     fleet = read_table(spark, data_dir, "fleet_landed")
     return aliases.alias_chains(read_table(spark, data_dir, "brand_aliases"), fleet)
 
 
 def suggest_brand_aliases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Propose aliases for unknown brand spellings, and write them as CSV in the alias list's layout."""
+    """Propose aliases for unknown brand spellings, and write them as CSV in the alias list's layout.
+
+    One row per spelling. The evidence is the models registered under it, which also exposes abbreviations.
+    """
     layers = Layers.read(spark, data_dir)
     proposals = materialize(aliases.alias_proposals(layers.names, layers.specs), "proposals")
     target = Warehouse(spark, output_dir).path("alias_proposals.csv")
@@ -87,21 +124,33 @@ def suggest_brand_aliases(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def consolidated_clean_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national counts beside those of an alias list that neither doubles rows nor loses brands."""
+    """The national counts beside those of an alias list that neither doubles rows nor loses brands.
+
+    One row per month, model and build year, to show what cleaning the list would do to published figures.
+    """
     return rule_changes.compare_matching(Layers.read(spark, data_dir), Rules(clean_aliases=True), "clean")
 
 
 def imported_multiword_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imports whose brand has several words, which the standard rule cuts after the first."""
+    """Imports whose brand has several words, which the standard rule cuts after the first.
+
+    One row per such name, split after its whole brand, with whether it then reaches the catalog.
+    """
     return rule_changes.multiword_imports(Layers.read(spark, data_dir))
 
 
 def model_key_repair_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that the compound-name repairs merge with another model, with a corrected key."""
+    """Names that the compound-name repairs merge with another model, with a corrected key.
+
+    One row per source and text whose key the revised rules would change.
+    """
     fleet = read_table(spark, data_dir, "fleet_landed")
     return rule_changes.wrongly_merged_keys(fleet, read_table(spark, data_dir, "catalog_versions"))
 
 
 def fuel_rule_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models whose fuels change when accented fuel words, EV and alcool are recognised too."""
+    """The models whose fuels change when accented fuel words, EV and alcool are recognised too.
+
+    One row per month and model, with both lists of fuels and the vehicles concerned.
+    """
     return rule_changes.revised_fuels(Layers.read(spark, data_dir))

@@ -3,6 +3,7 @@
 A key is split three ways:
 
 - ``variant``: the real model. The key NEW holds both NEW 418 and NEW 206, and CRV both CR-V and HR-V.
+  A rare NEW 4188 is no third model but a typing error, and counts as NEW 418.
 - ``generation``: a stretch of build years, set apart from the next by years without production.
 - ``trim_name``: the equipment line. The catalog writes it right after the model, so a word that
   mostly stands there is a trim wherever a registered name has it.
@@ -36,9 +37,24 @@ def _with_variant(rows: DataFrame, normalized: Column, rules: Rules) -> DataFram
     )
 
 
-def catalog_trims(staged_catalog: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Each variant's trims: words, starting with a letter, that mostly stand right after a model."""
-    versions = _with_variant(staged_catalog, normalize(F.col("modelo_nome")), rules)
+def real_variants(registered: DataFrame, listed: DataFrame, min_share: float = 0.05, max_edits: int = 2) -> DataFrame:
+    """For each registered variant, given with its ``vehicles``, the ``real_variant`` that it stands for.
+
+    A variant is established if the catalog lists it or it has ``min_share`` of its key, so a key has
+    only a few. Any other stands for the established one that it nearly equals or starts with, if any.
+    """
+    totals = registered.groupBy(*MODEL).agg(F.sum("vehicles").alias("total"))
+    popular = registered.join(totals, list(MODEL)).where(F.col("vehicles") >= min_share * F.col("total"))
+    established = popular.select(*VARIANT).union(listed.select(*VARIANT)).distinct().toDF(*MODEL, "candidate")
+    variant, distance = F.col("variant"), F.levenshtein("variant", "candidate")
+    fits = (distance <= max_edits) | variant.startswith(F.col("candidate"))
+    nearest = F.min(F.when(fits, F.struct(distance, "candidate"))).getField("candidate")
+    candidates = registered.join(established, list(MODEL), "left")
+    return candidates.groupBy(*VARIANT).agg(F.coalesce(nearest, variant).alias("real_variant"))
+
+
+def catalog_trims(versions: DataFrame) -> DataFrame:
+    """Each variant's trims: words, starting with a letter, that mostly lead the ``details`` of catalog versions."""
     details = versions.select(*VARIANT, F.posexplode("details").alias("place", "trim_name"))
     trim_words = (
         details.where(F.col("trim_name").rlike("^[A-Z]"))
@@ -59,19 +75,27 @@ def trims_of_names(names: DataFrame, listed: DataFrame) -> DataFrame:
     return first_per_group(trim_words, ["marca", "modelo_norm"], [F.desc("in_catalog"), "place"]).drop("place")
 
 
-def generations(years: DataFrame, min_pause: int = 3, min_share: float = 0.05, min_vehicles: int = 30) -> DataFrame:
-    """Assign each variant's build years, given with their ``vehicles``, to numbered generations.
+def generations(
+    years: DataFrame, min_pause: int = 3, min_missing: int = 10, min_share: float = 0.05, min_vehicles: int = 30
+) -> DataFrame:
+    """Assign each variant's build years, given with their ``vehicles`` and ``spellings``, to numbered generations.
 
     A year with less than ``min_share`` of the best year's vehicles counts as out of production, and
-    ``min_pause`` such years end a stretch. Apart from the largest, a stretch is a generation only with
-    several years, ``min_share`` of the variant and ``min_vehicles``. Stray years join the nearest one.
+    ``min_pause`` such years end a stretch. A rare model skips years by chance, so at its usual density
+    the pause must also have held ``min_missing`` spellings.
+
+    Apart from the largest, a stretch is a generation only with several years, ``min_share`` of the
+    variant and ``min_vehicles``. Stray years join the nearest one.
     """
     variant = Window.partitionBy(*VARIANT)
     by_year, year, vehicles = variant.orderBy("ano"), F.col("ano"), F.col("vehicles")
+    pause = F.col("step") - 1
+    density = F.avg("spellings").over(variant) / F.percentile("step", 0.5).over(variant)
     stretches = (
         years.withColumn("best_year", F.max(vehicles).over(variant))
         .where(vehicles >= min_share * F.col("best_year"))
-        .withColumn("resumes", year - F.lag(year).over(by_year) > min_pause)
+        .withColumn("step", year - F.lag(year).over(by_year))
+        .withColumn("resumes", (pause >= min_pause) & (pause * density >= min_missing))
         .withColumn("stretch", F.count_if("resumes").over(by_year))
         .groupBy(*VARIANT, "stretch")
         .agg(F.min(year).alias("first_year"), F.max(year).alias("last_year"), F.sum(vehicles).alias("built"))
@@ -95,13 +119,19 @@ def split_model_keys(cars: DataFrame, staged_catalog: DataFrame, rules: Rules =
     Generations are found over all months together and so mean the same in each.
     """
     counts = materialize(vehicles_by(cars, MONTH, *MODEL, "modelo_norm", "ano", name="qtd_veiculos"), "name-years")
-    spellings = counts.select(*MODEL, "modelo_norm").distinct()
-    names = materialize(_with_variant(spellings, F.col("modelo_norm"), rules), "names")
-    trims = trims_of_names(names, materialize(catalog_trims(staged_catalog, rules), "catalog-trims"))
+    versions = materialize(_with_variant(staged_catalog, normalize(F.col("modelo_nome")), rules), "versions")
+    per_name = vehicles_by(counts, *MODEL, "modelo_norm", name="qtd_veiculos")
+    as_spelt = materialize(_with_variant(per_name, F.col("modelo_norm"), rules), "spellings")
+    names = as_spelt.join(real_variants(vehicles_by(as_spelt, *VARIANT), versions), list(VARIANT))
+    names = materialize(names.selectExpr(*MODEL, "modelo_norm", "real_variant AS variant", "details"), "names")
+
     counts = counts.join(names.drop("details"), [*MODEL, "modelo_norm"])
+    years = counts.groupBy(*VARIANT, "ano").agg(
+        F.sum("qtd_veiculos").alias("vehicles"), F.count_distinct("modelo_norm").alias("spellings")
+    )
     described = (
-        counts.join(generations(vehicles_by(counts, *VARIANT, "ano")), [*VARIANT, "ano"])
-        .join(trims, [*VARIANT, "modelo_norm"], "left")
+        counts.join(generations(years), [*VARIANT, "ano"])
+        .join(trims_of_names(names, catalog_trims(versions)), [*VARIANT, "modelo_norm"], "left")
         .fillna({"in_catalog": False})
     )
     parts = vehicles_by(described, MONTH, *VARIANT, "generation", "first_year", "last_year", "trim_name", "in_catalog")

@@ -1,5 +1,6 @@
 """All layers from the landing tables to the marts, for one set of inputs and rules."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -97,17 +98,21 @@ class Layers:
         self.in_scope.createOrReplaceTempView("fleet_in_scope")
 
 
+def _read_mart(spark: SparkSession, data_dir: str, mart: str, derive: Callable[[Layers], DataFrame]) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read(mart) if warehouse.exists(mart) else derive(Layers.read(spark, data_dir))
+
+
 def read_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's stored municipality mart or, if it has none, the rows that the mart would sum."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.exists(MUNICIPALITY_MART):
-        return warehouse.read(MUNICIPALITY_MART)
-    return Layers.read(spark, data_dir).cars
+    return _read_mart(spark, data_dir, MUNICIPALITY_MART, lambda layers: layers.cars)
+
+
+def read_municipality_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored municipality mart or, if it has none, one derived from its input tables."""
+    return _read_mart(spark, data_dir, MUNICIPALITY_MART, lambda layers: layers.municipality_mart)
 
 
 def read_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's stored consolidated mart or, if it has none, one derived from its input tables."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.exists(CONSOLIDATED_MART):
-        return warehouse.read(CONSOLIDATED_MART)
-    return Layers.read(spark, data_dir).consolidated_mart
+    return _read_mart(spark, data_dir, CONSOLIDATED_MART, lambda layers: layers.consolidated_mart)

@@ -6,67 +6,106 @@ Calls that store tables put them under ``output_dir``, or else in a scratch fold
 from pyspark.sql import DataFrame, SparkSession
 
 from carparc.models import catalog, fleet, history, names, wheels
-from carparc.models.layers import Layers, read_consolidated
+from carparc.models.layers import Layers, read_consolidated, read_municipality_mart
 from carparc.sources.tables import read_table
 from carparc.sources.warehouse import Warehouse
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered name beside the accent-free, upper-case form that matching uses."""
+    """Every registered name beside the accent-free, upper-case form that matching uses.
+
+    One row per distinct name, with its number of landed rows. It is the first place to look when two
+    spellings that should meet do not.
+    """
     return names.normalized_names(read_table(spark, data_dir, "fleet_landed"))
 
 
 def resolve_brand_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered name split into brand and model, seeing through import prefixes."""
+    """Every registered name split into brand and model, seeing through import prefixes.
+
+    One row per distinct name. The registry has a single text for both, and writes I, IMP or IMPORT where
+    an imported vehicle's brand would stand.
+    """
     return names.split_names(read_table(spark, data_dir, "fleet_landed").select("marca_modelo").dropna().distinct())
 
 
 def model_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model texts of registry and catalog, each with the key on which the two meet."""
+    """The model texts of registry and catalog, each with the key on which the two meet.
+
+    One row per source and text. The sources share no code, so equal keys are all that links them.
+    """
     landed = read_table(spark, data_dir, "fleet_landed")
     return names.model_keys(landed, read_table(spark, data_dir, "catalog_versions")).drop("row_count")
 
 
 def stage_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed fleet with canonical brand, model key, valid year and whole quantity."""
+    """The landed fleet with canonical brand, model key, valid year and whole quantity.
+
+    One row per landed row and matching alias. Nothing is dropped yet: what cannot be read is null, so
+    that later checks can still see it.
+    """
     return fleet.stage_fleet(read_table(spark, data_dir, "fleet_landed"), read_table(spark, data_dir, "brand_aliases"))
 
 
 def stage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalog version with the engine size, power and fuel read out of its name."""
+    """Every catalog version with the engine size, power and fuel read out of its name.
+
+    One row per landed version. The catalog has no fields for these; they are null where the name is silent.
+    """
     return catalog.stage_catalog(read_table(spark, data_dir, "catalog_versions"))
 
 
 def model_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog summarised per model: the car whitelist and the source of specs."""
+    """The catalog summarised per model: the car whitelist and the source of specs.
+
+    One row per brand and model key, with its engines, its fuels and its median power.
+    """
     return catalog.model_specs(stage_catalog(spark, data_dir))
 
 
 def fleet_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows of cars and light commercials."""
+    """The staged rows of cars and light commercials.
+
+    The dump has no vehicle type, so a row counts as a car when the catalog has its brand and model. It
+    also needs a valid year and at least one vehicle.
+    """
     return Layers.read(spark, data_dir).in_scope
 
 
 def wheel_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the consolidated fleet with its factory wheel and tyre sizes, apart from the marts."""
+    """Store the consolidated fleet with its factory wheel and tyre sizes, apart from the marts.
+
+    One row per row of the consolidated mart. The listing has gaps, where the sizes stay null.
+    """
     sizes = wheels.sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
     enriched = wheels.with_wheel_sizes(read_consolidated(spark, data_dir), sizes)
     return Warehouse(spark, output_dir).store("fleet_with_wheels", enriched, by_month=True)
 
 
 def wheel_nearest_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consolidated fleet with the wheel and tyre sizes of the nearest listed year, up to three away."""
+    """The consolidated fleet with the wheel and tyre sizes of the nearest listed year, up to three away.
+
+    One row per row of the consolidated mart. ``listed_year`` says which year filled the listing's gap.
+    """
     sizes = wheels.sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
     return wheels.with_wheel_sizes(read_consolidated(spark, data_dir), wheels.extend_to_nearby_years(sizes))
 
 
 def fleet_count_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the monthly municipality counts as periods in which they did not change."""
-    periods = history.fleet_count_periods(Layers.read(spark, data_dir).municipality_mart)
+    """Store the monthly municipality counts as periods in which they did not change.
+
+    One row per model, build year, place and period. Most counts stand still for months, so this holds the
+    same facts as the snapshots in far fewer rows.
+    """
+    periods = history.fleet_count_periods(read_municipality_mart(spark, data_dir))
     return Warehouse(spark, output_dir).store("fleet_count_history", periods)
 
 
 def catalog_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store when each catalog version was listed and under which name, from the archived answers."""
+    """Store when each catalog version was listed and under which name, from the archived answers.
+
+    One row per version, name and unbroken period; ``valid_to`` is null while it lasts. It explains why a
+    model matched in one month and not in the next.
+    """
     periods = history.catalog_version_periods(read_table(spark, data_dir, "brand_responses"))
     return Warehouse(spark, output_dir).store("catalog_version_history", periods)

@@ -38,7 +38,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate results of the enclosed work when it ends, so that a stream leaves no trail."""
+    """Free the intermediate results of the enclosed work as soon as it ends, instead of with the application."""
     with Folder(spark, _application_folder(spark)).temporary_folder() as folder:
         token = _scope_folder.set(folder.path)
         try:

@@ -18,6 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carparc.operators.scratch import scratch_scope
 from carparc.plans.catalog_loads import load_aliases, load_catalog
 from carparc.plans.fleet_loads import load_fleet
 from carparc.plans.mart_builds import MART_TEST_FAILURES, MART_TEST_REPORT, build_marts, run_mart_tests, stored_layers
@@ -93,8 +94,9 @@ def run_monthly_build(
     warehouse = Warehouse(spark, output_dir)
 
     def land_fleet() -> None:
-        records = read_delivery(spark, source_dir, dump, months, line_end)
-        load_fleet(warehouse, records, by_header=by_header, keep_other_months=keep_other_months)
+        with scratch_scope(spark):
+            records = read_delivery(spark, source_dir, dump, months, line_end)
+            load_fleet(warehouse, records, by_header=by_header, keep_other_months=keep_other_months)
 
     def build_marts_and_views() -> None:
         layers = stored_layers(warehouse, rules)

@@ -21,40 +21,62 @@ from carparc.sources.warehouse import Warehouse
 
 
 def municipality_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the cars per brand, model, build year and municipality."""
+    """Store the cars per brand, model, build year and municipality.
+
+    This is the finest grain that the registry publishes, kept per month. The table is replaced whole.
+    """
     return mart_builds.build_municipality_mart(Warehouse(spark, output_dir), Layers.read(spark, data_dir))
 
 
 def consolidated_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both marts, and return the national fleet with engines, fuels and median power."""
+    """Store both marts, and return the national fleet with engines, fuels and median power.
+
+    One row per brand, model, build year and month. It is the table that most users ask for.
+    """
     return mart_builds.build_marts(Warehouse(spark, output_dir), Layers.read(spark, data_dir))
 
 
 def revised_consolidated_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both marts under the revised rules, which repair every known flaw, and return the national one."""
+    """Store both marts under the revised rules, which repair every known flaw, and return the national one.
+
+    It has the layout of ``consolidated_mart``, so the two can be compared before the rules are switched.
+    """
     return mart_builds.build_marts(Warehouse(spark, output_dir), Layers.read(spark, data_dir, REVISED))
 
 
 def mart_quality_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both marts, run the ten data tests on them and return the report."""
+    """Store both marts, run the ten data tests on them and return the report.
+
+    One row per month and test. All tests run even if one fails, and the failing rows are stored for repair.
+    """
     warehouse, layers = Warehouse(spark, output_dir), Layers.read(spark, data_dir)
     mart_builds.build_marts(warehouse, layers)
     return mart_builds.run_mart_tests(warehouse, layers.months).report
 
 
 def quarantine_dump_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the records that a load drops, with their place and the reason."""
+    """Store the records that a load drops, with their place and the reason.
+
+    One row per malformed record, with its text unchanged, so that it can be mended and delivered again.
+    """
     return fleet_loads.quarantine_records(Warehouse(spark, output_dir), read_table(spark, data_dir, "dump_records"))
 
 
 def load_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the dump, and return the checked account of its records and of its unusable values."""
+    """Land the dump, and return the checked account of its records and of its unusable values.
+
+    One row per file and month. A load skips bad records without failing; this shows when it skips too many.
+    """
     records = read_table(spark, data_dir, "dump_records")
     return fleet_loads.load_fleet_with_metrics(Warehouse(spark, output_dir), records)
 
 
 def load_dump_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land dump files of any layout, finding the columns through their header names."""
+    """Land dump files of any layout, finding the columns through their header names.
+
+    One row per sound record. A plain load would drop a whole file once the publisher adds a column. Extra
+    columns and refused files are listed in ``dump_layouts``.
+    """
     warehouse = Warehouse(spark, output_dir)
     fleet_loads.load_fleet(warehouse, read_table(spark, data_dir, "dump_records"), by_header=True, keep_file_name=True)
     return warehouse.read(FLEET_LANDED)
@@ -63,14 +85,21 @@ def load_dump_by_header(spark: SparkSession, data_dir: str, output_dir: str | No
 def sample_fleet_dump(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, one_in: int = 300
 ) -> DataFrame:
-    """Write every Nth record of the dump as sample files for trial runs, and return those records."""
+    """Write every Nth record of the dump as sample files for trial runs, and return those records.
+
+    Headers and malformed records are kept, so that a trial meets the same dirt as the real run.
+    """
     sample = sample_records(read_table(spark, data_dir, "dump_records"), one_in)
     write_dump_files(sample, Warehouse(spark, output_dir).path("sample"))
     return sample
 
 
 def replace_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the landed fleet, then add or replace the months that the dump delivers."""
+    """Store the landed fleet, then add or replace the months that the dump delivers.
+
+    Returns the landing table afterwards. Corrections arrive late, and must neither double their month nor
+    cost a rewrite of the others.
+    """
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.exists(FLEET_LANDED):
         warehouse.replace(FLEET_LANDED, read_table(spark, data_dir, "fleet_landed"), by_month=True)
@@ -79,7 +108,11 @@ def replace_months(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def refresh_marts_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the marts of the landed fleet, then rebuild only the months that the dump delivers."""
+    """Store the marts of the landed fleet, then rebuild only the months that the dump delivers.
+
+    Returns the consolidated mart, with those months marked as ``refreshed``. It equals a full rebuild, at
+    the cost of the delivery alone.
+    """
     warehouse, layers = Warehouse(spark, output_dir), Layers.read(spark, data_dir)
     if not warehouse.exists(CONSOLIDATED_MART):
         warehouse.replace(FLEET_LANDED, layers.fleet, by_month=True)
@@ -90,19 +123,29 @@ def refresh_marts_incremental(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def unwrap_brand_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The versions in the archived service answers; unusable answers go to a quarantine table."""
+    """The versions in the archived service answers; unusable answers go to a quarantine table.
+
+    One row per answer and entry of its list. The service throttles and cuts answers off, even with status 200.
+    """
     return catalog_loads.unwrap_responses(Warehouse(spark, output_dir), read_table(spark, data_dir, "brand_responses"))
 
 
 def assemble_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cache one catalog document made of each brand's latest answer, and return it flattened."""
+    """Cache one catalog document made of each brand's latest answer, and return it flattened.
+
+    The service answers brand by brand, while the load wants one document. An existing cache is used as it is.
+    """
     warehouse = Warehouse(spark, output_dir)
     documents, responses = (read_table(spark, data_dir, name) for name in ("catalog_documents", "brand_responses"))
     return catalog_loads.assemble_catalog(warehouse, documents, responses, warehouse.path("catalog"))
 
 
 def merge_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the landed catalog, then upsert the latest pull into it, keeping withdrawn versions."""
+    """Store the landed catalog, then upsert the latest pull into it, keeping withdrawn versions.
+
+    One row per version, with what the pull did to it. Replacing the catalog instead would push cars that
+    are no longer sold out of the marts.
+    """
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.exists(CATALOG_VERSIONS):
         warehouse.replace(CATALOG_VERSIONS, read_table(spark, data_dir, "catalog_versions"))

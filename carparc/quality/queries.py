@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carparc.models.layers import Layers, read_cars, read_consolidated
+from carparc.models.layers import Layers, read_cars, read_consolidated, read_municipality_mart
 from carparc.models.marts import consolidated_mart
 from carparc.models.wheels import sizes_by_model_year, with_wheel_sizes
 from carparc.operators.lookups import per_distinct_value
@@ -14,13 +14,19 @@ from carparc.sources.warehouse import Warehouse
 
 
 def spec_coverage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, whether at least 70 percent of the fleet has a known fuel."""
-    layers = Layers.read(spark, data_dir)
-    return mart_tests.coverage_gate(layers.months, layers.consolidated_mart)
+    """Per month, whether at least 70 percent of the fleet has a known fuel.
+
+    Broken matching raises no error, but it lowers this share. ``passed_strict`` also fails a month that
+    has no share at all.
+    """
+    return mart_tests.coverage_gate(Layers.read(spark, data_dir).months, read_consolidated(spark, data_dir))
 
 
 def staging_quality_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Test the staged fleet, store the failing rows and return the report."""
+    """Test the staged fleet, store the failing rows and return the report.
+
+    One row per month and test. The marts leave bad rows out, so only here can they be counted.
+    """
     layers = Layers.read(spark, data_dir)
     failures = staging_tests.staging_failures(layers.staged_fleet, layers.specs)
     Warehouse(spark, output_dir).replace("staging_test_failures", failures, by_month=True)
@@ -28,67 +34,103 @@ def staging_quality_tests(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def scope_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how much of the registered fleet is classified as cars and light commercials."""
+    """Per month, how much of the registered fleet is classified as cars and light commercials.
+
+    The share moves slowly, so a jump points at the aliases or the catalog rather than at the fleet.
+    """
     return coverage.scope_share(Layers.read(spark, data_dir).matched_fleet)
 
 
 def scope_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state and month, why registered vehicles fall out before the marts."""
+    """Per state and month, why registered vehicles fall out before the marts.
+
+    Each landed row counts once, for the first hurdle at which it falls, which tells what to repair first.
+    """
     return coverage.scope_funnel(Layers.read(spark, data_dir).matched_fleet)
 
 
 def scope_filter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many checked cars the whitelist loses, and how many other vehicles it lets in."""
+    """How many checked cars the whitelist loses, and how many other vehicles it lets in.
+
+    One row per vehicle type. The catalog stands in for a type column, and this is the price of that.
+    """
     labels = read_table(spark, data_dir, "name_labels")
     return coverage.scope_accuracy(per_distinct_value(labels, "marca_modelo", Layers.read(spark, data_dir).match))
 
 
 def coverage_vs_official(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classified fleet beside the official light-vehicle totals, per state and nationally."""
+    """The classified fleet beside the official light-vehicle totals, per state and nationally.
+
+    The totals are published apart from the dump, which makes them the one independent check of the marts.
+    """
     return coverage.official_coverage(read_cars(spark, data_dir), read_table(spark, data_dir, "official_totals"))
 
 
 def coverage_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classified fleet beside the official totals of each municipality, however it is spelt."""
+    """The classified fleet beside the official totals of each municipality, however it is spelt.
+
+    One row per month and official municipality. It shows local gaps that a state's figure averages away.
+    """
     return places.local_coverage(read_cars(spark, data_dir), read_table(spark, data_dir, "official_totals"))
 
 
 def attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the share of vehicles with known fuel, engine, power and wheel or tyre size."""
+    """Per month, the share of vehicles with known fuel, engine, power and wheel or tyre size.
+
+    One row per month and attribute. Vehicles weigh, not models, because a gap in a popular model matters more.
+    """
     sizes = sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
     return coverage.attribute_coverage(with_wheel_sizes(read_consolidated(spark, data_dir), sizes))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and vehicle totals of every layer, to expose doubling or loss."""
+    """Row and vehicle totals of every layer, to expose doubling or loss.
+
+    Six rows per month. Vehicles gained in staging are doubled by aliases; the marts may neither gain nor lose any.
+    """
     layers = Layers.read(spark, data_dir)
     municipality = materialize(layers.municipality_mart, "municipality")
     return coverage.layer_totals(layers.matched_fleet, municipality, consolidated_mart(municipality, layers.specs))
 
 
 def repeated_fleet_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combinations of place, name and year that a month reports more than once."""
+    """Combinations of place, name and year that a month reports more than once.
+
+    The marts add such rows up. ``repeated_vehicles`` is what they would lose if plain copies counted once.
+    """
     return deliveries.repeated_keys(read_table(spark, data_dir, "fleet_landed"))
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dump would change in the months that are landed already."""
+    """What the dump would change in the months that are landed already.
+
+    One row per place, name and year that is added, removed or changed, to review before a month is replaced.
+    """
     delivered = landed_rows(data_records(read_table(spark, data_dir, "dump_records")))
     return deliveries.redelivery_changes(read_table(spark, data_dir, "fleet_landed"), delivered)
 
 
 def municipality_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Municipalities whose monthly delivery looks missing, cut short or sent twice."""
+    """Municipalities whose monthly delivery looks missing, cut short or sent twice.
+
+    One row per place and month whose number of rows is far from the place's median.
+    """
     return volumes.volume_alerts(read_table(spark, data_dir, "fleet_landed"))
 
 
 def delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months that a municipality sent twice or cut short, each with the month that can stand in."""
+    """The months that a municipality sent twice or cut short, each with the month that can stand in.
+
+    One row per faulty place and month; ``repaired_municipality_mart`` acts on them.
+    """
     return volumes.delivery_faults(read_table(spark, data_dir, "fleet_landed"))
 
 
 def repaired_municipality_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the municipality mart with doubled months halved and short ones filled from the last full one."""
+    """Store the municipality mart with doubled months halved and short ones filled from the last full one.
+
+    Mended rows name their ``fault``. Trends read from this table do not mistake a bad delivery for a change.
+    """
     layers = Layers.read(spark, data_dir)
     mart = materialize(layers.municipality_mart, "municipality")
     repaired = volumes.repair_mart(mart, volumes.delivery_faults(layers.fleet))
@@ -96,15 +138,24 @@ def repaired_municipality_mart(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def fleet_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Municipality counts that jump tenfold for a single month, which are likely typing errors."""
-    return volumes.count_spikes(Layers.read(spark, data_dir).municipality_mart)
+    """Municipality counts that jump tenfold for a single month, which are likely typing errors.
+
+    One row per such mart row, beside the counts of both neighbouring months.
+    """
+    return volumes.count_spikes(read_municipality_mart(spark, data_dir))
 
 
 def unknown_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places in the mart that the official list lacks, with their likely official spelling."""
+    """Places in the mart that the official list lacks, with their likely official spelling.
+
+    One row per month and place. The mart keeps places as spelt, so their cars get lost in any join on the name.
+    """
     return places.unknown_places(read_cars(spark, data_dir), read_table(spark, data_dir, "official_totals"))
 
 
 def name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how many spellings appear and vanish, and how many new ones miss the catalog."""
+    """Month by month, how many spellings appear and vanish, and how many new ones miss the catalog.
+
+    Many new names that miss mean that aliases or catalog have fallen behind the registry.
+    """
     return deliveries.name_drift(Layers.read(spark, data_dir))

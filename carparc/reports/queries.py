@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carparc.models.layers import Layers, read_cars, read_consolidated
+from carparc.models.layers import Layers, read_cars, read_consolidated, read_municipality_mart
 from carparc.models.wheels import sizes_by_model_year
 from carparc.reports import composition, geography, rankings, sketches, trends, tyres
 from carparc.sources.tables import read_table
@@ -10,112 +10,177 @@ from carparc.sources.warehouse import Warehouse
 
 
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's twenty most numerous combinations of brand, model and build year."""
+    """Each month's twenty most numerous combinations of brand, model and build year.
+
+    They come with fuel and power, as a first look at a new month.
+    """
     return rankings.top_models(read_consolidated(spark, data_dir))
 
 
 def top_models_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most common models of every municipality."""
+    """The five most common models of every municipality.
+
+    Per month and over all build years, each with its share of the place's cars, as a guide to what to stock there.
+    """
     return rankings.top_models_per_place(read_cars(spark, data_dir))
 
 
 def brand_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's share and rank in every state, and how concentrated that state's fleet is."""
+    """Each brand's share and rank in every state, and how concentrated that state's fleet is.
+
+    One row per month, state and brand. ``concentration`` is the sum of the squared shares; 1 means a single brand.
+    """
     return rankings.brand_shares(read_cars(spark, data_dir))
 
 
 def model_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All models and build years ranked by fleet, with their cumulative share."""
+    """All models and build years ranked by fleet, with their cumulative share.
+
+    One row per row of the consolidated mart. It tells how many of them a parts range must cover.
+    """
     return rankings.pareto(read_consolidated(spark, data_dir))
 
 
 def geographic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles and models for every municipality, state and the nation, by brand and in total."""
+    """Vehicles and models for every municipality, state and the nation, by brand and in total.
+
+    ``level`` tells the three apart, and a null brand means all. Model counts cannot be summed across
+    places, so each level is counted here.
+    """
     return geography.rollup_by_place(read_cars(spark, data_dir))
 
 
 def regional_model_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each model is more or less common than nationally."""
+    """Where each model is more or less common than nationally.
+
+    One row per month, state and model. An ``affinity`` of 2 means twice the model's national share.
+    """
     return geography.model_affinity(read_cars(spark, data_dir))
 
 
 def calibrate_to_official(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State-by-brand counts scaled to the official state totals, keeping national brand shares."""
+    """State-by-brand counts scaled to the official state totals, keeping national brand shares.
+
+    One row per month, state and brand. Use it where totals must agree with the official ones despite missed names.
+    """
     return geography.calibrate(read_cars(spark, data_dir), read_table(spark, data_dir, "official_totals"))
 
 
 def fleet_age_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, median and 90th percentile of the cars' age in every municipality."""
+    """The mean, median and 90th percentile of the cars' age in every municipality.
+
+    One row per calendar month and place. Every vehicle weighs the same, and the percentiles are exact.
+    """
     return composition.fleet_age(read_cars(spark, data_dir))
 
 
 def fuel_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounds on how many cars in each state run on each fuel."""
+    """Bounds on how many cars in each state run on each fuel.
+
+    One row per month, state and fuel. The registry does not say which of a model's fuels a car has, hence
+    the bounds and an even split between them.
+    """
     layers = Layers.read(spark, data_dir)
     return composition.fuel_mix(layers.cars, layers.specs)
 
 
 def powertrain_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's cars by the fuel and engine size of the catalog version closest to their trim."""
+    """Each state's cars by the fuel and engine size of the catalog version closest to their trim.
+
+    One row per month, state, fuel and engine: a single best guess where ``fuel_mix_by_state`` gives bounds.
+    """
     layers = Layers.read(spark, data_dir)
     return composition.powertrains(layers.cars, layers.staged_catalog)
 
 
 def build_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Power, variety and the share of imports by build year."""
+    """Power, variety and the share of imports by build year.
+
+    One row per month and build year, to show how the cars on the road differ by age.
+    """
     layers = Layers.read(spark, data_dir)
     return composition.build_years(layers.cars, layers.specs)
 
 
 def fleet_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month labels with their dates, and the growth of the car fleet."""
-    layers = Layers.read(spark, data_dir)
-    return trends.growth_by_month(layers.months, layers.cars)
+    """The month labels with their dates, and the growth of the car fleet.
+
+    Labels do not sort by time, and those of trial loads name no month at all; these get no date.
+    """
+    return trends.growth_by_month(Layers.read(spark, data_dir).months, read_cars(spark, data_dir))
 
 
 def monthly_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, which models gained or lost vehicles since the month before."""
+    """Per state, which models gained or lost vehicles since the month before.
+
+    One row per month, state and model. Each month is a full count, so changes only show by comparison.
+    """
     return trends.model_changes(read_cars(spark, data_dir))
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly net loss of vehicles by brand and age."""
+    """The monthly net loss of vehicles by brand and age.
+
+    All pairs of neighbouring months are pooled. It is the rate at which a brand's cars leave the road.
+    """
     return trends.attrition(read_cars(spark, data_dir))
 
 
 def forecast_model_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend of every state's fleet of each model, and its value next month."""
+    """The trend of every state's fleet of each model, and its value next month.
+
+    One row per state and model, from a straight line through all its months, to plan by or to check a delivery.
+    """
     return trends.forecast(read_cars(spark, data_dir))
 
 
 def tyre_demand_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cars in each state use each tyre size."""
+    """How many cars in each state use each tyre size.
+
+    One row per month, state and size. Cars with several sizes are counted both whole and split evenly.
+    """
     sizes = sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
     return tyres.tyre_demand(read_cars(spark, data_dir), sizes)
 
 
 def tyre_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, ten tyre sizes chosen in turn to reach the most cars not yet served."""
+    """Per state, ten tyre sizes chosen in turn to reach the most cars not yet served.
+
+    One row per month, state and pick. The ten commonest sizes would reach fewer, as they often fit the same cars.
+    """
     sizes = sizes_by_model_year(read_table(spark, data_dir, "wheel_fitments"))
     return tyres.assortment(read_cars(spark, data_dir), sizes)
 
 
 def approx_name_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different spellings and places each delivery holds."""
+    """About how many different spellings and places each delivery holds.
+
+    Per month, for each state and the nation, to about one percent. It sizes a delivery without shuffling names.
+    """
     return sketches.name_cardinality(read_table(spark, data_dir, "fleet_landed"))
 
 
 def approx_model_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a sketch of the places of each model and month, and estimate from those where it is found."""
-    summaries = sketches.reach_sketches(Layers.read(spark, data_dir).municipality_mart)
+    """Store a sketch of the places of each model and month, and estimate from those where it is found.
+
+    One row per model and month, and one with a null month for all. Any span of months can be estimated
+    later without reading the mart again.
+    """
+    summaries = sketches.reach_sketches(read_municipality_mart(spark, data_dir))
     return sketches.model_reach(Warehouse(spark, output_dir).store("model_reach_sketches", summaries, by_month=True))
 
 
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of reported quantities per state and month, to set plausibility limits."""
+    """The spread of reported quantities per state and month, to set plausibility limits.
+
+    Each percentile is a reported value whose rank is off by at most a thousandth of the rows.
+    """
     return sketches.quantity_quantiles(read_table(spark, data_dir, "fleet_landed"))
 
 
 def approx_heavy_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brand spellings and models that dominate each raw month."""
+    """The brand spellings and models that dominate each raw month.
+
+    Those with half a percent of the rows are found in bounded memory, before any alias or catalog is applied.
+    """
     return sketches.heavy_models(read_table(spark, data_dir, "fleet_landed"))

@@ -6,12 +6,12 @@ import zipfile
 
 import pytest
 
-from carparc.quality.dump_checks import profile_dump_files
+from carparc.quality.dump_checks import profile_dump, profile_dump_files
 from carparc.sources.dump_archives import read_dump_archives
 from carparc.sources.dump_files import read_dump_files, write_dump_files
 from carparc.sources.tables import read_table
 from tests.awkward_tables import DUMP_FILES, HEADER
-from tests.comparison import assert_same_table, rows
+from tests.comparison import assert_same_table, input_rows, rows
 
 RECORDS = DUMP_FILES["may_1.TXT", "maio_2026"]
 
@@ -21,11 +21,11 @@ def as_text(records, line_end="\n"):
 
 
 def numbered_texts(records):
-    return [(number, text.lstrip("﻿")) for number, text in rows(records.select("record_no", "raw_text"))]
+    return [(number, text.lstrip("\ufeff")) for number, text in rows(records.select("record_no", "raw_text"))]
 
 
 def numbered(texts):
-    return [(number, text.lstrip("﻿")) for number, text in enumerate(texts, start=1)]
+    return [(number, text.lstrip("\ufeff")) for number, text in enumerate(texts, start=1)]
 
 
 def records_one_by_one(lines):
@@ -109,7 +109,7 @@ def test_an_unreadable_archive_fails_before_any_record_is_handed_out(spark, tmp_
 
 
 def test_profile(spark, tmp_path):
-    records = ["﻿UF;M;N;Ano", "VZ;a;b;2010", "", 'VZ;a;b;" n/d "', " VZ;a;b;", ";a;b;n/d", "VZ;a;b;2010;extra"]
+    records = ["\ufeffUF;M;N;Ano", "VZ;a;b;2010", "", 'VZ;a;b;" n/d "', " VZ;a;b;", ";a;b;n/d", "VZ;a;b;2010;extra"]
     (tmp_path / "fleet_maio_2026.TXT").write_bytes(as_text(records))
     profile = profile_dump_files(spark, tmp_path)
     assert rows(profile.sizes) == [("fleet_maio_2026.TXT", len(as_text(records)))]
@@ -124,3 +124,11 @@ def test_profile(spark, tmp_path):
         ("odd_year", "n/d", 2),
         ("odd_year", "", 1),
     }
+
+
+def test_the_first_well_formed_records_are_found_however_late_they_come(spark):
+    sound = (9, 10, 250, 1200, 1201, 1202, 1500)
+    texts = {1: HEADER} | {number: "a;b;c;2010;1" for number in sound}
+    records = [("late.TXT", "m", number, texts.get(number, "short")) for number in range(1, 2000)]
+    sections = profile_dump(input_rows(spark, "dump_records", records))
+    assert rows(sections.where("section = 'first_record'").select("n")) == [(number,) for number in sound[:5]]

@@ -20,7 +20,8 @@ def count_places(places):
 
 def test_name_cardinality(spark, any_dir):
     groups = defaultdict(list)
-    for month, uf, town, name in sql_rows("SELECT mes_referencia, uf, municipio, marca_modelo FROM fleet_landed", any_dir):
+    landed = sql_rows("SELECT mes_referencia, uf, municipio, marca_modelo FROM fleet_landed", any_dir)
+    for month, uf, town, name in landed:
         for key in ((month, "state", uf), (month, "national", None)):
             groups[key].append((name, (uf, town)))
     found = rows(queries.approx_name_cardinality(spark, any_dir))
@@ -47,13 +48,15 @@ def test_quantity_quantiles(spark, any_dir):
     assert Counter(row[:4] for row in found) == Counter((*key, len(group), group[-1]) for key, group in groups.items())
     for month, uf, count, _, *estimates in found:
         for fraction, estimate in zip((0.5, 0.9, 0.99), estimates):
-            first, last = bisect.bisect_left(groups[month, uf], estimate) + 1, bisect.bisect(groups[month, uf], estimate)
+            first = bisect.bisect_left(groups[month, uf], estimate) + 1
+            last = bisect.bisect(groups[month, uf], estimate)
             slack = 1 + 0.005 * count
             assert first <= last and first - slack <= fraction * count <= last + slack
 
 
 def test_heavy_models(spark, any_dir):
-    items = f"SELECT mes_referencia, marca_bruta, modelo_base FROM fleet_landed JOIN ({KEYED_NAMES}) USING (marca_modelo)"
+    keyed = f"fleet_landed JOIN ({KEYED_NAMES}) USING (marca_modelo)"
+    items = f"SELECT mes_referencia, marca_bruta, modelo_base FROM {keyed}"
     exact = Counter(item for item in sql_rows(items, any_dir) if item[1] and item[2])
     totals = Counter(month for month, _, _ in exact.elements())
     found = {row[:3]: row[3:] for row in rows(queries.approx_heavy_models(spark, any_dir))}
@@ -65,7 +68,8 @@ def test_heavy_models(spark, any_dir):
 
 def test_sketches_hold_when_there_are_far_more_names_than_they_can_keep(spark):
     name = "CASE WHEN id < 500 THEN 'A/HEAVY' WHEN id < 899 THEN 'A/LIGHT' ELSE 'A/M' || id END AS marca_modelo"
-    fleet = spark.range(100_000).selectExpr(name, "'m' AS mes_referencia", "'VZ' AS uf", "string(id % 40000) AS municipio")
+    place = ["'VZ' AS uf", "string(id % 40000) AS municipio"]
+    fleet = spark.range(100_000).selectExpr(name, "'m' AS mes_referencia", *place)
     ((*item, estimate),) = rows(sketches.heavy_models(fleet))
     assert item == ["m", "A", "HEAVY", 100_000] and abs(estimate - 500) <= 100
     for *_, names, places in rows(sketches.name_cardinality(fleet)):
@@ -73,7 +77,8 @@ def test_sketches_hold_when_there_are_far_more_names_than_they_can_keep(spark):
 
 
 def test_similar_names_are_nearly_all_true_pairs_and_no_others(spark, any_dir):
-    names = f"SELECT nome_norm, bool_or(is_matched) FROM ({NORMALIZED_NAMES}) JOIN ({NAME_OUTCOMES}) USING (marca_modelo)"
+    outcomes = f"({NORMALIZED_NAMES}) JOIN ({NAME_OUTCOMES}) USING (marca_modelo)"
+    names = f"SELECT nome_norm, bool_or(is_matched) FROM {outcomes}"
     pieces = {True: {}, False: {}}
     for name, is_known in sql_rows(f"{names} WHERE len(nome_norm) >= 3 GROUP BY 1", any_dir):
         pieces[is_known][name] = {name[start : start + 3] for start in range(len(name) - 2)}

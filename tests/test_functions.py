@@ -116,7 +116,8 @@ def test_engine_power_and_fuel(spark):
 
 
 def test_parse_year(spark):
-    invalid = ["1899", "2028", "20.0", "+2012", "+201", "19x0", " 2010", "2010\n", "２０１０", "Sem Informação", "", "99999999999", None]
+    invalid = ["1899", "2028", "20.0", "+2012", "+201", "19x0", " 2010", "2010\n", "２０１０"]
+    invalid += ["Sem Informação", "", "99999999999", None]
     check(spark, numbers.parse_year, {"1900": 1900, "2027": 2027, "0" * 30 + "2010": 2010} | dict.fromkeys(invalid))
     check(spark, lambda column: numbers.parse_year(column, Rules(max_year=2030)), {"2030": 2030, "2031": None})
 
@@ -173,5 +174,14 @@ def test_fields_agree_with_a_strict_csv_reader_on_all_short_records(spark):
 
 
 def test_landed_value(spark):
-    expected = {"\xa0\t a b \r": "a b", '" a ""b"" "': 'a "b"', '""': None, " ": None, "​": "​"}
+    expected = {"\xa0\t a b \r": "a b", '" a ""b"" "': 'a "b"', '""': None, " ": None, "\u200b": "\u200b"}
     check(spark, delimited.landed_value, expected)
+
+
+def test_the_shortcut_for_plain_records_changes_no_value(spark):
+    edges = [*map(chr, range(256)), "\u2003", "\u3000"]
+    padded = [(f"{edge} {inner} {edge}",) for edge in edges for inner in ("", "a")]
+    fields, text = spark.createDataFrame(padded, "text string"), F.col("text")
+    shortcut = delimited.landed_value(text, delimited.is_plain(text))
+    assert fields.where(~shortcut.eqNullSafe(delimited.landed_value(text))).isEmpty()
+    assert not fields.where(delimited.is_plain(text)).isEmpty()

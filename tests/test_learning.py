@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carparc.functions.sql import total
 from carparc.learning import imputation, queries, segments, vehicle_type
 from carparc.learning.name_matcher import NameMatcher, find_candidates
-from carparc.learning.training import load_model
+from carparc.learning.training import load_model, model_versions
 from carparc.models.layers import Layers
+from carparc.models.sql import CONSOLIDATED_MART
+from carparc.quality.sql import SCOPE_SHARE
 from tests import awkward_tables
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 
 
 def errors_and_baseline(predictions, label, predicted):
@@ -54,7 +57,8 @@ def test_vehicle_type_halves_the_error_of_the_commonest_and_works_on_new_names(s
     errors, baseline = errors_and_baseline(predictions, "label", "predicted_type")
     assert errors <= baseline / 2
     unseen = names(spark, "REB/NEVERSEEN MADEUP 2E", "réb - neverseen\tmadeup 2e")
-    assert {row[-1] for row in rows(vehicle_type.predict_type(load_model(warehouse, "vehicle_type"), unseen))} == {"REBOQUE"}
+    typed = vehicle_type.predict_type(load_model(warehouse, "vehicle_type"), unseen)
+    assert {row[-1] for row in rows(typed)} == {"REBOQUE"}
 
 
 def test_the_matcher_beats_the_rules_and_can_be_used_again(spark, medium_dir, warehouse):
@@ -103,6 +107,43 @@ def test_learning_from_next_to_nothing(spark, tmp_path, query, answer, code, lea
     assert [row[-1] for row in rows(query(spark, data_dir))] == [answer if learns else None]
 
 
+def test_imputed_specs_fill_every_gap_and_leave_stated_values_alone(spark, awkward_dir):
+    filled = queries.consolidated_with_imputed_specs(spark, awkward_dir)
+    marks = {"combustiveis": "fuel_imputed", "potencia_cv_mediana": "power_imputed"}
+    assert all(None not in row for row in rows(filled.select(*marks)))
+    assert not filled.where("fuel_imputed AND power_imputed").isEmpty()
+    stated = filled.withColumns({spec: F.when(~F.col(mark), F.col(spec)) for spec, mark in marks.items()})
+    assert_matches_sql(stated.drop(*marks.values()), CONSOLIDATED_MART, awkward_dir)
+
+
+def test_every_registered_vehicle_gets_one_type_from_the_stored_model(spark, awkward_dir, warehouse):
+    queries.classify_vehicle_type(spark, awkward_dir, warehouse.root.path)
+    by_type = queries.fleet_by_vehicle_type(spark, awkward_dir, warehouse.root.path)
+    totals = by_type.groupBy("mes_referencia").agg(
+        F.sum("estimated_vehicles").alias("registered"), F.sum("official_vehicles").alias("official")
+    )
+    both_sources = f"""
+    SELECT mes_referencia, coalesce(max(raw_vehicles), 0) AS registered, {total("quantidade")} AS official
+    FROM ({SCOPE_SHARE}) FULL JOIN official_totals USING (mes_referencia) GROUP BY ALL
+    """
+    assert_matches_sql(totals, both_sources, awkward_dir)
+    assert len(model_versions(warehouse, "vehicle_type")) == 1
+
+
+def test_misspelt_cars_are_recovered_once_and_motorcycles_are_not(spark, tmp_path):
+    vehicles = {"ARVO/LUMORA GZ": 50, "ARVO/LUMRA": 4, "ARVOO/LUMORA": 3, "MOTO/CG 125": 20, None: 9}
+    data_dir = awkward_tables.write(
+        tmp_path,
+        brand_aliases=[("ARVO", "ARVO")],
+        catalog_versions=[("1", "Arvo", "1", "Lumora 1.0")],
+        name_labels=[(1, "ARVO/LUMORA", "AUTOMOVEL", "1", "1"), (2, "ARV/LUMORAS", "AUTOMOVEL", "1", "1")],
+        fleet_landed=[
+            ("VZ", "PORTO", name, year, str(count), "m") for name, count in vehicles.items() for year in ("2010", "0")
+        ],
+    )
+    assert rows(queries.fleet_with_recovered_cars(spark, data_dir)) == [("m", "ARVO", "LUMORA", 2010, 50, 7)]
+
+
 def test_segments_are_five_settled_and_tight(spark, medium_dir, warehouse):
     table = queries.segment_municipalities(spark, medium_dir, warehouse.root.path).toPandas()
     points = table[list(segments.SHARES)].to_numpy()
@@ -117,5 +158,5 @@ def test_segments_are_five_settled_and_tight(spark, medium_dir, warehouse):
 @pytest.mark.parametrize("places, kinds", [(0, 1), (1, 1), (9, 3)])
 def test_few_places_get_a_segment_per_description(spark, places, kinds):
     shares = [f"{kinds} - 1 - id % {kinds}", "0", f"id % {kinds}", "0"]
-    described = spark.range(places).selectExpr("id", *[f"({x}) / 2 AS {name}" for x, name in zip(shares, segments.SHARES)])
+    described = spark.range(places).selectExpr("id", *[f"({x}) / 2" for x in shares]).toDF("id", *segments.SHARES)
     assert rows(segments.segment_places(described).select("id", "segment")) == [(n, n % kinds) for n in range(places)]

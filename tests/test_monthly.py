@@ -8,9 +8,11 @@ import pytest
 from carparc import cli
 from carparc.models.marts import CONSOLIDATED_MART, MUNICIPALITY_MART
 from carparc.plans import monthly
+from carparc.plans.fleet_loads import DUMP_QUARANTINE
 from carparc.plans.monthly import run_monthly_build
 from carparc.plans.run_log import RunLog
 from carparc.sources.warehouse import Warehouse
+from carparc.streaming.landing import streamed_landing
 from tests.awkward_tables import HEADER
 from tests.comparison import rows
 
@@ -136,3 +138,25 @@ def test_the_command_line_samples_builds_checks_and_queries(spark, source, tmp_p
     assert "|11 " in capsys.readouterr().out
     assert cli.main(["query", "top_models", output, "--save", saved]) == 0
     assert rows(spark.read.parquet(saved).select("modelo_base", "qtd_veiculos")) == [("LUMO", 7), ("MINO", 4)]
+
+
+def test_the_command_line_refreshes_one_month_and_lists_what_that_replaced(spark, source, warehouse, capsys):
+    output = warehouse.root.path
+    assert cli.main(["build", str(source), output, "--months", "maio_2026", "--by-header"]) == 0
+    may_files = warehouse.read(CONSOLIDATED_MART).inputFiles()
+    assert cli.main(["refresh", str(source), output, "--months", "junho_2026"]) == 1
+    assert rows(warehouse.read(CONSOLIDATED_MART)) == [MAY, JUNE]
+    assert warehouse.read(CONSOLIDATED_MART, ["maio_2026"]).inputFiles() == may_files
+    capsys.readouterr()
+    assert cli.main(["superseded", output]) == 0
+    replaced_tables = {folder.split("/")[-3] for folder in capsys.readouterr().out.splitlines()}
+    assert replaced_tables == {"mart_test_failures", "mart_test_report"}
+
+
+def test_the_command_line_quarantines_and_streams(spark, source, warehouse, tmp_path):
+    assert cli.main(["quarantine", str(source), warehouse.root.path]) == 0
+    assert rows(warehouse.read(DUMP_QUARANTINE).select("record_no", "reason")) == [(6, "too_few_fields")]
+    inbox = str(tmp_path / "inbox")
+    monthly.read_delivery(spark, str(source), "dumps").write.parquet(inbox)
+    assert cli.main(["stream", "land_dump", inbox, warehouse.root.path]) == 0
+    assert streamed_landing(warehouse).count() == 5

@@ -150,9 +150,8 @@ def test_tiles_lose_no_pair_of_a_common_signature(spark):
 def test_edit_distance_join_finds_exactly_the_close_pairs(spark, max_distance):
     left = [(group, word) for group in (1, 2) for word in random_words(group, 40, "abé", 6)] + [(1, "a" * 3000)]
     right = [(group, word) for group in (1, 2) for word in random_words(-group - 5, 40, "abé", 6)]
-    found = similarity.edit_distance_join(
-        frame(spark, [*left, *left, (1, None)], "group", "a"), frame(spark, right, "group", "b"), "a", "b", max_distance, ["group"]
-    )
+    sides = frame(spark, [*left, *left, (1, None)], "group", "a"), frame(spark, right, "group", "b")
+    found = similarity.edit_distance_join(*sides, "a", "b", max_distance, ["group"])
     distances = [(group, a, b, edit_distance(a, b)) for group, a in left for other, b in right if group == other]
     assert rows(found) == sorted(pair for pair in distances if pair[-1] <= max_distance)
 

@@ -43,7 +43,8 @@ def test_rows_that_differ_only_in_where_the_null_is_are_no_pair(spark, tmp_path)
 
 
 def test_only_a_jump_between_two_neighbouring_months_is_a_spike(spark, tmp_path):
-    series = {"SPIKE": [4, 4, 50, 5, 5], "STEP": [4, 4, 90, 90, 90], "SMALL": [1, 1, 20, 1, 1], "GAP": [4, 0, 90, 4, 90]}
+    series = {"SPIKE": [4, 4, 50, 5, 5], "STEP": [4, 4, 90, 90, 90]}
+    series |= {"SMALL": [1, 1, 20, 1, 1], "GAP": [4, 0, 90, 4, 90]}
     fleet = [
         row
         for town, counts in series.items()
@@ -55,7 +56,8 @@ def test_only_a_jump_between_two_neighbouring_months_is_a_spike(spark, tmp_path)
 
 
 def test_each_missed_name_counts_for_its_safest_remedy(spark, tmp_path):
-    vehicles = {"I/TOR HAL FALIN": 1, "OLD/LUMORA": 2, "ARVOO/LUMORA": 3, "ARVO/LUMRA": 4, "MOTO/CG": 10, "ARVO/LUMORA": 99}
+    vehicles = {"I/TOR HAL FALIN": 1, "OLD/LUMORA": 2, "ARVOO/LUMORA": 3, "ARVO/LUMRA": 4}
+    vehicles |= {"MOTO/CG": 10, "ARVO/LUMORA": 99}
     data_dir = awkward_tables.write(
         tmp_path,
         brand_aliases=[("ARVO", "ARVO"), ("OLD", "AV"), ("AV", "ARVO"), ("TOR HAL", "TOR-HAL")],
@@ -74,4 +76,5 @@ def test_each_missed_name_counts_for_its_safest_remedy(spark, tmp_path):
 def test_years_without_sizes_take_those_of_the_nearest_listed_year(spark, tmp_path):
     fitments = [("arvo", "lumora", year, None, tyre) for year, tyre in ((2001, "A"), (2002, " "), (2005, "B"))]
     data_dir = awkward_tables.write(tmp_path, fleet_landed=delivery("X", "m", 10), wheel_fitments=fitments, **ONE_MODEL)
-    assert [tyre for _, tyre in rows(wheel_nearest_year(spark, data_dir).select("ano", "pneus"))] == [*"AAAABBBBB", None]
+    by_year = rows(wheel_nearest_year(spark, data_dir).select("ano", "pneus"))
+    assert [tyre for _, tyre in by_year] == [*"AAAABBBBB", None]

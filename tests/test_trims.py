@@ -39,6 +39,27 @@ def test_planted_structure_is_found(spark, tmp_path):
     ]
 
 
+def test_a_rare_typing_error_is_no_variant_and_a_chance_gap_no_generation(spark, tmp_path):
+    vehicles = {"NEW 418": 500, "NEW 419": 400, "NEW 4188": 2, "NEW 418SPORT": 1, "NEW 7ZZ": 3, "NEW 417": 1}
+    sparse_years = (1980, 1983, 1986, 1993, 1995, 1998)
+    data_dir = awkward_tables.write(
+        tmp_path,
+        brand_aliases=[("ARVO", "ARVO")],
+        catalog_versions=[("1", "Arvo", name, name) for name in ("New 418", "New 417", "Rara")],
+        fleet_landed=[
+            *[("VZ", "PORTO", f"ARVO/{name}", "2020", str(count), "m") for name, count in vehicles.items()],
+            *[("VZ", "PORTO", "ARVO/RARA", str(year), "20", "m") for year in sparse_years],
+        ],
+    )
+    assert rows(discover_model_trims(spark, data_dir).select("variant", "generation", "vehicles")) == [
+        ("NEW 417", 1, 1),
+        ("NEW 418", 1, 503),
+        ("NEW 419", 1, 400),
+        ("NEW 7ZZ", 1, 3),
+        ("RARA", 1, 120),
+    ]
+
+
 def test_a_keys_parts_add_up_to_its_total_in_the_mart(spark, any_dir):
     parts = discover_model_trims(spark, any_dir).groupBy("mes_referencia", "marca", "modelo_base")
     totals = parts.agg(F.sum("vehicles").alias("vehicles"), F.sum("share").alias("share"))

@@ -32,9 +32,10 @@ def later_words(normalized: Column) -> Column:
 
 def repair_compounds(normalized: Column, rules: Rules = STANDARD) -> Column:
     """Close up model names such as CR-V that normalisation has cut into two words."""
-    for pattern, replacement in rules.name_repairs:
-        normalized = F.regexp_replace(normalized, pattern, replacement)
-    return normalized
+    repaired = F.concat(F.lit(" "), normalized)
+    for compound, replacement in rules.name_repairs:
+        repaired = F.replace(repaired, F.lit(compound), F.lit(replacement))
+    return F.ltrim(repaired)
 
 
 def key_of_normalized(normalized: Column, rules: Rules = STANDARD) -> Column:

@@ -14,6 +14,9 @@ SPELLED_OUT = {
 
 COMBINING_ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 
+# A run of anything but ASCII letters and digits. Java matches this several times faster than [^A-Za-z0-9]+.
+_SEPARATORS = r"\P{Alnum}+"
+
 # Every precomposed Latin letter lies in this range of code points.
 _LATIN_RANGE = range(0x00C0, 0x2200)
 
@@ -42,7 +45,7 @@ def fold_accents(text: Column) -> Column:
 def normalize(text: Column) -> Column:
     """The form that all matching uses: words of A-Z and 0-9, one space apart. Null stays null."""
     # Capitals come last, because upper-casing would turn some non-Latin letters into ASCII ones.
-    return F.upper(F.trim(F.regexp_replace(fold_accents(text), "[^A-Za-z0-9]+", " ")))
+    return F.upper(F.trim(F.regexp_replace(fold_accents(text), _SEPARATORS, " ")))
 
 
 def strip_white_space(text: Column) -> Column:

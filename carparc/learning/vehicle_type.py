@@ -9,7 +9,7 @@ from carparc.functions.numbers import parse_quantity
 from carparc.functions.text import normalize, words
 from carparc.learning.labels import names_with_votes
 from carparc.learning.training import classify, train_classifier
-from carparc.operators.lookups import per_distinct_value, with_columns_once
+from carparc.operators.lookups import with_columns_once
 from carparc.operators.scratch import materialize
 from carparc.schemas import MONTH
 
@@ -48,15 +48,16 @@ def predict_type(model: PipelineModel | None, names: DataFrame) -> DataFrame:
 
 def vehicles_by_type(model: PipelineModel | None, fleet: DataFrame, official_totals: DataFrame) -> DataFrame:
     """Per month and state, all registered vehicles by predicted type, beside the official count of that type."""
-    named = fleet.fillna({"marca_modelo": ""})
-    typed = per_distinct_value(named, "marca_modelo", lambda rows: predict_type(model, rows))
-    quantity = parse_quantity(F.col("qtd_veiculos")).alias("quantity")
-    estimated = typed.select(MONTH, "uf", F.col("predicted_type").alias("tipo_veiculo"), quantity)
+    vehicles = sum_positive(parse_quantity(F.col("qtd_veiculos"))).alias("vehicles")
+    per_name = fleet.fillna({"marca_modelo": ""}).groupBy(MONTH, "uf", "marca_modelo").agg(vehicles)
+    per_name = materialize(per_name, "state-names")
+    types = predict_type(model, per_name.select("marca_modelo").distinct()).toDF("marca_modelo", "tipo_veiculo")
+    estimated = per_name.join(types, "marca_modelo")
     return (
         estimated.unionByName(official_totals, allowMissingColumns=True)
         .groupBy(MONTH, "uf", "tipo_veiculo")
         .agg(
-            sum_positive(F.col("quantity")).alias("estimated_vehicles"),
+            F.zeroifnull(F.sum("vehicles")).alias("estimated_vehicles"),
             F.zeroifnull(F.sum("quantidade")).alias("official_vehicles"),
         )
         .withColumn("coverage_pct", percent(F.col("estimated_vehicles"), F.col("official_vehicles")))

@@ -52,15 +52,21 @@ def per_distinct_value(rows: DataFrame, column: str, derive: Callable[[DataFrame
         return derive(rows)
     entries = derive(rows.groupBy(column).agg(F.count("*").alias("_uses")))
     entry_bytes, limit = _row_bytes(entries), _broadcast_limit(rows.sparkSession)
-    dictionary, total = materialize_measured(entries, "dictionary", size=F.sum(entry_bytes), uses=F.sum("_uses"))
-    if (total["size"] or 0) <= limit:
+    dictionary, measured = materialize_measured(entries, "dictionary", size=F.sum(entry_bytes))
+    if (measured["size"] or 0) <= limit:
         return rows.join(F.broadcast(dictionary.drop("_uses")), column, "left")
-
-    # An entry may take as large a part of the limit as it has of the rows, so together they stay within it.
-    most_used = F.broadcast(dictionary.where(entry_bytes <= F.col("_uses") * (limit / total["uses"])).drop("_uses"))
+    most_used = F.broadcast(_most_used(dictionary, limit).drop("_uses"))
     return rows.join(most_used, column).unionByName(derive(rows.join(most_used, column, "left_anti")))
 
 
+def _most_used(dictionary: DataFrame, limit: int) -> DataFrame:
+    """The most used entries that together stay within the limit, taken by powers of two of their uses."""
+    magnitude = F.floor(F.log2("_uses"))
+    sizes = dictionary.groupBy(magnitude).agg(F.sum(_row_bytes(dictionary))).collect()
+    fitting = [lowest for lowest, _ in sizes if sum(size for other, size in sizes if other >= lowest) <= limit]
+    return dictionary.where(magnitude.isin(fitting))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a value like any other. The keys of the left side are kept."""
     right_keys = {key: f"_right_{key}" for key in keys}

@@ -28,9 +28,9 @@ def staging_quality_tests(spark: SparkSession, data_dir: str, output_dir: str |
     One row per month and test. The marts leave bad rows out, so only here can they be counted.
     """
     layers = Layers.read(spark, data_dir)
-    failures = staging_tests.staging_failures(layers.staged_fleet, layers.specs)
+    report, failures = staging_tests.run_staging_tests(layers.staged_fleet, layers.specs)
     Warehouse(spark, output_dir).replace("staging_test_failures", failures, by_month=True)
-    return staging_tests.staging_test_report(layers.staged_fleet, layers.specs)
+    return report
 
 
 def scope_share(spark: SparkSession, data_dir: str) -> DataFrame:

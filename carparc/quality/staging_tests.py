@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carparc.operators.lookups import broadcast_if_small
 from carparc.quality.row_tests import RowTest, count_failures, failing_rows, in_range, not_null, with_verdict
 
 
@@ -15,16 +16,8 @@ def _tests() -> list[RowTest]:
     ]
 
 
-def _with_catalog_brand(staged: DataFrame, specs: DataFrame) -> DataFrame:
-    brands = specs.select(F.col("marca").alias("catalog_brand")).distinct()
-    return staged.join(brands, F.col("marca_padrao") == F.col("catalog_brand"), "left")
-
-
-def staging_test_report(staged: DataFrame, specs: DataFrame) -> DataFrame:
-    """One row per month for each null, range and relationship test."""
-    return with_verdict(count_failures(_with_catalog_brand(staged, specs), _tests()))
-
-
-def staging_failures(staged: DataFrame, specs: DataFrame) -> DataFrame:
-    """The staged rows behind the report's failures, each with the name of its test."""
-    return failing_rows(_with_catalog_brand(staged, specs), _tests()).drop("catalog_brand")
+def run_staging_tests(staged: DataFrame, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report, with one row per month and test, and the failing rows, each with the name of its test."""
+    brands = broadcast_if_small(specs.select(F.col("marca").alias("catalog_brand")).distinct())
+    rows, tests = staged.join(brands, F.col("marca_padrao") == F.col("catalog_brand"), "left"), _tests()
+    return with_verdict(count_failures(rows, tests)), failing_rows(rows, tests).drop("catalog_brand")

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carparc.models.marts import vehicles_by
+from carparc.operators.lookups import broadcast_if_small
 from carparc.schemas import MODEL_YEAR, MONTH
 
 _PICK_SCHEMA = "mes_referencia string, uf string, pick int, pneu string, added bigint, served bigint, total bigint"
@@ -16,8 +17,8 @@ _PICK_SCHEMA = "mes_referencia string, uf string, pick int, pneu string, added b
 
 def vehicles_by_tyre_choice(cars: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per month and state, the vehicles for each set of ``tyres`` that fits some model; empty if unknown."""
-    fitted = cars.join(sizes, list(MODEL_YEAR), "left").withColumn("tyres", F.coalesce("tyres", F.array()))
-    return vehicles_by(fitted, MONTH, "uf", "tyres")
+    fitted = cars.join(broadcast_if_small(sizes.select(*MODEL_YEAR, "tyres")), list(MODEL_YEAR), "left")
+    return vehicles_by(fitted, MONTH, "uf", F.coalesce("tyres", F.array()).alias("tyres"))
 
 
 def tyre_demand(cars: DataFrame, sizes: DataFrame) -> DataFrame:

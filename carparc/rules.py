@@ -8,19 +8,19 @@ IMPORT_PREFIXES = ("I", "IMP", "IMPORT")
 # First words that are no model on their own, so that the model key keeps the next word too.
 TWO_WORD_PREFIXES = ("GRAND", "NEW", "GREAT", "PT")
 
-# Repairs of compound model names in normalised text, as (pattern, replacement), applied in order.
+# Repairs of compound model names in normalised text, as (substring, replacement), applied in order.
 # They also match inside words and merge different models; published figures depend on that.
 NAME_REPAIRS = (
-    ("CR V|HR V|WR V|ZR V", "CRV"),
-    ("T CROSS|HB 20", "TCROSS"),
+    ("CR V", "CRV"),
+    ("HR V", "CRV"),
+    ("WR V", "CRV"),
+    ("ZR V", "CRV"),
+    ("T CROSS", "TCROSS"),
+    ("HB 20", "TCROSS"),
 )
 
-# The same compound names, only closed up and only where they begin a word.
-CORRECTED_NAME_REPAIRS = (
-    (r"\b(CR|HR|WR|ZR) V", "$1V"),
-    (r"\bT CROSS", "TCROSS"),
-    (r"\bHB 20", "HB20"),
-)
+# The same compound names, only closed up. The leading space ties a repair to the start of a word.
+CORRECTED_NAME_REPAIRS = tuple((f" {name}", f" {name.replace(' ', '')}") for name, _ in NAME_REPAIRS)
 
 # Fuels and the patterns that reveal them in a version name, in any case. The first match wins.
 FUEL_PATTERNS = (

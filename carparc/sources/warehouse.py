@@ -99,10 +99,10 @@ class Warehouse:
         self._publish(table, rows.schema, kept | folders, batch)
         return written
 
-    def append(self, table: str, rows: DataFrame, batch: int | None = None) -> Written:
-        """Add rows to a table that is not kept by month."""
-        folders, written = self._write(table, rows, by_month=False)
-        added = folders if written.rows else {}
+    def append(self, table: str, rows: DataFrame, batch: int) -> Written:
+        """Add a stream's batch to a table that is not kept by month. A replayed batch replaces its own rows."""
+        (folder,), written = self._write(table, rows, by_month=False)
+        added = {f"batch {batch}": folder} if written.rows else {}
         self._publish(table, rows.schema, self._current(table).get("folders", {}) | added, batch)
         return written
 

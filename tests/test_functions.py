@@ -27,7 +27,7 @@ def check(spark, expression, expected):
 
 
 def normalize_in_python(value):
-    letters = re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", value))
+    letters = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", value))
     spelled = "".join(text.SPELLED_OUT.get(letter, letter) for letter in letters)
     return " ".join(re.findall("[A-Za-z0-9]+", spelled)).upper()
 

@@ -60,6 +60,7 @@ def test_a_name_and_place_with_most_of_the_rows_stay_spread_over_all_tasks(spark
 def test_the_layers_are_the_same_when_the_names_outgrow_the_broadcast_limit(spark, awkward_dir, setting, limit):
     setting(BROADCAST_LIMIT_SETTING, limit)
     limited = Layers.read(spark, awkward_dir)
+    assert set(re.findall(r"\w+Join", plan_of(limited.in_scope))) == {"BroadcastHashJoin"}
     assert_matches_sql(limited.staged_fleet, sql.STAGED_FLEET, awkward_dir)
     assert_matches_sql(limited.consolidated_mart, sql.CONSOLIDATED_MART, awkward_dir)
 

@@ -59,6 +59,12 @@ def test_appends_add_up_and_remember_their_batch(spark, warehouse):
     assert warehouse.last_batch("numbers") == 2
 
 
+def test_a_replayed_batch_is_not_appended_twice(spark, warehouse):
+    for batch in (0, 1, 1):
+        warehouse.append("numbers", spark.range(batch, batch + 1), batch)
+    assert rows(warehouse.read("numbers")) == [(0,), (1,)]
+
+
 def test_misuse_fails_clearly(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="no table counts"):
         warehouse.read("counts")

@@ -1,4 +1,4 @@
-"""The command line. Each command returns its exit status: 1 if a data test has failed, else 0."""
+"""The command line. Its exit status is 1 if a data test has failed, 2 if the job could not run, and else 0."""
 
 import argparse
 import inspect
@@ -25,6 +25,8 @@ from carparc.sources.dump_records import sample_records
 from carparc.sources.warehouse import Warehouse
 from carparc.streaming.jobs import STREAMS, start_job
 
+log = logging.getLogger(__name__)
+
 RULES = {"standard": STANDARD, "revised": REVISED}
 
 
@@ -194,4 +196,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carparc").setLevel(logging.INFO)
-    return options.run(get_spark(), options)
+    try:
+        return options.run(get_spark(), options)
+    except FileNotFoundError as missing:
+        log.error("%s", missing)
+    except Exception:
+        log.exception("%s has failed", options.run.__name__)
+    return 2

@@ -1,7 +1,5 @@
 """Brand, model and model key of a vehicle name."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,9 +42,9 @@ def key_of_normalized(normalized: Column, rules: Rules = STANDARD) -> Column:
     It is the first word after the repairs. A prefix such as GRAND also takes the next word, if that
     has three or more characters and starts with a letter.
     """
-    two_words = [f"{re.escape(prefix)} [A-Z][^ ]{{2,}}" for prefix in rules.two_word_prefixes]
-    pattern = "|".join([*two_words, "[^ ]*"])
-    return F.regexp_extract(repair_compounds(normalized, rules), f"^(?:{pattern})", 0)
+    repaired = repair_compounds(normalized, rules)
+    with_next_word = F.regexp_extract(repaired, "^[^ ]*(?: [A-Z][^ ]{2,})?", 0)
+    return F.when(first_word(repaired).isin(*rules.two_word_prefixes), with_next_word).otherwise(first_word(repaired))
 
 
 def model_key(model_name: Column, rules: Rules = STANDARD) -> Column:

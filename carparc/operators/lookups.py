@@ -17,10 +17,10 @@ _BYTES_PER_VALUE = 16
 def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however many filters and columns use them later.
 
-    Spark copies a plain projection into every filter above it, but nothing out of a generator.
+    Spark copies a plain projection into every filter above it, but nothing through a generator.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from carparc.sources.files import Folder
 
 # Smaller than Parquet's default, so that many tasks can share what a single task wrote.
-_ROW_GROUP_BYTES = 16 * 1024 * 1024
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)

@@ -88,7 +88,7 @@ def one_edit_links(texts: DataFrame, text: str, keys: Sequence[str]) -> DataFram
 
 def _trigram_sets(texts: DataFrame, text: str, side: str) -> DataFrame:
     """Each distinct text with its ``<side>_trigrams`` and a short ``<side>_id`` to carry through shuffles."""
-    distinct = spread(texts.select(text)).distinct()
+    distinct = spread(texts.select(text).distinct())
     described = distinct.withColumns({f"{side}_id": F.xxhash64(text), f"{side}_trigrams": trigrams(F.col(text))})
     return materialize(described, "trigrams")
 

@@ -56,6 +56,8 @@ def load_catalog(warehouse: Warehouse, documents: DataFrame) -> Written:
         log.warning("%d catalog documents are unreadable; see %s", unreadable.rows, UNREADABLE_DOCUMENTS)
     written = warehouse.replace(CATALOG_VERSIONS, flatten_catalog(latest_catalog(parsed)))
     log.info("landed %d catalog versions", written.rows)
+    if not written.rows:
+        log.warning("the catalog is empty, so no vehicle will count as a car")
     return written
 
 

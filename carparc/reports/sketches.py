@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carparc.functions.numbers import parse_quantity
 from carparc.models.names import split_names, with_model_key
-from carparc.operators.lookups import per_distinct_value, with_columns_once
+from carparc.operators.lookups import with_columns_once
 from carparc.rules import STANDARD, Rules
 from carparc.schemas import MODEL, MONTH, PLACE
 
@@ -75,7 +75,7 @@ def heavy_models(
     A frequent-items sketch counts each to within half the tolerance, so none is missed, and none
     is reported whose share is more than ``tolerance`` too low.
     """
-    keyed = per_distinct_value(fleet, "marca_modelo", lambda rows: with_model_key(split_names(rows, rules), rules))
+    keyed = with_model_key(split_names(fleet, rules), rules)
     cutoff = min_share - tolerance / 2
     # The sketch errs by at most 3.5 / capacity of all rows.
     capacity = math.ceil(3.5 / (tolerance / 2))

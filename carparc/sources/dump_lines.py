@@ -31,16 +31,13 @@ def records_from_lines(
         parts: one row per ``part_id``, with the month and ``file_name`` of the file that it is a part
             of, and the ``part_name`` that orders a file's parts.
     """
-    splits = broadcast_if_small(_splits(lines, parts))
     line_no, block = F.col("line_no"), F.expr(f"line_no DIV {lines_per_block}")
     lines = (
-        lines.join(splits, ["part_id", "offset"])
-        .withColumn("line_no", F.col("line_id") - F.col("first_id") + F.col("first_no"))
+        lines.join(broadcast_if_small(_splits(lines, parts)), ["part_id", "offset"])
+        .withColumn("line_no", F.col("line_id") + F.col("shift"))
         .withColumn("block", block)
     )
-    own_blocks = F.expr(f"sequence(first_no DIV {lines_per_block}, last_no DIV {lines_per_block})")
-    blocks = splits.select("file_id", F.explode(own_blocks).alias("block"))
-    index = _block_index(blocks, _joined_lines(lines).withColumn("block", block))
+    index = _block_index(lines.select("file_id", "block").distinct(), _joined_lines(lines).withColumn("block", block))
     indexed = lines.join(broadcast_if_small(index), ["file_id", "block"])
 
     record_no = line_no - F.col("continued_before") - _count_up_to(F.col("continued"), line_no)
@@ -56,16 +53,15 @@ def records_from_lines(
 
 
 def _splits(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """Per split, the numbers that its first and last line have in their file, and a numeric ``file_id``."""
+    """Per split: its file, also as a numeric ``file_id``, and the ``shift`` from its ids to line numbers."""
     file = Window.partitionBy(*FILE)
-    last_no = F.sum("line_count").over(file.orderBy(F.length("part_name"), "part_name", "part_id", "offset"))
+    lines_so_far = F.sum("line_count").over(file.orderBy(F.length("part_name"), "part_name", "part_id", "offset"))
     return (
         lines.groupBy("part_id", "offset")
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_id"))
+        .agg(F.count("*").alias("line_count"), F.max("line_id").alias("last_id"))
         .join(parts, "part_id")
-        .withColumns({"file_id": F.min("part_id").over(file), "last_no": last_no})
-        .withColumn("first_no", F.col("last_no") - F.col("line_count") + 1)
-        .select("part_id", "offset", "file_id", *FILE, "first_id", "first_no", "last_no")
+        .withColumns({"file_id": F.min("part_id").over(file), "shift": lines_so_far - F.col("last_id")})
+        .select("part_id", "offset", "file_id", *FILE, "shift")
     )
 
 

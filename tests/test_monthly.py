@@ -160,3 +160,8 @@ def test_the_command_line_quarantines_and_streams(spark, source, warehouse, tmp_
     monthly.read_delivery(spark, str(source), "dumps").write.parquet(inbox)
     assert cli.main(["stream", "land_dump", inbox, warehouse.root.path]) == 0
     assert streamed_landing(warehouse).count() == 5
+
+
+def test_a_missing_source_is_told_from_a_failed_data_test(spark, tmp_path, caplog):
+    assert cli.main(["build", str(tmp_path / "nowhere"), str(tmp_path / "tables")]) == 2
+    assert "source not found" in caplog.text

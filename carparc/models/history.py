@@ -7,7 +7,7 @@ from carparc.functions.months import month_start
 from carparc.models.calendar import with_month_number
 from carparc.operators.ordering import consecutive_runs, merge_runs, running_totals
 from carparc.operators.partitioning import salted_join
-from carparc.schemas import MODEL_YEAR, PLACE
+from carparc.schemas import MODEL_YEAR, PLACE, PLACE_FINEST_FIRST
 from carparc.sources.responses import calls_and_lists, response_entries
 
 # How many of one brand's responses a task looks at when it searches for runs.
@@ -16,10 +16,11 @@ RESPONSES_PER_BAND = 4096
 
 def fleet_count_periods(municipality_mart: DataFrame) -> DataFrame:
     """One row per run of consecutive calendar months in which a model, year and place kept its count."""
-    series = [*MODEL_YEAR, *PLACE]
+    same_count = [*PLACE_FINEST_FIRST, *MODEL_YEAR, "qtd_veiculos"]
     first, last = F.col("first_step"), F.col("last_step")
-    return consecutive_runs(with_month_number(municipality_mart), [*series, "qtd_veiculos"], "month").select(
-        *series,
+    return consecutive_runs(with_month_number(municipality_mart), same_count, "month").select(
+        *MODEL_YEAR,
+        *PLACE,
         month_start(first).alias("first_month"),
         month_start(last).alias("last_month"),
         (last - first + 1).alias("months"),

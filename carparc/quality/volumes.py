@@ -7,7 +7,7 @@ from carparc.functions.months import month_label
 from carparc.models.calendar import in_calendar, with_month_number
 from carparc.models.marts import MUNICIPALITY_COLUMNS
 from carparc.operators.lookups import broadcast_if_small, join_null_safe
-from carparc.schemas import MODEL_YEAR, MONTH, PLACE
+from carparc.schemas import MODEL_YEAR, MONTH, PLACE, PLACE_FINEST_FIRST
 
 # Below this many rows, a place's volume swings too much by chance to be judged.
 MIN_ROWS = 10
@@ -75,7 +75,7 @@ def repair_mart(municipality_mart: DataFrame, faults: DataFrame) -> DataFrame:
 
 def count_spikes(municipality_mart: DataFrame, factor: int = 10, min_excess: int = 20) -> DataFrame:
     """Counts at least ``factor`` times those of the month before and the month after: likely typing errors."""
-    series = Window.partitionBy(*MODEL_YEAR, *PLACE).orderBy("month")
+    series = Window.partitionBy(*PLACE_FINEST_FIRST, *MODEL_YEAR).orderBy("month")
     vehicles, month = F.col("qtd_veiculos"), F.col("month")
 
     def months_later(offset: int) -> Column:

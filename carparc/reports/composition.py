@@ -9,7 +9,7 @@ from carparc.matching.spellings import closest_versions
 from carparc.models.marts import vehicles_by
 from carparc.operators.lookups import with_columns_once
 from carparc.operators.scratch import materialize
-from carparc.schemas import MODEL, MODEL_YEAR, MONTH, PLACE
+from carparc.schemas import MODEL, MODEL_YEAR, MONTH, PLACE, PLACE_FINEST_FIRST
 
 
 def fleet_age(cars: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def fleet_age(cars: DataFrame) -> DataFrame:
     """
     place = [MONTH, *PLACE]
     per_year = with_columns_once(vehicles_by(cars, *place, "ano"), year=label_year(F.col(MONTH)))
-    youngest_first = Window.partitionBy(*place).orderBy(F.desc("ano"))
+    youngest_first = Window.partitionBy(*PLACE_FINEST_FIRST, MONTH).orderBy(F.desc("ano"))
     whole_place = youngest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = per_year.where("year IS NOT NULL").withColumns(
         {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carparc.models.marts import vehicles_by
 from carparc.operators.ordering import running_totals, top_per_group
-from carparc.schemas import MODEL, MODEL_YEAR, MONTH, PLACE
+from carparc.schemas import MODEL, MODEL_YEAR, MONTH, PLACE, PLACE_FINEST_FIRST
 
 
 def top_models(consolidated: DataFrame, count: int = 20) -> DataFrame:
@@ -22,11 +22,12 @@ def top_models_per_place(cars: DataFrame, count: int = 5) -> DataFrame:
 
     Models are summed first, so even the largest city has no more rows than the catalog has models.
     """
-    place = [MONTH, *PLACE]
-    share = F.col("vehicles") / F.sum("vehicles").over(Window.partitionBy(*place))
-    models = vehicles_by(cars, *place, *MODEL).withColumn("share", share)
-    top = top_per_group(models, place, [F.desc("vehicles"), *MODEL], count)
-    return top.select(*place, "position", *MODEL, "vehicles", "share")
+    commonest_first = Window.partitionBy(*PLACE_FINEST_FIRST, MONTH).orderBy(F.desc("vehicles"), *MODEL)
+    whole_place = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(commonest_first).alias("position")
+    share = (F.col("vehicles") / F.sum("vehicles").over(whole_place)).alias("share")
+    ranked = vehicles_by(cars, MONTH, *PLACE, *MODEL).select(MONTH, *PLACE, position, *MODEL, "vehicles", share)
+    return ranked.where(F.col("position") <= count)
 
 
 def brand_shares(cars: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ MODEL = ("marca", "modelo_base")
 MODEL_YEAR = (*MODEL, "ano")
 SPECS = ("motores", "combustiveis", "potencia_cv_mediana")
 
+# The place as the leading key of a window. Spark sorts fastest when the first key has the most values.
+PLACE_FINEST_FIRST = ("municipio", "uf")
+
 # The fields of a dump record, in their usual order.
 DUMP_FIELDS = ("uf", "municipio", "marca_modelo", "ano_fabricacao", "qtd_veiculos")
 

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches per state or model are small; keep them in a hash map instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Names are ASCII by the time they are upper-cased, so no JVM need spend seconds loading ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Jobs share most of their generated code, and a class that is kept need not be compiled and warmed up again.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 

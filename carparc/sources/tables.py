@@ -11,11 +11,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 
     ``data_dir`` may also be the output folder of the monthly job, whose stored table is then read.
+
+    Raises:
+        FileNotFoundError: if the folder has the table in neither form.
     """
     warehouse = Warehouse(spark, data_dir)
-    if not warehouse.root.exists(f"{name}.parquet") and warehouse.exists(name):
-        return warehouse.read(name).select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if warehouse.root.exists(f"{name}.parquet"):
+        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return warehouse.read(name).select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
 
 
 def read_table_stream(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:

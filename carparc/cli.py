@@ -79,7 +79,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Land a new or corrected delivery, rebuild only its months in the marts and run the data tests."""
     warehouse = Warehouse(spark, options.output)
     layers = stored_layers(warehouse, RULES[options.rules])
-    refresh_marts(warehouse, _records(spark, options), layers.aliases, layers.catalog, layers.rules)
+    refresh_marts(warehouse, _records(spark, options), layers.aliases, layers.catalog, layers.rules, options.by_header)
     return check(spark, options)
 
 
@@ -165,11 +165,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     monthly = command(build, chosen, stored, delivered, ruled, shown)
-    monthly.add_argument("--by-header", action="store_true", help="find the dump's columns by their names")
     monthly.add_argument("--keep-other-months", action="store_true", help="keep months that were landed earlier")
     monthly.add_argument("--retry-wait", type=float, default=300, metavar="SECONDS")
     monthly.add_argument("--stop-after", choices=STAGES)
-    command(refresh, chosen, stored, delivered, ruled, shown)
+    for loading in (monthly, command(refresh, chosen, stored, delivered, ruled, shown)):
+        loading.add_argument("--by-header", action="store_true", help="find the dump's columns by their names")
     command(quarantine, chosen, stored, delivered, shown)
     command(profile, delivered, shown, saved).add_argument("folder", help="a dump file, or a folder of them")
     command(sample, chosen, delivered).add_argument("--one-in", type=int, default=300, metavar="N")

@@ -33,13 +33,27 @@ def _row_bytes(rows: DataFrame) -> Column:
     return F.expr(f"octet_length(concat_ws('', {texts})) + {_BYTES_PER_VALUE * len(rows.columns)}")
 
 
+def _store_and_measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored lookup, and whether it is within the broadcast limit."""
+    stored, measured = materialize_measured(lookup, "lookup", size=F.sum(_row_bytes(lookup)))
+    return stored, (measured["size"] or 0) <= _broadcast_limit(lookup.sparkSession)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if its measured size allows it; a larger one is joined by shuffle."""
-    stored, measured = materialize_measured(lookup, "lookup", size=F.sum(_row_bytes(lookup)))
-    is_small = (measured["size"] or 0) <= _broadcast_limit(lookup.sparkSession)
+    stored, is_small = _store_and_measure(lookup)
     return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop early the rows without one of ``keys``, for a step that would discard them anyway.
+
+    If the keys are too many to broadcast, all rows stay: shuffling them for this would save nothing.
+    """
+    stored, is_small = _store_and_measure(keys)
+    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if is_small else rows
+
+
 def per_distinct_value(rows: DataFrame, column: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The result of ``derive(rows)``, with the work done once per distinct value of one column.
 

@@ -51,11 +51,22 @@ def coverage_gate(months: DataFrame, consolidated: DataFrame, rules: Rules = STA
     return months.join(coverage, MONTH, "left").fillna({"passed": True, "passed_strict": False})
 
 
-def mart_failures(municipality: DataFrame, consolidated: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """What fails each test: mart rows, repeated keys, or a month below the coverage floor."""
+def _uncovered_months(consolidated: DataFrame, rules: Rules, months: DataFrame | None) -> DataFrame:
+    if not rules.strict_coverage:
+        return fuel_coverage(consolidated, rules).where("NOT passed")
+    coverage = fuel_coverage(consolidated, rules) if months is None else coverage_gate(months, consolidated, rules)
+    return coverage.where("NOT passed_strict")
+
+
+def mart_failures(
+    municipality: DataFrame, consolidated: DataFrame, rules: Rules = STANDARD, months: DataFrame | None = None
+) -> DataFrame:
+    """What fails each test: mart rows, repeated keys, or a month below the coverage floor.
+
+    Given the landed ``months``, strict rules also fail one that has left no row in the marts.
+    """
     repeated_keys = consolidated.groupBy(MONTH, *MODEL_YEAR).agg(F.count("*").alias("copies")).where("copies > 1")
-    verdict = "passed_strict" if rules.strict_coverage else "passed"
-    uncovered = fuel_coverage(consolidated, rules).where(f"NOT {verdict}").select(MONTH, "cobertura_pct")
+    uncovered = _uncovered_months(consolidated, rules, months).select(MONTH, "cobertura_pct")
     parts = [
         ("municipality", failing_rows(municipality, _municipality_tests(rules))),
         ("consolidated", failing_rows(consolidated, _consolidated_tests(rules))),

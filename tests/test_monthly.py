@@ -10,8 +10,10 @@ from carparc import cli
 from carparc.models.marts import CONSOLIDATED_MART, MUNICIPALITY_MART
 from carparc.plans import monthly
 from carparc.plans.fleet_loads import DUMP_QUARANTINE
+from carparc.plans.mart_builds import run_mart_tests, stored_layers
 from carparc.plans.monthly import run_monthly_build
 from carparc.plans.run_log import RunLog
+from carparc.rules import REVISED
 from carparc.sources.warehouse import Warehouse
 from carparc.streaming.jobs import STREAMS
 from carparc.streaming.landing import streamed_landing
@@ -107,6 +109,13 @@ def test_a_failed_fleet_load_does_not_disturb_the_catalog_and_starts_nothing_lat
     assert warehouse.tables() == ["catalog_versions", "unreadable_documents"]
 
 
+def test_only_strict_rules_fail_a_month_that_leaves_no_car(build, source, warehouse):
+    (source / "aliases.csv").write_text("marca_bruta,marca_padrao\n")
+    assert build().tests.passed
+    strict = run_mart_tests(warehouse, stored_layers(warehouse).months, REVISED)
+    assert strict.failed_tests == ["consolidated.fuel_coverage"]
+
+
 def test_changed_files_are_landed_again(build, source):
     build(stop_after="landing")
     (source / "dumps" / "more_maio_2026.TXT").write_text(f"{HEADER}\n", "utf-8")
@@ -146,13 +155,15 @@ def test_the_command_line_refreshes_one_month_and_lists_what_that_replaced(spark
     output = warehouse.root.path
     assert cli.main(["build", str(source), output, "--months", "maio_2026", "--by-header"]) == 0
     may_files = warehouse.read(CONSOLIDATED_MART).inputFiles()
-    assert cli.main(["refresh", str(source), output, "--months", "junho_2026"]) == 1
+    wider = [f"{record};Extra\n" for record in (HEADER, *DUMPS["junho_2026"])]
+    (source / "dumps" / "fleet_junho_2026.TXT").write_text("".join(wider), "utf-8")
+    assert cli.main(["refresh", str(source), output, "--months", "junho_2026", "--by-header"]) == 1
     assert rows(warehouse.read(CONSOLIDATED_MART)) == [MAY, JUNE]
     assert warehouse.read(CONSOLIDATED_MART, ["maio_2026"]).inputFiles() == may_files
     capsys.readouterr()
     assert cli.main(["superseded", output]) == 0
     replaced_tables = {folder.split("/")[-3] for folder in capsys.readouterr().out.splitlines()}
-    assert replaced_tables == {"mart_test_failures", "mart_test_report"}
+    assert replaced_tables == {"dump_layouts", "mart_test_failures", "mart_test_report"}
 
 
 def test_the_command_line_quarantines_and_streams(spark, source, warehouse, tmp_path):

@@ -1,0 +1,115 @@
+"""Corpus-wide sums per key, delivered back to every block of the corpus that holds the key.
+
+This is a grouped sum joined back onto its rows, for keys as numerous as the corpus's words. A block sums
+its own keys first, so even the commonest key travels only once per block. Keys go out sorted and packed,
+one message per shard of the key space. Answers come back in the same order and so need no keys. The blocks
+themselves lie in a bucketed table and are never shuffled.
+"""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carparc.llm.arrays import offsets_of
+from carparc.operators.scratch import materialize_measured, scratch_path
+
+_QUESTIONS = "shard int, block long, keys binary, amounts binary"
+_ANSWERS = "block long, exchange int, shard int, answers binary, nonzero long"
+
+# What a task is given: a block's row, and for each exchange so far the answers to its keys.
+BlockFunction = Callable[[pa.Table, list[np.ndarray]], object]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress 8-byte numbers. Their first bytes are put together, then their second, so that runs form."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T)
+    return planes.size.to_bytes(8) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    """The numbers that ``pack`` was given, in one dimension."""
+    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(dtype).ravel()
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows with a unique ``block`` number, and the answers that they have been given so far."""
+
+    rows: DataFrame
+    answers: DataFrame
+    exchanges: int = 0
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> "Blocks":
+        """Number the rows and write them to the checkpoint folder, bucketed by that number."""
+        spark, table = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
+        tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = min(tasks, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        numbered = rows.withColumn("block", F.monotonically_increasing_id())
+        numbered.write.bucketBy(buckets, "block").saveAsTable(table, "parquet", path=scratch_path(spark, "blocks"))
+        try:
+            return cls(spark.table(table), spark.createDataFrame([], _ANSWERS))
+        finally:
+            # Only the name goes: the table is external, and the DataFrame keeps its files and their bucketing.
+            spark.sql(f"DROP TABLE {table}")
+
+    def map(self, function: BlockFunction, schema: str) -> DataFrame:
+        """The Arrow tables that a function makes of each block and its answers."""
+        exchanges = self.exchanges
+
+        def with_answers(block: pa.Table, received: pa.Table) -> pa.Table:
+            parts = [[np.empty(0)] for _ in range(exchanges)]
+            for message in received.sort_by("shard").to_pylist():
+                parts[message["exchange"]].append(unpack(message["answers"], np.float64))
+            return function(block, [np.concatenate(answers) for answers in parts])
+
+        return self.rows.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(with_answers, schema)
+
+    def exchange(
+        self, ask: BlockFunction, answer: Callable[[np.ndarray], np.ndarray], shards: int
+    ) -> tuple["Blocks", int]:
+        """Sum amounts per key over all blocks. Also return how many distinct keys got an answer other than 0.
+
+        ``ask`` gives a block's distinct 64-bit hashes in ascending order, and one or more rows of amounts
+        with a column for each. ``answer`` turns such rows of totals into one number per key.
+        """
+        number = self.exchanges
+
+        def send(block: pa.Table, answers: list[np.ndarray]) -> pa.Table:
+            keys, amounts = ask(block, answers)
+            targets, firsts = np.unique((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_index=True)
+            parts = list(map(slice, firsts, [*firsts[1:], len(keys)]))
+            columns = {
+                "shard": targets.astype(np.int32),
+                "block": pa.repeat(block["block"][0], len(parts)),
+                "keys": pa.array([pack(keys[part]) for part in parts], pa.binary()),
+                "amounts": pa.array([pack(amounts[:, part].astype(np.float64)) for part in parts], pa.binary()),
+            }
+            return pa.table(columns)
+
+        def reply(questions: pa.Table) -> pa.Table:
+            questions = questions.sort_by("block")
+            keys = [unpack(packed, np.uint64) for packed in questions["keys"].to_pylist()]
+            amounts = [unpack(packed, np.float64) for packed in questions["amounts"].to_pylist()]
+            amounts = np.hstack([each.reshape(-1, len(asked)) for each, asked in zip(amounts, keys)])
+            slots = np.unique(np.concatenate(keys), return_inverse=True)[1]
+            answers = answer(np.array([np.bincount(slots, row) for row in amounts])).astype(np.float64)
+            parts = np.split(answers[slots], offsets_of([len(asked) for asked in keys])[1:-1])
+            columns = {
+                "block": questions["block"],
+                "exchange": np.full(len(parts), number, np.int32),
+                "shard": questions["shard"],
+                "answers": [pack(part) for part in parts],
+                "nonzero": [np.count_nonzero(answers)] + [0] * (len(parts) - 1),
+            }
+            return pa.table(columns)
+
+        replies = self.map(send, _QUESTIONS).groupBy("shard").applyInArrow(reply, _ANSWERS)
+        replies, measured = materialize_measured(replies, "answers", nonzero=F.sum("nonzero"))
+        return replace(self, answers=self.answers.union(replies), exchanges=number + 1), measured["nonzero"] or 0

@@ -10,8 +10,9 @@ blocks of documents, and each block learns just the nodes that its own documents
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carparc.llm.arrays import hash_pairs, list_array, offsets_of, owners
-from carparc.llm.block_sums import Blocks, pack, unpack
+from carparc.llm.block_counts import Blocks, pack, unpack
 from carparc.llm.texts import Texts, text_slices
 
 _BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, words binary, tokens binary"
+_SURPRISES = "key long, count long, context_count long, after_suffix double"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
     "score double, mean_depth double"
@@ -34,22 +36,29 @@ _END = 0
 
 @dataclass(frozen=True)
 class _Level:
-    """A block's n-grams of one length: their sorted ``keys``, and for each position the ``slot`` of the one
-    that ends there, or -1. ``counts`` are those of the whole corpus, once known, with a last 0 for that -1."""
+    """A block's n-grams of one length.
+
+    Attributes:
+        keys: their distinct hashes, ascending.
+        slots: for each position, the index of the one that ends there, or -1.
+        totals: what ``Blocks.count`` has answered for the keys, if it has yet.
+    """
 
     keys: np.ndarray
     slots: np.ndarray
-    counts: np.ndarray | None
+    totals: np.ndarray | None
 
-    def count(self, positions: np.ndarray | slice) -> np.ndarray:
-        return self.counts[self.slots[positions]]
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """Each slot's count in the corpus, with a last 0 for the slot -1."""
+        return np.append(np.abs(self.totals), 0)
 
 
-@dataclass(frozen=True)
-class _Surprises:
-    """The ``positions`` whose word follows its context significantly more often than it follows the suffix."""
+class _Surprises(NamedTuple):
+    """The n-grams whose last word follows their context significantly more often than it follows its suffix."""
 
-    positions: np.ndarray
+    slot: np.ndarray
+    context: np.ndarray
     count: np.ndarray
     context_count: np.ndarray
     after_suffix: np.ndarray
@@ -60,7 +69,7 @@ class SuffixTree:
     """The parameters of the tree, and the steps by which tasks grow and use it.
 
     Attributes:
-        max_depth: the longest context, in words.
+        max_depth: the longest context, in words; at least 1.
         min_count: how often a word must follow a context to be tested. Rarer ones are left to the suffix.
         min_g: the G statistic from which a word is significantly likelier after a context than after its suffix.
         min_divergence: the Kullback-Leibler divergence from its suffix, in nats, at which a context is retained.
@@ -95,89 +104,66 @@ class SuffixTree:
 
         An n-gram can only be frequent if both its shorter parts are, so no other is ever counted.
         """
-        counts = [np.append(answer, 0) for answer in answers] + [None]
-        words, tokens = unpack(block["words"][0].as_py(), np.uint64), unpack(block["tokens"][0].as_py(), np.int64)
-        levels = [_Level(words, tokens, counts[0])]
-        while len(levels) <= self.max_depth and (shorter := levels[-1]).counts is not None:
+        totals, words = [*answers, None], unpack(block["words"][0].as_py(), np.uint64)
+        tokens = unpack(block["tokens"][0].as_py(), np.int64).astype(np.int32)
+        levels = [_Level(words, tokens, totals[0])]
+        while len(levels) <= self.max_depth and (shorter := levels[-1]).totals is not None:
             frequent = (shorter.counts >= self.min_count)[shorter.slots]
             is_context = frequent if len(levels) == 1 else frequent & (tokens != _END)
             ends = np.flatnonzero(is_context[:-1] & frequent[1:]) + 1
             slots = np.full(len(tokens), -1, np.int32)
             hashes = hash_pairs(shorter.keys[shorter.slots[ends - 1]], words[tokens[ends]])
             keys, slots[ends] = np.unique(hashes, return_inverse=True)
-            levels.append(_Level(keys, slots, counts[len(levels)]))
+            levels.append(_Level(keys, slots, totals[len(levels)]))
         return levels
 
     def count_next_level(self, block: pa.Table, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The block's n-grams of the next length, and how often each occurs in its training documents."""
         level = self._levels(block, answers)[-1]
         slots = level.slots[_is_training(block)]
-        return level.keys, np.bincount(slots[slots >= 0], minlength=len(level.keys))[None]
-
-    def frequent_counts(self, totals: np.ndarray) -> np.ndarray:
-        """Counts, with 0 for those too low to matter."""
-        return np.where(totals[0] >= self.min_count, totals[0], 0)
+        return level.keys, np.bincount(slots[slots >= 0], minlength=len(level.keys))
 
     def _surprises(self, levels: list[_Level], depth: int, train_tokens: int) -> _Surprises:
-        ngrams, shorter = levels[depth], levels[depth - 1]
-        at = np.flatnonzero((ngrams.counts > 0)[ngrams.slots])
-        count, context_count = ngrams.count(at), shorter.count(at - 1)
+        ngrams, shorter, shortest = levels[depth], levels[depth - 1], levels[depth - 2]
+        positions = np.empty(len(ngrams.counts), np.int32)
+        positions[ngrams.slots] = np.arange(len(ngrams.slots), dtype=np.int32)
+        slot = np.flatnonzero(ngrams.counts)
+        at = positions[slot]
+        context = shorter.slots[at - 1]
+        count, context_count = ngrams.counts[slot], shorter.counts[context]
         p = count / context_count
-        q = shorter.count(at) / (levels[depth - 2].count(at - 1) if depth > 1 else train_tokens)
+        q = shorter.counts[shorter.slots[at]] / (shortest.counts[shortest.slots[at - 1]] if depth > 1 else train_tokens)
         g = 2 * context_count * (_entropy_term(p, q) + _entropy_term(1 - p, 1 - q))
         passed = (p > q) & (g >= self.min_g)
-        return _Surprises(at[passed], count[passed], context_count[passed], q[passed])
+        return _Surprises(*(values[passed] for values in (slot, context, count, context_count, q)))
 
-    def _contexts(self, levels: list[_Level]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The sorted keys of the frequent contexts of all depths, and for each level's slots their index or -1."""
-        frequent = [level.counts[:-1] >= self.min_count for level in levels[:-1]]
-        keys = np.sort(np.concatenate([level.keys[chosen] for level, chosen in zip(levels, frequent)]))
-        indexes = [np.where(chosen, np.searchsorted(keys, level.keys), -1) for level, chosen in zip(levels, frequent)]
-        return keys, [np.append(index, -1) for index in indexes]
-
-    def weigh_contexts(
-        self, train_tokens: int, block: pa.Table, answers: list[np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """This block's part of the sums over each context's surprising words, which its test needs.
-
-        A word that follows a context c times in the corpus adds a cth of its terms at each of those places.
-        """
-        levels, is_training = self._levels(block, answers), _is_training(block)
-        keys, indexes = self._contexts(levels)
-        sums = np.zeros((4, len(keys)))
-        for depth, (level, index) in enumerate(zip(levels, indexes), 1):
+    def report_surprises(self, train_tokens: int, block: pa.Table, answers: list[np.ndarray]) -> pa.Table:
+        """The surprising n-grams for which this block speaks, so that each is reported once."""
+        levels, reports = self._levels(block, answers), []
+        for depth in range(1, len(levels)):
             found = self._surprises(levels, depth, train_tokens)
-            p, q = found.count / found.context_count, found.after_suffix
-            contexts, share = index[level.slots[found.positions - 1]], is_training[found.positions] / found.count
-            terms = (p, q, _entropy_term(p, q), p - self.discount / found.context_count)
-            sums += [np.bincount(contexts, share * term, len(keys)) for term in terms]
-        return keys, sums
-
-    def mass_if_retained(self, totals: np.ndarray) -> np.ndarray:
-        """The probability that each context gives out itself, or 0 if it diverges too little from its suffix.
-
-        The divergence is taken over the surprising words one by one, and over all other words together.
-        """
-        p, q, divergence, own_mass = totals
-        return np.where(divergence + _entropy_term(1 - p, 1 - q) >= self.min_divergence, own_mass, 0)
+            report = pa.table({"key": levels[depth - 1].keys[found.context].view(np.int64), **found._asdict()})
+            reports.append(report.drop_columns(["slot", "context"]).filter(levels[depth].totals[found.slot] < 0))
+        return pa.concat_tables(reports)
 
     def score_block(
         self, train_tokens: int, vocabulary_size: int, block: pa.Table, answers: list[np.ndarray]
     ) -> pa.Table:
         """Walk from the root to each position's longest retained context, refining its word's probability."""
-        levels, own_masses = self._levels(block, answers), np.append(answers[-1], 0)
-        counts, symbols = levels[0].count(slice(None)), vocabulary_size + 1
-        spread = self.discount * vocabulary_size / symbols
-        probabilities = (np.maximum(counts - self.discount, 0) + spread) / train_tokens if train_tokens else counts + 1
-        depths = np.zeros(len(counts), np.int8)
-        for depth, (level, index) in enumerate(zip(levels, self._contexts(levels)[1]), 1):
-            own_mass = np.append(0, own_masses[index[level.slots[:-1]]])
+        levels, symbols = self._levels(block, answers), vocabulary_size + 1
+        counts, tokens = levels[0].counts, levels[0].slots
+        discounted = np.maximum(counts - self.discount, 0) + self.discount * vocabulary_size / symbols
+        probabilities = (discounted / train_tokens)[tokens] if train_tokens else np.ones(len(tokens))
+        depths = np.zeros(len(tokens), np.int8)
+        for depth, (contexts, ngrams, own_counts) in enumerate(zip(levels, levels[1:], answers[len(levels) :]), 1):
+            # What each context gives out itself, in all and to each word. The rest follows its suffix.
+            given, given_to = np.zeros(len(contexts.counts)), np.zeros(len(ngrams.counts))
+            given[contexts.counts > 0] = own_counts.view(np.float64) / contexts.counts[contexts.counts > 0]
             found = self._surprises(levels, depth, train_tokens)
-            retained = own_mass > 0
-            probabilities *= 1 - own_mass
-            own = (found.count - self.discount) / found.context_count
-            probabilities[found.positions] += retained[found.positions] * own
-            depths[retained] = depth
+            given_to[found.slot] = (given[found.context] > 0) * (found.count - self.discount) / found.context_count
+            probabilities[1:] *= (1 - given)[contexts.slots[:-1]]
+            probabilities += given_to[ngrams.slots]
+            depths[1:][(given > 0)[contexts.slots[:-1]]] = depth
 
         lengths = block["lengths"][0].values.to_numpy()
 
@@ -188,9 +174,9 @@ class SuffixTree:
             "doc_id": block["doc_ids"][0].values,
             "held_out": ~block["training"][0].values.to_numpy(zero_copy_only=False),
             "n_tokens": lengths,
-            "n_known": per_text(counts > 0, np.int64),
+            "n_known": per_text((counts > 0)[tokens], np.int64),
             "train_tokens": np.full(len(lengths), train_tokens),
-            "base_score": per_text(np.log10((counts + 1) / (train_tokens + symbols))),
+            "base_score": per_text(np.log10((counts + 1) / (train_tokens + symbols))[tokens]),
             "score": per_text(np.log10(probabilities)),
             "mean_depth": per_text(depths) / lengths,
         }
@@ -214,16 +200,28 @@ def score_by_suffix_tree(docs: DataFrame, training: Column, tree: SuffixTree = S
     blocks = Blocks.store(marked.mapInArrow(tree.cut_into_blocks, _BLOCKS))
     sizes = blocks.rows.select(F.inline(F.arrays_zip("training", "lengths"))).groupBy("training").sum("lengths")
     tokens = dict(sizes.collect())
-    shards = max(
-        math.ceil(sum(tokens.values()) / tree.block_tokens), 2 * docs.sparkSession.sparkContext.defaultParallelism
-    )
+    train_tokens, cores = tokens.get(True, 0), docs.sparkSession.sparkContext.defaultParallelism
+    blocks = replace(blocks, shards=max(math.ceil(sum(tokens.values()) / tree.block_tokens), 2 * cores))
+
+    for min_count in [1, *[tree.min_count] * tree.max_depth]:
+        blocks = blocks.count(tree.count_next_level, min_count)
+    nodes = _retained_contexts(blocks.map(partial(tree.report_surprises, train_tokens), _SURPRISES), tree)
+    score = partial(tree.score_block, train_tokens, blocks.reached(topic=0))
+    return blocks.notify(nodes, counts=tree.max_depth).map(score, _SCORES)
 
-    blocks, vocabulary_size = blocks.exchange(tree.count_next_level, lambda totals: totals[0], shards)
-    for _ in range(tree.max_depth):
-        blocks, _ = blocks.exchange(tree.count_next_level, tree.frequent_counts, shards)
-    train_tokens = tokens.get(True, 0)
-    blocks, _ = blocks.exchange(partial(tree.weigh_contexts, train_tokens), tree.mass_if_retained, shards)
-    return blocks.map(partial(tree.score_block, train_tokens, vocabulary_size), _SCORES)
+
+def _retained_contexts(surprises: DataFrame, tree: SuffixTree) -> DataFrame:
+    """The ``key`` of each context that diverges enough from its suffix, and as ``value`` the count that it keeps.
+
+    The divergence is taken over the surprising words one by one, and over all other words together.
+    """
+    p, q = F.col("count") / F.col("context_count"), F.col("after_suffix")
+    other_p, other_q = (F.greatest(1 - F.sum(share), F.lit(1e-300)) for share in (p, q))
+    contexts = surprises.groupBy("key").agg(
+        (F.sum(p * F.log(p / q)) + other_p * F.log(other_p / other_q)).alias("divergence"),
+        F.sum(F.col("count") - float(tree.discount)).alias("value"),
+    )
+    return contexts.where(F.col("divergence") >= tree.min_divergence).drop("divergence")
 
 
 def _block(documents: list[pa.RecordBatch], tokens: list[np.ndarray]) -> pa.RecordBatch:

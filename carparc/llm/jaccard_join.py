@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carparc.llm.arrays import hash_pairs, list_array, offsets_of, places, scramble
+from carparc.llm.arrays import hash_pairs, list_array, offsets_of, scramble
 from carparc.llm.columns import column, unused_name, with_text_columns
 from carparc.llm.texts import Texts
 from carparc.operators.graphs import connected_components
@@ -100,7 +100,7 @@ class JaccardJoin:
         ngram = self.ngram
 
         def band_hashes(batch: pa.Array) -> dict[str, pa.Array]:
-            owner, hashes = _ngrams(Texts(batch), ngram)
+            owner, hashes = Texts(batch).shingles(ngram)
             values, firsts = hashes.astype(np.uint32) | np.uint32(1), offsets_of(np.bincount(owner))[:-1]
             minima = np.array([np.minimum.reduceat(values * multiplier, firsts) for multiplier in multipliers])
             buckets = np.arange(bands)[:, None]
@@ -205,22 +205,10 @@ def _one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     return ranked.where(F.col(rank) == 1).drop(rank)
 
 
-def _ngrams(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every n-gram, text by text. Each text has at least one."""
-    firsts, hashes = texts.ngrams(size)
-    is_short = texts.n_words < size
-    short, in_short = np.flatnonzero(is_short), is_short[texts.word_texts]
-    whole = np.zeros(len(texts), np.uint64)
-    np.add.at(whole, texts.word_texts[in_short], hash_pairs(places(texts.n_words[short]), texts.word_hashes[in_short]))
-    owner = texts.word_texts[firsts]
-    at = np.searchsorted(owner, short)
-    return np.insert(owner, at, short), np.insert(hashes, at, whole[short])
-
-
 def _links(tile: pa.Table, ngram: int, threshold: float) -> _Links:
     """The linked rows of a tile whose residents come first. They meet each other in their first batch only."""
     n_residents = np.count_nonzero(tile["resident"].to_numpy())
-    sizes, common = _intersections(*_ngrams(Texts(tile["text"]), ngram), n_residents)
+    sizes, common = _intersections(*Texts(tile["text"]).shingles(ngram), n_residents)
     similarity = common / (sizes[:n_residents, None] + sizes - common)
     first, second = np.nonzero(similarity >= threshold)
     new = second >= n_residents if tile["batch"][0].as_py() else second > first

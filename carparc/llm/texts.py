@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carparc.llm.arrays import hash_pairs, hash_spans, offsets_of, owners, true_runs
+from carparc.llm.arrays import hash_pairs, hash_spans, offsets_of, owners, places, true_runs
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -97,3 +97,14 @@ class Texts:
             hashes = hash_pairs(hashes, self.word_hashes[step : step + count])
         firsts = np.flatnonzero(self.word_texts[:count] == self.word_texts[size - 1 :])
         return firsts, hashes[firsts]
+
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every n-gram, text by text. A shorter text has one, of all its words."""
+        firsts, hashes = self.ngrams(size)
+        is_short = self.n_words < size
+        short, in_short = np.flatnonzero(is_short), is_short[self.word_texts]
+        whole = np.zeros(len(self), np.uint64)
+        np.add.at(whole, self.word_texts[in_short], hash_pairs(places(self.n_words[short]), self.word_hashes[in_short]))
+        owner = self.word_texts[firsts]
+        at = np.searchsorted(owner, short)
+        return np.insert(owner, at, short), np.insert(hashes, at, whole[short])

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carparc.llm.arrays import hash_pairs, places, true_runs
+from carparc.llm.arrays import hash_pairs, offsets_of, places, true_runs
 from carparc.llm.columns import with_text_columns
 from carparc.llm.fitting import Calibration, fit_calibration
 from carparc.llm.sampling import bounded_sample
 from carparc.llm.texts import Texts, text_slices
+from carparc.operators.ordering import first_per_group
 from carparc.operators.scratch import materialize, scratch_scope
 
 CLASSES = ("ordinary", "toxic")
@@ -108,7 +109,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents for whose ``doc_id`` the ``labels`` give a ``toxic`` of 0 or 1.
 
-    Each class contributes the distinct texts of a seeded sample of at most ``max_documents`` labels and
+    Each class contributes a seeded sample, without copies, of at most ``max_documents`` labels and
     ``max_bytes`` of text, which bounds the model. Calibration restores the classes' true shares. A document
     with conflicting labels is toxic. Unless both classes have text, every text gets the labels' toxic share.
     """
@@ -119,7 +120,7 @@ def fit_toxicity_model(
         labelled = np.array(verdicts.agg(*[F.count_if(label == value) for value in (0, 1)]).first())
         chosen = bounded_sample(verdicts, F.xxhash64(F.lit(seed), "doc_id"), max_documents, stratum=label)
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-        texts = materialize(texts.distinct(), "labelled-texts")
+        texts = materialize(_without_copies(texts), "labelled-texts")
         texts = bounded_sample(texts, F.xxhash64(F.lit(seed), "text"), max_bytes, F.octet_length("text"), label)
 
         classes = _class_models(*_count_expressions(texts))
@@ -133,6 +134,17 @@ def fit_toxicity_model(
     return ToxicityModel(classes, fit_calibration(ratios, toxic == 1, (labelled / sampled)[toxic]))
 
 
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """One text per class and MinHash value, so that a flood of near copies cannot sway the calibration."""
+
+    def min_hashes(batch: pa.Array) -> dict[str, np.ndarray]:
+        owner, hashes = Texts(batch).shingles(5)
+        return {"min_hash": np.minimum.reduceat(hashes, offsets_of(np.bincount(owner))[:-1]).view(np.int64)}
+
+    hashed = with_text_columns(texts, min_hashes, "min_hash long")
+    return first_per_group(hashed, ["toxic", "min_hash"], ["text"]).drop("min_hash")
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each pair of words once per text, with the word before it."""
     for batch in batches:

@@ -28,6 +28,16 @@ class Candidate(NamedTuple):
     after: str
 
 
+class Activations(NamedTuple):
+    """What each layer made of some windows, from the output back to the input."""
+
+    logits: np.ndarray
+    pooled: np.ndarray
+    averaging: np.ndarray
+    active: np.ndarray
+    patches: np.ndarray
+
+
 @dataclass(frozen=True)
 class CharacterNetwork:
     """Character embeddings, one convolution with ReLU, pooling and a linear output.
@@ -67,19 +77,21 @@ class CharacterNetwork:
             return np.empty(0)
         codes, counts = to_windows(candidates)
         parts = np.split(codes, range(_WINDOWS_AT_ONCE, len(codes), _WINDOWS_AT_ONCE))
-        return np.maximum.reduceat(np.concatenate([self._forward(part)[0] for part in parts]), offsets_of(counts)[:-1])
+        by_window = np.concatenate([self.forward(part).logits for part in parts])
+        return np.maximum.reduceat(by_window, offsets_of(counts)[:-1])
 
-    def _forward(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    def forward(self, codes: np.ndarray) -> Activations:
+        """Run windows through all layers."""
         patches = self.embeddings[sliding_window_view(codes, _KERNEL, axis=1)].reshape(-1, _KERNEL * _EMBEDDING)
         active = np.maximum(patches @ self.kernels + self.kernel_biases, 0).reshape(len(codes), -1, _FILTERS)
         inside = codes[:, _KERNEL // 2 : -(_KERNEL // 2), None] >= 128
         averaging = (inside / np.maximum(inside.sum(axis=1, keepdims=True), 1)).astype(active.dtype)
         pooled = np.hstack([active.max(axis=1), (active * averaging).sum(axis=1)])
-        return pooled @ self.output + self.output_bias, pooled, averaging, active, patches
+        return Activations(pooled @ self.output + self.output_bias, pooled, averaging, active, patches)
 
     def gradients(self, codes: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
         """The gradients of the windows' mean cross-entropy."""
-        logits, pooled, averaging, active, patches = self._forward(codes)
+        logits, pooled, averaging, active, patches = self.forward(codes)
         errors = (sigmoid(logits) - targets) / len(codes)
         by_maximum, by_mean = np.split(errors[:, None] * self.output, 2, axis=1)
         by_active = averaging * by_mean[:, None, :]

@@ -55,6 +55,11 @@ def landed_value(field: Column, plain: Column | bool = False) -> Column:
     return null_if_empty(F.when(F.lit(plain), F.trim(field)).otherwise(strip_white_space(unquote(field))))
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line that was cut at its line feed, without the rest of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def opens_quote(line: Column) -> Column:
     """Whether a line, read as the start of a record, ends inside a quoted field."""
     return line.rlike(_OPENS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carparc.operators.scratch import materialize
 from carparc.schemas import MONTH
 from carparc.sources.dump_files import list_dump_files
-from carparc.sources.dump_lines import FILE, records_from_lines
+from carparc.sources.dump_lines import FILE, quote_effect, records_from_lines
 
 CHUNK_BYTES = 64 * 1024
 
@@ -24,18 +24,13 @@ _CHUNK_SCHEMA = "part_id bigint, mes_referencia string, file_name string, lines_
 
 
 def read_dump_archives(
-    spark: SparkSession,
-    folder: str,
-    months: Sequence[str] | None = None,
-    line_end: str = "\n",
-    chunk_bytes: int = CHUNK_BYTES,
+    spark: SparkSession, folder: str, months: Sequence[str] | None = None, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """The records of the archives in a folder, laid out like a folder of dump files.
 
     Each archive holds one text file, whose name becomes ``file_name`` and must differ within a month.
     All archives are unpacked before this returns, so an unreadable one fails before anything is loaded.
     """
-    separator = line_end.encode()
 
     # The task's helpers are local, so that executors need not have this package installed.
     def open_archive(path: str) -> pa.NativeFile:
@@ -46,7 +41,7 @@ def read_dump_archives(
     def chunks_of_whole_lines(member: zipfile.ZipExtFile) -> Iterator[bytes]:
         unfinished = b""
         while more := member.read(max(chunk_bytes, len(unfinished))):
-            finished, found, unfinished = (unfinished + more).rpartition(separator)
+            finished, found, unfinished = (unfinished + more).rpartition(b"\n")
             if found:
                 yield finished
         if unfinished:
@@ -60,7 +55,7 @@ def read_dump_archives(
             lines_before = 0
             for chunk in chunks_of_whole_lines(archive.open(names[0])):
                 yield {"file_name": names[0], "lines_before": lines_before, "chunk": chunk}
-                lines_before += chunk.count(separator) + 1
+                lines_before += chunk.count(b"\n") + 1
 
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row for batch in batches for row in batch.to_pylist()):
@@ -74,11 +69,12 @@ def read_dump_archives(
     one_per_task = archives.repartitionByRange(max(len(archives.inputFiles()), 1), "path")
     chunks = materialize(one_per_task.mapInArrow(unpack_all, _CHUNK_SCHEMA), "chunks")
     parts = chunks.where("lines_before = 0").select("part_id", *FILE, F.lit("").alias("part_name"))
-    return records_from_lines(_lines_of(chunks, line_end), parts, line_end)
+    return records_from_lines(_lines_of(chunks), parts)
 
 
-def _lines_of(chunks: DataFrame, line_end: str) -> DataFrame:
+def _lines_of(chunks: DataFrame) -> DataFrame:
     """The lines of all chunks. Their ids run through the whole member, which is thus a single split."""
-    texts = F.split(F.col("chunk").cast("string"), line_end)
+    texts = F.split(F.col("chunk").cast("string"), "\n")
     lines = chunks.select("part_id", "lines_before", F.posexplode(texts).alias("index", "text"))
-    return lines.selectExpr("part_id", "0L AS offset", "lines_before + index AS line_id", "text")
+    lines = lines.selectExpr("part_id", "0L AS offset", "lines_before + index AS line_id", "text")
+    return lines.withColumn("effect", quote_effect(F.col("text")))

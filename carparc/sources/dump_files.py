@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carparc.operators.scratch import materialize
 from carparc.schemas import MONTH
-from carparc.sources.dump_lines import FILE, LINES_PER_BLOCK, records_from_lines
+from carparc.sources.dump_lines import FILE, LINES_PER_BLOCK, quote_effect, records_from_lines
 from carparc.sources.files import read_delivered_files
 
 
@@ -48,27 +48,24 @@ def list_dump_files(spark: SparkSession, folder: str, months: Sequence[str] | No
 
 
 def read_dump_files(
-    spark: SparkSession,
-    folder: str,
-    months: Sequence[str] | None = None,
-    line_end: str = "\n",
-    lines_per_block: int = LINES_PER_BLOCK,
+    spark: SparkSession, folder: str, months: Sequence[str] | None = None, lines_per_block: int = LINES_PER_BLOCK
 ) -> DataFrame:
     """The records of the dump files of the given months, or of all. Large files are read in parallel."""
     parts = list_dump_files(spark, folder, months).withColumnRenamed("path", "part_name")
     lines = _of_months(
-        read_delivered_files(spark, folder, "text", lineSep=line_end),
+        read_delivered_files(spark, folder, "text", lineSep="\n"),
         months,
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("text"),
+        quote_effect(F.col("value")).alias("effect"),
     )
     # The ids count up without gaps within a split. They are stored, so every later pass sees the same.
     stored = materialize(lines.drop(*FILE).withColumn("line_id", F.monotonically_increasing_id()), "lines")
-    return records_from_lines(stored, parts, line_end, lines_per_block)
+    return records_from_lines(stored, parts, lines_per_block)
 
 
-def write_dump_files(records: DataFrame, folder: str, line_end: str = "\n") -> None:
+def write_dump_files(records: DataFrame, folder: str) -> None:
     """Write records into the new ``folder`` as dump files, header first. A large file gets several parts."""
     order = [*FILE, "record_no"]
     in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select(*FILE, "raw_text").write.partitionBy(*FILE).text(str(folder), lineSep=line_end)
+    in_order.select(*FILE, "raw_text").write.partitionBy(*FILE).text(str(folder))

@@ -1,125 +1,181 @@
 """From the lines of dump files to numbered records, without reading any file in a single task.
 
 A quoted field may hold line breaks, so a line alone does not show whether it starts a record. Spark's
-``multiLine`` option answers that by giving each file to one task. Here the lines stay where they are:
-only the numbers of lines that hold a quote are shuffled, to work out which lines belong together.
+``multiLine`` option answers that by giving each file to one task. Here the lines stay where they are. Each
+block of lines is reduced to what it does to an open quote, and a pass over those summaries tells every block
+the state in which it starts. Only the numbers of lines with a quote are shuffled, and the text of joined lines.
 
 Lines are joined when they add up to a soundly quoted record. A quote that is never closed properly
-spoils just its own line, instead of swallowing the records after it.
+spoils just its own line, instead of swallowing the records after it. A record ends with LF or CRLF.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carparc.functions.delimited import closes_quote, keeps_quote_open, opens_quote
+from carparc.functions.delimited import closes_quote, keeps_quote_open, opens_quote, without_carriage_return
 from carparc.operators.lookups import broadcast_if_small, with_columns_once
 from carparc.schemas import MONTH
 
 FILE = (MONTH, "file_name")
 LINES_PER_BLOCK = 8192
 
+_BLOCK = ["file_id", "block"]
+# Within a block, lines are flagged by the bits of longs.
+_LINES_PER_MASK = 64
 
-def records_from_lines(
-    lines: DataFrame, parts: DataFrame, line_end: str = "\n", lines_per_block: int = LINES_PER_BLOCK
-) -> DataFrame:
+
+def quote_effect(line: Column) -> Column:
+    """Whether a line ``opens`` a quote or ``closes`` one, and whether an open one ``stays_open``. Null without any."""
+    text = without_carriage_return(line)
+    effects = {"opens": opens_quote(text), "closes": closes_quote(text), "stays_open": keeps_quote_open(text)}
+    return F.when(line.contains('"'), F.struct(*[effect.alias(name) for name, effect in effects.items()]))
+
+
+def records_from_lines(lines: DataFrame, parts: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Turn lines into the records of their files: ``file_name``, month, ``record_no`` and ``raw_text``.
 
     Args:
-        lines: each line's ``text``, the ``part_id`` and byte ``offset`` of the split that it was read
-            from, and a ``line_id`` that counts up without gaps within that split. They are read
-            several times, so they must come from storage.
+        lines: each line's ``text`` up to its line feed, its ``quote_effect`` as ``effect``, the ``part_id``
+            and byte ``offset`` of the split that it was read from, and a ``line_id`` that counts up without
+            gaps within that split. They are read several times, so they must come from storage.
         parts: one row per ``part_id``, with the month and ``file_name`` of the file that it is a part
             of, and the ``part_name`` that orders a file's parts.
     """
-    line_no, block = F.col("line_no"), F.expr(f"line_no DIV {lines_per_block}")
-    lines = (
-        lines.join(broadcast_if_small(_splits(lines, parts)), ["part_id", "offset"])
-        .withColumn("line_no", F.col("line_id") + F.col("shift"))
-        .withColumn("block", block)
+    splits = broadcast_if_small(_splits(lines, parts))
+    lines = lines.join(splits, ["part_id", "offset"]).withColumn("line_no", F.col("line_id") + F.col("shift"))
+    lines = lines.withColumn("block", F.expr(f"line_no DIV {lines_per_block}"))
+    blocks = splits.select("file_id", _blocks_between("first_line", "last_line", lines_per_block))
+    index = _block_index(blocks, _multi_line_records(lines), lines_per_block)
+
+    mask, bit = _place_in_block(lines_per_block)
+    flags = F.get("masks", mask)
+    continued_so_far = flags["continued_before"] + F.bit_count(flags["continued"].bitwiseAND(_bits_up_to(bit)))
+    numbered = lines.join(broadcast_if_small(index), _BLOCK).select(
+        "file_name",
+        MONTH,
+        (F.col("line_no") - F.col("continued_before") - F.zeroifnull(continued_so_far)).alias("record_no"),
+        "line_no",
+        "text",
+        F.getbit(flags["joined"], bit).eqNullSafe(1).alias("is_joined"),
     )
-    index = _block_index(lines.select("file_id", "block").distinct(), _joined_lines(lines).withColumn("block", block))
-    indexed = lines.join(broadcast_if_small(index), ["file_id", "block"])
-
-    record_no = line_no - F.col("continued_before") - _count_up_to(F.col("continued"), line_no)
-    is_joined = F.array_contains("joined", line_no)
-    one_line = with_columns_once(indexed.where(~is_joined), record_no=record_no)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text"))).getField("text")
-    several_lines = (
-        with_columns_once(indexed.where(is_joined), record_no=record_no)
-        .groupBy(*FILE, "record_no")
-        .agg(F.array_join(in_order, line_end).alias("raw_text"))
-    )
-    return one_line.select("file_name", MONTH, "record_no", F.col("text").alias("raw_text")).unionByName(several_lines)
+    joined = F.array_join(in_order, "\n").alias("text")
+    several_lines = numbered.where("is_joined").groupBy(*FILE, "record_no").agg(joined)
+    records = numbered.where("NOT is_joined").drop("line_no", "is_joined").unionByName(several_lines)
+    return records.select("file_name", MONTH, "record_no", without_carriage_return(F.col("text")).alias("raw_text"))
+
+
+def _blocks_between(first_line: str, last_line: str, lines_per_block: int) -> Column:
+    return F.expr(f"explode(sequence({first_line} DIV {lines_per_block}, {last_line} DIV {lines_per_block})) AS block")
+
+
+def _place_in_block(lines_per_block: int) -> tuple[Column, Column]:
+    """The mask that stands for a line, and the bit in it."""
+    place = f"int(line_no % {lines_per_block})"
+    return F.expr(f"int({place} DIV {_LINES_PER_MASK})"), F.expr(f"{place} % {_LINES_PER_MASK}")
+
+
+def _bits_up_to(bit: Column) -> Column:
+    return F.bitwise_not(F.call_function("shiftleft", F.lit(-2).cast("long"), bit))
 
 
 def _splits(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """Per split: its file, also as a numeric ``file_id``, and the ``shift`` from its ids to line numbers."""
+    """Per split: its file, also as a numeric ``file_id``, its lines, and the ``shift`` from ids to their numbers."""
     file = Window.partitionBy(*FILE)
-    lines_so_far = F.sum("line_count").over(file.orderBy(F.length("part_name"), "part_name", "part_id", "offset"))
+    last_line = F.sum("line_count").over(file.orderBy(F.length("part_name"), "part_name", "part_id", "offset"))
     return (
         lines.groupBy("part_id", "offset")
         .agg(F.count("*").alias("line_count"), F.max("line_id").alias("last_id"))
         .join(parts, "part_id")
-        .withColumns({"file_id": F.min("part_id").over(file), "shift": lines_so_far - F.col("last_id")})
-        .select("part_id", "offset", "file_id", *FILE, "shift")
+        .withColumns({"file_id": F.min("part_id").over(file), "last_line": last_line})
+        .withColumns({"first_line": F.expr("last_line - line_count + 1"), "shift": F.expr("last_line - last_id")})
+        .select("part_id", "offset", "file_id", *FILE, "first_line", "last_line", "shift")
     )
 
 
-def _count_up_to(numbers: Column, limit: Column) -> Column:
-    """How many of the numbers are at most ``limit``. A lambda here would end whole-stage code generation."""
-    return F.array_position(F.sort_array(F.array_append(numbers, limit + 1)), limit + 1) - 1
-
+def _with_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Follow the quote along steps that either put ``value`` in place of the state (``sets``) or flip it by that.
 
-def _stretches(lines: DataFrame) -> DataFrame:
-    """The lines that can open or end a quote, cut into stretches that can be read on their own.
-
-    No quote is open after such a line unless it opens one, so that is where stretches end. The
-    unfinished stretches at the edges of the blocks, a few lines each, share the null stretch.
+    After each step a quote is ``open`` if none was at the start. Unless that is ``settled``, which it is
+    from the first step that sets it, the opposite holds if one was.
     """
-    text = F.col("text")
-    effects = {"opens": opens_quote(text), "closes": closes_quote(text), "stays_open": keeps_quote_open(text)}
-    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    cut = F.max(F.when(~F.col("opens"), F.col("line_no")))
-    previous_cut = cut.over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    last_cut = cut.over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        with_columns_once(lines.where(text.contains('"')), **effects)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    value, flips = F.col("value").cast("int"), F.col("flips")
+    forgotten = F.last(F.when(F.col("sets"), flips - value), ignorenulls=True).over(so_far)
+    counted = steps.withColumn("flips", F.sum(value).over(so_far))
+    return counted.withColumns({"open": (flips - F.zeroifnull(forgotten)) % 2 == 1, "settled": forgotten.isNotNull()})
+
+
+def _multi_line_records(lines: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of every record that has several."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    # A line such as `";2010;1` closes a quote if one is open, and otherwise opens one. Any other sets the state.
+    marks = (
+        with_columns_once(lines.select(*_BLOCK, "line_no", "effect").dropna(), effect=F.col("effect"))
+        .select(*_BLOCK, "line_no", "effect.*")
         .where("opens OR NOT stays_open")
-        .select("file_id", "line_no", *effects, F.when(F.col("line_no") <= last_cut, previous_cut).alias("stretch"))
+        .withColumns({"sets": F.expr("NOT (opens AND closes)"), "value": F.col("opens")})
     )
 
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Every line of a record that has several, with the record's ``first_line``."""
-    in_order = Window.partitionBy("file_id", "stretch").orderBy("line_no")
-    opens, closes, turn = F.col("opens"), F.col("closes"), F.col("turn")
-
-    # A line such as `";2010;1` closes a quote if one is open, and otherwise opens one. Any other line
-    # leaves a known state, from which on the state alternates with each line of that kind.
-    known_state = F.last(F.when(~(opens & closes), turn + opens.cast("int")), ignorenulls=True).over(in_order)
-    open_after, open_before = F.col("open_after"), F.col("open_before")
-    starts_record = open_after & ~(open_before & F.col("stays_open"))
-    return (
-        _stretches(lines)
-        .withColumn("turn", F.row_number().over(in_order))
-        .withColumn("open_after", (turn + F.zeroifnull(known_state)) % 2 == 1)
-        .withColumn("open_before", F.lag(open_after, default=False).over(in_order))
-        .withColumn("first_line", F.max(F.when(starts_record, F.col("line_no"))).over(in_order))
-        .where(open_before & closes)
-        .select("file_id", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
+    def reading(entered_open: bool) -> Column:
+        """Whether a line ends a record, and where in the block the latest began, if the block is entered so."""
+        is_open = F.col("open") != (F.lit(entered_open) & ~F.col("settled"))
+        was_open = F.lag(is_open, default=entered_open).over(in_block)
+        begins = F.when(is_open & ~(was_open & F.col("stays_open")), F.col("line_no"))
+        return F.struct((was_open & F.col("closes")).alias("ends"), F.max(begins).over(in_block).alias("began"))
+
+    readings = _with_states(marks, in_block).withColumns({"if_closed": reading(False), "if_open": reading(True)})
+    summaries = readings.groupBy(*_BLOCK).agg(
+        F.bool_or("settled").alias("sets"),
+        F.max_by("open", "line_no").alias("value"),
+        *[F.max(f"{case}.began").alias(case) for case in ("if_closed", "if_open")],
     )
+    by_block = Window.partitionBy("file_id").orderBy("block")
+    actual = F.when(F.col("entered_open"), F.col("if_open")).otherwise(F.col("if_closed"))
+    began_earlier = F.max(actual).over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    entries = _with_states(summaries, by_block).withColumn("entered_open", F.lag("open").over(by_block))
+    entries = entries.select(*_BLOCK, "entered_open", began_earlier.alias("began_earlier"))
+    first_line = F.coalesce(actual["began"], "began_earlier").alias("first_line")
+    endings = readings.join(entries, _BLOCK).where(actual["ends"])
+    return endings.select("file_id", first_line, F.col("line_no").alias("last_line"))
 
 
-def _block_index(blocks: DataFrame, joined_lines: DataFrame) -> DataFrame:
-    """Per block: its joined lines, those that continue a record, and how many did so in earlier blocks."""
-    line_no = F.col("line_no")
-    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        blocks.unionByName(joined_lines, allowMissingColumns=True)
-        .groupBy("file_id", "block")
+def _block_index(blocks: DataFrame, records: DataFrame, lines_per_block: int) -> DataFrame:
+    """Per block: how many earlier lines continued a record, and the ``masks`` that flag its own such lines.
+
+    A mask has the bits of its ``joined`` lines, those of the ``continued`` ones among them, and the number
+    ``continued_before`` it in the block. A long record is cut at the blocks before its lines are listed.
+    """
+    mask, bit = _place_in_block(lines_per_block)
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    start = F.col("block") * lines_per_block
+    own_lines = F.sequence(F.greatest("first_line", start), F.least("last_line", start + lines_per_block - 1))
+    flagged = (
+        records.select("*", _blocks_between("first_line", "last_line", lines_per_block))
+        .unionByName(blocks, allowMissingColumns=True)
+        .repartition(*_BLOCK)
+        .withColumn("line_no", F.explode_outer(F.when(F.isnotnull("first_line"), own_lines)))
+        .groupBy(*_BLOCK, mask.alias("mask"))
         .agg(
-            F.collect_list(line_no).alias("joined"),
-            F.collect_list(F.when(line_no > F.col("first_line"), line_no)).alias("continued"),
+            F.bit_or(flag).alias("joined"),
+            F.bit_or(F.when(F.expr("line_no > first_line"), flag).otherwise(0)).alias("continued"),
         )
-        .withColumn("continued_before", F.zeroifnull(F.sum(F.array_size("continued")).over(earlier)))
+    )
+    in_use = F.when(F.isnotnull("mask"), F.struct("mask", "joined", "continued"))
+    per_block = flagged.groupBy(*_BLOCK).agg(
+        F.collect_list(in_use).alias("in_use"), F.sum(F.bit_count("continued")).alias("continued")
+    )
+
+    def filled(number: Column) -> Column:
+        own = F.get(F.filter("in_use", lambda each: each["mask"] == number), 0)
+        earlier = F.filter("in_use", lambda each: each["mask"] < number)["continued"]
+        before = F.aggregate(earlier, F.lit(0), lambda count, bits: count + F.bit_count(bits)).alias("continued_before")
+        return F.struct(own["joined"].alias("joined"), own["continued"].alias("continued"), before)
+
+    every_mask = F.sequence(F.lit(0), F.lit((lines_per_block - 1) // _LINES_PER_MASK))
+    earlier_blocks = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return per_block.select(
+        *_BLOCK,
+        F.when(F.array_size("in_use") > 0, F.transform(every_mask, filled)).alias("masks"),
+        F.zeroifnull(F.sum("continued").over(earlier_blocks)).alias("continued_before"),
     )

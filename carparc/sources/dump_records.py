@@ -67,6 +67,16 @@ def rejected_records(data: DataFrame) -> DataFrame:
     return data.where(~is_well_formed()).select("file_name", "record_no", MONTH, "raw_text", reason, field_count)
 
 
+def swallowed_lines() -> Column:
+    """On records: how many of several lines are well-formed records by themselves.
+
+    Any at all suggests that two stray quotes have met, and made one record of everything between them.
+    """
+    text = F.col("raw_text")
+    sound = F.filter(F.split(text, "\r?\n"), lambda line: F.array_size(split_fields(line)) == len(DUMP_FIELDS))
+    return F.when(text.contains("\n"), F.array_size(sound)).otherwise(0)
+
+
 def file_layouts(records: DataFrame) -> DataFrame:
     """One row per file: where its header has the five fields, what else it has and what it lacks."""
     headers = records.where("record_no = 1").select("file_name", header_fields(F.col("raw_text")).alias("header"))

@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 
+from carparc.plans.fleet_loads import FLEET_LANDED, SWALLOWING_RECORDS, load_fleet
 from carparc.quality.dump_checks import profile_dump, profile_dump_files
 from carparc.sources.dump_archives import read_dump_archives
 from carparc.sources.dump_files import read_dump_files, write_dump_files
@@ -13,7 +14,8 @@ from carparc.sources.tables import read_table
 from tests.awkward_tables import DUMP_FILES, HEADER
 from tests.comparison import assert_same_table, input_rows, rows
 
-RECORDS = DUMP_FILES["may_1.TXT", "maio_2026"]
+# In a file, a carriage return at the end of a record is part of its line end.
+RECORDS = [record.removesuffix("\r") for record in DUMP_FILES["may_1.TXT", "maio_2026"]]
 
 
 def as_text(records, line_end="\n"):
@@ -63,7 +65,35 @@ def test_a_quoted_field_may_span_several_splits(spark, tmp_path, setting, line_e
     records = [HEADER, 'VZ;X;"' + f"plain line{line_end}" * 300 + '";2010;"1"', "VZ;X;LAST;2010;1"]
     (tmp_path / "fleet_maio_2026.TXT").write_bytes(as_text(records, line_end).removesuffix(line_end.encode()))
     setting("spark.sql.files.maxPartitionBytes", 500)
-    assert numbered_texts(read_dump_files(spark, tmp_path, line_end=line_end)) == numbered(records)
+    assert numbered_texts(read_dump_files(spark, tmp_path)) == numbered(records)
+
+
+def test_names_that_end_in_a_line_break_never_settle_the_quote_and_are_still_read(spark, tmp_path):
+    records = [HEADER, *[f'VZ;X;"NAME {number}\n";2010;1' for number in range(500)], *['"\n"'] * 301]
+    (tmp_path / "fleet_maio_2026.TXT").write_bytes(as_text(records))
+    assert numbered_texts(read_dump_files(spark, tmp_path, lines_per_block=131)) == numbered(records)
+
+
+def test_both_line_ends_load_alike_without_being_told_apart(spark, tmp_path, warehouse):
+    records = [HEADER, '"VZ";"X";"A/B";"2010";"1"', "VZ;X;A/B;2010;1"]
+    (tmp_path / "dumps").mkdir()
+    for name, line_end in (("unix", "\n"), ("windows", "\r\n")):
+        (tmp_path / "dumps" / f"{name}_maio_2026.TXT").write_bytes(as_text(records, line_end))
+    load_fleet(warehouse, read_dump_files(spark, tmp_path / "dumps"))
+    assert rows(warehouse.read(FLEET_LANDED)) == [("VZ", "X", "A/B", "2010", "1", "maio_2026")] * 4
+    assert not warehouse.exists(SWALLOWING_RECORDS)
+
+
+def test_two_stray_quotes_that_swallow_records_are_reported_until_they_are_mended(spark, tmp_path, warehouse, caplog):
+    harmless = 'VZ;X;"TWO\nLINES";2010;1'
+    dump = tmp_path / "fleet_maio_2026.TXT"
+    dump.write_bytes(as_text([HEADER, harmless, 'VZ;X;"OPEN', *["VZ;X;A/B;2010;1"] * 1000, 'VZ;X;ARO 15";2010;1']))
+    assert load_fleet(warehouse, read_dump_files(spark, dump)).rows == 2
+    assert rows(warehouse.read(SWALLOWING_RECORDS).select("record_no", "swallowed_lines")) == [(3, 1001)]
+    assert "1 records have swallowed lines" in caplog.text
+    dump.write_bytes(as_text([HEADER, harmless]))
+    load_fleet(warehouse, read_dump_files(spark, dump))
+    assert warehouse.read(SWALLOWING_RECORDS).isEmpty()
 
 
 def test_files_written_in_many_parts_read_back_exactly(spark, small_dir, tmp_path, setting):
@@ -92,7 +122,7 @@ def test_archives_are_unpacked_in_chunks_that_cut_through_characters(spark, tmp_
     folder = tmp_path / "with space" / "mes_referencia=maio_2026"
     folder.mkdir(parents=True)
     pack(folder / "download.zip", fleet=as_text(RECORDS, line_end))
-    records = read_dump_archives(spark, folder.parent, line_end=line_end, chunk_bytes=11)
+    records = read_dump_archives(spark, folder.parent, chunk_bytes=11)
     assert numbered_texts(records) == numbered(RECORDS)
     assert rows(records.select("file_name", "mes_referencia").distinct()) == [("fleet", "maio_2026")]
 

@@ -12,16 +12,17 @@ from carparc.matching import queries as matching
 from carparc.models import queries as models
 from carparc.plans import queries as plans
 from carparc.plans.fleet_loads import quarantine_records
-from carparc.plans.mart_builds import refresh_marts, run_mart_tests, stored_layers
-from carparc.plans.monthly import DUMP_SOURCES, STAGES, read_delivery, run_monthly_build
+from carparc.plans.mart_builds import RulesMismatch, refresh_marts, run_mart_tests, stored_layers, stored_rules
+from carparc.plans.monthly import DUMP_SOURCES, LOOKUPS, STAGES, read_delivery, reload_lookup, run_monthly_build
 from carparc.quality import queries as quality
 from carparc.quality.dump_checks import profile_dump_files
 from carparc.quality.mart_tests import MartTestResult
 from carparc.reports import queries as reports
-from carparc.rules import REVISED, STANDARD
+from carparc.rules import REVISED, STANDARD, Rules
 from carparc.session import get_spark
 from carparc.sources.dump_files import write_dump_files
 from carparc.sources.dump_records import sample_records
+from carparc.sources.files import Folder
 from carparc.sources.warehouse import Warehouse
 from carparc.streaming.jobs import STREAMS, start_job
 
@@ -54,7 +55,11 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return read_delivery(spark, options.source, options.dump, options.months, options.line_end)
+    return read_delivery(spark, options.source, options.dump, options.months)
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> Rules:
+    return RULES.get(options.rules) or stored_rules(Warehouse(spark, options.output))
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -65,10 +70,9 @@ def build(spark: SparkSession, options: argparse.Namespace) -> int:
         options.source,
         options.output,
         dump=options.dump,
-        line_end=options.line_end,
         by_header=options.by_header,
         keep_other_months=options.keep_other_months,
-        rules=RULES[options.rules],
+        rules=_rules(spark, options),
         retry_wait=options.retry_wait,
         stop_after=options.stop_after,
     )
@@ -78,11 +82,16 @@ def build(spark: SparkSession, options: argparse.Namespace) -> int:
 def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Land a new or corrected delivery, rebuild only its months in the marts and run the data tests."""
     warehouse = Warehouse(spark, options.output)
-    layers = stored_layers(warehouse, RULES[options.rules])
+    layers = stored_layers(warehouse, _rules(spark, options))
     refresh_marts(warehouse, _records(spark, options), layers.aliases, layers.catalog, layers.rules, options.by_header)
     return check(spark, options)
 
 
+def reload(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load only the edited alias list, or only the catalog, then update both marts and run the data tests."""
+    return _show_tests(reload_lookup(spark, options.lookup, options.source, options.output), options.rows)
+
+
 def quarantine(spark: SparkSession, options: argparse.Namespace) -> int:
     """Store the records of a delivery that a load drops, and count them by file and reason."""
     rejected = quarantine_records(Warehouse(spark, options.output), _records(spark, options))
@@ -93,14 +102,14 @@ def quarantine(spark: SparkSession, options: argparse.Namespace) -> int:
 def stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Keep a table current from the Parquet files that arrive in a folder."""
     warehouse, lookups = Warehouse(spark, options.output), options.lookups or options.output
-    job = start_job(options.name, options.inbox, warehouse, lookups, RULES[options.rules], options.interval)
+    job = start_job(options.name, options.inbox, warehouse, lookups, _rules(spark, options), options.interval)
     job.awaitTermination()
     return 0
 
 
 def profile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Describe dump files before they are loaded."""
-    found = profile_dump_files(spark, options.folder, options.months, options.line_end)
+    found = profile_dump_files(spark, options.folder, options.months)
     found.sizes.orderBy("file_name").show(options.rows, truncate=False)
     return _deliver(found.sections.orderBy("file_name", "section", "n"), options)
 
@@ -108,14 +117,14 @@ def profile(spark: SparkSession, options: argparse.Namespace) -> int:
 def sample(spark: SparkSession, options: argparse.Namespace) -> int:
     """Cut every Nth record of the dump into the source's sample folder."""
     chosen = sample_records(_records(spark, options), options.one_in)
-    write_dump_files(chosen, f"{options.source}/sample", options.line_end)
+    (Folder(spark, options.source) / "sample").publish_version(lambda path: write_dump_files(chosen, path))
     return 0
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the data tests on the stored marts."""
     warehouse = Warehouse(spark, options.output)
-    return _show_tests(run_mart_tests(warehouse, stored_layers(warehouse).months, RULES[options.rules]), options.rows)
+    return _show_tests(run_mart_tests(warehouse, stored_layers(warehouse).months, _rules(spark, options)), options.rows)
 
 
 def superseded(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -132,7 +141,7 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.output)
     for table in warehouse.tables():
         warehouse.read(table).createOrReplaceTempView(table)
-    stored_layers(warehouse, RULES[options.rules]).create_views()
+    stored_layers(warehouse, _rules(spark, options)).create_views()
     return _deliver(spark.sql(options.statement), options)
 
 
@@ -147,11 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     shown, saved, ruled, delivered, chosen, stored = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     shown.add_argument("--rows", type=int, default=50, help="how many rows to print")
     saved.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
-    ruled.add_argument("--rules", choices=RULES, default="standard")
+    ruled.add_argument("--rules", choices=RULES, help="default: those of the stored marts, or else standard")
     delivered.add_argument("--months", nargs="+", metavar="LABEL", help="such as abril_2026; default: all")
-    delivered.add_argument(
-        "--crlf", dest="line_end", action="store_const", const="\r\n", default="\n", help="lines end as on Windows"
-    )
     chosen.add_argument("source", help="the folder with the delivered files")
     chosen.add_argument("--dump", choices=DUMP_SOURCES, default="dumps", help="the subfolder to read the dump from")
     stored.add_argument("output", help="the folder with the tables")
@@ -170,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--stop-after", choices=STAGES)
     for loading in (monthly, command(refresh, chosen, stored, delivered, ruled, shown)):
         loading.add_argument("--by-header", action="store_true", help="find the dump's columns by their names")
+    reloading = command(reload, shown)
+    reloading.add_argument("lookup", choices=LOOKUPS)
+    reloading.add_argument("source", help="the folder with the delivered files")
+    reloading.add_argument("output", help="the folder with the tables")
     command(quarantine, chosen, stored, delivered, shown)
     command(profile, delivered, shown, saved).add_argument("folder", help="a dump file, or a folder of them")
     command(sample, chosen, delivered).add_argument("--one-in", type=int, default=300, metavar="N")
@@ -198,8 +208,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("carparc").setLevel(logging.INFO)
     try:
         return options.run(get_spark(), options)
-    except FileNotFoundError as missing:
-        log.error("%s", missing)
+    except (FileNotFoundError, RulesMismatch) as refusal:
+        log.error("%s", refusal)
     except Exception:
         log.exception("%s has failed", options.run.__name__)
     return 2

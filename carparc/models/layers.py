@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carparc.models.catalog import model_specs, stage_catalog
-from carparc.models.fleet import car_rows, in_scope_rows, match_fleet, staged_rows
+from carparc.models.fleet import car_rows, in_scope_rows, match_fleet, staged_rows, with_typed_values
 from carparc.models.marts import CONSOLIDATED_MART, MUNICIPALITY_MART, consolidated_mart, municipality_mart
 from carparc.models.names import match_names, name_counts
 from carparc.rules import STANDARD, Rules
@@ -91,11 +91,15 @@ class Layers:
         return consolidated_mart(self.cars, self.specs)
 
     def create_views(self) -> None:
-        """Offer the layers that are not stored to SQL in this session."""
-        self.staged_fleet.createOrReplaceTempView("staged_fleet")
+        """Offer the layers that are not stored to SQL in this session.
+
+        The views resolve names row by row. So they cost nothing until used, and a filter on the month prunes them.
+        """
+        matched = with_typed_values(self.match(self.fleet), self.rules)
+        staged_rows(matched).createOrReplaceTempView("staged_fleet")
         self.staged_catalog.createOrReplaceTempView("staged_catalog")
         self.specs.createOrReplaceTempView("model_specs")
-        self.in_scope.createOrReplaceTempView("fleet_in_scope")
+        in_scope_rows(matched).createOrReplaceTempView("fleet_in_scope")
 
 
 def _read_mart(spark: SparkSession, data_dir: str, mart: str, derive: Callable[[Layers], DataFrame]) -> DataFrame:

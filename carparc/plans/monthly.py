@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from carparc.operators.scratch import scratch_scope
 from carparc.plans.catalog_loads import load_aliases, load_catalog
 from carparc.plans.fleet_loads import load_fleet
-from carparc.plans.mart_builds import MART_TEST_FAILURES, MART_TEST_REPORT, build_marts, run_mart_tests, stored_layers
+from carparc.plans.mart_builds import stored_layers, stored_rules, stored_test_result, update_mart_tests, update_marts
 from carparc.plans.run_log import RunLog
 from carparc.quality.mart_tests import MartTestResult
 from carparc.rules import STANDARD, Rules
@@ -29,10 +29,11 @@ from carparc.sources.aliases import read_alias_csv
 from carparc.sources.catalog import read_catalog_files
 from carparc.sources.dump_archives import read_dump_archives
 from carparc.sources.dump_files import read_dump_files
-from carparc.sources.files import read_delivered_files
+from carparc.sources.files import Folder, read_delivered_files
 from carparc.sources.warehouse import Warehouse
 
 DUMP_SOURCES = ("dumps", "archives", "sample")
+LOOKUPS = ("aliases", "catalog")
 
 # The tasks of one stage run side by side. A stage starts when all earlier ones have succeeded.
 STAGES = {
@@ -52,12 +53,18 @@ class BuildResult:
     tests: MartTestResult | None
 
 
-def read_delivery(
-    spark: SparkSession, source_dir: str, dump: str, months: Sequence[str] | None = None, line_end: str = "\n"
-) -> DataFrame:
-    """The records in one of a source folder's ``DUMP_SOURCES``."""
+def read_delivery(spark: SparkSession, source_dir: str, dump: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The records in one of a source folder's ``DUMP_SOURCES``. Of several samples, the latest counts."""
+    folder = Folder(spark, source_dir) / dump
     read = read_dump_archives if dump == "archives" else read_dump_files
-    return read(spark, f"{source_dir}/{dump}", months, line_end)
+    return read(spark, (folder.latest_version() if dump == "sample" else folder).path, months)
+
+
+def _load_lookup(warehouse: Warehouse, source_dir: str, lookup: str) -> None:
+    if lookup == "aliases":
+        load_aliases(warehouse, read_alias_csv(warehouse.spark, f"{source_dir}/aliases.csv"))
+    else:
+        load_catalog(warehouse, read_catalog_files(warehouse.spark, f"{source_dir}/catalog"))
 
 
 def run_monthly_build(
@@ -67,7 +74,6 @@ def run_monthly_build(
     output_dir: str,
     *,
     dump: str = "dumps",
-    line_end: str = "\n",
     by_header: bool = False,
     keep_other_months: bool = False,
     rules: Rules = STANDARD,
@@ -84,6 +90,7 @@ def run_monthly_build(
         dump: which of ``DUMP_SOURCES`` to read; "sample" makes a trial run.
         by_header: find the dump's columns by their names, so that a changed layout loads too.
         keep_other_months: keep months that were landed earlier, instead of replacing the landing table.
+            They are built and tested again only if the alias list, the catalog or the rules have changed.
         retry_wait: seconds between the attempts at a failing task.
         stop_after: one of ``STAGES``, to end early, for instance to look at the landing tables first.
     """
@@ -95,22 +102,17 @@ def run_monthly_build(
 
     def land_fleet() -> None:
         with scratch_scope(spark):
-            records = read_delivery(spark, source_dir, dump, months, line_end)
+            records = read_delivery(spark, source_dir, dump, months)
             load_fleet(warehouse, records, by_header=by_header, keep_other_months=keep_other_months)
 
-    def build_marts_and_views() -> None:
-        layers = stored_layers(warehouse, rules)
-        layers.create_views()
-        build_marts(warehouse, layers)
-
     tasks = {
         "load_fleet": land_fleet,
-        "load_catalog": lambda: load_catalog(warehouse, read_catalog_files(spark, f"{source_dir}/catalog")),
-        "load_aliases": lambda: load_aliases(warehouse, read_alias_csv(spark, f"{source_dir}/aliases.csv")),
-        "build_marts": build_marts_and_views,
-        "test_marts": lambda: run_mart_tests(warehouse, stored_layers(warehouse).months, rules),
+        "load_catalog": lambda: _load_lookup(warehouse, source_dir, "catalog"),
+        "load_aliases": lambda: _load_lookup(warehouse, source_dir, "aliases"),
+        "build_marts": lambda: update_marts(warehouse, rules),
+        "test_marts": lambda: update_mart_tests(warehouse),
     }
-    parameters = (months and sorted(months), dump, line_end, by_header, keep_other_months, rules)
+    parameters = (months and sorted(months), dump, by_header, keep_other_months, rules)
     run_log = RunLog(warehouse.root / "runs", _fingerprint(spark, source_dir, parameters))
 
     @inheritable_thread_target(spark)
@@ -124,11 +126,24 @@ def run_monthly_build(
         if stage == stop_after:
             return BuildResult(warehouse, tuple(tasks_run), None)
 
-    if "build_marts" not in tasks_run:
-        stored_layers(warehouse, rules).create_views()
+    stored_layers(warehouse, rules).create_views()
     run_log.finish()
-    tests = MartTestResult(warehouse.read(MART_TEST_REPORT), warehouse.read(MART_TEST_FAILURES))
-    return BuildResult(warehouse, tuple(tasks_run), tests)
+    return BuildResult(warehouse, tuple(tasks_run), stored_test_result(warehouse))
+
+
+def reload_lookup(spark: SparkSession, lookup: str, source_dir: str, output_dir: str) -> MartTestResult:
+    """Replace just the alias list or the catalog, bring both marts up to date under their rules, and test them.
+
+    This is the routine upkeep after an alias was edited. The dump is not read and the landed fleet is not
+    written. A reload that changes nothing rebuilds nothing, and one that was interrupted is simply run again.
+    """
+    if lookup not in LOOKUPS:
+        raise ValueError(f"lookup must be one of {', '.join(LOOKUPS)}")
+    warehouse = Warehouse(spark, output_dir)
+    _load_lookup(warehouse, source_dir, lookup)
+    update_marts(warehouse, stored_rules(warehouse))
+    update_mart_tests(warehouse)
+    return stored_test_result(warehouse)
 
 
 def _fingerprint(spark: SparkSession, source_dir: str, parameters: tuple) -> str:

@@ -87,10 +87,11 @@ def sample_fleet_dump(
 ) -> DataFrame:
     """Write every Nth record of the dump as sample files for trial runs, and return those records.
 
-    Headers and malformed records are kept, so that a trial meets the same dirt as the real run.
+    Headers and malformed records are kept, so that a trial meets the same dirt as the real run. Each
+    run publishes the next numbered folder under ``sample``.
     """
     sample = sample_records(read_table(spark, data_dir, "dump_records"), one_in)
-    write_dump_files(sample, Warehouse(spark, output_dir).path("sample"))
+    (Warehouse(spark, output_dir).root / "sample").publish_version(lambda path: write_dump_files(sample, path))
     return sample
 
 

@@ -71,6 +71,15 @@ class Rules:
     coverage_floor_pct: int = 70
     strict_coverage: bool = False
 
+    @classmethod
+    def from_json(cls, fields: dict) -> "Rules":
+        """The rules whose fields were stored as JSON, which has lists in place of tuples."""
+
+        def frozen(value):
+            return tuple(map(frozen, value)) if isinstance(value, list) else value
+
+        return cls(**{name: frozen(value) for name, value in fields.items()})
+
 
 STANDARD = Rules()
 

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -59,6 +59,22 @@ class Folder:
         if self.exists(new_name) or not self._file_system.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(f"cannot publish {self.path}/{new_name}: another writer came first")
 
+    def versions(self) -> list[str]:
+        """The names of the versions that were published in this folder, oldest first."""
+        return [name for name in self.names() if name.isdigit()]
+
+    def publish_version(self, write: Callable[[str], object]) -> "Folder":
+        """Let ``write`` fill a new path, and then make that the next numbered version. Earlier ones stay."""
+        draft = f"draft-{uuid.uuid4().hex}"
+        write(f"{self.path}/{draft}")
+        self.rename(draft, name := f"{int(max(self.versions(), default=0)) + 1:06d}")
+        return self / name
+
+    def latest_version(self) -> "Folder":
+        """The version that was published last, or this folder itself if it has none."""
+        versions = self.versions()
+        return self / versions[-1] if versions else self
+
     def new_scratch_folder(self) -> "Folder":
         """Make a folder with a fresh name in this one. It goes when the application ends."""
         name = f"carparc-{uuid.uuid4().hex}"

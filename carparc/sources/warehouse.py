@@ -13,6 +13,7 @@ import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -63,7 +64,7 @@ class Warehouse:
         schema, folders = StructType.fromJson(version["schema"]), version["folders"]
         if months is not None:
             self._require_months(table, folders)
-            folders = {month: folders[month] for month in months if month in folders}
+            folders = _of_months(folders, months)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [self.path(f"{table}/{folder}") for folder in folders.values()]
@@ -71,44 +72,72 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(*paths)
         reader = self.spark.read.schema(StructType([*schema, StructField("write", StringType())]))
         partitioned = reader.option("basePath", self.path(f"{table}/data")).parquet(*paths)
-        return partitioned.withColumn(MONTH, _decoded_month()).select(schema.names)
+        rows = partitioned.withColumn(MONTH, _decoded_month())
+        if len(set(map(_month_of, folders.values()))) < len(folders):
+            amount = version["notes"]["summed"]
+            rows = rows.groupBy(*[name for name in schema.names if name != amount]).agg(F.sum(amount).alias(amount))
+        return rows.select(schema.names)
 
-    def replace(self, table: str, rows: DataFrame, by_month: bool = False) -> Written:
-        """Replace the whole table. One kept ``by_month`` can later be read and replaced month by month."""
+    def replace(self, table: str, rows: DataFrame, by_month: bool = False, **notes: Any) -> Written:
+        """Replace the whole table. One kept ``by_month`` can later be read and replaced month by month.
+
+        ``notes`` say how the rows came about, and are published together with them.
+        """
         folders, written = self._write(table, rows, by_month)
-        self._publish(table, rows.schema, folders)
+        self._publish(table, rows.schema, folders, notes)
         return written
 
-    def store(self, table: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
+    def store(self, table: str, rows: DataFrame, by_month: bool = False, **notes: Any) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self.replace(table, rows, by_month)
+        self.replace(table, rows, by_month, **notes)
         return self.read(table)
 
-    def replace_months(
-        self, table: str, rows: DataFrame, months: Iterable[str] = (), batch: int | None = None
-    ) -> Written:
+    def replace_months(self, table: str, rows: DataFrame, months: Iterable[str] = (), **notes: Any) -> Written:
         """Replace the months that occur in ``rows``, and empty any others among ``months``.
 
-        Files of the remaining months are not touched. A stream passes the number of its ``batch``,
-        which is published together with the rows.
+        Files of the remaining months are not touched, nor are notes other than the given ones.
         """
         before = self._current(table).get("folders", {})
         self._require_months(table, before)
-        kept = {month: before[month] for month in sorted(before.keys() - set(months))}
         folders, written = self._write(table, rows, by_month=True)
-        self._publish(table, rows.schema, kept | folders, batch)
+        kept = _of_months(before, set(map(_month_of, before.values())) - {*months, *folders})
+        self._publish(table, rows.schema, kept | folders, self.notes(table) | notes)
+        return written
+
+    def add_sums(self, table: str, sums: DataFrame, amount: str, batch: int, **notes: Any) -> Written:
+        """Add a stream's batch to the column ``amount`` of a table that is kept by month, and rewrite nothing.
+
+        The other columns are the key, and ``sums`` has one row for each. So has the table when it is read.
+        """
+        before = self._current(table).get("folders", {})
+        self._require_months(table, before)
+        folders, written = self._write(table, sums, by_month=True)
+        added = {folder: folder for folder in folders.values()}
+        notes = self.notes(table) | notes | {"summed": amount, "batch": batch}
+        self._publish(table, sums.schema, before | added, notes)
         return written
 
     def append(self, table: str, rows: DataFrame, batch: int) -> Written:
         """Add a stream's batch to a table that is not kept by month. A replayed batch replaces its own rows."""
         (folder,), written = self._write(table, rows, by_month=False)
         added = {f"batch {batch}": folder} if written.rows else {}
-        self._publish(table, rows.schema, self._current(table).get("folders", {}) | added, batch)
+        self._publish(table, rows.schema, self._current(table).get("folders", {}) | added, {"batch": batch})
         return written
 
+    def notes(self, table: str) -> dict[str, Any]:
+        """What was noted with the table's current rows."""
+        return self._current(table).get("notes", {})
+
     def last_batch(self, table: str) -> int | None:
-        """The stream batch that wrote the table's current version, if any."""
-        return self._current(table).get("batch")
+        """The last stream batch that the table has taken in, if any."""
+        return self.notes(table).get("batch")
+
+    def month_folders(self, table: str) -> dict[str, list[str]]:
+        """The folders that hold each month of a table that is kept by month. They change whenever its rows do."""
+        by_month: dict[str, list[str]] = {}
+        for folder in self._current(table).get("folders", {}).values():
+            by_month.setdefault(_month_of(folder), []).append(folder)
+        return by_month
 
     def superseded_folders(self, table: str) -> list[str]:
         """Folders of replaced or failed writes, which may be expired once no job reads them any more."""
@@ -136,9 +165,9 @@ class Warehouse:
         folders = {_month_of(name): f"{folder}/{name}" for name in target.names()}
         return folders, Written(observation.get["rows"], tuple(folders))
 
-    def _publish(self, table: str, schema: StructType, folders: dict[str, str], batch: int | None = None) -> None:
+    def _publish(self, table: str, schema: StructType, folders: dict[str, str], notes: dict[str, Any]) -> None:
         number = self._current(table).get("number", 0) + 1
-        version = {"number": number, "schema": schema.jsonValue(), "folders": folders, "batch": batch}
+        version = {"number": number, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
         self._versions(table).publish_json(f"{number:09d}.json", version)
         log.info("published version %d of %s", number, table)
 
@@ -152,9 +181,14 @@ def _is_by_month(folders: dict[str, str]) -> bool:
     return all(f"/{MONTH}=" in folder for folder in folders.values())
 
 
-def _month_of(folder_name: str) -> str:
+def _of_months(folders: dict[str, str], months: Iterable[str]) -> dict[str, str]:
+    wanted = set(months)
+    return {name: folder for name, folder in folders.items() if _month_of(folder) in wanted}
+
+
+def _month_of(folder: str) -> str:
     """Undo Spark's escaping of a partition folder, then the URL encoding that keeps any label path-safe."""
-    value = folder_name.removeprefix(f"{MONTH}=")
+    value = folder.rpartition("/")[2].removeprefix(f"{MONTH}=")
     return "" if value == _EMPTY_PARTITION else unquote_plus(unquote(value))
 
 

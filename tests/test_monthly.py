@@ -9,8 +9,8 @@ import pytest
 from carparc import cli
 from carparc.models.marts import CONSOLIDATED_MART, MUNICIPALITY_MART
 from carparc.plans import monthly
-from carparc.plans.fleet_loads import DUMP_QUARANTINE
-from carparc.plans.mart_builds import run_mart_tests, stored_layers
+from carparc.plans.fleet_loads import DUMP_QUARANTINE, FLEET_LANDED
+from carparc.plans.mart_builds import MART_TEST_REPORT, run_mart_tests, stored_layers
 from carparc.plans.monthly import run_monthly_build
 from carparc.plans.run_log import RunLog
 from carparc.rules import REVISED
@@ -72,10 +72,37 @@ def test_a_run_builds_both_marts_tests_them_and_offers_views(spark, build, wareh
 
 
 def test_a_later_month_can_be_added_from_an_archive_and_a_failed_test_withdraws_nothing(build, warehouse):
+    def may_files():
+        tables = (MUNICIPALITY_MART, CONSOLIDATED_MART, MART_TEST_REPORT)
+        return [warehouse.month_folders(table)["maio_2026"] for table in tables]
+
     build()
+    before = may_files()
     result = build(["junho_2026"], dump="archives", keep_other_months=True)
+    assert may_files() == before and result.tests.report.count() == 20
     assert result.tests.failed_tests == ["consolidated.power_range"]
     assert rows(warehouse.read(CONSOLIDATED_MART)) == [MAY, JUNE]
+    assert build().tests.passed and rows(warehouse.read(CONSOLIDATED_MART)) == [MAY]
+
+
+def test_an_edited_lookup_rebuilds_the_marts_under_their_own_rules_without_the_dump(build, source, warehouse, caplog):
+    build(rules=REVISED)
+    landed, places = warehouse.month_folders(FLEET_LANDED), [str(source), warehouse.root.path]
+    (source / "dumps" / "fleet_maio_2026.TXT").write_text(HEADER, "utf-8")
+    assert cli.main(["refresh", *places, "--rules", "standard"]) == 2 and "follow other rules" in caplog.text
+
+    # Only the revised rules normalise a target, so under the standard ones this alias would lead nowhere.
+    (source / "aliases.csv").write_text("marca_bruta,marca_padrao\nAV,Arvo\n")
+    assert cli.main(["reload", "aliases", *places]) == 0
+    assert rows(warehouse.read(MUNICIPALITY_MART).select("uf", "qtd_veiculos")) == [("VZ", 7)]
+    built = warehouse.month_folders(CONSOLIDATED_MART)
+    assert cli.main(["reload", "aliases", *places]) == 0 and warehouse.month_folders(CONSOLIDATED_MART) == built
+
+    pull = source / "catalog" / "pull.json"
+    pull.write_text(pull.read_text().replace("Flex", "").replace("Gasolina", ""))
+    assert cli.main(["reload", "catalog", *places]) == 1
+    assert rows(warehouse.read(CONSOLIDATED_MART)) == [("ARVO", "LUMO", 2010, 7, "1.0; 1.6", None, 85.5, "maio_2026")]
+    assert warehouse.month_folders(FLEET_LANDED) == landed
 
 
 def test_a_run_stopped_after_every_stage_does_each_task_once(build, warehouse):
@@ -87,7 +114,7 @@ def test_a_run_stopped_after_every_stage_does_each_task_once(build, warehouse):
 
 
 def test_a_crash_between_the_marts_is_retried_twice_and_then_resumed(build, warehouse, monkeypatch):
-    attempts, store = [], Warehouse.store
+    attempts, store = [], Warehouse.replace_months
 
     def crash_on_consolidated(self, table, *arguments, **options):
         if table == CONSOLIDATED_MART:
@@ -96,7 +123,7 @@ def test_a_crash_between_the_marts_is_retried_twice_and_then_resumed(build, ware
         return store(self, table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
-        patch.setattr(Warehouse, "store", crash_on_consolidated)
+        patch.setattr(Warehouse, "replace_months", crash_on_consolidated)
         build()
     assert len(attempts) == 3 and not warehouse.exists(CONSOLIDATED_MART)
     assert build().tasks_run == ("build_marts", "test_marts")

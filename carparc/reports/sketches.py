@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from carparc.functions.numbers import parse_quantity
 from carparc.models.names import split_names, with_model_key
 from carparc.operators.lookups import with_columns_once
+from carparc.operators.ordering import running_totals
+from carparc.operators.scratch import materialize
 from carparc.rules import STANDARD, Rules
 from carparc.schemas import MODEL, MONTH, PLACE
 
@@ -55,16 +57,19 @@ def model_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def quantity_quantiles(fleet: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per state and month, the median, 90th and 99th percentile of the reported quantities above zero."""
+def quantity_quantiles(fleet: DataFrame) -> DataFrame:
+    """Per state and month, the median, 90th and 99th percentile of the reported quantities above zero.
+
+    Quantities repeat so much that their histogram is as small as a sketch, and it gives exact answers.
+    """
     quantities = with_columns_once(fleet, quantity=parse_quantity(F.col("qtd_veiculos"))).where("quantity > 0")
-    percents = (50, 90, 99)
-    summary = quantities.groupBy(MONTH, "uf").agg(
-        F.count("*").alias("row_count"),
+    histogram = materialize(quantities.groupBy(MONTH, "uf", "quantity").count(), "quantities")
+    cumulative = running_totals(histogram, [MONTH, "uf"], ["quantity"], reached=F.col("count"))
+    return cumulative.groupBy(MONTH, "uf").agg(
+        F.sum("count").alias("row_count"),
         F.max("quantity").alias("max_quantity"),
-        F.percentile_approx("quantity", [p / 100 for p in percents], math.ceil(1 / rank_error)).alias("quantiles"),
+        *[F.expr(f"min(quantity) FILTER (WHERE 100 * reached >= {p} * reached_total) AS p{p}") for p in (50, 90, 99)],
     )
-    return summary.withColumns({f"p{p}": F.get("quantiles", i) for i, p in enumerate(percents)}).drop("quantiles")
 
 
 def heavy_models(

@@ -7,6 +7,7 @@ from carparc.matching.queries import approx_similar_names
 from carparc.models.sql import KEYED_NAMES, MUNICIPALITY_MART, NAME_OUTCOMES, NORMALIZED_NAMES
 from carparc.quality.sql import TYPED_FLEET
 from carparc.reports import queries, sketches
+from tests import awkward_tables
 from tests.comparison import rows, sql_rows
 
 
@@ -54,6 +55,12 @@ def test_quantity_quantiles(spark, any_dir):
             assert first <= last and first - slack <= fraction * count <= last + slack
 
 
+def test_quantiles_of_quantities_that_no_double_can_hold(spark, tmp_path):
+    fleet = [("VZ", "PORTO", "X", "2010", str(quantity), "m") for quantity in (*[1] * 5, *[7] * 4, 2**53 + 3)]
+    found = queries.approx_quantity_quantiles(spark, awkward_tables.write(tmp_path, fleet_landed=fleet))
+    assert rows(found) == [("m", "VZ", 10, 2**53 + 3, 1, 7, 2**53 + 3)]
+
+
 def test_heavy_models(spark, any_dir):
     keyed = f"fleet_landed JOIN ({KEYED_NAMES}) USING (marca_modelo)"
     items = f"SELECT mes_referencia, marca_bruta, modelo_base FROM {keyed}"

@@ -121,7 +121,8 @@ def municipality_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that a municipality sent twice or cut short, each with the month that can stand in.
 
-    One row per faulty place and month; ``repaired_municipality_mart`` acts on them.
+    One row per faulty place and month; ``repaired_municipality_mart`` acts on them. In very small
+    deliveries the same signs can be chance, so those are only ``suspected``.
     """
     return volumes.delivery_faults(read_table(spark, data_dir, "fleet_landed"))
 
@@ -132,8 +133,7 @@ def repaired_municipality_mart(spark: SparkSession, data_dir: str, output_dir: s
     Mended rows name their ``fault``. Trends read from this table do not mistake a bad delivery for a change.
     """
     layers = Layers.read(spark, data_dir)
-    mart = materialize(layers.municipality_mart, "municipality")
-    repaired = volumes.repair_mart(mart, volumes.delivery_faults(layers.fleet))
+    repaired = volumes.repaired_mart(layers.matched_fleet, volumes.delivery_faults(layers.fleet))
     return Warehouse(spark, output_dir).store("repaired_municipality_mart", repaired, by_month=True)
 
 

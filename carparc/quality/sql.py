@@ -171,28 +171,39 @@ FROM ({PLACE_MONTHS}) WHERE median_rows >= 10 AND row_count NOT BETWEEN median_r
 DELIVERY_FAULTS = f"""
 WITH doubled AS (
     SELECT [uf, municipio, mes_referencia] AS delivery FROM (SELECT *, count(*) AS n FROM fleet_landed GROUP BY ALL)
-    GROUP BY ALL HAVING bool_and(n % 2 = 0) AND sum(n) >= 10
+    GROUP BY ALL HAVING 2 * sum(n // 2) >= sum(ceil(n / 2))
 ),
 judged AS (
-    SELECT *, {month_start("mes_referencia")} AS month_start, if(delivery IS NULL, 1, 2) AS copies,
-           median_rows >= 10 AND row_count / copies < median_rows / 2 AS is_short
+    SELECT *, {month_start("mes_referencia")} AS month_start,
+           if(delivery IS NOT NULL AND row_count >= 10, 2, 1) AS copies,
+           median_rows >= 10 AND row_count / copies < median_rows / 2 AS is_short,
+           CASE WHEN is_short THEN 'cut_short' WHEN copies = 2 THEN 'doubled'
+                WHEN delivery IS NOT NULL OR row_count < median_rows / 2 THEN 'suspected' END AS fault
     FROM ({PLACE_MONTHS}) LEFT JOIN doubled ON delivery IS NOT DISTINCT FROM [uf, municipio, mes_referencia]
 )
-SELECT f.uf, f.municipio, f.mes_referencia, if(f.is_short, 'cut_short', 'doubled') AS fault, f.row_count,
+SELECT f.uf, f.municipio, f.mes_referencia, f.fault, f.row_count,
        f.median_rows, arg_max(s.mes_referencia, s.month_start) AS source_month,
        arg_max(s.copies, s.month_start) AS copies
 FROM judged f LEFT JOIN judged s ON s.uf IS NOT DISTINCT FROM f.uf AND s.municipio IS NOT DISTINCT FROM f.municipio
      AND s.month_start <= f.month_start AND NOT s.is_short
-WHERE f.is_short OR f.copies = 2 GROUP BY ALL
+WHERE f.fault IS NOT NULL GROUP BY ALL
 """
 
 REPAIRED_MUNICIPALITY_MART = f"""
-WITH mart AS ({MUNICIPALITY_MART}), repairs AS (SELECT * FROM ({DELIVERY_FAULTS}) WHERE source_month IS NOT NULL)
-SELECT m.* REPLACE (qtd_veiculos // copies AS qtd_veiculos, r.mes_referencia AS mes_referencia), fault
-FROM mart m JOIN repairs r ON r.source_month = m.mes_referencia
-     AND r.uf IS NOT DISTINCT FROM m.uf AND r.municipio IS NOT DISTINCT FROM m.municipio
-UNION ALL
-SELECT m.*, NULL FROM mart m ANTI JOIN repairs r ON r.mes_referencia = m.mes_referencia
+WITH repairs AS (SELECT * FROM ({DELIVERY_FAULTS}) WHERE source_month IS NOT NULL),
+mended AS (
+    SELECT f.* REPLACE (r.mes_referencia AS mes_referencia)
+    FROM fleet_landed f JOIN repairs r ON r.source_month = f.mes_referencia
+         AND r.uf IS NOT DISTINCT FROM f.uf AND r.municipio IS NOT DISTINCT FROM f.municipio
+    QUALIFY (row_number() OVER (
+        PARTITION BY r.mes_referencia, f.uf, f.municipio, marca_modelo, ano_fabricacao, {quantity("qtd_veiculos")}
+    ) - 1) % copies = 0
+    UNION ALL
+    SELECT f.* FROM fleet_landed f ANTI JOIN repairs r ON r.mes_referencia = f.mes_referencia
+         AND r.uf IS NOT DISTINCT FROM f.uf AND r.municipio IS NOT DISTINCT FROM f.municipio
+)
+SELECT m.*, fault FROM (WITH fleet_landed AS (FROM mended) FROM ({MUNICIPALITY_MART})) m
+LEFT JOIN repairs r ON r.mes_referencia = m.mes_referencia
      AND r.uf IS NOT DISTINCT FROM m.uf AND r.municipio IS NOT DISTINCT FROM m.municipio
 """
 

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from carparc.functions.months import month_label
 from carparc.models.calendar import in_calendar, with_month_number
-from carparc.models.marts import MUNICIPALITY_COLUMNS
+from carparc.models.fleet import car_rows
+from carparc.models.marts import MUNICIPALITY_COLUMNS, vehicles_by
 from carparc.operators.lookups import broadcast_if_small, join_null_safe
-from carparc.schemas import MODEL_YEAR, MONTH, PLACE, PLACE_FINEST_FIRST
+from carparc.schemas import LANDED_KEY, MODEL_YEAR, MONTH, PLACE, PLACE_FINEST_FIRST
 
-# Below this many rows, a place's volume swings too much by chance to be judged.
+# Below this many rows, a place's volume swings too much by chance to be sure of a fault.
 MIN_ROWS = 10
 
 
-def _place_months(fleet: DataFrame, *measures: Column) -> DataFrame:
+def _place_months(sent: DataFrame) -> DataFrame:
     """Each place in every calendar month: its ``row_count``, 0 if it sent nothing, and its ``median_rows``."""
-    counts, months = in_calendar(fleet.groupBy(*PLACE, MONTH).agg(F.count("*").alias("row_count"), *measures))
+    counts, months = in_calendar(sent)
     every_month = counts.select(*PLACE).distinct().withColumn("month", F.explode(F.lit(months).cast("array<int>")))
     return (
         join_null_safe(every_month, counts, [*PLACE, "month"], "left")
@@ -29,7 +30,7 @@ def volume_alerts(fleet: DataFrame, min_rows: int = MIN_ROWS, low: float = 0.5,
     """Months in which a place sent far fewer or far more rows than it usually does, none included."""
     rows, usual = F.col("row_count"), F.col("median_rows")
     return (
-        _place_months(fleet)
+        _place_months(fleet.groupBy(*PLACE, MONTH).agg(F.count("*").alias("row_count")))
         .withColumn("alert", F.when(rows < low * usual, "low").when(rows > high * usual, "high"))
         .where((usual >= min_rows) & F.isnotnull("alert"))
         .select(*PLACE, MONTH, rows, usual, "alert")
@@ -39,38 +40,44 @@ def volume_alerts(fleet: DataFrame, min_rows: int = MIN_ROWS, low: float = 0.5,
 def delivery_faults(fleet: DataFrame, min_rows: int = MIN_ROWS, low: float = 0.5) -> DataFrame:
     """The months that a place sent ``doubled`` or ``cut_short``, and how to mend them.
 
-    The right counts are those of ``source_month`` divided by ``copies``. A doubled month is its own
-    source; one cut short takes the place's last full month, or null if there is none yet.
-
-    A month is doubled if each of its rows comes an even number of times. Then the rows' hashes cancel
-    out under exclusive or, which shows in one pass without comparing any rows.
+    A month is doubled if at least half of what it should hold came a second time, which is when two thirds of
+    its rows have an equal partner. The right rows are those of ``source_month``, of which one in ``copies``
+    equal ones counts. A doubled month is its own source; one cut short takes the place's last full month, or
+    null if there is none yet. With fewer than ``min_rows``, either sign may be chance and is only ``suspected``.
     """
-    values = [F.col(column) for column in ("marca_modelo", "ano_fabricacao", "qtd_veiculos")]
-    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
+    alike = fleet.groupBy(*LANDED_KEY, "qtd_veiculos").count()
+    sent = alike.groupBy(*PLACE, MONTH).agg(
+        F.sum("count").alias("row_count"), F.expr("sum(count - count % 2) AS paired_rows")
+    )
     rows, usual, copies = F.col("row_count"), F.col("median_rows"), F.col("copies")
-    is_short = (usual >= min_rows) & (rows / copies < low * usual)
+    looks_doubled, looks_short = 3 * F.col("paired_rows") >= 2 * rows, rows / copies < low * usual
+    is_short = looks_short & (usual >= min_rows)
     full_month = F.when(~is_short, F.struct(F.col(MONTH).alias("source_month"), copies))
+    fault = F.when(is_short, "cut_short").when(copies > 1, "doubled").when(looks_doubled | looks_short, "suspected")
     return (
-        _place_months(fleet, (F.bit_xor(row_hash) == 0).alias("all_paired"))
-        .withColumn("copies", F.when(F.col("all_paired") & (rows >= min_rows), 2).otherwise(1))
+        _place_months(sent)
+        .withColumn("copies", F.when(looks_doubled & (rows >= min_rows), 2).otherwise(1))
         .withColumn("source", F.last(full_month, ignorenulls=True).over(Window.partitionBy(*PLACE).orderBy("month")))
-        .withColumn("fault", F.when(is_short, "cut_short").when(copies > 1, "doubled"))
+        .withColumn("fault", fault)
         .where("fault IS NOT NULL")
         .select(*PLACE, MONTH, "fault", rows, usual, "source.*")
     )
 
 
-def repair_mart(municipality_mart: DataFrame, faults: DataFrame) -> DataFrame:
-    """The mart with the ``delivery_faults`` mended. Rows that were mended name their ``fault``."""
+def repaired_mart(matched_fleet: DataFrame, faults: DataFrame) -> DataFrame:
+    """The municipality mart with the ``delivery_faults`` mended row by row, and named in ``fault``.
+
+    A row that lacks its second copy still counts in full. Suspected months are named but not changed.
+    """
     repairs = broadcast_if_small(faults.where("source_month IS NOT NULL"))
-    untouched = join_null_safe(municipality_mart, repairs, [*PLACE, MONTH], "left_anti")
-    sources = municipality_mart.withColumnRenamed(MONTH, "source_month")
-    mended = (
-        join_null_safe(sources, repairs, [*PLACE, "source_month"])
-        .withColumn("qtd_veiculos", F.expr("qtd_veiculos DIV copies"))
-        .select(*MUNICIPALITY_COLUMNS, "fault")
-    )
-    return mended.unionByName(untouched, allowMissingColumns=True)
+    landed = matched_fleet.select(*LANDED_KEY, "qtd_veiculos", "ano", "modelo_base", "catalog_brands")
+    untouched = join_null_safe(landed, repairs, [*PLACE, MONTH], "left_anti")
+    sources = join_null_safe(landed.withColumnRenamed(MONTH, "source_month"), repairs, [*PLACE, "source_month"])
+    mended = sources.groupBy(*sources.columns).count()
+    mended = mended.withColumn("qtd_veiculos", F.expr("qtd_veiculos * ((count + copies - 1) DIV copies)"))
+    cars = car_rows(mended.unionByName(untouched, allowMissingColumns=True))
+    summed = vehicles_by(cars, *MODEL_YEAR, *PLACE, MONTH, "fault", name="qtd_veiculos")
+    return summed.select(*MUNICIPALITY_COLUMNS, "fault")
 
 
 def count_spikes(municipality_mart: DataFrame, factor: int = 10, min_excess: int = 20) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carparc.functions.aggregates import LIST_SEPARATOR, below_percent, sum_where, weighted_mean
 from carparc.functions.months import label_year
+from carparc.functions.versions import engine_size, fuel, power_cv
 from carparc.matching.spellings import closest_versions
 from carparc.models.marts import vehicles_by
 from carparc.operators.lookups import with_columns_once
@@ -59,15 +60,17 @@ def fuel_mix(cars: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def powertrains(cars: DataFrame, staged_catalog: DataFrame) -> DataFrame:
-    """Per month and state, the cars by the fuel and engine size of their closest catalog version.
+    """Per month and state, the cars by fuel and engine size.
 
-    Where ``fuel_mix`` can only give bounds, this makes one guess per trim, and ``mean_similarity`` says
-    how well founded it is. ``cars`` needs the ``modelo_norm`` column of ``Layers.cars``.
+    What the registered name states is believed. What it leaves out is taken from the closest catalog version,
+    and ``mean_similarity`` says how close those are. ``cars`` needs the name columns of ``Layers.cars``.
     """
-    trims = materialize(vehicles_by(cars, MONTH, "uf", *MODEL, "modelo_norm"), "trims")
-    vehicles = F.col("vehicles")
+    trims = materialize(vehicles_by(cars, MONTH, "uf", *MODEL, "modelo_norm", "marca_modelo"), "trims")
+    vehicles, name = F.col("vehicles"), F.col("marca_modelo")
+    stated = {"motor": engine_size(name), "combustivel": fuel(name), "potencia_cv": power_cv(name)}
     return (
         trims.join(closest_versions(trims, staged_catalog), ["marca", "modelo_norm"])
+        .withColumns({spec: F.coalesce(value, spec) for spec, value in stated.items()})
         .groupBy(MONTH, "uf", "combustivel", "motor")
         .agg(
             F.sum(vehicles).alias("vehicles"),

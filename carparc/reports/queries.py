@@ -85,7 +85,7 @@ def fuel_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def powertrain_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's cars by the fuel and engine size of the catalog version closest to their trim.
+    """Each state's cars by the fuel and engine size that their name states, or else their closest catalog version.
 
     One row per month, state, fuel and engine: a single best guess where ``fuel_mix_by_state`` gives bounds.
     """
@@ -173,7 +173,7 @@ def approx_model_reach(spark: SparkSession, data_dir: str, output_dir: str | Non
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of reported quantities per state and month, to set plausibility limits.
 
-    Each percentile is a reported value whose rank is off by at most a thousandth of the rows.
+    Each percentile is the lowest reported value that so many of the rows do not exceed.
     """
     return sketches.quantity_quantiles(read_table(spark, data_dir, "fleet_landed"))
 

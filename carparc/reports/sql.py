@@ -10,6 +10,7 @@ from carparc.models.sql import (
     MODEL_SPECS,
     MUNICIPALITY_MART,
     NAME_PARTS,
+    STAGED_CATALOG,
 )
 
 TOP_MODELS = f"""
@@ -92,10 +93,18 @@ FROM (SELECT *, unnest(fuels) AS fuel FROM options) GROUP BY ALL
 """
 
 POWERTRAINS = f"""
-SELECT mes_referencia, uf, combustivel, motor, {total("qtd_veiculos")} AS vehicles,
-       weighted_avg(potencia_cv, qtd_veiculos) AS mean_power_cv,
+WITH stated AS (
+    WITH catalog_versions(marca_codigo, marca_nome, modelo_codigo, modelo_nome) AS (
+        SELECT DISTINCT '', '', '', marca_modelo FROM fleet_landed
+    )
+    FROM ({STAGED_CATALOG})
+)
+SELECT mes_referencia, uf, coalesce(s.combustivel, v.combustivel) AS combustivel, coalesce(s.motor, v.motor) AS motor,
+       {total("qtd_veiculos")} AS vehicles,
+       weighted_avg(coalesce(s.potencia_cv, v.potencia_cv), qtd_veiculos) AS mean_power_cv,
        weighted_avg(similarity, qtd_veiculos) AS mean_similarity
 FROM ({FLEET_IN_SCOPE}) f JOIN ({CLOSEST_VERSIONS}) v ON v.marca = f.marca_padrao AND v.modelo_norm = f.modelo_norm
+JOIN stated s ON s.modelo_nome = f.marca_modelo_raw
 GROUP BY ALL
 """
 

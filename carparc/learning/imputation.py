@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carparc.functions.names import model_key
 from carparc.functions.text import fold_accents, words
 from carparc.functions.versions import engine_size
-from carparc.learning.training import classify, split_of, term_vectorizer, train_classifier
+from carparc.learning.training import classify, split_of, term_stages, train_classifier
 from carparc.models.catalog import model_specs
 from carparc.operators.scratch import materialize
 from carparc.rules import STANDARD, Rules
@@ -85,7 +85,7 @@ def train_power_model(examples: DataFrame) -> PipelineModel | None:
     regression = LinearRegression(
         featuresCol="inputs", labelCol="log_power", regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=60
     )
-    return Pipeline(stages=[term_vectorizer(), assembler, regression]).fit(train)
+    return Pipeline(stages=[*term_stages(), assembler, regression]).fit(train)
 
 
 def predict_power(model: PipelineModel | None, versions: DataFrame, rules: Rules = STANDARD) -> DataFrame:

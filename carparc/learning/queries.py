@@ -5,7 +5,7 @@ Models and reports go under ``output_dir``, or else to a scratch folder of the s
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carparc.learning import imputation, segments, vehicle_type
+from carparc.learning import generations, imputation, segments, vehicle_type
 from carparc.learning.name_matcher import (
     NameMatcher,
     find_candidates,
@@ -14,9 +14,12 @@ from carparc.learning.name_matcher import (
     with_recovered_cars,
 )
 from carparc.learning.training import accuracy_by_class, load_or_train, save_model
+from carparc.matching import trims
 from carparc.models.catalog import stage_catalog
 from carparc.models.layers import Layers
+from carparc.models.marts import vehicles_by
 from carparc.operators.scratch import materialize
+from carparc.schemas import MONTH
 from carparc.sources.tables import read_table
 from carparc.sources.warehouse import Warehouse
 
@@ -71,7 +74,7 @@ def classify_vehicle_type(spark: SparkSession, data_dir: str, output_dir: str |
     fleet, labels = read_table(spark, data_dir, "fleet_landed"), read_table(spark, data_dir, "name_labels")
     examples = materialize(vehicle_type.type_examples(fleet, labels), "examples")
     model = vehicle_type.train_type_model(examples)
-    save_model(warehouse, "vehicle_type", model)
+    save_model(warehouse, vehicle_type.TYPE_MODEL, model)
     predictions = warehouse.store("vehicle_types", vehicle_type.predict_type(model, examples))
     warehouse.replace("vehicle_type_accuracy", accuracy_by_class(predictions, "label", "predicted_type"))
     return predictions
@@ -83,8 +86,7 @@ def fleet_by_vehicle_type(spark: SparkSession, data_dir: str, output_dir: str |
     One row per month, state and type. It covers the motorcycles, trucks and buses that the marts leave out.
     """
     warehouse, fleet = Warehouse(spark, output_dir), read_table(spark, data_dir, "fleet_landed")
-    examples = vehicle_type.type_examples(fleet, read_table(spark, data_dir, "name_labels"))
-    model = load_or_train(warehouse, "vehicle_type", lambda: vehicle_type.train_type_model(examples))
+    model = vehicle_type.stored_type_model(warehouse, fleet, read_table(spark, data_dir, "name_labels"))
     return vehicle_type.vehicles_by_type(model, fleet, read_table(spark, data_dir, "official_totals"))
 
 
@@ -105,15 +107,32 @@ def learn_name_matcher(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def fleet_with_recovered_cars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The national counts beside the cars that only the learned matcher finds. A stored matcher is used again.
+    """The national counts beside the cars that only the learned matcher finds. Stored models are used again.
 
     One row per month, model and build year. It shows which models the gap to the official totals consists of.
+    The matcher has only ever seen cars, so names that the type model takes for other vehicles are kept from it.
     """
-    layers = Layers.read(spark, data_dir)
-    examples = materialize(matcher_examples(layers, read_table(spark, data_dir, "name_labels")), "examples")
+    warehouse, layers = Warehouse(spark, output_dir), Layers.read(spark, data_dir)
+    labels = read_table(spark, data_dir, "name_labels")
+    examples = materialize(matcher_examples(layers, labels), "examples")
     candidates = find_candidates(examples, layers)
-    matcher = NameMatcher.load_or_train(Warehouse(spark, output_dir), examples, candidates, layers)
-    return with_recovered_cars(matcher.predict(examples, candidates), layers)
+    matcher = NameMatcher.load_or_train(warehouse, examples, candidates, layers)
+    others = vehicle_type.other_vehicles(vehicle_type.stored_type_model(warehouse, layers.fleet, labels), examples)
+    return with_recovered_cars(matcher.predict(examples.join(others, "marca_modelo", "left_anti"), candidates), layers)
+
+
+def fleet_by_generation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The national fleet by model variant and generation, with the generations' years learned from checked cars.
+
+    One row per month, key, variant and generation, which is null for a variant that nobody has checked. Parts
+    fit a generation, not a name. The first years are stored, with their accuracy on a held-out fifth of the checks.
+    """
+    warehouse, layers = Warehouse(spark, output_dir), Layers.read(spark, data_dir)
+    described = materialize(trims.describe_cars(layers.cars, layers.staged_catalog), "described")
+    checks = materialize(trims.with_checks(described, read_table(spark, data_dir, "trim_labels"), layers), "checks")
+    starts = warehouse.store("generation_starts", generations.generation_starts(checks.where("check_id % 5 <> 0")))
+    warehouse.replace("generation_accuracy", generations.generation_accuracy(checks.where("check_id % 5 = 0"), starts))
+    return vehicles_by(generations.with_generation(described, starts), MONTH, *trims.VARIANT, "generation")
 
 
 def segment_municipalities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,10 @@
 """What the learners share: the split, a classifier over text terms, and the store of trained models."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from carparc.operators.scratch import scratch_path
 from carparc.sources.files import Folder
 from carparc.sources.warehouse import Warehouse
 
-# The commonest terms get a weight, which bounds a model's size however many texts it learns from.
-VOCABULARY_SIZE = 1 << 16
+# Terms are hashed into this many buckets. That bounds a model's size, and still gives every term a weight.
+TERM_BUCKETS = 1 << 20
 
 
 def split_of(is_labelled: Column, is_held_out: Column) -> Column:
@@ -22,9 +21,13 @@ def split_of(is_labelled: Column, is_held_out: Column) -> Column:
     return F.when(is_labelled, F.when(is_held_out, "test").otherwise("train")).otherwise("unlabelled")
 
 
-def term_vectorizer() -> CountVectorizer:
-    """Turns the array ``terms`` into the vector ``features``."""
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+def term_stages() -> list[SQLTransformer | CountVectorizer]:
+    """Turn the array ``terms`` into the vector ``features``, which has a place for each bucket that is in use."""
+    buckets = f"transform(terms, term -> string(pmod(xxhash64(term), {TERM_BUCKETS})))"
+    return [
+        SQLTransformer(statement=f"SELECT *, {buckets} AS buckets FROM __THIS__"),
+        CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=TERM_BUCKETS, binary=True),
+    ]
 
 
 def train_classifier(examples: DataFrame, label: str, penalty: float) -> PipelineModel | None:
@@ -39,7 +42,7 @@ def train_classifier(examples: DataFrame, label: str, penalty: float) -> Pipelin
         labelCol="class", family="multinomial", regParam=penalty, standardization=False, maxIter=40
     )
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    model = Pipeline(stages=[term_vectorizer(), regression, decoder]).fit(classes.transform(examples))
+    model = Pipeline(stages=[*term_stages(), regression, decoder]).fit(classes.transform(examples))
     if len(classes.labels) > 2:
         return model
     # The training summary of a binary model holds its session, which Spark 4.1 cannot send to tasks
@@ -66,9 +69,7 @@ def accuracy_by_class(predictions: DataFrame, label: str, predicted: str) -> Dat
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel | None) -> None:
     """Store a model as the next version under its name. Earlier versions stay."""
     if model is not None:
-        folder, draft = _model_folder(warehouse, name), f"draft-{uuid.uuid4().hex}"
-        model.save(f"{folder.path}/{draft}")
-        folder.rename(draft, f"{len(model_versions(warehouse, name)) + 1:06d}")
+        _model_folder(warehouse, name).publish_version(model.save)
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
@@ -90,7 +91,7 @@ def load_or_train(warehouse: Warehouse, name: str, train: Callable[[], PipelineM
 
 def model_versions(warehouse: Warehouse, name: str) -> list[str]:
     """The stored versions of a model, oldest first."""
-    return [version for version in _model_folder(warehouse, name).names() if version.isdigit()]
+    return _model_folder(warehouse, name).versions()
 
 
 def _model_folder(warehouse: Warehouse, name: str) -> Folder:

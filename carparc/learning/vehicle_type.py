@@ -8,10 +8,14 @@ from carparc.functions.aggregates import percent, sum_positive
 from carparc.functions.numbers import parse_quantity
 from carparc.functions.text import normalize, words
 from carparc.learning.labels import names_with_votes
-from carparc.learning.training import classify, train_classifier
+from carparc.learning.training import classify, load_or_train, train_classifier
 from carparc.operators.lookups import with_columns_once
 from carparc.operators.scratch import materialize
+from carparc.rules import LIGHT_VEHICLE_TYPES
 from carparc.schemas import MONTH
+from carparc.sources.warehouse import Warehouse
+
+TYPE_MODEL = "vehicle_type"
 
 
 def type_examples(fleet: DataFrame, labels: DataFrame) -> DataFrame:
@@ -46,13 +50,27 @@ def predict_type(model: PipelineModel | None, names: DataFrame) -> DataFrame:
     return classify(model, _with_normalized(names), _name_terms(), "predicted_type").drop("normalized")
 
 
+def stored_type_model(warehouse: Warehouse, fleet: DataFrame, labels: DataFrame) -> PipelineModel | None:
+    """The latest stored type model. If there is none, one is trained and stored first."""
+    return load_or_train(warehouse, TYPE_MODEL, lambda: train_type_model(type_examples(fleet, labels)))
+
+
+def other_vehicles(model: PipelineModel | None, names: DataFrame) -> DataFrame:
+    """The ``marca_modelo`` of those names that the model takes for motorcycles, trucks, buses or trailers."""
+    typed = predict_type(model, names.select("marca_modelo"))
+    return typed.where(~F.col("predicted_type").isin(*LIGHT_VEHICLE_TYPES)).select("marca_modelo")
+
+
 def vehicles_by_type(model: PipelineModel | None, fleet: DataFrame, official_totals: DataFrame) -> DataFrame:
-    """Per month and state, all registered vehicles by predicted type, beside the official count of that type."""
+    """Per month and state, all registered vehicles by predicted type, beside the official count of that type.
+
+    The type is null for vehicles whose name is missing, or has neither a letter nor a digit to go by.
+    """
     vehicles = sum_positive(parse_quantity(F.col("qtd_veiculos"))).alias("vehicles")
     per_name = fleet.fillna({"marca_modelo": ""}).groupBy(MONTH, "uf", "marca_modelo").agg(vehicles)
     per_name = materialize(per_name, "state-names")
-    types = predict_type(model, per_name.select("marca_modelo").distinct()).toDF("marca_modelo", "tipo_veiculo")
-    estimated = per_name.join(types, "marca_modelo")
+    legible = per_name.select("marca_modelo").distinct().where(normalize(F.col("marca_modelo")) != "")
+    estimated = per_name.join(predict_type(model, legible).toDF("marca_modelo", "tipo_veiculo"), "marca_modelo", "left")
     return (
         estimated.unionByName(official_totals, allowMissingColumns=True)
         .groupBy(MONTH, "uf", "tipo_veiculo")

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carparc.learning.vehicle_type import other_vehicles, stored_type_model
 from carparc.matching import aliases, gaps, remedies, rule_changes, spellings, trims
 from carparc.models.layers import Layers
 from carparc.models.names import alias_names, name_counts
@@ -23,12 +24,15 @@ def unmatched_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.largest_unmatched(Layers.read(spark, data_dir).matched_fleet)
 
 
-def coverage_gap_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the vehicles that miss the catalog each kind of repair would bring back.
+def coverage_gap_remedies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many of the cars that miss the catalog each kind of repair would bring back, and what else it would let in.
 
     One row per month and remedy. A name counts for the safest remedy that works, to show where effort pays.
+    Motorcycles and trucks are told from cars by the type model, which is trained unless one is stored.
     """
-    return remedies.recoverable_vehicles(Layers.read(spark, data_dir))
+    layers = Layers.read(spark, data_dir)
+    model = stored_type_model(Warehouse(spark, output_dir), layers.fleet, read_table(spark, data_dir, "name_labels"))
+    return remedies.recoverable_vehicles(layers, other_vehicles(model, name_counts(layers.fleet)))
 
 
 def catalog_models_without_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +103,17 @@ def discover_model_trims(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per month, key, variant, generation and trim. A key's rows add up to its total in the marts.
     """
     layers = Layers.read(spark, data_dir)
-    return trims.split_model_keys(layers.cars, layers.staged_catalog)
+    return trims.split_model_keys(trims.describe_cars(layers.cars, layers.staged_catalog))
+
+
+def trim_discovery_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often ``discover_model_trims`` agrees with what people saw on checked cars.
+
+    One row each for variant, generation and trim, to tell which of them can be trusted without checks.
+    """
+    layers = Layers.read(spark, data_dir)
+    described = trims.describe_cars(layers.cars, layers.staged_catalog)
+    return trims.agreement_with_checks(trims.with_checks(described, read_table(spark, data_dir, "trim_labels"), layers))
 
 
 def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,15 +125,26 @@ def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.alias_chains(read_table(spark, data_dir, "brand_aliases"), fleet)
 
 
+def brand_alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aliases in use, showing those that double a brand's vehicles or lead to no catalog brand.
+
+    One row per distinct alias. Run it after every edit of the list, and after every new catalog.
+    """
+    layers = Layers.read(spark, data_dir)
+    return aliases.audit_aliases(layers.aliases, layers.catalog)
+
+
 def suggest_brand_aliases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Propose aliases for unknown brand spellings, and write them as CSV in the alias list's layout.
 
     One row per spelling. The evidence is the models registered under it, which also exposes abbreviations.
+    Each run publishes the next numbered folder under ``alias_proposals``.
     """
     layers = Layers.read(spark, data_dir)
     proposals = materialize(aliases.alias_proposals(layers.names, layers.specs), "proposals")
-    target = Warehouse(spark, output_dir).path("alias_proposals.csv")
-    write_alias_csv(proposals.withColumnRenamed("suggested_marca", "marca_padrao"), target)
+    as_aliases = proposals.withColumnRenamed("suggested_marca", "marca_padrao")
+    folder = Warehouse(spark, output_dir).root / "alias_proposals"
+    folder.publish_version(lambda path: write_alias_csv(as_aliases, path))
     return proposals
 
 

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carparc.functions.aggregates import sum_where
 from carparc.matching.aliases import alias_proposals, final_aliases
-from carparc.matching.spellings import nearest_catalog_models
+from carparc.matching.spellings import nearest_catalog_models, registered_models
 from carparc.models.fleet import is_countable, with_typed_values
 from carparc.models.layers import Layers
 from carparc.models.marts import vehicles_by
@@ -23,6 +24,7 @@ def remedy_per_name(layers: Layers) -> DataFrame:
 
     From safest to boldest: ``revised_rules``, following an ``alias_chain``, accepting a
     ``proposed_alias``, and taking the ``nearest_model``. ``none`` is mostly motorcycles and trucks.
+    A key counts as a typing error for its nearest model only if it is rarer than that model.
     """
     missed = materialize(layers.names.where(match_count() == 0), "missed-names")
     specs = materialize(layers.specs, "specs")
@@ -32,11 +34,13 @@ def remedy_per_name(layers: Layers) -> DataFrame:
         return missed.join(aliases.toDF("marca_bruta", "marca"), "marca_bruta").join(specs, list(MODEL), "left_semi")
 
     branded = missed.withColumn("marca", F.explode("alias_targets"))
+    intended = registered_models(layers.names).toDF("marca", "suggested_base", "intended_rows")
+    typing_errors = nearest_catalog_models(missed, specs).join(intended, ["marca", "suggested_base"])
     cured = {
         "revised_rules": revised.where(match_count() > 0),
         "alias_chain": matched_through(final_aliases(layers.aliases)),
         "proposed_alias": matched_through(alias_proposals(missed, specs).select("marca_bruta", "suggested_marca")),
-        "nearest_model": branded.join(nearest_catalog_models(missed, specs), list(MODEL), "left_semi"),
+        "nearest_model": branded.join(typing_errors.where("row_count < intended_rows"), list(MODEL), "left_semi"),
         "none": missed,
     }
     options = [
@@ -46,12 +50,22 @@ def remedy_per_name(layers: Layers) -> DataFrame:
     return first_per_group(reduce(lambda a, b: a.union(b), options), ["marca_modelo"], ["boldness"]).drop("boldness")
 
 
-def recoverable_vehicles(layers: Layers) -> DataFrame:
-    """Per month and remedy, the names and vehicles that it would recover, and their ``share`` of all missed."""
+def recoverable_vehicles(layers: Layers, other_names: DataFrame) -> DataFrame:
+    """Per month and remedy, the ``names`` and ``vehicles`` that it would recover, and their ``share`` of all missed.
+
+    Those are cars and light commercials only. What is registered under one of the distinct ``other_names``
+    is rightly missing, and counts as the ``other_vehicles`` that the remedy would let in by mistake.
+    """
+    is_light, vehicles = F.isnull("is_other"), F.col("vehicles")
     counted = vehicles_by(with_typed_values(layers.fleet, layers.rules).where(is_countable()), MONTH, "marca_modelo")
     return (
         counted.join(remedy_per_name(layers), "marca_modelo")
+        .join(other_names.withColumn("is_other", F.lit(True)), "marca_modelo", "left")
         .groupBy(MONTH, "remedy")
-        .agg(F.count("*").alias("names"), F.sum("vehicles").alias("vehicles"))
-        .withColumn("share", F.col("vehicles") / F.sum("vehicles").over(Window.partitionBy(MONTH)))
+        .agg(
+            F.count_if(is_light).alias("names"),
+            sum_where(is_light, vehicles).alias("vehicles"),
+            sum_where(~is_light, vehicles).alias("other_vehicles"),
+        )
+        .withColumn("share", F.try_divide(vehicles, F.sum(vehicles).over(Window.partitionBy(MONTH))))
     )

@@ -230,12 +230,26 @@ specs AS (
 SELECT * FROM keyed JOIN specs USING (marca, modelo_base)
 """
 
-RECOVERABLE_VEHICLES = f"""
+ALIAS_AUDIT = f"""
+WITH keyed AS (SELECT *, {normalize("marca_bruta")} AS alias_key FROM brand_aliases),
+brands AS (SELECT {normalize("marca_nome")} FROM catalog_versions)
+SELECT marca_bruta, marca_padrao, alias_key,
+       (SELECT count(*) FROM keyed WHERE alias_key = a.alias_key) AS key_rows,
+       (SELECT count(DISTINCT marca_padrao) FROM keyed WHERE alias_key = a.alias_key) AS key_targets,
+       CASE WHEN marca_padrao IS NULL THEN 'missing' WHEN marca_padrao IN (SELECT * FROM brands) THEN 'ok'
+            WHEN {normalize("marca_padrao")} IN (SELECT * FROM brands) THEN 'needs_normalising'
+            ELSE 'not_in_catalog' END AS target_status
+FROM (SELECT DISTINCT * FROM keyed) a
+"""
+
+VEHICLES_BY_REMEDY = f"""
 WITH specs AS ({MODEL_SPECS}),
 chained AS (SELECT (alias_key, modelo_base) FROM ({ALIAS_CHAINS}) JOIN specs ON marca = final_brand),
 proposed AS (SELECT (marca_bruta, modelo_base) FROM ({ALIAS_PROPOSALS}) JOIN specs ON marca = suggested_marca),
 near AS (
-    SELECT (marca_bruta, modelo_base) FROM ({NEAREST_CATALOG_MODELS}) JOIN ({KEYED_ALIASES}) ON marca = marca_padrao
+    SELECT (marca_bruta, n.modelo_base) FROM ({NEAREST_CATALOG_MODELS}) n
+    JOIN ({REGISTERED_MODELS}) r ON r.marca = n.marca AND r.modelo_base = suggested_base AND r.row_count > n.row_count
+    JOIN ({KEYED_ALIASES}) ON n.marca = marca_padrao
 ),
 remedies AS (
     SELECT marca_modelo,
@@ -245,8 +259,7 @@ remedies AS (
                 WHEN (marca_bruta, modelo_base) IN (FROM near) THEN 'nearest_model' ELSE 'none' END AS remedy
     FROM ({NAME_OUTCOMES}) WHERE NOT is_matched
 )
-SELECT mes_referencia, remedy, count(DISTINCT marca_modelo) AS names, {total("quantity")} AS vehicles,
-       sum(quantity) / sum(sum(quantity)) OVER (PARTITION BY mes_referencia) AS share
+SELECT mes_referencia, remedy, {total("quantity")} AS vehicles
 FROM ({TYPED_FLEET}) JOIN remedies USING (marca_modelo)
 WHERE ano IS NOT NULL AND quantity > 0 GROUP BY mes_referencia, remedy
 """

@@ -4,7 +4,8 @@ A key is split three ways:
 
 - ``variant``: the real model. The key NEW holds both NEW 418 and NEW 206, and CRV both CR-V and HR-V.
   A rare NEW 4188 is no third model but a typing error, and counts as NEW 418.
-- ``generation``: a stretch of build years, set apart from the next by years without production.
+- ``generation``: a stretch of build years, set apart from the next by years without production. One that
+  follows without a pause leaves no trace in the registry; ``learning.generations`` learns those from checks.
 - ``trim_name``: the equipment line. The catalog writes it right after the model, so a word that
   mostly stands there is a trim wherever a registered name has it.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carparc.functions.names import repair_compounds
 from carparc.functions.text import normalize, words
+from carparc.models.layers import Layers
 from carparc.models.marts import vehicles_by
 from carparc.operators.lookups import with_columns_once
 from carparc.operators.ordering import first_per_group
@@ -27,9 +29,11 @@ VARIANT = (*MODEL, "variant")
 
 
 def _with_variant(rows: DataFrame, normalized: Column, rules: Rules) -> DataFrame:
-    """Add ``variant``, and the words after it as ``details``."""
+    """Add ``variant``, which covers every word that the key took, and the words after it as ``details``."""
     repaired = repair_compounds(normalized, replace(rules, name_repairs=CORRECTED_NAME_REPAIRS))
-    own_words = F.when(F.get("_words", 0).isin(*rules.two_word_prefixes), 2).otherwise(1)
+    # The standard repairs also close up words that merely contain a compound, such as SCR VUNDO.
+    closed_up = ~repair_compounds(F.array_join(F.slice("_words", 1, 2), " "), rules).contains(" ")
+    own_words = F.when(F.get("_words", 0).isin(*rules.two_word_prefixes) | closed_up, 2).otherwise(1)
     return with_columns_once(rows, _words=words(repaired)).select(
         *rows.columns,
         F.array_join(F.slice("_words", 1, own_words), " ").alias("variant"),
@@ -80,7 +84,8 @@ def generations(
 ) -> DataFrame:
     """Assign each variant's build years, given with their ``vehicles`` and ``spellings``, to numbered generations.
 
-    A year with less than ``min_share`` of the best year's vehicles counts as out of production, and
+    A year counts as out of production if it has less than ``min_share`` both of the best year's vehicles and
+    of the richest year's spellings, so that one large order cannot make the years around it look empty.
     ``min_pause`` such years end a stretch. A rare model skips years by chance, so at its usual density
     the pause must also have held ``min_missing`` spellings.
 
@@ -91,9 +96,10 @@ def generations(
     by_year, year, vehicles = variant.orderBy("ano"), F.col("ano"), F.col("vehicles")
     pause = F.col("step") - 1
     density = F.avg("spellings").over(variant) / F.percentile("step", 0.5).over(variant)
+    of_best = [F.col(measure) / F.max(measure).over(variant) for measure in ("vehicles", "spellings")]
     stretches = (
-        years.withColumn("best_year", F.max(vehicles).over(variant))
-        .where(vehicles >= min_share * F.col("best_year"))
+        years.withColumn("of_best", F.greatest(*of_best))
+        .where(F.col("of_best") >= min_share)
         .withColumn("step", year - F.lag(year).over(by_year))
         .withColumn("resumes", (pause >= min_pause) & (pause * density >= min_missing))
         .withColumn("stretch", F.count_if("resumes").over(by_year))
@@ -112,11 +118,11 @@ def generations(
     return nearest.select(*VARIANT, "ano", "generation", first, last)
 
 
-def split_model_keys(cars: DataFrame, staged_catalog: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Per month, each model key's vehicles by variant, generation and trim, with their ``share`` of the key.
+def describe_cars(cars: DataFrame, staged_catalog: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The vehicles per month, normalised name and build year, with their variant, generation and trim.
 
-    Names without a trim word have a null trim, so a key's rows add up to its total in the marts.
-    Generations are found over all months together and so mean the same in each.
+    Names without a trim word have a null trim. Generations are found over all months together and so mean
+    the same in each.
     """
     counts = materialize(vehicles_by(cars, MONTH, *MODEL, "modelo_norm", "ano", name="qtd_veiculos"), "name-years")
     versions = materialize(_with_variant(staged_catalog, normalize(F.col("modelo_nome")), rules), "versions")
@@ -129,10 +135,38 @@ def split_model_keys(cars: DataFrame, staged_catalog: DataFrame, rules: Rules =
     years = counts.groupBy(*VARIANT, "ano").agg(
         F.sum("qtd_veiculos").alias("vehicles"), F.count_distinct("modelo_norm").alias("spellings")
     )
-    described = (
+    return (
         counts.join(generations(years), [*VARIANT, "ano"])
         .join(trims_of_names(names, catalog_trims(versions)), [*VARIANT, "modelo_norm"], "left")
         .fillna({"in_catalog": False})
     )
+
+
+def split_model_keys(described: DataFrame) -> DataFrame:
+    """Per month, each key's vehicles of ``describe_cars`` by variant, generation and trim, and their ``share``."""
     parts = vehicles_by(described, MONTH, *VARIANT, "generation", "first_year", "last_year", "trim_name", "in_catalog")
     return parts.withColumn("share", F.col("vehicles") / F.sum("vehicles").over(Window.partitionBy(MONTH, *MODEL)))
+
+
+def with_checks(described: DataFrame, checks: DataFrame, layers: Layers) -> DataFrame:
+    """Each check of a car whose name and build year ``describe_cars`` has described, beside that description."""
+    seen = {name: f"checked_{name}" for name in ("variant", "generation", "trim")}
+    cars = replace(layers, fleet=checks.withColumnsRenamed(seen).withColumn("qtd_veiculos", F.lit("1"))).cars
+    key = [*MODEL, "modelo_norm", "ano"]
+    descriptions = described.select(*key, "variant", "generation", "trim_name").distinct()
+    return cars.select("check_id", *key, *seen.values()).distinct().join(descriptions, key)
+
+
+def agreement_with_checks(checked: DataFrame) -> DataFrame:
+    """Per ``attribute``, how many rows of ``with_checks`` were ``tested``, and the share in which both agree."""
+
+    def same_text(found: str, seen: str) -> Column:
+        return F.equal_null(*[F.replace(normalize(F.col(name)), F.lit(" ")) for name in (found, seen)])
+
+    agreements = checked.select(
+        same_text("variant", "checked_variant").alias("variant"),
+        (F.col("generation") == F.col("checked_generation")).alias("generation"),
+        same_text("trim_name", "checked_trim").alias("trim"),
+    )
+    by_attribute = agreements.unpivot([], None, "attribute", "agrees").groupBy("attribute")
+    return by_attribute.agg(F.count("agrees").alias("tested"), F.avg(F.col("agrees").cast("int")).alias("accuracy"))

@@ -31,5 +31,8 @@ INPUT_SCHEMAS = {
     "name_labels": (
         "label_id bigint, marca_modelo string, tipo_veiculo string, marca_codigo string, modelo_codigo string"
     ),
+    "trim_labels": (
+        "check_id bigint, marca_modelo string, ano_fabricacao string, variant string, generation int, trim string"
+    ),
     "wheel_fitments": "marca string, modelo string, ano int, aro string, pneu string",
 }

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from carparc.functions.sql import total
 from carparc.learning import imputation, queries, segments, vehicle_type
 from carparc.learning.name_matcher import NameMatcher, find_candidates
-from carparc.learning.training import load_model, model_versions
+from carparc.learning.training import classify, load_model, model_versions, train_classifier
 from carparc.models.layers import Layers
 from carparc.models.sql import CONSOLIDATED_MART
 from carparc.quality.sql import SCOPE_SHARE
+from carparc.rules import LIGHT_VEHICLE_TYPES
 from tests import awkward_tables
 from tests.comparison import assert_matches_sql, rows
 
@@ -60,6 +61,20 @@ def test_vehicle_type_halves_the_error_of_the_commonest_and_works_on_new_names(s
     typed = vehicle_type.predict_type(load_model(warehouse, "vehicle_type"), unseen)
     assert {row[-1] for row in rows(typed)} == {"REBOQUE"}
 
+    held_out = predictions.where("split = 'test'").select("marca_modelo", "label")
+    others = vehicle_type.other_vehicles(load_model(warehouse, "vehicle_type"), held_out)
+    taken_for_cars = held_out.join(others, "marca_modelo", "left_anti").collect()
+    assert np.mean([row.label not in LIGHT_VEHICLE_TYPES for row in taken_for_cars]) <= 0.03
+
+
+def test_a_rare_term_decides_even_behind_very_many_commoner_ones(spark):
+    examples = spark.range(200).selectExpr(
+        "if(id % 2 = 0, 'even', 'odd') AS label",
+        "array_append(transform(sequence(1, 700), n -> concat(id DIV 2, '-', n)), concat('only ', id)) AS terms",
+    )
+    model = train_classifier(examples.coalesce(2), "label", penalty=1e-4)
+    assert classify(model, examples, F.slice("terms", -1, 1), "guess").where("guess <> label").isEmpty()
+
 
 def test_the_matcher_beats_the_rules_and_can_be_used_again(spark, medium_dir, warehouse):
     layers = Layers.read(spark, medium_dir)
@@ -130,13 +145,28 @@ def test_every_registered_vehicle_gets_one_type_from_the_stored_model(spark, awk
     assert len(model_versions(warehouse, "vehicle_type")) == 1
 
 
-def test_misspelt_cars_are_recovered_once_and_motorcycles_are_not(spark, tmp_path):
+def test_vehicles_without_a_name_get_no_type(spark, tmp_path):
+    data_dir = awkward_tables.write(
+        tmp_path,
+        name_labels=[(1, "ARVO/LUMO", "AUTOMOVEL", None, None)],
+        fleet_landed=[("VZ", "PORTO", name, "2010", "2", "m") for name in ("ARVO/LUMO", None, " / ")],
+    )
+    by_type = queries.fleet_by_vehicle_type(spark, data_dir)
+    assert rows(by_type.select("tipo_veiculo", "estimated_vehicles")) == [(None, 4), ("AUTOMOVEL", 2)]
+
+
+def test_misspelt_cars_are_recovered_once_and_other_vehicles_are_not(spark, tmp_path):
     vehicles = {"ARVO/LUMORA GZ": 50, "ARVO/LUMRA": 4, "ARVOO/LUMORA": 3, "MOTO/CG 125": 20, None: 9}
+    vehicles |= {"ARVO/HEVENA 30.130 6X2": 70}
     data_dir = awkward_tables.write(
         tmp_path,
         brand_aliases=[("ARVO", "ARVO")],
-        catalog_versions=[("1", "Arvo", "1", "Lumora 1.0")],
-        name_labels=[(1, "ARVO/LUMORA", "AUTOMOVEL", "1", "1"), (2, "ARV/LUMORAS", "AUTOMOVEL", "1", "1")],
+        catalog_versions=[("1", "Arvo", "1", "Lumora 1.0"), ("1", "Arvo", "2", "130 1.0")],
+        name_labels=[
+            (1, "ARVO/LUMORA", "AUTOMOVEL", "1", "1"),
+            (2, "ARV/LUMORAS", "AUTOMOVEL", "1", "1"),
+            (3, "ARVO/HEVENA 24.250 6X2", "CAMINHAO", None, None),
+        ],
         fleet_landed=[
             ("VZ", "PORTO", name, year, str(count), "m") for name, count in vehicles.items() for year in ("2010", "0")
         ],

@@ -1,10 +1,11 @@
 """Faults and gaps that are planted in made-up tables must be found, and mended where that is possible."""
 
 from carparc.matching.queries import coverage_gap_remedies
+from carparc.matching.sql import VEHICLES_BY_REMEDY
 from carparc.models.queries import wheel_nearest_year
 from carparc.quality import queries
 from tests import awkward_tables
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 
 MONTHS = ["novembro_2025", "dezembro_2025", "janeiro_2026", "fevereiro_2026", "marco_2026"]
 ONE_MODEL = {"brand_aliases": [("ARVO", "ARVO")], "catalog_versions": [("1", "Arvo", "1", "Lumora 1.0")]}
@@ -28,6 +29,13 @@ def test_doubled_and_short_months_are_mended(spark, tmp_path):
         (None, january, "cut_short", 2, december, 2),
         ("LATE", february, "cut_short", 0, january, 1),
         ("LATE", november, "cut_short", 0, None, None),
+        ("TINY", march, "suspected", 4, march, 1),
+    ]
+    assert rows(queries.municipality_volume_alerts(spark, data_dir).drop("uf")) == [
+        (None, december, 24, 12, "high"),
+        (None, january, 2, 12, "low"),
+        ("LATE", february, 0, 12, "low"),
+        ("LATE", november, 0, 12, "low"),
     ]
     repaired = queries.repaired_municipality_mart(spark, data_dir)
     assert set(rows(repaired.groupBy("municipio", "mes_referencia").sum("qtd_veiculos"))) == {
@@ -35,6 +43,21 @@ def test_doubled_and_short_months_are_mended(spark, tmp_path):
         *[("LATE", month, 36) for month in MONTHS[1:]],
         ("TINY", march, 12),
     }
+    assert set(rows(repaired.where("municipio = 'TINY'").select("fault"))) == {("suspected",)}
+
+
+def test_a_second_copy_that_lacks_some_rows_is_found_and_mended_row_by_row(spark, tmp_path):
+    def sent_again(town, size):
+        return delivery(town, MONTHS[0], size=20) + delivery(town, MONTHS[0], size)
+
+    fleet = [*sent_again("NEARLY ALL", 19), *sent_again("HALF", 10), *sent_again("A FEW", 3)]
+    data_dir = awkward_tables.write(tmp_path, fleet_landed=fleet, **ONE_MODEL)
+    repaired = queries.repaired_municipality_mart(spark, data_dir)
+    assert rows(repaired.groupBy("municipio", "fault").sum("qtd_veiculos")) == [
+        ("A FEW", None, 69),
+        ("HALF", "doubled", 60),
+        ("NEARLY ALL", "doubled", 60),
+    ]
 
 
 def test_rows_that_differ_only_in_where_the_null_is_are_no_pair(spark, tmp_path):
@@ -57,7 +80,7 @@ def test_only_a_jump_between_two_neighbouring_months_is_a_spike(spark, tmp_path)
 
 def test_each_missed_name_counts_for_its_safest_remedy(spark, tmp_path):
     vehicles = {"I/TOR HAL FALIN": 1, "OLD/LUMORA": 2, "ARVOO/LUMORA": 3, "ARVO/LUMRA": 4}
-    vehicles |= {"MOTO/CG": 10, "ARVO/LUMORA": 99}
+    vehicles |= {"MOTO/CG": 10, "ARVO/LUMORA": 99, "ARVO/LUMORA GZ": 99}
     data_dir = awkward_tables.write(
         tmp_path,
         brand_aliases=[("ARVO", "ARVO"), ("OLD", "AV"), ("AV", "ARVO"), ("TOR HAL", "TOR-HAL")],
@@ -73,6 +96,27 @@ def test_each_missed_name_counts_for_its_safest_remedy(spark, tmp_path):
     ]
 
 
+def test_a_motorcycle_with_nearly_a_cars_name_is_nothing_to_recover(spark, tmp_path):
+    towns = {"ARVO/LUMORA 1.0": 3, "ARVO/LUMRA 1.0": 1, "ARVO/LUMOREX 125": 2, "ARVO/LUMIRO 150": 9}
+    types = {"ARVO/LUMORA 1.0": "AUTOMOVEL", "ARVO/LUMOREX 125": "MOTOCICLETA"}
+    data_dir = awkward_tables.write(
+        tmp_path,
+        fleet_landed=[("VZ", str(town), name, "2010", "10", "m") for name in towns for town in range(towns[name])],
+        name_labels=[(number, *label, None, None) for number, label in enumerate(types.items(), start=1)],
+        **ONE_MODEL,
+    )
+    remedies = {row.remedy: row for row in coverage_gap_remedies(spark, data_dir).collect()}
+    assert (remedies["nearest_model"].vehicles, remedies["nearest_model"].other_vehicles) == (10, 20)
+    assert remedies["none"].vehicles + remedies["none"].other_vehicles == 90
+
+
+def test_cars_and_other_vehicles_add_up_to_all_that_each_remedy_matches(spark, awkward_dir, empty_dir):
+    for data_dir in (awkward_dir, empty_dir):
+        remedies = coverage_gap_remedies(spark, data_dir)
+        matched = remedies.selectExpr("mes_referencia", "remedy", "vehicles + other_vehicles AS vehicles")
+        assert_matches_sql(matched, VEHICLES_BY_REMEDY, data_dir)
+
+
 def test_years_without_sizes_take_those_of_the_nearest_listed_year(spark, tmp_path):
     fitments = [("arvo", "lumora", year, None, tyre) for year, tyre in ((2001, "A"), (2002, " "), (2005, "B"))]
     data_dir = awkward_tables.write(tmp_path, fleet_landed=delivery("X", "m", 10), wheel_fitments=fitments, **ONE_MODEL)

@@ -91,6 +91,8 @@ class Blocks:
             return pa.table([*addresses, *packed], ["address", "sender", "keys", "counts"])
 
         def reply(questions: pa.Table) -> pa.Table:
+            # In a fixed order, so that a task that is run again appoints the same speakers.
+            questions = questions.sort_by("sender")
             shard, asked = questions["address"][0].as_py(), _unpacked(questions["keys"], np.uint64)
             keys, slots = np.unique(np.concatenate(asked), return_inverse=True)
             totals = np.bincount(slots, np.concatenate(_unpacked(questions["counts"], np.int64))).astype(np.int64)

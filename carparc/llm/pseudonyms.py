@@ -6,6 +6,7 @@ and a date another date, of the same length and with the same separators. No tab
 values get equal pseudonyms in every document and run, different ones never collide, and the key undoes it.
 """
 
+import datetime
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ ROUNDS = 10
 _VALUE_START, _VALUE_END = r"(?<![A-Za-z0-9])", r"(?:(?![A-Za-z0-9])|(?=T\d\d:))"
 
 # Dates from 1900 to 2099 are valid. Their 73,049 days are 17 times 4,297, which makes two symbols.
-_FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
+_FIRST_DAY, _LAST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31), (17, 4297)
 # Over a fifth of all days fit any one layout, so a walk of this length ends, but for odds under 1e-24.
 _MAX_WALK = 256
 
@@ -223,37 +224,42 @@ def _date(value: Column, feistel: Feistel) -> Column:
     The permutation is applied again and again until the day fits the same widths and can be taken for a
     month just as much as before (cycle walking), so that the pseudonym reads in the same order.
     """
-    high, low = _DAY_RADICES
-    first_day = F.lit(_FIRST_DAY).cast("date")
 
-    def in_layout(parts: Column) -> Column:
-        year_first, month_first = F.length(parts[0]) == 4, parts[1].cast("int") > 12
+    def walked(date: Column) -> Column:
+        def judged(day: Column) -> Column:
+            fits = ((F.day(day) > 12) == (F.day(date) > 12)) & (F.length(_write_date(day, value)) == F.length(value))
+            return F.struct(day.alias("day"), fits.alias("fits"))
 
-        def written(date: Column) -> Column:
-            y, m, d = F.year(date), F.month(date), F.day(date)
-            order = F.when(year_first, F.array(y, m, d)).when(month_first, F.array(m, d, y)).otherwise(F.array(d, m, y))
-            return _refill_numbers(value, order)
+        def step(at: Column, _: Column) -> Column:
+            return F.when(at["fits"], at).otherwise(_let(_permute_day(at["day"], feistel), judged))
 
-        def walked(date: Column) -> Column:
-            def step(now: Column, steps_taken: Column) -> Column:
-                fits = ((F.day(now) > 12) == (F.day(date) > 12)) & (F.length(written(now)) == F.length(value))
-                days = F.datediff(now, first_day)
-                symbols = feistel.permute(F.array(F.floor(days / low), days % low), F.lit([high, low]))
-                moved = _let(symbols, lambda s: F.date_add(first_day, (s[0] * low + s[1]).cast("int")))
-                arrived = F.struct(now.alias("date"), F.lit(True).alias("done"))
-                return F.when((steps_taken > 0) & fits, arrived).otherwise(walking(moved))
+        start = F.struct(date.alias("day"), F.lit(None).cast("boolean").alias("fits"))
+        end = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_WALK)), start, step, lambda at: _write_date(at["day"], value))
+        return F.when(date.between(_FIRST_DAY, _LAST_DAY), end)
 
-            def walking(now: Column) -> Column:
-                return F.struct(now.alias("date"), F.lit(False).alias("done"))
+    return _let(_read_date(value), walked)
 
-            steps = F.sequence(F.lit(0), F.lit(_MAX_WALK))
-            end = F.aggregate(steps, walking(date), lambda at, n: F.when(at["done"], at).otherwise(step(at["date"], n)))
-            return F.when(F.datediff(date, first_day).between(0, high * low - 1), _let(end["date"], written))
 
-        reordered = F.when(month_first, F.array(parts[2], parts[0], parts[1])).otherwise(F.reverse(parts))
-        return _let(F.array_join(F.when(year_first, parts).otherwise(reordered), "-").try_cast("date"), walked)
+def _by_date_order(value: Column, year_first: Column, month_first: Column, day_first: Column) -> Column:
+    parts = _matches(value, r"\d+")
+    return F.when(F.length(parts[0]) == 4, year_first).when(parts[1].cast("int") > 12, month_first).otherwise(day_first)
 
-    return _let(_matches(value, r"\d+"), in_layout)
+
+def _read_date(value: Column) -> Column:
+    a, b, c = (_matches(value, r"\d+")[place] for place in range(3))
+    year_month_day = _by_date_order(value, F.array(a, b, c), F.array(c, a, b), F.array(c, b, a))
+    return F.array_join(year_month_day, "-").try_cast("date")
+
+
+def _write_date(date: Column, like: Column) -> Column:
+    y, m, d = F.year(date), F.month(date), F.day(date)
+    return _refill_numbers(like, _by_date_order(like, F.array(y, m, d), F.array(m, d, y), F.array(d, m, y)))
+
+
+def _permute_day(date: Column, feistel: Feistel) -> Column:
+    days, (high, low) = F.datediff(date, F.lit(_FIRST_DAY)), _DAY_RADICES
+    symbols = feistel.permute(F.array(F.floor(days / low), days % low), F.lit([high, low]))
+    return _let(symbols, lambda moved: F.date_add(F.lit(_FIRST_DAY), (moved[0] * low + moved[1]).cast("int")))
 
 
 # The kinds of personal data: how each is written, and how it is validated and replaced. The first match wins.

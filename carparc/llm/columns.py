@@ -12,6 +12,8 @@ from carparc.llm.texts import text_slices
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A column name like ``wanted`` that the rows do not have in any case."""
@@ -44,6 +46,16 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(holder, struct).drop(*names).select("*", F.inline(F.array(holder))).drop(holder)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session send Python a few megabytes at a time, unless it was given a size of its own.
+
+    At Spark's default, the JVM and the worker each hold over ten times as much text, and gain nothing by it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str, text: Column | None = None
 ) -> DataFrame:
@@ -63,4 +75,4 @@ def with_text_columns(
         return pa.concat_arrays([computed(texts[rows]) for rows in text_slices(texts)])
 
     text = F.col("text") if text is None else text
-    return with_fields(docs, from_text(text.cast("string")), result_type.names)
+    return with_fields(in_small_batches(docs), from_text(text.cast("string")), result_type.names)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carparc.llm.character_network import CONTEXT_AFTER, CONTEXT_BEFORE, Candidate, CharacterNetwork, train_network
-from carparc.llm.columns import with_text_columns
+from carparc.llm.columns import in_small_batches, with_text_columns
 from carparc.llm.fitting import Calibration, fit_calibration
 from carparc.llm.sampling import bounded_sample
 from carparc.llm.secret_examples import example_findings
@@ -191,7 +191,8 @@ def starter_findings(docs: DataFrame, max_bytes: int = 32 << 20, examples: int =
     texts = docs.select(F.col("text").cast("string"))
     sample = bounded_sample(texts, F.xxhash64(F.lit(seed), "text"), max_bytes, weight=F.octet_length("text"))
     made_up = [(*candidate, is_secret) for candidate, is_secret in example_findings(examples, seed)]
-    return sample.mapInArrow(label, FINDINGS).union(docs.sparkSession.createDataFrame(made_up, FINDINGS))
+    from_corpus = in_small_batches(sample).mapInArrow(label, FINDINGS)
+    return from_corpus.union(docs.sparkSession.createDataFrame(made_up, FINDINGS))
 
 
 def describe_spans(secrets: Column) -> Column:

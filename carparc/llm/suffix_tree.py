@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from carparc.llm.arrays import hash_pairs, list_array, offsets_of, owners
 from carparc.llm.block_counts import Blocks, pack, unpack
+from carparc.llm.columns import in_small_batches
 from carparc.llm.texts import Texts, text_slices
 
 _BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, words binary, tokens binary"
@@ -197,7 +198,7 @@ def score_by_suffix_tree(docs: DataFrame, training: Column, tree: SuffixTree = S
     marked = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), training.eqNullSafe(True).alias("training")
     )
-    blocks = Blocks.store(marked.mapInArrow(tree.cut_into_blocks, _BLOCKS))
+    blocks = Blocks.store(in_small_batches(marked).mapInArrow(tree.cut_into_blocks, _BLOCKS))
     sizes = blocks.rows.select(F.inline(F.arrays_zip("training", "lengths"))).groupBy("training").sum("lengths")
     tokens = dict(sizes.collect())
     train_tokens, cores = tokens.get(True, 0), docs.sparkSession.sparkContext.defaultParallelism

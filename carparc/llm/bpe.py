@@ -14,7 +14,7 @@ stands in the left encoding, the window's or the right one, and nothing further
 import base64
 import hashlib
 import heapq
-from array import array
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -32,10 +32,12 @@ from carparc.llm.texts import as_bytes
 # The published split pattern of the GPT-2 family: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 _LEAF_TOKENS = 1024
+_NEVER = sys.maxunicode + 1
 
-Tokens = tuple[bytes, ...]
+# An encoding is held as a string whose code points are the ids, which is small and quick to slice and hash.
+Tokens = str
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if max(self.ranks.values()) >= _NEVER:
+            raise ValueError(f"ranks must be below {_NEVER}")
 
 
 def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -118,7 +122,7 @@ class _Memo(dict):
         self._compute, self._bytes = compute, 0
 
     def __missing__(self, key: str | bytes):
-        self._bytes += 120 + 8 * len(key)
+        self._bytes += 130 + 3 * len(key)
         if self._bytes > _MEMO_BYTES:
             self.clear()
             self._bytes = 0
@@ -131,34 +135,42 @@ class TreeEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._ranks = vocabulary, vocabulary.ranks
-        self._tokens = {token: token for token in vocabulary.ranks}
-        self._split = regex.compile(vocabulary.pattern).findall
-        self._pieces, self._halves, self._windows = _Memo(self._piece_ids), _Memo(self.reduce), _Memo(self.merge)
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._pieces, self._halves = _Memo(self._encode_piece), _Memo(self.reduce)
+        spelling = {rank: token.decode("latin-1") for token, rank in vocabulary.ranks.items()}
+        self._windows = _Memo(lambda tokens: self.merge(tokens.translate(spelling).encode("latin-1")))
 
     def __reduce__(self):
         return TreeEncoder, (self._vocabulary,)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. No token crosses from one piece to the next, so their join is concatenation."""
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), np.intc)
+        tokens = "".join(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        return np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), "<i4")
 
-    def _piece_ids(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: str) -> Tokens:
         data = piece.encode()
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+        return chr(self._ranks[data]) if data in self._ranks else self.reduce(data)
 
     def reduce(self, data: bytes) -> Tokens:
-        """The tokens of some bytes, as the join of the tokens of their halves."""
-        if len(data) < 2:
-            return (data,) if data else ()
-        middle = len(data) // 2
-        return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
+        """The tokens of some bytes, as the join of the tokens of their halves.
+
+        Any cut is right. Moving it by a byte, to the pair that merges last, mostly spares a wider window.
+        """
+        cut, rank_of = len(data) // 2, self._ranks.get
+        if not cut:
+            return self.merge(data)
+        if cut > 1:
+            before, after = rank_of(data[cut - 2 : cut], _NEVER), rank_of(data[cut : cut + 2], _NEVER)
+            if max(before, after) > rank_of(data[cut - 1 : cut + 1], _NEVER):
+                cut += -1 if before > after else 1
+        return self.join(self._halves[data[:cut]], self._halves[data[cut:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of the bytes of two encodings, one after the other."""
         back = ahead = 1
         while True:
-            window = self._windows[b"".join(left[-back:] + right[:ahead])]
+            window = self._windows[left[-back:] + right[:ahead]]
             stable_before = back >= len(left) or window[0] == left[-back]
             stable_after = ahead >= len(right) or window[-1] == right[ahead - 1]
             if stable_before and stable_after:
@@ -181,4 +193,4 @@ class TreeEncoder:
                 heapq.heappush(pairs, (rank, previous[start], start, end))
             if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
                 heapq.heappush(pairs, (rank, start, end, end_of[end]))
-        return tuple([self._tokens[data[start:end]] for start, end in enumerate(end_of) if end])
+        return "".join([chr(rank_of(data[start:end])) for start, end in enumerate(end_of) if end])

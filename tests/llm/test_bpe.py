@@ -52,7 +52,7 @@ def test_joining_is_a_monoid_under_any_order_of_ranks(tokens, parts):
     encoder, whole = bpe.TreeEncoder(vocabulary), "".join(parts)
     a, b, c = (encoder.reduce(part.encode()) for part in parts)
     assert encoder.join(encoder.join(a, b), c) == encoder.join(a, encoder.join(b, c)) == encoder.merge(whole.encode())
-    assert encoder.join(a, ()) == encoder.join((), a) == a
+    assert encoder.join(a, "") == encoder.join("", a) == a
     assert encoder.encode(whole).tolist() == by_tiktoken(vocabulary)(whole)
 
 

@@ -23,6 +23,9 @@ from carparc.operators.scratch import scratch_path
 _MESSAGES = "address long, sender long, topic int, size int, numbers binary"
 _QUESTIONS = "address long, sender long, keys binary, counts binary"
 
+# Once answers are stored, their questions are of no more use. Spark would keep them until it collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # What a task is given: a block's row, and the numbers that it has been sent on each topic so far.
 BlockFunction = Callable[[pa.Table, list[np.ndarray]], object]
 
@@ -147,10 +150,13 @@ def _append_bucketed(rows: DataFrame, path: str, buckets: int) -> DataFrame:
     spark, table = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
     layout = f"({rows.schema.toDDL()}) USING parquet CLUSTERED BY (address) INTO {buckets} BUCKETS"
     spark.sql(f"CREATE TABLE {table} {layout} LOCATION {{path}}", path=path)
+    freed_before = spark.conf.get(_FREE_SHUFFLES)
     try:
+        spark.conf.set(_FREE_SHUFFLES, True)
         rows.write.insertInto(table)
         return spark.table(table)
     finally:
+        spark.conf.set(_FREE_SHUFFLES, freed_before)
         # Only the name goes: the table is external, and the DataFrame keeps its files and their bucketing.
         spark.sql(f"DROP TABLE {table}")
 

@@ -83,7 +83,7 @@ class SuffixTree:
     min_g: float = 20.0
     min_divergence: float = 0.01
     discount: float = 0.75
-    block_tokens: int = 1_500_000
+    block_tokens: int = 3_000_000
 
     def cut_into_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tokenize a task's documents, and pack them into one row per block."""
@@ -112,6 +112,10 @@ class SuffixTree:
             frequent = (shorter.counts >= self.min_count)[shorter.slots]
             is_context = frequent if len(levels) == 1 else frequent & (tokens != _END)
             ends = np.flatnonzero(is_context[:-1] & frequent[1:]) + 1
+            if len(levels) == self.max_depth > 1:
+                # G is at most twice the occurrences that the suffix has beyond the context. In copies it has none.
+                of_context, of_suffix = (level.counts[level.slots[ends - 1]] for level in (shorter, levels[-2]))
+                ends = ends[2 * (of_suffix - of_context) >= self.min_g]
             slots = np.full(len(tokens), -1, np.int32)
             hashes = hash_pairs(shorter.keys[shorter.slots[ends - 1]], words[tokens[ends]])
             keys, slots[ends] = np.unique(hashes, return_inverse=True)

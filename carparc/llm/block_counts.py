@@ -57,7 +57,8 @@ class Blocks:
     def store(cls, rows: DataFrame) -> "Blocks":
         """Number the rows and write them to the checkpoint folder."""
         spark = rows.sparkSession
-        tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Several buckets for each task that makes blocks, so that few blocks have to share one.
+        tasks = 4 * max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
         buckets = min(tasks, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         folder, numbered = scratch_path(spark, "blocks"), rows.withColumn("address", F.monotonically_increasing_id())
         stored = _append_bucketed(numbered, f"{folder}/rows", buckets)

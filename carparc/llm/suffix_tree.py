@@ -25,7 +25,7 @@ from carparc.llm.block_counts import Blocks, pack, unpack
 from carparc.llm.columns import in_small_batches
 from carparc.llm.texts import Texts, text_slices
 
-_BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, words binary, tokens binary"
+_BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, words binary, uses binary, ranks binary"
 _SURPRISES = "key long, count long, context_count long, after_suffix double"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
@@ -105,8 +105,7 @@ class SuffixTree:
 
         An n-gram can only be frequent if both its shorter parts are, so no other is ever counted.
         """
-        totals, words = [*answers, None], unpack(block["words"][0].as_py(), np.uint64)
-        tokens = unpack(block["tokens"][0].as_py(), np.int64).astype(np.int32)
+        totals, (words, tokens) = [*answers, None], _words_and_tokens(block)
         levels = [_Level(words, tokens, totals[0])]
         while len(levels) <= self.max_depth and (shorter := levels[-1]).totals is not None:
             frequent = (shorter.counts >= self.min_count)[shorter.slots]
@@ -230,11 +229,22 @@ def _retained_contexts(surprises: DataFrame, tree: SuffixTree) -> DataFrame:
 
 
 def _block(documents: list[pa.RecordBatch], tokens: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for many documents: their distinct ``words``, and as ``tokens`` an end and then all their words."""
+    """One row for many documents: their distinct ``words``, and an end followed by all their tokens.
+
+    Tokens are stored as the ``ranks`` of their words by number of ``uses``, since small numbers pack best.
+    """
     codes, words = pd.factorize(np.concatenate([np.array([_END], np.uint64), *tokens]), sort=True)
     listed = [list_array(column, [len(column)]) for column in pa.concat_batches(documents).columns]
-    packed = [pa.array([pack(values)]) for values in (words, codes.astype(np.int64, copy=False))]
-    return pa.record_batch([*listed, *packed], ["doc_ids", "training", "lengths", "words", "tokens"])
+    uses = np.bincount(codes)
+    ranks = np.argsort(np.argsort(-uses, kind="stable"))[codes]
+    packed = [pa.array([pack(values)]) for values in (words, uses, ranks)]
+    return pa.record_batch([*listed, *packed], ["doc_ids", "training", "lengths", "words", "uses", "ranks"])
+
+
+def _words_and_tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's ascending word hashes, and each token's index among them."""
+    words, uses, ranks = (unpack(block[name][0].as_py(), np.int64) for name in ("words", "uses", "ranks"))
+    return words.view(np.uint64), np.argsort(-uses, kind="stable").astype(np.int32)[ranks]
 
 
 def _is_training(block: pa.Table) -> np.ndarray:

@@ -185,14 +185,18 @@ def starter_findings(docs: DataFrame, max_bytes: int = 32 << 20, examples: int =
                     for kind, start, end in spans
                     if (kind == LEARNED) == bool(re.fullmatch(_HARMLESS, text[start:end]))
                 ]
-                if found:
-                    yield pa.record_batch(list(map(list, zip(*found))), [*Candidate._fields, "is_secret"])
+                yield from _as_table(found).to_batches()
 
     texts = docs.select(F.col("text").cast("string"))
     sample = bounded_sample(texts, F.xxhash64(F.lit(seed), "text"), max_bytes, weight=F.octet_length("text"))
     made_up = [(*candidate, is_secret) for candidate, is_secret in example_findings(examples, seed)]
     from_corpus = in_small_batches(sample).mapInArrow(label, FINDINGS)
-    return from_corpus.union(docs.sparkSession.createDataFrame(made_up, FINDINGS))
+    return from_corpus.union(docs.sparkSession.createDataFrame(_as_table(made_up)))
+
+
+def _as_table(findings: list[tuple[str, str, str, bool]]) -> pa.Table:
+    schema = pa.schema(dict.fromkeys(Candidate._fields, "string") | {"is_secret": "bool"})
+    return pa.Table.from_pylist([dict(zip(schema.names, finding)) for finding in findings], schema)
 
 
 def describe_spans(secrets: Column) -> Column:

@@ -39,6 +39,22 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, ascending, and each given one's index among them.
+
+    Sorting values is much faster than sorting positions, so each position rides in its hash's lowest bits.
+    That leaves only the few hashes out of order that differ in nothing else.
+    """
+    lowest_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~lowest_bits | np.arange(len(hashes), dtype=np.uint64)) & lowest_bits).view(np.int64)
+    nearly_sorted = hashes[order]
+    mended = np.argsort(nearly_sorted, kind="stable")
+    ascending, is_new, indexes = nearly_sorted[mended], np.ones(len(hashes), bool), np.empty(len(hashes), np.int32)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    indexes[order[mended]] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending[is_new], indexes
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carparc.llm.arrays import offsets_of
+from carparc.llm.arrays import distinct_hashes, offsets_of
 from carparc.operators.scratch import scratch_path
 
 # Blocks have the addresses from 0 up, and shard n has the address -1 - n.
@@ -98,7 +98,7 @@ class Blocks:
             # In a fixed order, so that a task that is run again appoints the same speakers.
             questions = questions.sort_by("sender")
             shard, asked = questions["address"][0].as_py(), _unpacked(questions["keys"], np.uint64)
-            keys, slots = np.unique(np.concatenate(asked), return_inverse=True)
+            keys, slots = distinct_hashes(np.concatenate(asked))
             totals = np.bincount(slots, np.concatenate(_unpacked(questions["counts"], np.int64))).astype(np.int64)
             reached = totals >= min_count
             answers, speakers = (totals * reached)[slots], np.empty(len(keys), np.intp)

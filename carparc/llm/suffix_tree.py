@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carparc.llm.arrays import hash_pairs, list_array, offsets_of, owners
+from carparc.llm.arrays import distinct_hashes, hash_pairs, list_array, offsets_of, owners
 from carparc.llm.block_counts import Blocks, pack, unpack
 from carparc.llm.columns import in_small_batches
 from carparc.llm.texts import Texts, text_slices
@@ -117,7 +117,7 @@ class SuffixTree:
                 ends = ends[2 * (of_suffix - of_context) >= self.min_g]
             slots = np.full(len(tokens), -1, np.int32)
             hashes = hash_pairs(shorter.keys[shorter.slots[ends - 1]], words[tokens[ends]])
-            keys, slots[ends] = np.unique(hashes, return_inverse=True)
+            keys, slots[ends] = distinct_hashes(hashes)
             levels.append(_Level(keys, slots, totals[len(levels)]))
         return levels
 

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from carparc.llm.arrays import distinct_hashes
 from carparc.llm.fitting import fit_calibration, sigmoid
 from carparc.llm.sampling import bounded_sample
 from carparc.llm.texts import Texts, text_slices
@@ -22,6 +23,12 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(values):
     assert len(set(zip(expected, texts.word_hashes.tolist()))) == len(set(expected)) == len(set(texts.word_hashes))
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_distinct_hashes_also_tells_apart_those_that_differ_only_in_their_lowest_bits(values):
+    keys, indexes = distinct_hashes(np.array(values, np.uint64))
+    assert keys.tolist() == sorted(set(values)) and keys[indexes].tolist() == values
+
+
 def test_slices_cover_every_row_once_and_keep_long_texts_whole():
     texts = pa.array(["a" * 100_000, None, "b" * 900_000, "", *["c" * 1000] * 700])
     parts = list(text_slices(texts))

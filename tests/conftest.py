@@ -13,7 +13,10 @@ from tests import awkward_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
+        # One session runs all tests, and would otherwise keep the plans of its last thousand queries.
+        "spark.sql.ui.retainedExecutions": "50",
+        "spark.sql.ui.explainMode": "simple",
         # The tests run thousands of tiny jobs, none long enough to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.host": "127.0.0.1",

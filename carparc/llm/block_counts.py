@@ -4,6 +4,9 @@ This is a grouped sum joined back onto its rows, for keys as numerous as the cor
 its own keys first, so even the commonest key travels only once per block. Keys go out sorted and packed,
 one message per shard of the key space. Answers come back in the same order and so need no keys. Blocks and
 answers lie in tables that are bucketed alike, so that every later pass reads them without a shuffle.
+
+The larger the corpus, the more shards it has and the shorter the messages get. Tasks therefore handle them as
+whole columns, so that at one key per message the work is still that of a grouped sum and a join.
 """
 
 import uuid
@@ -17,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carparc.llm.arrays import distinct_hashes, offsets_of
+from carparc.llm.packing import pack_runs, unpack_runs
 from carparc.operators.scratch import scratch_path
 
 # Blocks have the addresses from 0 up, and shard n has the address -1 - n.
 _MESSAGES = "address long, sender long, topic int, size int, numbers binary"
-_QUESTIONS = "address long, sender long, keys binary, counts binary"
+_QUESTIONS = "address long, sender long, size int, keys binary, counts binary"
 
 # Once answers are stored, their questions are of no more use. Spark would keep them until it collects garbage.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,18 +34,6 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BlockFunction = Callable[[pa.Table, list[np.ndarray]], object]
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress 8-byte numbers. Their first bytes are put together, then their second, so that runs form."""
-    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T)
-    return planes.size.to_bytes(8) + pa.compress(planes.ravel(), "zstd", asbytes=True)
-
-
-def unpack(packed: bytes, dtype: type) -> np.ndarray:
-    """The numbers that ``pack`` was given, in one dimension."""
-    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(dtype).ravel()
-
-
 @dataclass(frozen=True)
 class Blocks:
     """Rows that each have an ``address``, and the messages that they and the ``shards`` have been sent."""
@@ -69,10 +61,8 @@ class Blocks:
         topics = self.topics
 
         def with_messages(block: pa.Table, messages: pa.Table) -> pa.Table:
-            parts = [[np.empty(0, np.int64)] for _ in range(topics)]
-            for message in messages.sort_by([("sender", "descending")]).to_pylist():
-                parts[message["topic"]].append(unpack(message["numbers"], np.int64))
-            return function(block, [np.concatenate(numbers) for numbers in parts])
+            messages = messages.sort_by([("sender", "descending")])
+            return function(block, [_numbers(_on_topic(messages, topic)) for topic in range(topics)])
 
         received = self.messages.where("address >= 0").groupBy("address")
         return self.rows.groupBy("address").cogroup(received).applyInArrow(with_messages, schema)
@@ -89,28 +79,26 @@ class Blocks:
             keys, counts = ask(block, received)
             shard_of_key = ((keys >> np.uint64(32)) * shards >> np.uint64(32)).view(np.int64)
             firsts = np.flatnonzero(np.diff(shard_of_key, prepend=-1))
-            parts = list(map(slice, firsts, [*firsts[1:], len(keys)]))
-            packed = [pa.array([pack(numbers[part]) for part in parts], pa.binary()) for numbers in (keys, counts)]
-            addresses = [-1 - shard_of_key[firsts], pa.repeat(block["address"][0], len(parts))]
-            return pa.table([*addresses, *packed], ["address", "sender", "keys", "counts"])
+            sizes = np.diff(firsts, append=len(keys)).astype(np.int32)
+            route = {"address": -1 - shard_of_key[firsts], "sender": pa.repeat(block["address"][0], len(sizes))}
+            return pa.table(route | {"size": sizes, "keys": pack_runs(keys, sizes), "counts": pack_runs(counts, sizes)})
 
         def reply(questions: pa.Table) -> pa.Table:
             # In a fixed order, so that a task that is run again appoints the same speakers.
             questions = questions.sort_by("sender")
-            shard, asked = questions["address"][0].as_py(), _unpacked(questions["keys"], np.uint64)
-            keys, slots = distinct_hashes(np.concatenate(asked))
-            totals = np.bincount(slots, np.concatenate(_unpacked(questions["counts"], np.int64))).astype(np.int64)
+            shard, blocks, sizes = (questions[name].to_numpy() for name in ("address", "sender", "size"))
+            keys, slots = distinct_hashes(unpack_runs(questions["keys"], sizes, np.uint64))
+            totals = np.bincount(slots, unpack_runs(questions["counts"], sizes, np.int64)).astype(np.int64)
             reached = totals >= min_count
             answers, speakers = (totals * reached)[slots], np.empty(len(keys), np.intp)
             speakers[slots] = np.arange(len(slots))
             answers[speakers] *= -1
             # For ``notify``, the shard writes itself the keys that were reached, and each block's places among them.
-            messages, places = [(shard, shard, topic, keys[reached])], np.cumsum(reached) - 1
-            offsets = offsets_of([len(each) for each in asked])
-            for block, part in zip(questions["sender"].to_pylist(), map(slice, offsets, offsets[1:])):
-                held = places[slots[part][answers[part] != 0]]
-                messages += [(block, shard, topic, answers[part]), (shard, block, topic, np.diff(held, prepend=0))]
-            return _as_table(messages)
+            own_keys = _messages(shard[:1], shard[:1], topic, keys[reached], reached.sum(keepdims=True))
+            steps = np.diff((np.cumsum(reached) - 1)[slots[answers != 0]], prepend=0)
+            held = np.add.reduceat(answers != 0, offsets_of(sizes)[:-1], dtype=np.int32)
+            places = _messages(shard, blocks, topic, steps, held)
+            return pa.concat_tables([_messages(blocks, shard, topic, answers, sizes), own_keys, places])
 
         return self._deliver(self.map(send, _QUESTIONS).groupBy("address").applyInArrow(reply, _MESSAGES), topics=1)
 
@@ -126,15 +114,17 @@ class Blocks:
         first_topic = self.topics
 
         def look_up(notes: pa.Table, found: pa.Table) -> pa.Table:
-            messages, notes = [], sorted(notes.to_pylist(), key=lambda note: (note["topic"], note["sender"]))
+            messages, notes = [], notes.sort_by("sender")
             index, values = pd.Index(found["key"].to_numpy()), np.append(found["value"].to_numpy(), 0.0)
-            for note in notes:
-                if note["sender"] == note["address"]:
-                    of_keys = values[index.get_indexer(unpack(note["numbers"], np.int64))]
-                else:
-                    held = np.cumsum(unpack(note["numbers"], np.int64))
-                    messages.append((note["sender"], note["address"], first_topic + note["topic"], of_keys[held]))
-            return _as_table(messages)
+            is_own = notes["sender"].to_numpy() < 0
+            own_keys, all_places = notes.filter(is_own), notes.filter(~is_own)
+            for topic in range(counts):
+                of_keys = values[index.get_indexer(_numbers(_on_topic(own_keys, topic)))]
+                places = _on_topic(all_places, topic)
+                shard, blocks, sizes = (places[name].to_numpy() for name in ("address", "sender", "size"))
+                held = of_keys[np.cumsum(_numbers(places))]
+                messages.append(_messages(blocks, shard, first_topic + topic, held, sizes))
+            return pa.concat_tables(messages)
 
         shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * self.shards, 32)
         notes = self.messages.where(f"address < 0 AND topic < {counts}").groupBy("address")
@@ -162,11 +152,15 @@ def _append_bucketed(rows: DataFrame, path: str, buckets: int) -> DataFrame:
         spark.sql(f"DROP TABLE {table}")
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
-    return [unpack(packed, dtype) for packed in column.to_pylist()]
+def _messages(to: np.ndarray, senders: np.ndarray, topic: int, numbers: np.ndarray, sizes: np.ndarray) -> pa.Table:
+    """A message for each run of the numbers, unless it is empty."""
+    route = {"address": to, "sender": senders, "topic": np.full(len(sizes), topic, np.int32)}
+    return pa.table(route | {"size": sizes.astype(np.int32), "numbers": pack_runs(numbers, sizes)}).filter(sizes > 0)
+
+
+def _on_topic(messages: pa.Table, topic: int) -> pa.Table:
+    return messages.filter(messages["topic"].to_numpy() == topic)
 
 
-def _as_table(messages: list[tuple[int, int, int, np.ndarray]]) -> pa.Table:
-    schema = pa.schema({"address": "int64", "sender": "int64", "topic": "int32", "size": "int32", "numbers": "binary"})
-    rows = [dict(zip(schema.names, (*route, len(numbers), pack(numbers)))) for *route, numbers in messages]
-    return pa.Table.from_pylist(rows, schema)
+def _numbers(messages: pa.Table) -> np.ndarray:
+    return unpack_runs(messages["numbers"], messages["size"].to_numpy(), np.int64)

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carparc.llm.arrays import distinct_hashes, hash_pairs, list_array, offsets_of, owners
-from carparc.llm.block_counts import Blocks, pack, unpack
+from carparc.llm.block_counts import Blocks
 from carparc.llm.columns import in_small_batches
+from carparc.llm.packing import pack, unpack
 from carparc.llm.texts import Texts, text_slices
 
 _BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, words binary, uses binary, ranks binary"

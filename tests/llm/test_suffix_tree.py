@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carparc.llm.block_counts import pack, unpack
+from carparc.llm.packing import pack, unpack
 from carparc.llm.queries import language_model_scores
 from carparc.llm.suffix_tree import SuffixTree, score_by_suffix_tree
 from carparc.llm.tables import read_corpus_table

@@ -32,7 +32,8 @@ from carparc.llm.texts import as_bytes
 # The published split pattern of the GPT-2 family: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 64 << 20
+_ENTRY_BYTES, _BYTES_PER_CHARACTER = 130, 3
 _LEAF_TOKENS = 1024
 _NEVER = sys.maxunicode + 1
 
@@ -115,33 +116,36 @@ def _id_lists(lists: pa.ListArray) -> Iterator[np.ndarray | None]:
 
 
 class _Memo(dict):
-    """The results of a function of text, all forgotten whenever they outgrow their memory."""
+    """The results of a function of text, within a bound on their memory.
 
-    def __init__(self, compute: Callable):
+    Common keys tend to be met early, so when it is full, the latest quarter is forgotten.
+    """
+
+    def __init__(self, compute: Callable, max_bytes: int):
         super().__init__()
-        self._compute, self._bytes = compute, 0
+        self._compute, self._max_bytes, self._bytes = compute, max_bytes, 0
 
     def __missing__(self, key: str | bytes):
-        self._bytes += 130 + 3 * len(key)
-        if self._bytes > _MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
         value = self[key] = self._compute(key)
+        self._bytes += _ENTRY_BYTES + _BYTES_PER_CHARACTER * len(key)
+        if self._bytes > self._max_bytes:
+            while self._bytes > 0.75 * self._max_bytes:
+                self._bytes -= _ENTRY_BYTES + _BYTES_PER_CHARACTER * len(self.popitem()[0])
         return value
 
 
 class TreeEncoder:
     """Encodes within one task, remembering the pieces, halves and windows that it has met."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, self._ranks = vocabulary, vocabulary.ranks
+    def __init__(self, vocabulary: Vocabulary, memo_bytes: int = _MEMO_BYTES):
+        self._vocabulary, self._ranks, self._memo_bytes = vocabulary, vocabulary.ranks, memo_bytes
         self._pattern = regex.compile(vocabulary.pattern)
-        self._pieces, self._halves = _Memo(self._encode_piece), _Memo(self.reduce)
+        self._pieces, self._halves = _Memo(self._encode_piece, memo_bytes), _Memo(self.reduce, memo_bytes)
         spelling = {rank: token.decode("latin-1") for token, rank in vocabulary.ranks.items()}
-        self._windows = _Memo(lambda tokens: self.merge(tokens.translate(spelling).encode("latin-1")))
+        self._windows = _Memo(lambda tokens: self.merge(tokens.translate(spelling).encode("latin-1")), memo_bytes)
 
     def __reduce__(self):
-        return TreeEncoder, (self._vocabulary,)
+        return TreeEncoder, (self._vocabulary, self._memo_bytes)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. No token crosses from one piece to the next, so their join is concatenation."""
@@ -168,6 +172,9 @@ class TreeEncoder:
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of the bytes of two encodings, one after the other."""
+        seam = left[-1:] + right[:1]
+        if self._windows[seam] == seam:
+            return left + right
         back = ahead = 1
         while True:
             window = self._windows[left[-back:] + right[:ahead]]

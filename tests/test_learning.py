@@ -2,12 +2,20 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from carparc.functions.sql import total
-from carparc.learning import imputation, queries, segments, vehicle_type
+from carparc.learning import imputation, queries, segments, sharded_regression, vehicle_type
 from carparc.learning.name_matcher import NameMatcher, find_candidates
-from carparc.learning.training import classify, load_model, model_versions, train_classifier
+from carparc.learning.training import (
+    DRIVER_MODEL_LIMIT_SETTING,
+    classify,
+    load_model,
+    model_versions,
+    save_model,
+    train_classifier,
+)
 from carparc.models.layers import Layers
 from carparc.models.sql import CONSOLIDATED_MART
 from carparc.quality.sql import SCOPE_SHARE
@@ -76,6 +84,27 @@ def test_a_rare_term_decides_even_behind_very_many_commoner_ones(spark):
     assert classify(model, examples, F.slice("terms", -1, 1), "guess").where("guess <> label").isEmpty()
 
 
+def test_a_large_model_is_trained_on_the_executors_and_comes_out_the_same(spark, setting, monkeypatch, warehouse):
+    examples = spark.range(0, 600, 1, 2).selectExpr(
+        "string(if(id % 11 = 0, 0, id % 3)) AS label",
+        "array('everywhere', 'common ' || id % 6, 'rare ' || id % 97, 'only ' || id) AS terms",
+    )
+    expected = train_classifier(examples, "label", penalty=1e-4)
+
+    setting(DRIVER_MODEL_LIMIT_SETTING, 1000)
+    monkeypatch.setattr(sharded_regression, "_SHARD_WEIGHTS", 1000)
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("every step went through the driver"))
+    save_model(warehouse, "large", train_classifier(examples, "label", penalty=1e-4))
+    model = load_model(warehouse, "large")
+
+    def chances(trained):
+        parts = examples.select(F.explode("terms").alias("term")).distinct().selectExpr("array(term) AS terms")
+        scored = trained.transform(parts.union(examples.select("terms"))).orderBy("terms")
+        return [row.probability.toArray() for row in scored.collect()]
+
+    np.testing.assert_allclose(chances(model), chances(expected), atol=1e-6)
+
+
 def test_the_matcher_beats_the_rules_and_can_be_used_again(spark, medium_dir, warehouse):
     layers = Layers.read(spark, medium_dir)
     predictions = queries.learn_name_matcher(spark, medium_dir, warehouse.root.path)

@@ -18,3 +18,16 @@ def failing_if_held_back(rows: DataFrame, folder: Path) -> DataFrame:
             time.sleep(0.05)
 
     return rows.mapInArrow(pass_on, rows.schema)
+
+
+def failing_above(rows: DataFrame, most: int) -> DataFrame:
+    """The same rows, but a task fails if it is given more than ``most`` of them."""
+
+    def pass_on(batches):
+        seen = 0
+        for batch in batches:
+            if (seen := seen + batch.num_rows) > most:
+                raise OverflowError(f"a task was given over {most} rows")
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -1,13 +1,33 @@
 """Tasks hold few rows whatever the session's settings, and those are left as they were."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
-from carparc.operators.task_memory import write_partitioned
+from carparc.operators import task_memory
+from carparc.operators.task_memory import small_scans, write_partitioned
 from tests.comparison import rows
-from tests.probes import failing_if_held_back
+from tests.probes import failing_above, failing_if_held_back
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SPLIT = "spark.sql.files.maxPartitionBytes"
+
+
+@pytest.fixture
+def large_fleet(spark, setting, monkeypatch, tmp_path):
+    """A month that was sent twice, which Spark would give to one task, and of which none may read over half."""
+    spark.range(0, 8000, 1, 8).selectExpr(
+        "'VZ' AS uf",
+        "'PORTO' AS municipio",
+        "'ARVO/LUMO ' || id % 4000 AS marca_modelo",
+        "'2010' AS ano_fabricacao",
+        "'1.0' AS qtd_veiculos",
+        "'maio_2026' AS mes_referencia",
+    ).write.parquet(f"{tmp_path}/fleet")
+    setting("spark.sql.files.minPartitionNum", 1)
+    monkeypatch.setattr(task_memory, "_SCAN_BYTES", 16_000)
+    return failing_above(spark.read.parquet(f"{tmp_path}/fleet"), 4000)
 
 
 @pytest.mark.parametrize("values", [3, 40])
@@ -18,3 +38,22 @@ def test_a_partitioned_write_begins_before_a_task_has_seen_all_rows(spark, setti
     counts = spark.read.parquet(f"{tmp_path}/out").groupBy("part").count()
     assert rows(counts) == [(part, 120_000 // values) for part in range(values)]
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_a_table_is_stored_by_month_without_holding_rows_back(spark, warehouse, setting, tmp_path):
+    setting(OPEN_FILES, 0)
+    numbers = spark.range(0, 120_000, 1, 1).selectExpr("id", "string(id % 2) AS mes_referencia")
+    written = warehouse.replace("numbers", failing_if_held_back(numbers, tmp_path), by_month=True)
+    assert (written.rows, written.months) == (120_000, ("0", "1"))
+
+
+@pytest.mark.parametrize("own, used", [("1GB", 16 << 20), ("2m", 2 << 20), ("500", 500)])
+def test_overlapping_jobs_share_small_scans_and_the_last_restores_the_session(spark, setting, own, used):
+    setting(SPLIT, own)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(small_scans(spark))
+        second.enter_context(small_scans(spark))
+        first.close()
+        assert spark.conf.get(SPLIT) == str(used)
+    assert spark.conf.get(SPLIT) == own
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None

@@ -8,6 +8,7 @@ from carparc.models.calendar import in_calendar, with_month_number
 from carparc.models.fleet import car_rows
 from carparc.models.marts import MUNICIPALITY_COLUMNS, vehicles_by
 from carparc.operators.lookups import broadcast_if_small, join_null_safe
+from carparc.operators.task_memory import small_tasks
 from carparc.schemas import LANDED_KEY, MODEL_YEAR, MONTH, PLACE, PLACE_FINEST_FIRST
 
 # Below this many rows, a place's volume swings too much by chance to be sure of a fault.
@@ -49,14 +50,16 @@ def delivery_faults(fleet: DataFrame, min_rows: int = MIN_ROWS, low: float = 0.5
     sent = alike.groupBy(*PLACE, MONTH).agg(
         F.sum("count").alias("row_count"), F.expr("sum(count - count % 2) AS paired_rows")
     )
+    # Nearly every row is a group of its own, so a task holds all that it reads.
+    with small_tasks(fleet):
+        place_months = _place_months(sent)
     rows, usual, copies = F.col("row_count"), F.col("median_rows"), F.col("copies")
     looks_doubled, looks_short = 3 * F.col("paired_rows") >= 2 * rows, rows / copies < low * usual
     is_short = looks_short & (usual >= min_rows)
     full_month = F.when(~is_short, F.struct(F.col(MONTH).alias("source_month"), copies))
     fault = F.when(is_short, "cut_short").when(copies > 1, "doubled").when(looks_doubled | looks_short, "suspected")
     return (
-        _place_months(sent)
-        .withColumn("copies", F.when(looks_doubled & (rows >= min_rows), 2).otherwise(1))
+        place_months.withColumn("copies", F.when(looks_doubled & (rows >= min_rows), 2).otherwise(1))
         .withColumn("source", F.last(full_month, ignorenulls=True).over(Window.partitionBy(*PLACE).orderBy("month")))
         .withColumn("fault", fault)
         .where("fault IS NOT NULL")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carparc.operators import task_memory
 from carparc.operators.task_memory import small_scans, write_partitioned
+from carparc.quality import volumes
 from tests.comparison import rows
 from tests.probes import failing_above, failing_if_held_back
 
@@ -57,3 +58,9 @@ def test_overlapping_jobs_share_small_scans_and_the_last_restores_the_session(sp
         assert spark.conf.get(SPLIT) == str(used)
     assert spark.conf.get(SPLIT) == own
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_doubled_month_is_found_by_tasks_that_each_read_little(large_fleet):
+    assert rows(volumes.delivery_faults(large_fleet)) == [
+        ("VZ", "PORTO", "maio_2026", "doubled", 8000, 8000.0, "maio_2026", 2)
+    ]

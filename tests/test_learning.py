@@ -16,6 +16,7 @@ from carparc.learning.training import (
     save_model,
     train_classifier,
 )
+from carparc.matching.queries import coverage_gap_remedies
 from carparc.models.layers import Layers
 from carparc.models.sql import CONSOLIDATED_MART
 from carparc.quality.sql import SCOPE_SHARE
@@ -124,6 +125,11 @@ def test_the_fleet_by_type_is_the_same_with_a_large_model(small_and_large_model)
     assert small and large == small
 
 
+def test_the_remedies_are_the_same_with_a_large_model(small_and_large_model):
+    small, large = small_and_large_model(coverage_gap_remedies)
+    assert small and large == small
+
+
 def test_the_matcher_beats_the_rules_and_can_be_used_again(spark, medium_dir, warehouse):
     layers = Layers.read(spark, medium_dir)
     predictions = queries.learn_name_matcher(spark, medium_dir, warehouse.root.path)

@@ -130,6 +130,11 @@ def test_the_remedies_are_the_same_with_a_large_model(small_and_large_model):
     assert small and large == small
 
 
+def test_the_recovered_cars_are_the_same_with_a_large_model(small_and_large_model):
+    small, large = small_and_large_model(queries.fleet_with_recovered_cars)
+    assert small and large == small
+
+
 def test_the_matcher_beats_the_rules_and_can_be_used_again(spark, medium_dir, warehouse):
     layers = Layers.read(spark, medium_dir)
     predictions = queries.learn_name_matcher(spark, medium_dir, warehouse.root.path)

@@ -5,6 +5,8 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from carparc.models.fleet import with_typed_values
+from carparc.models.layers import Layers
 from carparc.operators import task_memory
 from carparc.operators.task_memory import small_scans, write_partitioned
 from carparc.quality import volumes
@@ -64,3 +66,11 @@ def test_a_doubled_month_is_found_by_tasks_that_each_read_little(large_fleet):
     assert rows(volumes.delivery_faults(large_fleet)) == [
         ("VZ", "PORTO", "maio_2026", "doubled", 8000, 8000.0, "maio_2026", 2)
     ]
+
+
+def test_a_doubled_month_is_mended_by_tasks_that_each_read_little(spark, awkward_dir, warehouse, large_fleet):
+    matched = with_typed_values(Layers.read(spark, awkward_dir).match(large_fleet))
+    repaired = volumes.repaired_mart(matched, volumes.delivery_faults(large_fleet))
+    assert rows(warehouse.store("repaired", repaired, by_month=True)) == [
+        ("ARVO", "LUMO", 2010, "VZ", "PORTO", 4000, "maio_2026", "doubled")
+    ]

@@ -84,3 +84,8 @@ def test_a_delivery_replaces_its_month_without_holding_rows_back(spark, warehous
     )
     load_fleet(warehouse, failing_if_held_back(records, tmp_path), keep_other_months=True)
     assert warehouse.read(FLEET_LANDED, ["maio_2026"]).count() == 120_000
+
+
+def test_a_refreshed_month_is_summed_by_tasks_that_each_read_little(warehouse, large_fleet):
+    warehouse.replace_months("counts", large_fleet.groupBy("mes_referencia", "marca_modelo").count())
+    assert [count for _, _, count in rows(warehouse.read("counts"))] == [2] * 4000

@@ -7,6 +7,7 @@ from carparc.models.marts import consolidated_mart
 from carparc.models.wheels import sizes_by_model_year, with_wheel_sizes
 from carparc.operators.lookups import per_distinct_value
 from carparc.operators.scratch import materialize
+from carparc.operators.task_memory import small_tasks
 from carparc.quality import coverage, deliveries, mart_tests, places, staging_tests, volumes
 from carparc.sources.dump_records import data_records, landed_rows
 from carparc.sources.tables import read_table
@@ -134,7 +135,8 @@ def repaired_municipality_mart(spark: SparkSession, data_dir: str, output_dir: s
     """
     layers = Layers.read(spark, data_dir)
     repaired = volumes.repaired_mart(layers.matched_fleet, volumes.delivery_faults(layers.fleet))
-    return Warehouse(spark, output_dir).store("repaired_municipality_mart", repaired, by_month=True)
+    with small_tasks(layers.fleet):
+        return Warehouse(spark, output_dir).store("repaired_municipality_mart", repaired, by_month=True)
 
 
 def fleet_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

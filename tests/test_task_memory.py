@@ -11,10 +11,13 @@ from carparc.operators import task_memory
 from carparc.operators.task_memory import small_scans, write_partitioned
 from carparc.plans.fleet_loads import FLEET_LANDED, load_fleet
 from carparc.quality import volumes
+from carparc.quality.queries import repaired_municipality_mart
+from tests import awkward_tables
 from tests.comparison import rows
 from tests.probes import failing_above, failing_if_held_back
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SHUFFLE = "spark.sql.shuffle.partitions"
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
 
@@ -34,6 +37,30 @@ def large_fleet(spark, setting, monkeypatch, tmp_path):
     return failing_above(spark.read.parquet(f"{tmp_path}/fleet"), 4000)
 
 
+@pytest.fixture
+def many_places_dir(spark, setting, monkeypatch, tmp_path):
+    """A landed and a delivered month with a car in each of 4,000 places, in a session that shuffles to one task."""
+    usual = spark.conf.get(SHUFFLE)
+    spark.conf.set(SHUFFLE, 1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(task_memory, "_SCAN_BYTES", 4_000)
+    yield awkward_tables.write(
+        tmp_path,
+        brand_aliases=[("ARVO", "ARVO")],
+        catalog_versions=[("1", "Arvo", "1", "Lumo 1.0")],
+        fleet_landed=[("VZ", f"PORTO {n}", "ARVO/LUMO", "2010", "1", "abril_2026") for n in range(4000)],
+        dump_records=[("a.txt", "maio_2026", n + 2, f"VZ;PORTO {n};ARVO/LUMO;2010;1") for n in range(4000)],
+    )
+    spark.conf.set(SHUFFLE, usual)
+
+
+def assert_summed_by_many_tasks(month):
+    """Each task writes a file of its own, and none may have had over half of the 4,000 places."""
+    per_task = [count for _, count in rows(month.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 4000
+    assert max(per_task) <= 2000
+
+
 @pytest.mark.parametrize("values", [3, 40])
 def test_a_partitioned_write_begins_before_a_task_has_seen_all_rows(spark, setting, tmp_path, values):
     setting(OPEN_FILES, 0)
@@ -89,3 +116,8 @@ def test_a_delivery_replaces_its_month_without_holding_rows_back(spark, warehous
 def test_a_refreshed_month_is_summed_by_tasks_that_each_read_little(warehouse, large_fleet):
     warehouse.replace_months("counts", large_fleet.groupBy("mes_referencia", "marca_modelo").count())
     assert [count for _, _, count in rows(warehouse.read("counts"))] == [2] * 4000
+
+
+def test_the_mended_mart_is_summed_by_as_many_tasks_as_its_size_needs(spark, many_places_dir):
+    assert_summed_by_many_tasks(repaired_municipality_mart(spark, many_places_dir))
+    assert spark.conf.get(SHUFFLE) == "1"

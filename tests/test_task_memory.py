@@ -121,3 +121,11 @@ def test_a_refreshed_month_is_summed_by_tasks_that_each_read_little(warehouse, l
 def test_the_mended_mart_is_summed_by_as_many_tasks_as_its_size_needs(spark, many_places_dir):
     assert_summed_by_many_tasks(repaired_municipality_mart(spark, many_places_dir))
     assert spark.conf.get(SHUFFLE) == "1"
+
+
+def test_a_stored_month_spells_out_each_of_many_names_only_once(spark, warehouse):
+    names, name_bytes = 40_000, 64
+    name = f"sha2(string(pmod(hash(id), {names})), 256) AS marca_modelo"
+    warehouse.replace_months("names", spark.range(0, 300_000, 1, 1).selectExpr(name, "'maio_2026' AS mes_referencia"))
+    assert warehouse.read("names").count() == 300_000
+    assert (warehouse.root / "names").size() < 2 * names * name_bytes
